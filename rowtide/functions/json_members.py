@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.structs import let, record
 
+_MEMBERS = "array<struct<name:string,pair:string>>"
+
 _VERBATIM_DEPTH = 16
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _CONTAINER = reduce(
@@ -31,25 +33,26 @@ def members_of(text: Column) -> Column:
     From a value nested deeper than the pattern reaches, the members are parsed and printed instead.
     """
 
-    def reprinted(name: Column) -> Column:
-        return pair_text(name, F.to_json(F.from_json(text, "map<string,variant>")[name]))
-
-    members = F.zip_with(
-        F.json_object_keys(text),
-        F.regexp_extract_all(text, F.lit(_NEXT_PAIR), 1),
-        lambda name, pair: record(name=name, pair=F.coalesce(pair, reprinted(name))),
-    )
-    return let(members, _last_of_each_name)
+    def zipped(parts: Column) -> Column:
+        names, pairs = parts["name"], parts["pair"]
+        is_plain = F.size(F.array_distinct(names)) == F.size(names)
+        is_plain &= F.size(pairs) == F.size(names)
+        return F.when(is_plain, F.arrays_zip(names, pairs).cast(_MEMBERS)).otherwise(
+            _repaired(text, names, pairs)
+        )
 
+    pairs = F.regexp_extract_all(text, F.lit(_NEXT_PAIR), 1)
+    return let(record(name=F.json_object_keys(text), pair=pairs), zipped)
 
-def _last_of_each_name(members: Column) -> Column:
-    names = members["name"]
 
-    def is_last(member: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), member["name"])
+def _repaired(text: Column, names: Column, pairs: Column) -> Column:
+    def last_use(name: Column, index: Column) -> Column:
+        value = F.from_json(text, "map<string,variant>")[name]
+        reprinted = F.regexp_replace(F.to_json(F.create_map(name, value)), r"^\{|\}\z", "")
+        is_last = ~F.array_contains(F.slice(names, index + 2, F.size(names)), name)
+        return F.when(is_last, record(name=name, pair=F.coalesce(F.get(pairs, index), reprinted)))
 
-    has_repeats = F.size(F.array_distinct(names)) < F.size(members)
-    return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)
+    return F.filter(F.transform(names, last_use), lambda member: member.isNotNull())
 
 
 def value_text(member: Column) -> Column:
@@ -68,12 +71,6 @@ def json_type(member: Column) -> Column:
     return F.coalesce(*known, F.lit("number"))
 
 
-def pair_text(name: Column, value: Column) -> Column:
-    """`"name":value` from a name and a value's JSON text; a missing value is written as null."""
-    quoted_name = F.btrim(F.to_json(F.array(name)), F.lit("[]"))
-    return F.concat(quoted_name, F.lit(":"), F.coalesce(value, F.lit("null")))
-
-
 def object_text(pairs: Column) -> Column:
     """The JSON object made of an array of pairs."""
     return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))

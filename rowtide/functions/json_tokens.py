@@ -1,107 +1,28 @@
-"""Strict, type-aware reading of named members from JSON payloads.
+"""Typed values from the *tokens* that `operators.payloads` reads out of JSON.
 
-On its own, `from_json` reads `12` and `"12"` as the same string and ignores whatever follows the
-first value. The variant type keeps them apart but fails on repeated member names. So the text is
-prepared with plain replacements: a space is put after every quote. After a closing quote it is
-white space; after an opening quote it marks the string. Members then come back as *tokens*:
-
-- null for a JSON null or a missing member;
-- a space followed by the decoded text for a JSON string;
-- JSON text for anything else.
-
-The `as_*` functions turn a token into a typed value, or into null if it has another type.
+A token is null for a JSON null or a missing member, a space followed by the decoded text for a JSON
+string, and JSON text for anything else. Each reader gives null for a token of another type.
 """
 
-from collections.abc import Collection, Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rowtide.functions.structs import let
 from rowtide.functions.times import EPOCH, from_epoch_micros, moment
-from rowtide.specs import BIGINT, STRING, schema_of
-
-_MARK = " "
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
-
-# A marked ISO date, optionally with a time and a zone. Group 1 is everything but the zone.
-_ISO_TIME = (
-    r"^ ((?!0000)\d{4}-\d\d-\d\d"
-    r"(?:\z|[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?))"
-    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
-)
-
-
-def parse_object(payload: Column, names: Collection[str], integers: Collection[str] = ()) -> Column:
-    """The named members of a binary payload, to be taken out with `member`.
-
-    Null unless the payload is exactly one strict UTF-8 JSON object. Names are case-sensitive and
-    the last of a repeated name counts. `integers` names the members that are nearly always
-    integers. It only affects speed: they are read as numbers, which is about twice as fast, and a
-    payload in which that fails is parsed again.
-    """
-    text = _marked_text(payload)
-    all_tokens = _fields(names).add("end", STRING).add("damage", STRING)
-    parsed = as_tokens = F.from_json(text, all_tokens, _STRICT)
-    if integers:
-        typed = _fields(names, integers).add("end", STRING).add("damage", STRING)
-        parsed = let(
-            F.from_json(text, typed, _STRICT),
-            lambda row: F.when(row["damage"].isNull(), row.cast(all_tokens)).otherwise(as_tokens),
-        )
-    return let(parsed, lambda row: F.when(row["damage"].isNull() & row["end"].isNotNull(), row))
-
-
-def _marked_text(payload: Column) -> Column:
-    """The payload with its strings marked and a last member "end" added.
-
-    The parser sees that member only if the first object closes at the very end of the payload. A
-    payload cannot imitate it, because all its own names are marked.
-    """
-    text = payload.cast("string")
-    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
-
-    def marked(json: Column) -> Column:
-        unclosed = F.substr(json.cast("binary"), F.lit(1), F.octet_length(json) - 1).cast("string")
-        ending = F.when(json.contains('"'), ',"end":"end"}').otherwise('"end":"end"}')
-        return F.when(json.endswith("}"), F.concat(_replace(unclosed, '"', '"' + _MARK), ending))
-
-    # Escaped backslashes and quotes are respelled, so that every quote left delimits a string.
-    respelled = _replace(_replace(trimmed, "\\\\", "\\u005c"), '\\"', "\\u0022")
-    plain = F.when(text.contains("\\"), respelled).otherwise(trimmed)
-    return F.when(F.is_valid_utf8(text), let(plain, marked))
-
-
-def _replace(text: Column, old: str, new: str) -> Column:
-    return F.replace(text, F.lit(old), F.lit(new))
-
 
-def _fields(names: Iterable[str], integers: Collection[str] = ()) -> StructType:
-    return schema_of({_MARK + name: BIGINT if name in integers else STRING for name in names})
+STRING_MARK = " "
 
-
-def nested_object(token: Column, names: Iterable[str]) -> Column:
-    """Like `parse_object`, for a token. Null unless the token is an object."""
-    return F.from_json(F.when(is_object(token), token), _fields(names))
-
-
-def member(parsed: Column, name: str) -> Column:
-    """One token of a parsed object."""
-    return parsed[_MARK + name]
+# ISO dates and times, after the mark: those in UTC and those with an offset.
+_DATE = r"^ (?!0000)\d{4}-\d\d-\d\d"
+_TIME = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_IN_UTC = rf"{_DATE}(?:{_TIME}Z?)?\z"
+_WITH_OFFSET = rf"{_DATE}{_TIME}[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
 
 
 def is_string(token: Column) -> Column:
-    return token.startswith(_MARK)
-
-
-def is_object(token: Column) -> Column:
-    return token.startswith("{")
+    return token.startswith(STRING_MARK)
 
 
 def as_string(token: Column) -> Column:
@@ -110,50 +31,36 @@ def as_string(token: Column) -> Column:
 
 def as_bigint(token: Column) -> Column:
     """A JSON integer, without fraction or exponent, that fits 64 bits."""
-    return F.when(~is_string(token), token.try_cast("bigint"))
+    return F.when(~is_string(token), token).try_cast("bigint")
 
 
 def as_counter(token: Column) -> Column:
     """Like `as_bigint`, but a string of digits is accepted too."""
-    return F.when(~is_string(token) | token.rlike(r"^ \d+\z"), token.try_cast("bigint"))
+    return F.when(token.rlike(r"^[ -]?\d+\z"), token).try_cast("bigint")
 
 
 def as_double(token: Column) -> Column:
-    return F.when(~is_string(token), token.try_cast("double"))
+    return F.when(~is_string(token), token).try_cast("double")
 
 
 def as_boolean(token: Column) -> Column:
     return F.when(token.isin("true", "false"), token == "true")
 
 
-def as_epoch_millis(token: Column) -> Column:
-    """A counter of epoch milliseconds that lies within the years 1 to 9999."""
-    return _within_calendar(as_counter(token), timedelta(milliseconds=1))
-
-
 def as_timestamp(token: Column) -> Column:
     """ISO text or epoch microseconds as UTC, within the years 1 to 9999."""
-    from_text = let(F.regexp_extract(token, _ISO_TIME, 1), lambda local: _to_utc(token, local))
-    micros = _within_calendar(as_bigint(token), timedelta(microseconds=1))
-    return F.when(
-        is_string(token), _within(from_text, moment(datetime.min), moment(datetime.max))
-    ).otherwise(from_epoch_micros(micros))
-
-
-def _to_utc(token: Column, local: Column) -> Column:
     # The offset is applied by hand because Spark's own parser stops at 18 hours.
-    def minutes_ahead(zone: Column) -> Column:
-        minutes = zone.substr(2, 2).cast("int") * 60 + zone.substr(5, 2).cast("int")
-        return F.when(zone.startswith("+"), minutes).when(zone.startswith("-"), -minutes)
-
-    offset = F.coalesce(let(F.substr(token, F.octet_length(local) + 2), minutes_ahead), F.lit(0))
-    return F.when(local != "", F.timestamp_add("MINUTE", -offset, local.try_cast("timestamp_ntz")))
-
-
-def _within_calendar(count: Column, unit: timedelta) -> Column:
-    first, last = (F.lit((edge - EPOCH) // unit) for edge in (datetime.min, datetime.max))
-    return _within(count, first, last)
-
-
-def _within(value: Column, low: Column, high: Column) -> Column:
-    return let(value, lambda known: F.when(known.between(low, high), known))
+    local = F.left(token, F.octet_length(token) - 6).try_cast("timestamp_ntz")
+    offset = F.right(token, F.lit(6)).cast("interval hour to minute")
+    micros = within_calendar(as_bigint(token), timedelta(microseconds=1))
+    converted = F.when(token.rlike(_WITH_OFFSET), local - offset).otherwise(from_epoch_micros(micros))
+    first, last = moment(datetime.min), moment(datetime.max)
+    return F.when(token.rlike(_IN_UTC), token.try_cast("timestamp_ntz")).when(
+        token.isNotNull(), let(converted, lambda time: F.when(time.between(first, last), time))
+    )
+
+
+def within_calendar(count: Column, unit: timedelta) -> Column:
+    """A count of `unit` since 1970 if it lies within the years 1 to 9999, else null."""
+    first, last = ((edge - EPOCH) // unit for edge in (datetime.min, datetime.max))
+    return F.when(count.between(first, last), count)

@@ -5,6 +5,9 @@ Everything is a stateless projection, so the same code serves batches and stream
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from rowtide.functions import json_tokens as tokens
 from rowtide.functions.structs import record
 from rowtide.functions.times import from_epoch_micros
-from rowtide.operators.frames import with_computed_once
+from rowtide.operators.payloads import Payloads
 from rowtide.specs import DELETE, TableSpec
 
 # Why a message is rejected, in the order the reasons are tried.
@@ -20,16 +23,12 @@ UNMAPPED_TOPIC = "unmapped_topic"
 BAD_JSON = "bad_json"
 BAD_FIELD = "bad_field"
 
-_READERS = {
-    "bigint": tokens.as_bigint,
+_TOKEN_READERS = {
     "boolean": tokens.as_boolean,
-    "counter": tokens.as_counter,
     "double": tokens.as_double,
-    "epoch_millis": tokens.as_epoch_millis,
     "string": tokens.as_string,
     "timestamp_ntz": tokens.as_timestamp,
 }
-_INTEGER_KINDS = ("bigint", "counter", "epoch_millis")
 
 # The members that the connector adds to each row image. `__deleted` never causes a rejection.
 _CHECKED_METADATA = {
@@ -68,56 +67,44 @@ def classify(messages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     Adds `reason`, which is set for a rejected message, and `decoded`, its typed members. Take the
     result apart with `raw_rows` and `dead_letters`; a tombstone on a mapped topic is in neither.
     """
-    members = _members_by_kind(specs)
-    names = [name for group in members.values() for name in group]
-    integers = [name for kind in _INTEGER_KINDS for name in members.get(kind, ())]
-    is_mapped = table_of(specs).isNotNull()
-    parsed, given, typed = F.col("_parsed"), F.col("_given"), F.col("_typed")
-
-    # Members of one kind travel as an array, so each reader appears once in the plan and the
-    # generated code stays small enough for the JIT however many columns are declared.
-    def tokens_of(kind: str) -> Column:
-        return F.array(*(tokens.member(parsed, name) for name in members[kind]))
-
-    def unreadable(kind: str) -> Column:
-        fields = F.lit([_field(name, kind) for name in members[kind]])
-        return F.filter(fields, lambda _, i: given[kind][i].isNotNull() & typed[kind][i].isNull())
-
-    checked = per_topic(specs, lambda spec: F.lit(_checked_fields(spec)))
-    reason = (
-        F.when(~is_mapped, UNMAPPED_TOPIC)
-        .when(F.col("msg_value").isNull(), None)
-        .when(parsed.isNull(), BAD_JSON)
-        .when(F.arrays_overlap(F.concat(*map(unreadable, members)), checked), BAD_FIELD)
-    )
-    values = {
-        _field(name, kind): F.get(typed[kind], index)
-        for kind, group in members.items()
-        for index, name in enumerate(group)
+    members = {
+        _field(name, kind): (name, kind)
+        for kinds in (_CHECKED_METADATA, _UNCHECKED_METADATA, *map(_kinds, specs))
+        for name, kind in kinds.items()
     }
-    payload = F.when(is_mapped, F.col("msg_value"))
-    judged = (
-        messages.withColumn("_parsed", tokens.parse_object(payload, names, integers))
-        .withColumn("_given", record(**{kind: tokens_of(kind) for kind in members}))
-        .withColumn("_typed", record(**{k: F.transform(given[k], _READERS[k]) for k in members}))
-        .withColumn("_reason", reason)
+    payloads = Payloads(
+        messages,
+        tokens=[name for name, kind in members.values() if kind in _TOKEN_READERS],
+        integers=[name for name, kind in members.values() if kind not in _TOKEN_READERS],
     )
-    return with_computed_once(
-        judged, reason=F.col("_reason"), decoded=record(**values)
-    ).drop("_parsed", "_given", "_typed", "_reason")
 
+    def is_bad(field: str) -> Column:
+        topics = [spec.topic for spec in specs if field in _checked_fields(spec)]
+        unreadable = F.col("decoded")[field].isNull() & payloads.has(members[field][0])
+        return unreadable & F.col("topic").isin(topics)
 
-def _kinds(spec: TableSpec) -> dict[str, str]:
-    return {name: kind.simpleString() for name, kind in spec.columns.items()}
+    return payloads.messages_with(
+        decoded=record(**{field: read_member(payloads, *member) for field, member in members.items()}),
+        reason=F.when(table_of(specs).isNull(), UNMAPPED_TOPIC)
+        .when(F.col("msg_value").isNull(), None)
+        .when(~payloads.is_object(), BAD_JSON)
+        .when(reduce(or_, map(is_bad, members)), BAD_FIELD),
+    )
+
+
+def read_member(payloads: Payloads, name: str, kind: str) -> Column:
+    """A member as a column type, a "counter" or "epoch_millis"; null if it is not one."""
+    if kind in _TOKEN_READERS:
+        return _TOKEN_READERS[kind](payloads.token(name))
+    if kind == "epoch_millis":
+        return tokens.within_calendar(payloads.integer(name, True), timedelta(milliseconds=1))
+    if kind in ("bigint", "counter"):
+        return payloads.integer(name, or_digits=kind == "counter")
+    raise ValueError(f"column {name} has the unsupported type {kind}")
 
 
-def _members_by_kind(specs: Sequence[TableSpec]) -> dict[str, list[str]]:
-    members = defaultdict(list)
-    for kinds in (_CHECKED_METADATA, _UNCHECKED_METADATA, *map(_kinds, specs)):
-        for name, kind in kinds.items():
-            if name not in members[kind]:
-                members[kind].append(name)
-    return dict(members)
+def _kinds(spec: TableSpec) -> dict[str, str]:
+    return {name: kind.simpleString() for name, kind in spec.columns.items()}
 
 
 def _field(name: str, kind: str) -> str:

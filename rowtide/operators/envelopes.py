@@ -1,12 +1,14 @@
 """Flatten before/after envelopes into the messages that the ingest reads."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions import json_tokens as tokens
-from rowtide.functions.json_members import members_of, object_text, pair_text, value_named
-from rowtide.operators.decode import METADATA_MEMBERS
-from rowtide.operators.frames import with_computed_once
+from rowtide.functions.json_members import members_of, object_text, value_named
+from rowtide.functions.json_tokens import as_bigint, as_string
+from rowtide.functions.structs import let
+from rowtide.operators.payloads import Payloads
 from rowtide.specs import DELETE
 
 CHANGE = "change"
@@ -20,37 +22,31 @@ def open_envelopes(envelopes: DataFrame) -> DataFrame:
     A change has a string `op` and an object as its image: `before` for a delete, else `after`.
     Nothing is checked against a table's schema; that is left to the ingest.
     """
-    envelope, source = F.col("_envelope"), F.col("_source")
-    op = tokens.as_string(tokens.member(envelope, "op"))
-    image = F.when(op == DELETE, tokens.member(envelope, "before")).when(
-        op.isNotNull(), tokens.member(envelope, "after")
+    payloads = Payloads(
+        envelopes,
+        tokens=["op"],
+        integers=["ts_ms"],
+        objects={"before": ["id"], "after": ["id"], "source": ["ts_ms", "lsn", "txId"]},
     )
-    is_change = tokens.is_object(image)
+    op, is_change = as_string(payloads.token("op")), F.col("kind") == CHANGE
 
-    def integer(parsed: Column, name: str) -> Column:
-        return F.when(is_change, tokens.as_bigint(tokens.member(parsed, name)))
+    def of_image(value: Callable[[str], Column]) -> Column:
+        return F.when(op == DELETE, value("before")).when(op.isNotNull(), value("after"))
 
-    names = ["before", "after", "source", "op", "ts_ms"]
-    opened = envelopes.withColumn(
-        "_envelope", tokens.parse_object(F.col("msg_value"), names)
-    ).withColumns(
-        {
-            "_image": tokens.nested_object(image, ["id"]),
-            "_source": tokens.nested_object(
-                tokens.member(envelope, "source"), ["ts_ms", "lsn", "txId"]
-            ),
-        }
-    )
-    return with_computed_once(
-        opened,
-        kind=F.when(is_change, CHANGE).when(F.isnull("msg_value"), TOMBSTONE).otherwise(INVALID),
+    def inner_integer(name: str, inner: str) -> Column:
+        return F.when(is_change & payloads.has_object(name), as_bigint(payloads.token(name, inner)))
+
+    return payloads.messages_with(
+        kind=F.when(F.col("msg_value").isNull(), TOMBSTONE)
+        .when(payloads.is_object() & of_image(payloads.has_object), CHANGE)
+        .otherwise(INVALID),
         op=F.when(is_change, op),
-        id=integer(F.col("_image"), "id"),
-        ts_ms=integer(envelope, "ts_ms"),
-        source_ts_ms=integer(source, "ts_ms"),
-        source_lsn=integer(source, "lsn"),
-        tx_id=integer(source, "txId"),
-    ).drop("_envelope", "_image", "_source")
+        id=of_image(lambda image: inner_integer(image, "id")),
+        ts_ms=F.when(is_change, payloads.integer("ts_ms")),
+        source_ts_ms=inner_integer("source", "ts_ms"),
+        source_lsn=inner_integer("source", "lsn"),
+        tx_id=inner_integer("source", "txId"),
+    )
 
 
 def with_flat_value(opened: DataFrame) -> DataFrame:
@@ -59,27 +55,30 @@ def with_flat_value(opened: DataFrame) -> DataFrame:
     The flat message is the image, verbatim and with unknown members too, plus the five `__`
     members taken from the envelope.
     """
-    envelope, image, source = F.col("_envelope"), F.col("_image"), F.col("_source")
+    envelope, image = F.col("_envelope"), F.col("_image")
     is_delete = F.col("op") == DELETE
+    # A time or position that is not an integer is rare, so only then is `source` taken apart.
+    source = let(value_named(envelope, "source"), members_of)
     metadata = {
         "__op": value_named(envelope, "op"),
-        "__ts_ms": value_named(envelope, "ts_ms"),
-        "__source_ts_ms": value_named(source, "ts_ms"),
-        "__source_lsn": value_named(source, "lsn"),
+        "__ts_ms": _integer_or(F.col("ts_ms"), value_named(envelope, "ts_ms")),
+        "__source_ts_ms": _integer_or(F.col("source_ts_ms"), value_named(source, "ts_ms")),
+        "__source_lsn": _integer_or(F.col("source_lsn"), value_named(source, "lsn")),
         "__deleted": F.when(is_delete, '"true"').otherwise('"false"'),
     }
     pairs = F.concat(
-        F.filter(image, lambda member: ~member["name"].isin(*METADATA_MEMBERS))["pair"],
-        F.array(*(pair_text(F.lit(name), value) for name, value in metadata.items())),
+        F.filter(image, lambda member: ~member["name"].isin(*metadata))["pair"],
+        F.array(*(F.concat(F.lit(f'"{name}":'), value) for name, value in metadata.items())),
     )
     text = F.when(F.col("kind") == CHANGE, F.col("msg_value").cast("string"))
-    image_name = F.when(is_delete, "before").otherwise("after")
+    image_text = value_named(envelope, F.when(is_delete, "before").otherwise("after"))
     return (
         opened.withColumn("_envelope", members_of(text))
-        .withColumn("_image", value_named(envelope, image_name))
-        .withColumn("_source", value_named(envelope, "source"))
-        .withColumn("_image", members_of(image))
-        .withColumn("_source", members_of(F.when(source.startswith("{"), source)))
+        .withColumn("_image", let(image_text, members_of))
         .withColumns({"image_members": F.array_size(image), "flat_value": object_text(pairs)})
-        .drop("_envelope", "_image", "_source")
+        .drop("_envelope", "_image")
     )
+
+
+def _integer_or(integer: Column, other: Column) -> Column:
+    return F.coalesce(integer.cast("string"), other, F.lit("null"))

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions import json_tokens as tokens
 from rowtide.functions.json_members import members_of, object_text
 from rowtide.functions.times import epoch_millis
-from rowtide.operators.frames import with_computed_once
+from rowtide.operators.decode import read_member
+from rowtide.operators.payloads import Payloads
 from rowtide.specs import DELETE, INSERT, SNAPSHOT, UPDATE
 
 ARRIVAL_ORDER = ("msg_ts", "topic", "msg_partition", "msg_offset")
@@ -21,20 +21,16 @@ def feed_events(messages: DataFrame) -> DataFrame:
 
     Only the commit time is validated. Tombstones and unreadable messages are left out.
     """
-    parsed = F.col("_parsed")
-    committed = tokens.member(parsed, "__source_ts_ms")
-    payload = tokens.parse_object(
-        F.col("msg_value"), ["__op", "__source_ts_ms"], integers=["__source_ts_ms"]
-    )
-    read = with_computed_once(
-        messages.withColumn("_parsed", payload),
-        op=tokens.as_string(tokens.member(parsed, "__op")),
-        source_ts_ms=tokens.as_epoch_millis(committed),
-        _untimed=parsed.isNotNull() & committed.isNull(),
-    )
+    payloads = Payloads(messages, tokens=["__op"], integers=["__source_ts_ms"])
+    time_is_readable = F.col("source_ts_ms").isNotNull() | ~payloads.has("__source_ts_ms")
     return (
-        read.where(F.col("source_ts_ms").isNotNull() | F.col("_untimed"))
-        .drop("_parsed", "_untimed")
+        payloads.messages_with(
+            op=read_member(payloads, "__op", "string"),
+            source_ts_ms=read_member(payloads, "__source_ts_ms", "epoch_millis"),
+            is_event=payloads.is_object() & time_is_readable,
+        )
+        .where("is_event")
+        .drop("is_event")
         .withColumn("table_name", F.substring_index("topic", ".", -1))
         .withColumn("received_ms", epoch_millis(F.col("msg_ts")))
         .withColumn("latency_ms", F.col("received_ms") - F.col("source_ts_ms"))

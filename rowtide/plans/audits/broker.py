@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_members import json_type, members_of
-from rowtide.functions.json_tokens import parse_object
 from rowtide.operators import decode
+from rowtide.operators.payloads import Payloads
 from rowtide.operators.timeline import Timeline
 from rowtide.shop import CAPTURED
 from rowtide.sources.dataset import read_messages
@@ -42,12 +42,12 @@ def schema_drift_report(
     An undeclared member is a source column that the ingest drops. Messages count whether or not
     they would land, since a changed type is what gets them rejected.
     """
-    value = F.col("msg_value")
-    object_text = F.when(parse_object(value, []).isNotNull(), value.cast("string"))
+    payloads = Payloads(decode.captured(read_messages(spark, data_dir), specs))
     found = F.col("found")
     seen = (
-        decode.captured(read_messages(spark, data_dir), specs)
-        .select("topic", "msg_ts", F.explode(members_of(object_text)).alias("found"))
+        payloads.messages_with(is_object=payloads.is_object())
+        .where("is_object")
+        .withColumn("found", F.explode(members_of(F.col("msg_value").cast("string"))))
         .groupBy("topic", found["name"].alias("member"), json_type(found).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),

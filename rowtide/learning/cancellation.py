@@ -2,8 +2,8 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,20 +52,20 @@ def _features() -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
 
 
-def train(examples: DataFrame) -> LogisticRegressionModel:
+def train(examples: DataFrame) -> GeneralizedLinearRegressionModel:
     """Fit the model. One blank example of each outcome keeps it defined on any history."""
     prior = label_rows(examples.sparkSession, [{"cancelled": False}, {"cancelled": True}])
     rows = union_all([examples, prior]).select(
         _features().alias("features"), F.col("cancelled").cast("double").alias("label")
     )
-    return LogisticRegression(regParam=1e-3, tol=1e-4, family="binomial").fit(rows)
+    # With so few features, reweighted least squares needs about five passes where L-BFGS takes forty.
+    return GeneralizedLinearRegression(family="binomial", regParam=1e-2, tol=1e-2).fit(rows)
 
 
 def score(orders: DataFrame, model_path: str) -> DataFrame:
     """Add `risk` to rows with `placed_at` and `total_cents`, using the saved model."""
-    model = LogisticRegressionModel.load(model_path).setRawPredictionCol("").setPredictionCol("")
-    scored = model.transform(orders.withColumn("features", _features()))
-    return scored.select(*orders.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    model = GeneralizedLinearRegressionModel.load(model_path).setPredictionCol("risk")
+    return model.transform(orders.withColumn("features", _features())).drop("features")
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:

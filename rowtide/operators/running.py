@@ -14,7 +14,7 @@ from rowtide.functions.folds import MAX, Fold
 from rowtide.functions.structs import record
 from rowtide.operators.frames import union_all
 from rowtide.operators.versions import APPLY_DELETES, change_struct, row_images, usable_changes
-from rowtide.sources.saved_table import KeyedTable
+from rowtide.sources.keyed_table import KeyedTable
 from rowtide.specs import TableSpec
 
 
@@ -41,19 +41,15 @@ class RunningAggregate:
 
         Repeating the last step under the same `commit` name changes nothing and returns the same.
         """
-        keys, values = self.table.keys, F.struct(*self.folds)
-        merged = rows.select(*keys, *self.folds, F.when(F.lit(False), values).alias("_stored"))
-        if self.table.exists():
-            stored = self.table.lookup(rows.select(*keys)).withColumn("_stored", values)
-            merged = union_all([merged, stored])
-        folded = merged.groupBy(*keys).agg(
-            *(fold.aggregate(F.col(name)).alias(name) for name, fold in self.folds.items()),
-            F.max("_stored").alias(KeyedTable.REPLACED),
-        )
-        changed = folded.where(~values.eqNullSafe(F.col(KeyedTable.REPLACED)))
-        if self.is_spent is not None:
-            changed = changed.withColumn(KeyedTable.REMOVED, self.is_spent)
-        return self._transitions(self.table.upsert(changed, commit or uuid.uuid4().hex))
+        commit = commit or uuid.uuid4().hex
+        written = self.table.written_by(commit)
+        if written is None and self.table.is_small():
+            stored = [self.table.read()] if self.table.exists() else []
+            written = self.table.replace(self._folded(rows, *stored), commit)
+        elif written is None:
+            folded = self._folded(rows, self.table.lookup(rows.select(*self.table.keys)))
+            written = self.table.upsert(folded.where(self._is_changed()), commit)
+        return self._transitions(written)
 
     def follow(self, source: "RunningAggregate", rows_of: Callable[[DataFrame], DataFrame]) -> None:
         """Fold in `rows_of` the transitions of `source`'s last step, unless that has been done.
@@ -64,9 +60,27 @@ class RunningAggregate:
         if commit != self.table.last_commit():
             self.advance(rows_of(source._transitions(source.table.written_by(commit))), commit)
 
+    def _folded(self, rows: DataFrame, *stored: DataFrame) -> DataFrame:
+        keys, values = self.table.keys, F.struct(*self.folds)
+        new = rows.select(*keys, *self.folds, F.when(F.lit(False), values).alias("_stored"))
+        folded = (
+            union_all([new, *(old.withColumn("_stored", values) for old in stored)])
+            .groupBy(*keys)
+            .agg(
+                *(fold.aggregate(F.col(name)).alias(name) for name, fold in self.folds.items()),
+                F.max("_stored").alias(KeyedTable.REPLACED),
+            )
+        )
+        if self.is_spent is None:
+            return folded
+        return folded.withColumn(KeyedTable.REMOVED, self.is_spent)
+
+    def _is_changed(self) -> Column:
+        return ~F.struct(*self.folds).eqNullSafe(F.col(KeyedTable.REPLACED))
+
     def _transitions(self, written: DataFrame) -> DataFrame:
-        old, new = F.col(KeyedTable.REPLACED), F.struct(*self.folds)
-        return written.select(*self.table.keys, old.alias("old"), new.alias("new"))
+        old, new = F.col(KeyedTable.REPLACED).alias("old"), F.struct(*self.folds).alias("new")
+        return written.where(self._is_changed()).select(*self.table.keys, old, new)
 
 
 def signed(transitions: DataFrame, *keep: str) -> DataFrame:

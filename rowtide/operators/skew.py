@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.runtime import estimated_bytes
+
 # The session setting for the fewest rows that are worth a share of their own.
 MIN_SHARE_SETTING = "spark.rowtide.skew.minRowsPerShare"
 DEFAULT_MIN_SHARE = 50_000
@@ -22,6 +24,7 @@ DEFAULT_MIN_SHARE = 50_000
 _SHARES_PER_PARTITION = 4
 _MAX_SHARES = 16_384
 _SAMPLES_PER_SHARE = 16
+_BYTES_PER_POINT = 20
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -66,6 +69,9 @@ def find_hot_keys(
     partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
+    points = rows.select(sort_point(keys, order).alias("point"))
+    if estimated_bytes(points) < min_share * _BYTES_PER_POINT:
+        return HotKeys()
     total = rows.count()
     shares = min(total // min_share, partitions * _SHARES_PER_PARTITION, _MAX_SHARES)
     if shares < 3:
@@ -73,12 +79,12 @@ def find_hot_keys(
 
     wanted = min(total, shares * _SAMPLES_PER_SHARE)
     stride = wanted // shares
-    sample = rows.select(sort_point(keys, order).alias("point")).sample(wanted / total, seed=0)
+    sample = points.sample(wanted / total, seed=0)
     evenly_spaced = F.filter(F.sort_array(F.collect_list("point")), lambda _, i: i % stride == 0)
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    points = json.loads(sample.agg(F.to_json(evenly_spaced, exact_times)).first()[0])
-    cuts_per_key = Counter(point["_key"] for point in points)
-    return HotKeys([point for point in points if cuts_per_key[point["_key"]] > 1])
+    cuts = json.loads(sample.agg(F.to_json(evenly_spaced, exact_times)).first()[0])
+    cuts_per_key = Counter(cut["_key"] for cut in cuts)
+    return HotKeys([cut for cut in cuts if cuts_per_key[cut["_key"]] > 1])
 
 
 def lookup_join(

@@ -10,7 +10,7 @@ from rowtide.operators import decode
 from rowtide.operators.payloads import Payloads
 from rowtide.operators.timeline import Timeline
 from rowtide.shop import CAPTURED
-from rowtide.sources.dataset import read_messages
+from rowtide.sources.dataset import read_messages, read_payloads
 from rowtide.specs import TableSpec
 
 
@@ -42,7 +42,7 @@ def schema_drift_report(
     An undeclared member is a source column that the ingest drops. Messages count whether or not
     they would land, since a changed type is what gets them rejected.
     """
-    payloads = Payloads(decode.captured(read_messages(spark, data_dir), specs))
+    payloads = Payloads(decode.captured(read_payloads(spark, data_dir), specs))
     found = F.col("found")
     seen = (
         payloads.messages_with(is_object=payloads.is_object())

@@ -27,7 +27,7 @@ def load_snapshot(
     `table` may be any frame with the source columns, such as a partitioned JDBC read.
     """
     log = raw_log(table.sparkSession, lake, spec)
-    log.append(snapshot_changes(table, spec, taken_at, lsn), commit=f"snapshot-{lsn}")
+    log.append(snapshot_changes(table, spec, taken_at, lsn), f"snapshot-{lsn}", single_day=True)
     return log
 
 
@@ -55,7 +55,7 @@ def unwrap_change_envelopes(
     Changes and tombstones are written as the messages of the data folder `target/unwrapped`, from
     which the ingest can read them. Invalid envelopes are kept beside them, unchanged.
     """
-    envelopes = captured(dataset.read_messages(spark, data_dir, dataset.ENVELOPES), specs)
+    envelopes = captured(dataset.read_payloads(spark, data_dir, dataset.ENVELOPES), specs)
     is_invalid = F.col("kind") == INVALID
     flattened = with_flat_value(open_envelopes(envelopes))
     unwrapped = materialize(
@@ -82,7 +82,7 @@ def source_transactions(
     `spread_ms` is how long after the first piece the last one arrived: for that long, a reader of
     the raw tables could have seen half a transaction. A replayed change counts at first arrival.
     """
-    envelopes = captured(dataset.read_messages(spark, data_dir, dataset.ENVELOPES), specs)
+    envelopes = captured(dataset.read_payloads(spark, data_dir, dataset.ENVELOPES), specs)
     op = F.col("op")
     return (
         open_envelopes(envelopes)

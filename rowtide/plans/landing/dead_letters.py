@@ -10,7 +10,7 @@ from rowtide.operators import decode
 from rowtide.operators.frames import union_all
 from rowtide.runtime import cached, output_folder
 from rowtide.shop import CAPTURED, REFUNDS, TOPIC_PREFIX
-from rowtide.sources.dataset import MESSAGE_COLUMNS, read_messages
+from rowtide.sources.dataset import MESSAGE_COLUMNS, read_payloads
 from rowtide.sources.day_log import DayLog, dead_letter_log, raw_log
 from rowtide.specs import TableSpec
 
@@ -58,7 +58,7 @@ def dead_letter_messages(
     specs: Sequence[TableSpec] = CAPTURED,
 ) -> DataFrame:
     """Validate the broker log without landing it, and save what is rejected, with the reason."""
-    messages = decode.subscribed(read_messages(spark, data_dir), TOPIC_PREFIX)
+    messages = decode.subscribed(read_payloads(spark, data_dir), TOPIC_PREFIX)
     letters = quarantine(messages, specs, output_folder(spark, target)).read()
     return letters.select("topic", *_ORIGIN, "msg_key", "msg_value", "reason")
 

@@ -67,7 +67,7 @@ class BuildHistory:
         try:
             yield record
         except BaseException as error:
-            record.update(status="error", error=repr(error))
+            record.update(status="error", error=f"{type(error).__name__}: {error}")
             raise
         finally:
             finished.set()

@@ -14,7 +14,7 @@ from rowtide.operators.ranking import top_n
 from rowtide.operators.timeline import Timeline
 from rowtide.runtime import materialize
 from rowtide.shop import TOPIC_PREFIX
-from rowtide.sources.dataset import read_messages
+from rowtide.sources.dataset import read_payloads
 
 FILTERS = (feed.ALL_OPERATIONS, "INSERT", "UPDATE", "DELETE")
 SUBSCRIBED_AT = datetime(2025, 5, 5)
@@ -24,7 +24,7 @@ _SHOWN = ("topic", "msg_partition", "msg_offset", "table_name", "op", "received_
 
 def read_events(spark: SparkSession, data_dir: str, topic_prefix: str) -> DataFrame:
     """Every event in the broker log."""
-    return feed.feed_events(subscribed(read_messages(spark, data_dir), topic_prefix))
+    return feed.feed_events(subscribed(read_payloads(spark, data_dir), topic_prefix))
 
 
 def recent_events(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:

@@ -13,7 +13,7 @@ from rowtide.operators.frames import label_rows, union_all
 from rowtide.plans.monitoring.events import read_events
 from rowtide.runtime import materialize
 from rowtide.shop import CAPTURED, ORDERS, TOPIC_PREFIX
-from rowtide.sources.dataset import read_change_metadata, read_commits, read_messages, read_raw
+from rowtide.sources.dataset import read_change_metadata, read_commits, read_payloads, read_raw
 
 # How long a table may go without a change before that is a warning, and before it is an error.
 WARN_AFTER = timedelta(hours=1)
@@ -100,7 +100,7 @@ def commit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every subscribed message per topic and day: it lands, is skipped or is rejected."""
-    messages = decode.subscribed(read_messages(spark, data_dir), TOPIC_PREFIX)
+    messages = decode.subscribed(read_payloads(spark, data_dir), TOPIC_PREFIX)
     reason, is_tombstone = F.col("reason"), F.col("msg_value").isNull()
     reasons = (decode.UNMAPPED_TOPIC, decode.BAD_JSON, decode.BAD_FIELD)
     return (
@@ -121,7 +121,7 @@ def unlanded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     A change is recognised by its id and log position; one that lacks either is always waiting.
     """
     change = ["topic", "id", "_source_lsn"]
-    classified = decode.classify(decode.captured(read_messages(spark, data_dir), CAPTURED), CAPTURED)
+    classified = decode.classify(decode.captured(read_payloads(spark, data_dir), CAPTURED), CAPTURED)
     on_broker = materialize(
         decode.mixed_rows(classified, CAPTURED, "topic", "msg_partition", "msg_offset", "msg_ts")
         .groupBy(*change, "msg_partition")

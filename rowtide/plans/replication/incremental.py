@@ -22,7 +22,7 @@ from rowtide.plans.replication.totals import DailyRevenue
 from rowtide.runtime import materialize, output_folder
 from rowtide.shop import ORDERS
 from rowtide.sources.dataset import read_raw
-from rowtide.sources.saved_table import KeyedTable
+from rowtide.sources.keyed_table import KeyedTable
 
 LAST_REVENUE_REFRESH = datetime(2025, 4, 23)
 

@@ -49,6 +49,14 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
     return target.rstrip("/") if target else scratch_folder(spark, "run")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of `rows`, from file sizes and without running a job.
+
+    Good for skipping work that only pays on large inputs; never use it as a bound.
+    """
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, into shared Parquet files that outlive any executor."""
     path = scratch_folder(rows.sparkSession, label)

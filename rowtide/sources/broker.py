@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import from_epoch_micros
 from rowtide.operators.decode import subscribed
 from rowtide.shop import TOPIC_PREFIX
-from rowtide.sources.dataset import MESSAGE_COLUMNS, MESSAGES, read_messages, table_path
+from rowtide.sources.dataset import (
+    MESSAGE_COLUMNS,
+    MESSAGES,
+    read_messages,
+    spread_for_parsing,
+    table_path,
+)
 from rowtide.sources.files import Files
 from rowtide.sources.saved_table import SavedTable
 from rowtide.specs import schema_of
@@ -46,6 +52,8 @@ def read_message_stream(
     if options.kafka_servers:
         reader = spark.readStream.format("kafka")
         settings = kafka_settings(options, from_newest=newest_marker is not None)
+        # A hot broker partition is read by several tasks.
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return from_kafka_records(reader.options(**settings).load())
 
     messages = subscribed(_file_stream(spark, data_dir, options), options.topic_prefix)
@@ -69,10 +77,10 @@ def _file_stream(spark: SparkSession, data_dir: str, options: StreamOptions) ->
     else:
         reader = reader.option("maxBytesPerTrigger", options.bytes_per_batch)
     path = table_path(data_dir, MESSAGES)
-    if Files(spark, path).is_file(path):
-        # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path).select(*MESSAGE_COLUMNS)
+    files = Files(spark, path)
+    # The file source takes a folder or a pattern, so a single file is named by a pattern.
+    pattern = f"{path[:-1]}[{path[-1]}]" if files.is_file(path) else path
+    return spread_for_parsing(reader.parquet(pattern).select(*MESSAGE_COLUMNS), files.size(path))
 
 
 def kafka_settings(options: StreamOptions, from_newest: bool) -> dict[str, str]:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from rowtide.operators.frames import union_all
+from rowtide.runtime import estimated_bytes
 from rowtide.specs import BIGINT, METADATA_COLUMNS, STRING, TIMESTAMP, TableSpec, schema_of
 
 MESSAGES = "change_messages"
 ENVELOPES = "change_envelopes"
+_SPLIT_BYTES = 64 * 2**20
 
 MESSAGE_COLUMNS = {
     "msg_key": BinaryType(),
@@ -73,6 +75,24 @@ def read_messages(spark: SparkSession, data_dir: str, name: str = MESSAGES) -> D
     return read_table(spark, data_dir, name, schema_of(MESSAGE_COLUMNS))
 
 
+def read_payloads(spark: SparkSession, data_dir: str, name: str = MESSAGES) -> DataFrame:
+    """A broker log whose values are about to be parsed."""
+    messages = read_messages(spark, data_dir, name)
+    return spread_for_parsing(messages, estimated_bytes(messages))
+
+
+def spread_for_parsing(messages: DataFrame, stored_bytes: int) -> DataFrame:
+    """Deal messages out if their files are too small to give every core a split.
+
+    JSON compresses well and parsing costs ten times as much as a shuffle, so a few row groups would
+    otherwise keep a few cores busy for long. Large inputs are parsed where they are read.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if stored_bytes >= cores * _SPLIT_BYTES:
+        return messages
+    return messages.repartition("msg_partition", "msg_offset")
+
+
 def read_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storage layer's record of writes, one row per commit."""
     return read_table(spark, data_dir, "table_commits", schema_of(COMMIT_COLUMNS))

@@ -7,16 +7,18 @@ subfolders starting with an underscore, which readers skip. A table has one writ
 from collections.abc import Collection, Iterator, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructType
 
 from rowtide.operators.frames import no_rows
+from rowtide.runtime import estimated_bytes
 from rowtide.sources.dataset import MESSAGE_COLUMNS, read_raw, table_path
 from rowtide.sources.files import Files
 from rowtide.specs import STRING, TableSpec, schema_of
 
 DEAD_LETTERS = "dead_letters"
+_SMALL_INPUT_BYTES = 8 * 2**20
 
 
 class DayLog:
@@ -37,16 +39,18 @@ class DayLog:
         """All rows, with the day column last. Filters on that column skip whole folders."""
         return self._read(self.path)
 
-    def append(self, rows: DataFrame, commit: str) -> None:
+    def append(self, rows: DataFrame, commit: str, single_day: bool = False) -> None:
         """Add `rows` once, however often this is called with the same `commit` name.
 
         The rows are written aside and then moved in. A repeat after a failure redoes an unfinished
-        write or completes an unfinished move. Columns that `rows` lacks are null.
+        write or completes an unfinished move. Columns that `rows` lacks are null. Rows known to be
+        of a `single_day` are written without a shuffle.
         """
         self.finish_rewrite()
         staged = f"{self.path}/_commits/{commit}"
         if not self._files.exists(f"{staged}/_written"):
-            self._by_day(rows, "static").parquet(staged)
+            arranged = self._conform(rows) if single_day else self._by_day(rows)
+            self._write(arranged, staged, overwrite_mode="static")
             self._files.claim(f"{staged}/_written")
         for name in self._files.names(staged):
             if name.startswith(f"{self.day_column}="):
@@ -60,7 +64,7 @@ class DayLog:
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`, which must come from elsewhere."""
-        self._by_day(rows, "dynamic").parquet(self.path)
+        self._write(self._by_day(rows), self.path, overwrite_mode="dynamic")
 
     def rewrite_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Make `rows`, which may be derived from this table, the only rows of `days`.
@@ -104,11 +108,20 @@ class DayLog:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(name for name in self.schema.names if name in rows.columns), self._day)
 
-    def _by_day(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        # Rebalancing gives few files per day, and splits a day that is too large for one task.
-        balanced = self._conform(rows).hint("rebalance", self.day_column)
-        writer = balanced.write.partitionBy(self.day_column).mode("overwrite")
-        return writer.option("partitionOverwriteMode", overwrite_mode)
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Bring each day's rows together, for few files per day.
+
+        Rebalancing splits a day that is too large for one task. But it would give all of a small
+        input to one task, whose time then goes into opening one file after another.
+        """
+        if estimated_bytes(rows) < _SMALL_INPUT_BYTES:
+            cores = self.spark.sparkContext.defaultParallelism
+            return self._conform(rows).repartition(min(cores, 64), self.day_column)
+        return self._conform(rows).hint("rebalance", self.day_column)
+
+    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
+        writer = rows.write.partitionBy(self.day_column).mode("overwrite")
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(path)
 
     def _saved_schema(self) -> StructType | None:
         for name in reversed(self._files.names(f"{self.path}/_schema")):

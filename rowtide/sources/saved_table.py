@@ -1,32 +1,25 @@
-"""Parquet tables that can be replaced or upserted without ever being half-written.
+"""Parquet tables that can be replaced without ever being half-written.
 
-Plain Parquet has no `MERGE`, and overwriting a folder destroys the old rows before the new ones
-exist. So each write goes to a subfolder that is not in use, and counts only once a small note has
-been put beside its files. Subfolders are reused in turn, which bounds the space a table takes. A
-table has one writer at a time.
+Overwriting a Parquet folder destroys the old rows before the new ones exist. So each write goes to
+a subfolder that is not in use, and counts only once a small note has been put beside its files.
+Subfolders are reused in turn, which bounds the space a table takes. A table has one writer at a
+time.
 """
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from rowtide.operators.frames import join_null_safe, union_all
-from rowtide.operators.versions import latest_rows
 from rowtide.runtime import output_folder
 from rowtide.sources.files import Files
 
 _FULL = "full"
-_DELTA = "delta"
 _NOTE = "_published.json"
 
 
 @dataclass(frozen=True)
-class _Write:
+class Write:
     """The note that publishes a subfolder."""
 
     version: int
@@ -59,27 +52,27 @@ class SavedTable:
         """The plain Parquet folder that holds the table as last replaced."""
         return f"{self.path}/{self._live()[0].folder}"
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows`, which may be derived from this table, its content. Returns them read back."""
-        return self._rows(self._write(rows, _FULL, slots=2))
+    def replace(self, rows: DataFrame, commit: str | None = None) -> DataFrame:
+        """Make `rows`, which may be derived from this table, its content, and read them back."""
+        return self._rows(self._write(rows, _FULL, slots=2, commit=commit))
 
-    def _writes(self) -> list[_Write]:
+    def _writes(self) -> list[Write]:
         folders = self._files.names(self.path)
         notes = (self._files.read_json(f"{self.path}/{name}/{_NOTE}") for name in folders)
-        return sorted((_Write(**note) for note in notes if note), key=lambda write: write.version)
+        return sorted((Write(**note) for note in notes if note), key=lambda write: write.version)
 
-    def _live(self) -> list[_Write]:
+    def _live(self) -> list[Write]:
         """The last full write and the writes after it."""
         writes = self._writes()
         if not writes:
             raise FileNotFoundError(f"no table has been saved at {self.path}")
         return writes[max(i for i, write in enumerate(writes) if write.kind == _FULL) :]
 
-    def _rows(self, write: _Write) -> DataFrame:
+    def _rows(self, write: Write) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(write.schema))
         return reader.parquet(f"{self.path}/{write.folder}")
 
-    def _write(self, rows: DataFrame, kind: str, slots: int, commit: str | None = None) -> _Write:
+    def _write(self, rows: DataFrame, kind: str, slots: int, commit: str | None) -> Write:
         writes = self._writes()
         version = writes[-1].version + 1 if writes else 1
         used = [write.slot for write in writes if write.kind == kind]
@@ -87,7 +80,7 @@ class SavedTable:
         folder = f"{self.path}/{kind}-{slot}"
         rows.write.mode("overwrite").parquet(folder)
         size = self._files.size(folder)
-        write = _Write(version, kind, slot, commit, size, rows.schema.jsonValue())
+        write = Write(version, kind, slot, commit, size, rows.schema.jsonValue())
         self._files.write_json(f"{folder}/{_NOTE}", asdict(write))
         return write
 
@@ -96,112 +89,3 @@ def publish(rows: DataFrame, target: str | None, name: str) -> DataFrame:
     """Replace the table `name` in a job's output folder with `rows`, and read it back."""
     spark = rows.sparkSession
     return SavedTable(spark, f"{output_folder(spark, target)}/{name}").replace(rows)
-
-
-class KeyedTable(SavedTable):
-    """A table with one row per key, in which null is a key value like any other.
-
-    An upsert writes only its own rows. After `MAX_DELTAS` of them the table is written whole again.
-    """
-
-    MAX_DELTAS = 16
-    # From this size on, a lookup first measures its keys so as to read and shuffle less.
-    LARGE_TABLE_BYTES = 32 * 2**20
-    MAX_BROADCAST_BYTES = 64 * 2**20
-    KEY_RANGES = 64
-
-    # Optional columns of an upsert: a flag that removes the key, and a value that is handed back
-    # with the written rows but is not part of the table.
-    REMOVED = "_removed"
-    REPLACED = "_replaced"
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-
-    def read(self) -> DataFrame:
-        base, *deltas = self._live()
-        rows = self._rows(base).drop(self.REPLACED)
-        if deltas:
-            newer = self._newest(self._stacked(deltas))
-            touched = union_all(self._rows(delta).select(*self.keys) for delta in deltas)
-            rows = union_all([join_null_safe(rows, touched, self.keys, "anti"), newer])
-        return self._without_removed(rows)
-
-    def lookup(self, probe: DataFrame) -> DataFrame:
-        """The rows that match a row of `probe`, whose columns are some or all of the keys."""
-        live = self._live()
-        rows, probe = self._stacked(live), probe.distinct()
-        if sum(write.size for write in live) >= self.LARGE_TABLE_BYTES:
-            probe_bytes, in_reach = self._measure(probe)
-            rows = rows.where(in_reach)
-            if probe_bytes <= self.MAX_BROADCAST_BYTES:
-                probe = F.broadcast(probe)
-        matching = join_null_safe(rows, probe, probe.columns, "semi")
-        newest = self._newest(matching) if len(live) > 1 else matching.drop("_version")
-        return self._without_removed(newest)
-
-    def upsert(self, rows: DataFrame, commit: str | None = None) -> DataFrame:
-        """Replace, add or remove the keys in `rows`. Returns those rows, read back.
-
-        If the last upsert had the same `commit` name, this is its retry: nothing is written, and
-        the rows that it wrote are returned.
-        """
-        writes = self._writes()
-        written = next((w for w in writes if commit is not None and w.commit == commit), None)
-        if written is None:
-            kind, slots = (_DELTA, 2 * self.MAX_DELTAS) if writes else (_FULL, 2)
-            written = self._write(rows.sortWithinPartitions(*self.keys), kind, slots, commit)
-        if len(self._live()) > self.MAX_DELTAS:
-            self.replace(self.read().repartition(*self.keys))
-        return self._rows(written)
-
-    def last_commit(self) -> str | None:
-        """The name of the last upsert that had one."""
-        return next((write.commit for write in reversed(self._writes()) if write.commit), None)
-
-    def written_by(self, commit: str) -> DataFrame:
-        """The rows of a recent upsert."""
-        return self._rows(next(write for write in self._writes() if write.commit == commit))
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        return super().replace(rows.sortWithinPartitions(*self.keys))
-
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, commit: str | None = None) -> None:
-        """Make `rows` the only rows that match `groups`, writing just what differs."""
-        if not self.exists():
-            self.upsert(rows, commit)
-            return
-        sides = [rows.withColumn("_new", F.lit(1)), self.lookup(groups).withColumn("_new", F.lit(-1))]
-        differing = union_all(sides).groupBy(*rows.columns).agg(F.sum("_new").alias("_new"))
-        outcome = latest_rows(differing.where(F.col("_new") != 0), self.keys, ["_new"])
-        self.upsert(outcome.select(*rows.columns, (F.col("_new") < 0).alias(self.REMOVED)), commit)
-
-    def _stacked(self, writes: Sequence[_Write]) -> DataFrame:
-        return union_all(
-            self._rows(write).drop(self.REPLACED).withColumn("_version", F.lit(write.version))
-            for write in writes
-        )
-
-    def _newest(self, stacked: DataFrame) -> DataFrame:
-        return latest_rows(stacked, self.keys, ["_version"]).drop("_version")
-
-    def _without_removed(self, rows: DataFrame) -> DataFrame:
-        if self.REMOVED not in rows.columns:
-            return rows
-        return rows.where(~F.col(self.REMOVED).eqNullSafe(True)).drop(self.REMOVED)
-
-    def _measure(self, probe: DataFrame) -> tuple[int, Column]:
-        """The probe's size in bytes, and a filter that every matching row passes.
-
-        Files are sorted by key and source ids are serial, so a batch touches a few ranges of them.
-        Parquet skips the pages outside those ranges.
-        """
-        key = F.col(probe.columns[0])
-        row_bytes = F.octet_length(F.concat_ws("", *probe.columns)) + 16 * len(probe.columns)
-        size, low, high = probe.agg(F.sum(row_bytes), F.min(key), F.max(key)).first()
-        if low is None or not isinstance(probe.schema[0].dataType, IntegralType):
-            return size or 0, F.lit(size is not None)
-        stretch = F.floor(key / ((high - low) // self.KEY_RANGES + 1))
-        ranges = probe.where(key.isNotNull()).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
-        return size, reduce(or_, (key.between(first, last) for _, first, last in ranges), key.isNull())

@@ -16,7 +16,8 @@ from rowtide.operators.frames import no_rows
 from rowtide.plans.monitoring.health import ERROR_AFTER, WARN_AFTER
 from rowtide.runtime import output_folder
 from rowtide.sources.broker import StreamOptions, read_message_stream
-from rowtide.sources.saved_table import KeyedTable, SavedTable
+from rowtide.sources.keyed_table import KeyedTable
+from rowtide.sources.saved_table import SavedTable
 from rowtide.streaming.runner import append_to_files, checkpoint_of, for_each_batch
 
 # A change should reach the broker within ten seconds of its commit.

@@ -22,7 +22,7 @@ from rowtide.operators.versions import usable_changes
 from rowtide.runtime import cached, concurrently, output_folder
 from rowtide.shop import ORDER_ITEMS, ORDERS, PENDING
 from rowtide.sources.broker import StreamOptions
-from rowtide.sources.saved_table import KeyedTable
+from rowtide.sources.keyed_table import KeyedTable
 from rowtide.specs import DELETE, INSERT
 from rowtide.streaming.runner import SEED, follow_changes
 
@@ -80,7 +80,7 @@ class OrderItemMatches:
         new = self._inserts.advance(union_all(sides).withColumn("seen", F.lit(True)), commit)
         touched = new.select("id")
         with cached(self._inserts.table.lookup(touched)) as inserts:
-            self.matches.replace_groups(touched, match_items(inserts, self._within), commit)
+            self.matches.replace_groups(touched, match_items(inserts, self._within))
 
 
 def stream_order_item_match(
@@ -136,7 +136,7 @@ class StalledOrders:
             fallen_due = self.watched.read().where(~F.col("raised") & is_due)
             touched = touched.union(fallen_due.select("id"))
         with cached(touched), cached(self._marks.table.lookup(touched)) as marks:
-            self.watched.replace_groups(touched, self._slow(marks).withColumn("raised", is_due), commit)
+            self.watched.replace_groups(touched, self._slow(marks).withColumn("raised", is_due))
 
     def _slow(self, marks: DataFrame) -> DataFrame:
         at, moved_at = F.col("_source_ts"), F.col("moved_at")

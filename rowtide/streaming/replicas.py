@@ -17,7 +17,7 @@ from rowtide.shop import CAPTURED, PRODUCTS, source_columns_first
 from rowtide.sources.broker import StreamOptions, read_message_stream
 from rowtide.sources.dataset import read_raw
 from rowtide.sources.day_log import dead_letter_log
-from rowtide.sources.saved_table import KeyedTable
+from rowtide.sources.keyed_table import KeyedTable
 from rowtide.specs import TableSpec
 from rowtide.streaming.runner import (
     SEED,
@@ -94,7 +94,7 @@ class PriceHistory:
                 "price_cents",
                 F.col("_source_ts").alias("valid_from"),
             )
-            self.intervals.replace_groups(touched, intervals, commit)
+            self.intervals.replace_groups(touched, intervals)
 
 
 def stream_price_history(

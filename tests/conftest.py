@@ -5,6 +5,7 @@ import pytest
 
 from rowtide.operators.skew import MIN_SHARE_SETTING
 from rowtide.runtime import build_session
+from rowtide.sources.keyed_table import SMALL_TABLE_SETTING
 from tests.awkward_shop import write_awkward_shop
 from tests.support import write_shop
 
@@ -29,10 +30,11 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def splitting_spark(spark):
-    """A session in which a few rows already make a key hot, so tiny tables get split and salted."""
+def as_if_large(spark):
+    """A session that treats tiny tables as large: keys get split and salted, tables get patched."""
     session = spark.newSession()
     session.conf.set(MIN_SHARE_SETTING, "2")
+    session.conf.set(SMALL_TABLE_SETTING, "0")
     return session
 
 

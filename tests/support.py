@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
@@ -83,10 +85,42 @@ def write_shop(data_dir: Path, **tables: Iterable[Mapping]) -> str:
     return str(data_dir)
 
 
+def side_by_side(request, case: Callable[..., Callable]) -> Iterator[Callable]:
+    """The body of a fixture that runs its tests' cases at once, since each leaves most cores idle.
+
+    `case` takes a test's parameters and returns its work. The fixture's value takes the same
+    parameters and returns, or raises, the outcome.
+    """
+    selected = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    running = [(params, pool.submit(case(**params))) for params in selected]
+    yield lambda **params: next(future for known, future in running if known == params).result()
+    pool.shutdown(cancel_futures=True)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in result.collect()]
 
 
+def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a result, sorted by them with nulls first."""
+    columns = columns or result.columns
+    return [tuple(row) for row in result.select(*columns).orderBy(*columns).collect()]
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """`rows`, but computing them fails, as if the job were killed in the middle."""
+    return rows.where(F.raise_error("stopped for the test").isNull() & (F.rand() >= 0))
+
+
 def ask_duckdb(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect(config={"threads": 2}) as connection:
         for name in SCHEMAS:

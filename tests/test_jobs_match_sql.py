@@ -1,36 +1,27 @@
 """Every job that has equivalent SQL returns the same rows, on typical, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from rowtide.catalog import jobs
 from rowtide.equivalent_sql import has_equivalent_sql
-from tests.support import assert_same_rows, expected_rows, rows_of
+from tests.support import assert_same_rows, expected_rows, rows_of, side_by_side
 
 JOBS = {name: job for name, job in jobs().items() if has_equivalent_sql(name)}
-SESSIONS = {"small_shop": "spark", "awkward_shop": "splitting_spark", "empty_shop": "spark"}
+SESSIONS = {"small_shop": "spark", "awkward_shop": "as_if_large", "empty_shop": "spark"}
 
 
 @pytest.fixture(scope="module")
 def results(request):
-    """Runs the selected cases side by side, since each alone leaves most cores idle."""
-
-    def run(spark, data_dir, name):
-        return rows_of(JOBS[name](spark, data_dir)), expected_rows(data_dir, name)
+    def case(shop, name):
+        spark, data_dir = map(request.getfixturevalue, (SESSIONS[shop], shop))
+        return lambda: (rows_of(JOBS[name](spark, data_dir)), expected_rows(data_dir, name))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool, running = ThreadPoolExecutor(max_workers=4), {}
-    for case in cases:
-        spark, data_dir = map(request.getfixturevalue, (SESSIONS[case["shop"]], case["shop"]))
-        running[case["shop"], case["name"]] = pool.submit(run, spark, data_dir, case["name"])
-    yield running
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, case)
 
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("shop", SESSIONS)
 def test_job_matches_its_sql(results, shop, name):
-    actual, expected = results[shop, name].result()
+    actual, expected = results(shop=shop, name=name)
     assert expected or shop == "empty_shop", "the comparison would prove nothing"
     assert_same_rows(actual, expected)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -18,6 +18,10 @@ from rowtide.sources.dataset import read_raw
 
 MEASURES = ("recency_days", "orders", "spend_cents")
 
+# A fit is kept at once if it leaves no more than this share of the variance within segments.
+TIGHT_FIT = 0.35
+MAX_STARTS = 4
+
 
 def buyer_profiles(order_log: DataFrame, as_of: datetime) -> DataFrame:
     """Each buyer's `MEASURES` over the current orders placed up to `as_of`."""
@@ -40,10 +44,19 @@ def _with_point(profiles: DataFrame) -> DataFrame:
 
 
 def train(profiles: DataFrame, segments: int) -> PipelineModel:
-    """Fit the scaling and the segment centres."""
-    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    clusters = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=0.01, seed=1)
-    return Pipeline(stages=[scaler, clusters]).fit(_with_point(profiles))
+    """Fit the scaling and the segment centres.
+
+    An unlucky start spends segments on a few outliers, so a loose fit is tried again.
+    """
+    points = _with_point(profiles)
+    scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
+    fits = []
+    for seed in range(1, MAX_STARTS + 1):
+        clusters = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=0.02, seed=seed)
+        fits.append(clusters.fit(scaling.transform(points)))
+        if fits[-1].summary.trainingCost <= TIGHT_FIT * len(MEASURES) * points.count():
+            break
+    return PipelineModel([scaling, min(fits, key=lambda fit: fit.summary.trainingCost)])
 
 
 def assign(profiles: DataFrame, model: PipelineModel) -> DataFrame:

@@ -37,11 +37,14 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record(**columns))))
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on `keys`, in which null matches null."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *conditions: Column
+) -> DataFrame:
+    """An inner, left, semi or anti join on `keys`, in which null matches null, and `conditions`."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), [*matches, *conditions], how)
+    return joined.drop(*renamed.values())
 
 
 def with_matching_labels(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:

@@ -61,6 +61,17 @@ def kpi_deltas(
     return figures.deltas(_orders(spark, data_dir, deletes), periods_at(as_of, ranges))
 
 
+def live_by_status(
+    spark: SparkSession,
+    data_dir: str,
+    ranges: Sequence[str] = RANGE_KEYS,
+    as_of: datetime = LANDED_AS_OF,
+    deletes: str = IGNORE_DELETES,
+) -> DataFrame:
+    """Each range's orders and revenue in every status, including unknown ones and none."""
+    return figures.breakdown(_orders(spark, data_dir, deletes), periods_at(as_of, ranges), "status")
+
+
 def live_status_mix(
     spark: SparkSession,
     data_dir: str,
@@ -69,8 +80,7 @@ def live_status_mix(
     deletes: str = IGNORE_DELETES,
 ) -> DataFrame:
     """Each range's orders and revenue in the four statuses of the flow."""
-    orders = _orders(spark, data_dir, deletes)
-    return figures.status_mix(figures.breakdown(orders, periods_at(as_of, ranges), "status"))
+    return figures.status_mix(live_by_status(spark, data_dir, ranges, as_of, deletes))
 
 
 def live_revenue_by_day(
@@ -92,9 +102,8 @@ def conversion_funnel(
     deletes: str = IGNORE_DELETES,
 ) -> DataFrame:
     """How many of each range's orders have reached each stage, with percentages and drop-off."""
-    periods = periods_at(as_of, ranges)
-    by_status = figures.breakdown(_orders(spark, data_dir, deletes), periods, "status")
-    return figures.funnel(by_status, periods)
+    by_status = live_by_status(spark, data_dir, ranges, as_of, deletes)
+    return figures.funnel(by_status, periods_at(as_of, ranges))
 
 
 def recent_orders_drill_down(

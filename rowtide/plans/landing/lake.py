@@ -22,12 +22,12 @@ class Lake:
         self.logs = {spec: raw_log(spark, folder, spec) for spec in specs}
         self.dead_letters = dead_letter_log(spark, folder)
 
-    def land(self, messages: DataFrame, commit: str) -> None:
-        """Append each message to its table or to the dead letters; skip tombstones.
+    def land(self, classified: DataFrame, commit: str) -> None:
+        """Append each classified message to its table or to the dead letters; skip tombstones.
 
         Repeating a `commit` completes it without copies. A table with no rows is not written to.
         """
-        with cached(decode.classify(messages, self.specs)) as classified:
+        with cached(classified):
             topics, any_rejected = classified.agg(
                 F.collect_set(F.when(decode.is_accepted(), F.col("topic"))), F.count("reason") > 0
             ).first()

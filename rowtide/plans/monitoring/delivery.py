@@ -37,21 +37,18 @@ def replay_and_lateness_report(
     )
 
     recognisable = F.col("id").isNotNull() & F.col("_source_lsn").isNotNull()
-    per_change = sendings.groupBy(*row_key, "_source_lsn", "_op", "day").agg(
-        F.sum("copies").alias("row_count"),
-        F.when(recognisable, F.sum("copies") - 1).alias("replays"),
-        F.sum("late").alias("late_rows"),
-    )
     # Rows that follow at the same position were sent no earlier, so they never count as overtaking.
-    comparable = sendings.where(recognisable & F.col("_event_ts").isNotNull())
-    overtaken = (
-        timeline.scan(comparable, after={"newer_sent": (MIN, F.col("_event_ts"))})
-        .where(F.col("newer_sent") < F.col("_event_ts"))
-        .select("raw_table", "day", F.col("copies").alias("overtaken_rows"))
-    )
-    counts = ["row_count", "replays", "late_rows", "overtaken_rows"]
+    overtaken = recognisable & (F.col("newer_sent") < F.col("_event_ts"))
+    counts = {
+        "row_count": F.sum("copies"),
+        "replays": F.when(recognisable, F.sum("copies") - 1),
+        "late_rows": F.sum("late"),
+        "overtaken_rows": F.sum(F.when(overtaken, F.col("copies"))),
+    }
     return (
-        union_all([per_change, overtaken])
+        timeline.scan(sendings, after={"newer_sent": (MIN, F.col("_event_ts"))})
+        .groupBy(*row_key, "_source_lsn", "_op", "day")
+        .agg(*(count.alias(name) for name, count in counts.items()))
         .groupBy("raw_table", "day")
         .agg(*(sum_or_zero(name).alias(name) for name in counts))
     )

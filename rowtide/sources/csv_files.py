@@ -4,9 +4,14 @@ Text is quoted, with quotes and backslashes escaped by a backslash. Null and emp
 written as `""` and both come back as null.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType, StructType
 
+from rowtide.sources.files import Files
+
+_EXPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 _DIALECT = {
     "header": "true",
     "escape": "\\",
@@ -20,7 +25,13 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Export a flat result to `folder`, one file per partition, replacing an earlier export."""
+    """Export a flat result to `folder`, one file per partition, replacing an earlier export.
+
+    A folder that holds anything but an export is refused rather than overwritten.
+    """
+    names = Files(rows.sparkSession, folder).names(folder)
+    if not all(_EXPORT_FILE.fullmatch(name) for name in names):
+        raise FileExistsError(f"{folder} holds files that are not a CSV export")
     nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
     if nested:
         raise ValueError(f"CSV cannot hold the nested columns {nested}; apply to_json to them")

@@ -58,16 +58,20 @@ class KeyedTable(SavedTable):
             rows = union_all([untouched, self._newest(patches)])
         return self._without_removed(rows)
 
-    def lookup(self, probe: DataFrame) -> DataFrame:
-        """The rows that match a row of `probe`, whose columns are the first or all of the keys."""
-        keys, probe = probe.columns, probe.distinct()
+    def lookup(self, probe: DataFrame, *conditions: Column) -> DataFrame:
+        """The rows that match a row of `probe`, which has the first key and maybe further ones.
+
+        `conditions` may compare the table's keys with other columns of `probe`.
+        """
+        probe = probe.distinct()
         if self.is_small():
-            return join_null_safe(self.read(), probe, keys, "semi")
+            return self._matching(self.read(), probe, "semi", *conditions)
         probe_bytes, in_reach = self._measure(probe)
         if probe_bytes <= self.MAX_BROADCAST_BYTES:
             probe = F.broadcast(probe)
-        versions = join_null_safe(self._stacked(self._live()).where(in_reach), probe, keys, "semi")
-        return self._without_removed(self._newest(versions))
+        versions = self._stacked(self._live()).where(in_reach)
+        newest = self._newest(self._matching(versions, probe, "semi", *conditions))
+        return self._without_removed(newest)
 
     def replace(self, rows: DataFrame, commit: str | None = None) -> DataFrame:
         return super().replace(rows.sortWithinPartitions(*self.keys), commit)
@@ -82,22 +86,18 @@ class KeyedTable(SavedTable):
             self.replace(self.read().repartition(*self.keys))
         return self._rows(written)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the only rows that match `groups`. A large table gets just the difference."""
-        if not self.exists():
-            self.replace(rows)
-        elif self.is_small():
-            others = join_null_safe(self.read(), groups.distinct(), groups.columns, "anti")
-            self.replace(union_all([rows, others]))
+    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+        """Put the rows `new` in place of `old`, which were read from this table."""
+        if self.is_small():
+            self.replace(union_all([new, self._matching(self.read(), old, "anti")]))
         else:
-            sides = [(rows, 1), (self.lookup(groups), -1)]
-            balance = (
-                union_all(side.withColumn("_sign", F.lit(sign)) for side, sign in sides)
-                .groupBy(*rows.columns)
-                .agg(F.sum("_sign").alias("_sign"))
-            )
-            outcome = latest_rows(balance.where(F.col("_sign") != 0), self.keys, ["_sign"])
-            self.upsert(outcome.select(*rows.columns, (F.col("_sign") < 0).alias(self.REMOVED)))
+            stacked = union_all([new.withColumn("_stays", F.lit(True)), old])
+            outcome = latest_rows(stacked, self.keys, ["_stays"])
+            self.upsert(outcome.select(*new.columns, F.isnull("_stays").alias(self.REMOVED)))
+
+    def _matching(self, rows: DataFrame, probe: DataFrame, how: str, *conditions) -> DataFrame:
+        shared_keys = [key for key in self.keys if key in probe.columns]
+        return join_null_safe(rows, probe, shared_keys, how, *conditions)
 
     def _stacked(self, writes: Sequence[Write]) -> DataFrame:
         return union_all(
@@ -119,10 +119,10 @@ class KeyedTable(SavedTable):
         Files are sorted by key and source ids are serial, so a batch touches a few ranges of them.
         Parquet skips the pages outside those ranges.
         """
-        key = F.col(probe.columns[0])
+        key = F.col(self.keys[0])
         row_bytes = F.octet_length(F.concat_ws("", *probe.columns)) + 16 * len(probe.columns)
         size, low, high = probe.agg(F.sum(row_bytes), F.min(key), F.max(key)).first()
-        if low is None or not isinstance(probe.schema[0].dataType, IntegralType):
+        if low is None or not isinstance(probe.schema[self.keys[0]].dataType, IntegralType):
             return size or 0, F.lit(size is not None)
         stretch = F.floor(key / ((high - low) // self.KEY_RANGES + 1))
         ranges = probe.where(key.isNotNull()).groupBy(stretch).agg(F.min(key), F.max(key))

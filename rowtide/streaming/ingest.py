@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.decode import captured
+from rowtide.operators.decode import captured, classify
 from rowtide.operators.frames import union_all
 from rowtide.plans.landing.evolution import EvolvingLake
 from rowtide.plans.landing.lake import Lake
@@ -26,7 +26,8 @@ from rowtide.streaming.runner import checkpoint_of, for_each_batch
 
 def ingest(messages: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> None:
     """Land a stream of messages exactly once, resuming wherever the last run stopped."""
-    for_each_batch(messages, lake.land, checkpoint_of(lake.folder, "ingest"), options)
+    classified = classify(messages, lake.specs)
+    for_each_batch(classified, lake.land, checkpoint_of(lake.folder, "ingest"), options)
 
 
 def landed_rows(lake: Lake) -> DataFrame:

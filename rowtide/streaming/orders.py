@@ -78,9 +78,12 @@ class OrderItemMatches:
             ),
         ]
         new = self._inserts.advance(union_all(sides).withColumn("seen", F.lit(True)), commit)
-        touched = new.select("id")
-        with cached(self._inserts.table.lookup(touched)) as inserts:
-            self.matches.replace_groups(touched, match_items(inserts, self._within))
+        # New rows affect the order inserts near them, which in turn need the items near those.
+        stretches = new.groupBy("id").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        reach = F.when(F.col("item_id").isNull(), self._within).otherwise(2 * self._within)
+        is_near = F.col("at").between(F.col("first") - reach, F.col("last") + reach)
+        with cached(self._inserts.table.lookup(stretches, is_near)) as inserts:
+            self.matches.upsert(match_items(inserts, self._within))
 
 
 def stream_order_item_match(
@@ -131,12 +134,23 @@ class StalledOrders:
         marked, _ = concurrently(changes.sparkSession, steps)
 
         is_due = F.col("deadline") < self._clock.table.read().agg(F.max("_source_ts")).scalar()
-        touched = marked.select("id")
-        if self.watched.exists():
-            fallen_due = self.watched.read().where(~F.col("raised") & is_due)
-            touched = touched.union(fallen_due.select("id"))
-        with cached(touched), cached(self._marks.table.lookup(touched)) as marks:
-            self.watched.replace_groups(touched, self._slow(marks).withColumn("raised", is_due))
+        marks = marked.select("id", "_source_ts", "new.*")
+        if not self.watched.exists():
+            self.watched.replace(self._slow(marks).withColumn("raised", is_due))
+            return
+
+        # Only a new placement needs an order's older marks. For any other order, its row on the
+        # watch list sums them up, and a further move cannot put it on the list.
+        fallen_due = self.watched.read().where(~F.col("raised") & is_due)
+        outdated = self.watched.lookup(marks.select("id").union(fallen_due.select("id")))
+        evidence = [
+            marks,
+            self._marks.table.lookup(marks.where("placed").select("id")),
+            outdated.selectExpr("id", "placed_at AS _source_ts", "true AS placed"),
+            outdated.selectExpr("id", "moved_at AS _source_ts", "true AS moved"),
+        ]
+        with cached(outdated), cached(union_all(evidence)) as marks:
+            self.watched.exchange(outdated, self._slow(marks).withColumn("raised", is_due))
 
     def _slow(self, marks: DataFrame) -> DataFrame:
         at, moved_at = F.col("_source_ts"), F.col("moved_at")

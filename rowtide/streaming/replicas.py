@@ -44,8 +44,8 @@ def stream_replica_upsert(
         if not replicas[spec].table.exists():
             replicas[spec].merge(read_raw(spark, data_dir, spec), SEED)
 
-    def merge(messages: DataFrame, commit: str) -> None:
-        with cached(decode.classify(messages, specs)) as classified:
+    def merge(classified: DataFrame, commit: str) -> None:
+        with cached(classified):
             writes = [
                 partial(replica.merge, decode.raw_rows(classified, spec), commit)
                 for spec, replica in replicas.items()
@@ -56,7 +56,7 @@ def stream_replica_upsert(
             concurrently(spark, writes)
 
     concurrently(spark, (partial(seed, spec) for spec in specs))
-    messages = read_message_stream(spark, data_dir, options)
+    messages = decode.classify(read_message_stream(spark, data_dir, options), specs)
     for_each_batch(messages, merge, checkpoint_of(folder, "replicas"), options)
     rows = union_all(
         replica.rows().select(F.lit(spec.name).alias("table_name"), *spec.columns, "_source_lsn")
@@ -69,7 +69,8 @@ class PriceHistory:
     """The intervals of log positions over which each product kept its list price.
 
     A late change can split or join intervals in ways that depend on changes which altered nothing
-    at the time, so those are saved too. Only the products that a batch changes are walked again.
+    at the time, so those are saved too. A product is walked again only from its earliest new change
+    on, so the long history of a best seller is not sorted anew in every batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -81,20 +82,43 @@ class PriceHistory:
         """Apply raw product rows. After a failure, repeat the call with the same `commit`."""
         placed = usable_changes(changes, PRODUCTS).where(F.col("_source_lsn").isNotNull())
         placed = placed.withColumn("change", change_struct(PRODUCTS, ["_source_ts"]))
-        touched = self._changes.advance(placed, commit).select("id")
-        histories = self._changes.table.lookup(touched).select(
-            "id", "_source_lsn", "change._source_ts", "change.is_deleted", "change.price_cents"
+        changed = self._changes.advance(placed, commit)
+        if not self.intervals.exists():
+            self.intervals.replace(_price_intervals(_prices(self._changes.table.read())))
+            return
+
+        since = F.col("since")
+        touched = changed.groupBy("id").agg(F.min("_source_lsn").alias("since"))
+        open_then = F.col("to_lsn").isNull() | (F.col("to_lsn") >= since)
+        outdated = self.intervals.lookup(touched).join(touched, "id").where(open_then)
+        # The interval that was running at that point stands in for all the changes before it.
+        running = outdated.where(F.col("from_lsn") < since).select(
+            "id",
+            F.col("from_lsn").alias("_source_lsn"),
+            F.col("valid_from").alias("_source_ts"),
+            F.lit(False).alias("is_deleted"),
+            "price_cents",
         )
-        with cached(histories):
-            timeline = Timeline(histories, ["id"], ["_source_lsn"])
-            intervals = validity_intervals(histories, timeline, ["price_cents"]).select(
-                "id",
-                F.col("_source_lsn").alias("from_lsn"),
-                F.col("ended_by._source_lsn").alias("to_lsn"),
-                "price_cents",
-                F.col("_source_ts").alias("valid_from"),
-            )
-            self.intervals.replace_groups(touched, intervals)
+        later = _prices(self._changes.table.lookup(touched, F.col("_source_lsn") >= since))
+        with cached(union_all([running, later])) as prices:
+            self.intervals.exchange(outdated, _price_intervals(prices))
+
+
+def _prices(saved_changes: DataFrame) -> DataFrame:
+    return saved_changes.select(
+        "id", "_source_lsn", "change._source_ts", "change.is_deleted", "change.price_cents"
+    )
+
+
+def _price_intervals(prices: DataFrame) -> DataFrame:
+    timeline = Timeline(prices, ["id"], ["_source_lsn"])
+    return validity_intervals(prices, timeline, ["price_cents"]).select(
+        "id",
+        F.col("_source_lsn").alias("from_lsn"),
+        F.col("ended_by._source_lsn").alias("to_lsn"),
+        "price_cents",
+        F.col("_source_ts").alias("valid_from"),
+    )
 
 
 def stream_price_history(

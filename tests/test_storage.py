@@ -135,6 +135,13 @@ def test_csv_refuses_nested_columns(spark, target):
         write_csv(spark.range(1).select(F.array("id")), target)
 
 
+def test_csv_does_not_overwrite_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_scratch_space_is_under_the_shared_folder(spark):
     folder = scratch_folder(spark, "step")
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()))

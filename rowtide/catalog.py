@@ -1,4 +1,4 @@
-"""Find the library's jobs: the public functions of `(spark, data_dir)` with nothing else required."""
+"""Find the library's jobs: public functions that require just `spark` and `data_dir`."""
 
 import importlib
 import inspect

@@ -87,7 +87,9 @@ def command_line() -> argparse.ArgumentParser:
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job, given = jobs()[arguments.job], vars(arguments)
     keywords = {name: given[name] for name in inspect.signature(job).parameters if name in given}
-    streaming = {f.name: given[f.name] for f in dataclasses.fields(StreamOptions) if f.name in given}
+    streaming = {
+        f.name: given[f.name] for f in dataclasses.fields(StreamOptions) if f.name in given
+    }
     if streaming:
         keywords["options"] = StreamOptions(**streaming)
     return job(spark, **keywords)

@@ -53,7 +53,9 @@ def as_timestamp(token: Column) -> Column:
     local = F.left(token, F.octet_length(token) - 6).try_cast("timestamp_ntz")
     offset = F.right(token, F.lit(6)).cast("interval hour to minute")
     micros = within_calendar(as_bigint(token), timedelta(microseconds=1))
-    converted = F.when(token.rlike(_WITH_OFFSET), local - offset).otherwise(from_epoch_micros(micros))
+    converted = F.when(token.rlike(_WITH_OFFSET), local - offset).otherwise(
+        from_epoch_micros(micros)
+    )
     first, last = moment(datetime.min), moment(datetime.max)
     return F.when(token.rlike(_IN_UTC), token.try_cast("timestamp_ntz")).when(
         token.isNotNull(), let(converted, lambda time: F.when(time.between(first, last), time))

@@ -58,7 +58,7 @@ def train(examples: DataFrame) -> GeneralizedLinearRegressionModel:
     rows = union_all([examples, prior]).select(
         _features().alias("features"), F.col("cancelled").cast("double").alias("label")
     )
-    # With so few features, reweighted least squares needs about five passes where L-BFGS takes forty.
+    # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
     return GeneralizedLinearRegression(family="binomial", regParam=1e-2, tol=1e-2).fit(rows)
 
 

@@ -24,17 +24,21 @@ PRIOR_DELIVERIES = 0.5
 
 
 def shipments(order_log: DataFrame, customer_log: DataFrame) -> DataFrame:
-    """Each shipped order with its `destination` as known then and, once delivered, `actual_hours`."""
+    """Each shipped order with its `destination` as known then and its `actual_hours`, if any."""
     at, status = F.col("_source_ts"), F.col("status")
     changes = order_log.where(
-        F.col("id").isNotNull() & F.col("_op").isin(INSERT, UPDATE) & status.isin(SHIPPED, DELIVERED)
+        F.col("id").isNotNull()
+        & F.col("_op").isin(INSERT, UPDATE)
+        & status.isin(SHIPPED, DELIVERED)
     )
     customer = F.col("customer_id")
-    hours = seconds_between(F.col("shipping._source_ts"), F.col("delivered_at")).cast("double") / 3600
+    shipping = F.when(status == SHIPPED, F.struct(at, customer.isNull(), customer))
+    seconds = seconds_between(F.col("shipping._source_ts"), F.col("delivered_at"))
+    hours = seconds.cast("double") / 3600
     shipped = (
         changes.groupBy("id")
         .agg(
-            F.min(F.when(status == SHIPPED, F.struct(at, customer.isNull(), customer))).alias("shipping"),
+            F.min(shipping).alias("shipping"),
             F.min(F.when(status == DELIVERED, at)).alias("delivered_at"),
         )
         .where(F.col("shipping").isNotNull())

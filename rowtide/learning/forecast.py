@@ -38,7 +38,7 @@ def city_daily_revenue(order_log: DataFrame, customer_log: DataFrame) -> DataFra
 def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
     """`forecast_cents` for `days` days from `first_day`, for each city with revenue before it."""
     offset, cents = F.datediff("date", F.lit(first_day)), F.col("cents")
-    is_recent = offset >= -7 * HISTORY_WEEKS
+    is_recent, weekday = offset >= -7 * HISTORY_WEEKS, F.pmod(offset, 7)
     past = daily.where(F.col("date") < first_day)
 
     weekly = (
@@ -46,7 +46,7 @@ def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
         .groupBy(F.floor(offset / 7).alias("week"))
         .agg(
             F.sum(cents).alias("cents"),
-            F.array(*(sum_or_zero(F.when(F.pmod(offset, 7) == d, cents)) for d in range(7))).alias("days"),
+            F.array(*(sum_or_zero(F.when(weekday == d, cents)) for d in range(7))).alias("days"),
         )
     )
     shop = weekly.agg(
@@ -106,7 +106,9 @@ def revenue_forecast(
     compared = (
         forecast(daily, first_day, days)
         .join(daily, ["city", "date"], "left")
-        .select("city", "date", F.coalesce("cents", F.lit(0)).alias("actual_cents"), "forecast_cents")
+        .select(
+            "city", "date", F.coalesce("cents", F.lit(0)).alias("actual_cents"), "forecast_cents"
+        )
     )
     forecasts = publish(compared, folder, "revenue_forecast")
     publish(forecast_quality(forecasts, daily, first_day), folder, "revenue_forecast_quality")

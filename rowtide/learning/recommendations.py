@@ -40,7 +40,9 @@ def purchases(order_log: DataFrame, item_log: DataFrame, product_log: DataFrame)
         F.col("id").alias("product_id"),
         F.nullif(F.lower(F.trim("category")), F.lit(_WHOLE_SHOP)).alias("category"),
     )
-    lines = current_rows(item_log, ORDER_ITEMS, ["product_id"]).select("id", "order_id", "product_id")
+    lines = current_rows(item_log, ORDER_ITEMS, ["product_id"]).select(
+        "id", "order_id", "product_id"
+    )
     for key, parent in (("order_id", orders), ("product_id", products)):
         lines = lookup_join(lines, parent, [key], "inner", find_hot_keys(item_log, [key]))
     return lines.groupBy("customer_id", "product_id", "category").agg(
@@ -54,7 +56,7 @@ def _on_shelves(bought: DataFrame) -> DataFrame:
 
 
 def _ranked_shelves(bought: DataFrame) -> DataFrame:
-    """Each shelf's products by their buyers: `place` from 1, and `share` of the shelf's purchases."""
+    """Each shelf's products by their buyers: `place` from 1, and `share` of the shelf's total."""
     counts = _on_shelves(bought).groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     counts = materialize(counts.withColumn("fewer", -F.col("buyers")), "shelves")
     totals = counts.groupBy("shelf").agg(F.sum("buyers").alias("total"))
@@ -88,7 +90,9 @@ def candidates(bought: DataFrame, count: int) -> DataFrame:
 
 def best(scored: DataFrame, by: str, count: int) -> DataFrame:
     """Each buyer's first `count` candidates. Spark trims each task's rows before the shuffle."""
-    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc(by), "product_id"))
+    position = F.row_number().over(
+        Window.partitionBy("customer_id").orderBy(F.desc(by), "product_id")
+    )
     ranked = scored.select("customer_id", position.alias("position"), "product_id")
     return ranked.where(F.col("position") <= count)
 
@@ -112,7 +116,9 @@ def product_recommendations(
     scored = materialize(candidates(bought.where(is_known), count), "candidates")
     suggestions = publish(best(scored, "score", count), folder, "product_recommendations")
 
-    both = union_all([suggestions.withColumn("is_model", F.lit(True)), best(scored, "buyers", count)])
+    both = union_all(
+        [suggestions.withColumn("is_model", F.lit(True)), best(scored, "buyers", count)]
+    )
     hits = both.join(bought.where(~is_known), ["customer_id", "product_id"]).agg(
         F.count("is_model").alias("model_hits"),
         F.count_if(F.col("is_model").isNull()).alias("baseline_hits"),

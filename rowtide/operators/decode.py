@@ -84,7 +84,9 @@ def classify(messages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         return unreadable & F.col("topic").isin(topics)
 
     return payloads.messages_with(
-        decoded=record(**{field: read_member(payloads, *member) for field, member in members.items()}),
+        decoded=record(
+            **{field: read_member(payloads, *member) for field, member in members.items()}
+        ),
         reason=F.when(table_of(specs).isNull(), UNMAPPED_TOPIC)
         .when(F.col("msg_value").isNull(), None)
         .when(~payloads.is_object(), BAD_JSON)
@@ -130,7 +132,9 @@ def raw_rows(classified: DataFrame, spec: TableSpec, *extra: Column | str) -> Da
     return mixed_rows(captured(classified, [spec]), [spec], *extra)
 
 
-def mixed_rows(classified: DataFrame, specs: Sequence[TableSpec], *extra: Column | str) -> DataFrame:
+def mixed_rows(
+    classified: DataFrame, specs: Sequence[TableSpec], *extra: Column | str
+) -> DataFrame:
     """The raw rows of several tables in one frame. A column that a row's table lacks is null."""
     owners = defaultdict(list)
     for spec in specs:

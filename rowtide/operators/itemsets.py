@@ -75,8 +75,9 @@ def _bit_of(wide: list) -> Column:
 
 def _extended(occurrences: DataFrame, size: int) -> DataFrame:
     """Within a basket, merge frequent sets that differ only in their last item."""
+    itemset = F.struct("items", "in_wide", "share", "by_chance")
     siblings = occurrences.groupBy("basket", F.slice("items", 1, size - 2)).agg(
-        F.sort_array(F.collect_list(F.struct("items", "in_wide", "share", "by_chance"))).alias("sets")
+        F.sort_array(F.collect_list(itemset)).alias("sets")
     )
     later = F.slice("sets", F.col("index") + 2, F.size("sets"))
     left, right = F.col("left"), F.col("right")

@@ -18,7 +18,8 @@ FROM (
                ['day', 'clock', 'sign', 'hours', 'minutes']) AS iso,
            CASE WHEN e.type <> 'VARCHAR' THEN try(make_timestamp(number))
                 WHEN iso['day'] >= '0001' THEN
-                    try_cast(trim(iso['day'] || ' ' || iso['clock']) AS TIMESTAMP) - to_minutes(coalesce(
+                    try_cast(trim(iso['day'] || ' ' || iso['clock']) AS TIMESTAMP)
+                    - to_minutes(coalesce(
                         try_cast(iso['sign'] || iso['hours'] AS INT) * 60
                             + try_cast(iso['sign'] || iso['minutes'] AS INT), 0))
            END AS time

@@ -31,8 +31,8 @@ class Payloads:
     """The `msg_value` of each message, parsed for the named members.
 
     Names are case-sensitive and the last of a repeated name counts. `objects` maps members that
-    should be objects to the tokens wanted from them. Integers and objects are read as such, which is
-    twice as fast as making tokens of them; the rare payload in which that fails is parsed again.
+    should be objects to the tokens wanted from them. Integers and objects are read as such, which
+    is twice as fast as making tokens of them; the rare payload in which that fails is parsed again.
     """
 
     def __init__(
@@ -116,4 +116,6 @@ def _marked_fields(members: Mapping[str, DataType]) -> StructType:
 
 
 def _parse(text: Column, members: Mapping[str, DataType]) -> Column:
-    return F.from_json(text, _marked_fields(members).add("end", STRING).add("damage", STRING), _STRICT)
+    return F.from_json(
+        text, _marked_fields(members).add("end", STRING).add("damage", STRING), _STRICT
+    )

@@ -21,7 +21,8 @@ from rowtide.specs import TableSpec
 class RunningAggregate:
     """`groupBy(keys).agg(folds)` over all the rows given so far, saved at `path`.
 
-    A group leaves the table when `is_spent`, a condition on its values, holds.
+    A group leaves the table when `is_spent`, a condition on its values, holds. While the table is
+    small it is simply rewritten at each step, unless `always_patch` is set.
     """
 
     def __init__(
@@ -31,10 +32,12 @@ class RunningAggregate:
         keys: Sequence[str],
         folds: Mapping[str, Fold],
         is_spent: Column | None = None,
+        always_patch: bool = False,
     ):
         self.table = KeyedTable(spark, path, keys)
         self.folds = folds
         self.is_spent = is_spent
+        self.always_patch = always_patch
 
     def advance(self, rows: DataFrame, commit: str | None = None) -> DataFrame:
         """Fold in `rows`. Returns the changed keys with structs of their `old` and `new` values.
@@ -43,13 +46,7 @@ class RunningAggregate:
         """
         commit = commit or uuid.uuid4().hex
         written = self.table.written_by(commit)
-        if written is None and self.table.is_small():
-            stored = [self.table.read()] if self.table.exists() else []
-            written = self.table.replace(self._folded(rows, *stored), commit)
-        elif written is None:
-            folded = self._folded(rows, self.table.lookup(rows.select(*self.table.keys)))
-            written = self.table.upsert(folded.where(self._is_changed()), commit)
-        return self._transitions(written)
+        return self._transitions(self._save(rows, commit) if written is None else written)
 
     def follow(self, source: "RunningAggregate", rows_of: Callable[[DataFrame], DataFrame]) -> None:
         """Fold in `rows_of` the transitions of `source`'s last step, unless that has been done.
@@ -60,6 +57,17 @@ class RunningAggregate:
         if commit != self.table.last_commit():
             self.advance(rows_of(source._transitions(source.table.written_by(commit))), commit)
 
+    def _save(self, rows: DataFrame, commit: str) -> DataFrame:
+        table = self.table
+        if not table.exists():
+            return table.replace(self._folded(rows), commit)
+        is_small = table.is_small()
+        stored = table.read() if is_small else table.lookup(rows.select(*table.keys))
+        folded = self._folded(rows, stored)
+        if is_small and not self.always_patch:
+            return table.replace(folded, commit)
+        return table.upsert(folded.where(self._is_changed()), commit)
+
     def _folded(self, rows: DataFrame, *stored: DataFrame) -> DataFrame:
         keys, values = self.table.keys, F.struct(*self.folds)
         new = rows.select(*keys, *self.folds, F.when(F.lit(False), values).alias("_stored"))
@@ -84,7 +92,7 @@ class RunningAggregate:
 
 
 def signed(transitions: DataFrame, *keep: str) -> DataFrame:
-    """Each `old` value with `sign` -1 and each `new` one with `sign` 1, unpacked; nulls left out."""
+    """The fields of each non-null `old` with `sign` -1, and of each non-null `new` with 1."""
     sides = F.array(
         record(sign=F.lit(-1).cast("bigint"), _side=F.col("old")),
         record(sign=F.lit(1).cast("bigint"), _side=F.col("new")),

@@ -65,7 +65,9 @@ def row_images(log: DataFrame) -> DataFrame:
     return log.where(F.col("_op") != DELETE)
 
 
-def last_changes(log: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
+def last_changes(
+    log: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Each key's last change, which `is_deleted` marks if it is a delete."""
     return _greatest(usable_changes(log, spec), spec.keys, change_struct(spec, columns))
 
@@ -77,12 +79,16 @@ def whole_last_changes(log: DataFrame, spec: TableSpec) -> DataFrame:
     return latest_rows(ranked, spec.keys, sequence).select(*log.columns)
 
 
-def current_rows(log: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
+def current_rows(
+    log: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None
+) -> DataFrame:
     """The source table as it is now: each key's last change, unless that is a delete."""
     return last_changes(log, spec, columns).where(~F.col("is_deleted")).drop("is_deleted")
 
 
-def cleaned_rows(log: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
+def cleaned_rows(
+    log: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Each key's last whole image, so a deleted row stays. Null keys form one row."""
     return _greatest(row_images(log), spec.keys, change_struct(spec, columns)).drop("is_deleted")
 

@@ -28,4 +28,5 @@ def frequent_product_sets(
         find_hot_keys(item_log, ["order_id"]),
     )
     baskets = lines.withColumnsRenamed({"order_id": "basket", "product_id": "item"})
-    return frequent_itemsets(baskets, min_baskets, max_size).withColumnRenamed("items", "product_ids")
+    itemsets = frequent_itemsets(baskets, min_baskets, max_size)
+    return itemsets.withColumnRenamed("items", "product_ids")

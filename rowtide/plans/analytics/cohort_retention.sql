@@ -4,7 +4,8 @@ WITH cells AS (
            count(DISTINCT customer_id) AS customers, count(*) AS orders,
            coalesce(sum(total_cents), 0)::BIGINT AS revenue_cents
     FROM (
-        SELECT *, date_trunc('month', min(created_at) OVER (PARTITION BY customer_id))::DATE AS cohort
+        SELECT *,
+               date_trunc('month', min(created_at) OVER (PARTITION BY customer_id))::DATE AS cohort
         FROM current_orders
         WHERE customer_id IS NOT NULL AND created_at IS NOT NULL)
     GROUP BY ALL

@@ -42,7 +42,9 @@ def order_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*entries)
         .select(F.inline(F.array(*steps)))
         .where(ended >= began)
-        .withColumns({"week": F.trunc(began.cast("date"), "week"), "ms": millis_between(began, ended)})
+        .withColumns(
+            {"week": F.trunc(began.cast("date"), "week"), "ms": millis_between(began, ended)}
+        )
     )
     groups = ["week", "from_status", "to_status"]
     described = describe_exactly(durations, groups, "ms", {"p50_ms": 50, "p90_ms": 90})

@@ -1,6 +1,7 @@
 WITH RECURSIVE uses AS (
     SELECT DISTINCT id, nullif(translate(
-        trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS address
+        trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ), '') AS address
     FROM customers_raw
     WHERE id IS NOT NULL AND _op <> 'd'
 ),

@@ -1,5 +1,8 @@
 WITH entries AS (
-    SELECT id, status, min(_source_ts) AS entered FROM orders_raw WHERE _op IN ('c', 'u') GROUP BY ALL
+    SELECT id, status, min(_source_ts) AS entered
+    FROM orders_raw
+    WHERE _op IN ('c', 'u')
+    GROUP BY ALL
 ),
 durations AS (
     SELECT date_trunc('week', a.entered)::DATE AS week, from_status, to_status,

@@ -40,7 +40,9 @@ def deleted_revenue_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_city_at(orders: DataFrame, time: str, customer_log: DataFrame, outline: DataFrame) -> DataFrame:
+def with_city_at(
+    orders: DataFrame, time: str, customer_log: DataFrame, outline: DataFrame
+) -> DataFrame:
     """Add the `city` that each order's customer had at `time`; null if unknown or deleted then.
 
     Commit time selects the customer's changes, and change order picks among them. `outline` is a

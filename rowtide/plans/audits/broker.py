@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_members import json_type, members_of
 from rowtide.operators import decode
 from rowtide.operators.payloads import Payloads
 from rowtide.operators.timeline import Timeline
-from rowtide.shop import CAPTURED
+from rowtide.shop import CAPTURED, TOPIC_PREFIX
 from rowtide.sources.dataset import read_messages, read_payloads
 from rowtide.specs import TableSpec
 
@@ -34,6 +34,29 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def key_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How message keys fall on each broker partition: its load, its top key and keys that stray.
+
+    A large `top_key_messages` shows a partition that more consumers cannot relieve. `stray_keys`
+    also occur in another partition, where the broker does not keep their order.
+    """
+    key = F.col("msg_key")
+    partitions_of_key = F.count("*").over(Window.partitionBy("topic", "msg_key"))
+    return (
+        decode.subscribed(read_messages(spark, data_dir), TOPIC_PREFIX)
+        .groupBy("topic", "msg_partition", "msg_key")
+        .agg(F.count("*").alias("messages"))
+        .withColumn("strays", key.isNotNull() & (partitions_of_key > 1))
+        .groupBy("topic", "msg_partition")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.count(key).alias("keys"),
+            F.max(F.when(key.isNotNull(), F.col("messages"))).alias("top_key_messages"),
+            F.count_if("strays").alias("stray_keys"),
+        )
+    )
+
+
 def schema_drift_report(
     spark: SparkSession, data_dir: str, specs: Sequence[TableSpec] = CAPTURED
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from rowtide.runtime import concurrently
 from rowtide.shop import CAPTURED, CUSTOMERS, ORDER_ITEMS, ORDERS, stage_of
 from rowtide.sources.dataset import read_dump, read_raw
 from rowtide.sources.saved_table import publish
+from rowtide.specs import DELETE, INSERT, UPDATE, TableSpec
 
 # The constraints that the source database enforces.
 SOURCE_CONSTRAINTS = (
@@ -105,6 +106,32 @@ def status_flow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missing_change_audit(
+    spark: SparkSession, data_dir: str, specs: Sequence[TableSpec] = CAPTURED
+) -> DataFrame:
+    """The changes that could not have followed the one before them, so that one must be lost.
+
+    An update or delete of a row that is not there lacks an insert; an insert of a row that is there
+    lacks a delete. Unlike a reconciliation, this needs nothing from the source.
+    """
+    op, was_there = F.col("_op"), F.col("previous.is_deleted").eqNullSafe(False)
+    missing = F.when((op == INSERT) & was_there, "delete").when(
+        op.isin(UPDATE, DELETE) & ~was_there, "insert"
+    )
+
+    def findings(spec: TableSpec) -> DataFrame:
+        changes, timeline = history_timeline(read_raw(spark, data_dir, spec), spec)
+        return timeline.with_previous(changes, "is_deleted").select(
+            F.lit(spec.raw_name).alias("raw_table"),
+            *spec.keys,
+            missing.alias("missing"),
+            F.col("previous._source_lsn").alias("after_lsn"),
+            F.col("_source_lsn").alias("before_lsn"),
+        )
+
+    return union_all(map(findings, specs)).where(F.col("missing").isNotNull())
+
+
 def snapshot_reconciliation(
     spark: SparkSession, data_dir: str, target: str | None = None, dump_lsn: int = DUMP_LSN
 ) -> DataFrame:

@@ -43,7 +43,9 @@ def tag_periods(orders: DataFrame, periods: Sequence[Period]) -> DataFrame:
     tags = (
         record(
             range_key=F.lit(period.range_key),
-            is_current=F.when(placed >= moment(period.previous_start), placed >= moment(period.start)),
+            is_current=F.when(
+                placed >= moment(period.previous_start), placed >= moment(period.start)
+            ),
         )
         for period in periods
     )

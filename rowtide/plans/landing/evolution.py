@@ -81,7 +81,8 @@ def _with_added_columns(rows: DataFrame, added: Mapping[str, DataType]) -> DataF
     extra = F.col("_extra")
     texts = {name: value_named(extra, name) for name in added}
     values = {name: _typed(F.col(name), kind) for name, kind in added.items()}
-    placed = F.array(*(F.when(F.col(name).isNotNull(), name) for name in added)).cast("array<string>")
+    placed_names = (F.when(F.col(name).isNotNull(), name) for name in added)
+    placed = F.array(*placed_names).cast("array<string>")
     left_over = F.filter(extra, lambda member: F.array_position(placed, member["name"]) == 0)
     rescued = F.nullif(object_text(left_over["pair"]), F.lit("{}"))
     return rows.withColumns(texts).withColumns(values).withColumn(RESCUED, rescued)

@@ -60,7 +60,9 @@ def erase(log: DayLog, spec: TableSpec, columns: Sequence[str]) -> None:
     days = log.days_of(exposed)
     affected = rows.where(F.col(log.day_column).isin(days))
     blanked = {name: F.when(F.col("is_deleted").isNull(), F.col(name)) for name in columns}
-    log.rewrite_days(days, lookup_join(affected, closed, spec.keys, "left", hot).withColumns(blanked))
+    log.rewrite_days(
+        days, lookup_join(affected, closed, spec.keys, "left", hot).withColumns(blanked)
+    )
 
 
 def compact_raw_logs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -105,7 +107,9 @@ def expire_raw_history(
     return log.read().drop(log.day_column)
 
 
-def erase_closed_accounts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def erase_closed_accounts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Remove deleted customers' personal details from a copy of their log, and return that log."""
     log = copy_of_raw_log(spark, data_dir, output_folder(spark, target), CUSTOMERS)
     erase(log, CUSTOMERS, PERSONAL_COLUMNS)

@@ -48,7 +48,7 @@ class BuildHistory:
 
     @contextmanager
     def run(self) -> Iterator[dict]:
-        """Start a build and yield its record, which is saved when the block ends, however it ends."""
+        """Start a build and yield its record, which is saved however the block ends."""
         previous = self.latest()
         record = _new_record(previous["number"] + 1)
         folder = f"{self._folder}/{record['number']:08d}"

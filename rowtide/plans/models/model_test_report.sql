@@ -4,8 +4,7 @@ SELECT model, column_name, test, failures, if(failures = 0, 'pass', 'fail') AS s
 FROM (
     UNPIVOT (
         SELECT 'orders' AS model, 'id' AS column_name, count(*) - count(id) AS not_null,
-               (SELECT count(*) FROM (SELECT id FROM cleaned_orders GROUP BY id HAVING count(id) > 1))
-                   AS "unique",
+               count(id) - count(DISTINCT id) AS "unique",
                NULL::BIGINT AS relationships
         FROM cleaned_orders
         UNION ALL

@@ -57,16 +57,20 @@ def replay_and_lateness_report(
 def approx_latency_percentiles(
     spark: SparkSession, data_dir: str, rank_error: float = 0.001
 ) -> DataFrame:
-    """Daily percentiles of the delay from commit to capture, off by at most `rank_error` in rank."""
+    """Daily percentiles of the delay from commit to capture, within `rank_error` in rank."""
     latency = millis_between(F.col("_source_ts"), F.col("_event_ts"))
     levels = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     estimates = F.percentile_approx("latency", list(levels.values()), int(1 / rank_error))
     return (
         read_change_metadata(spark, data_dir, CAPTURED)
         .where(F.col("_event_ts").isNotNull())
-        .select("raw_table", F.col("_source_ts").cast("date").alias("day"), latency.alias("latency"))
+        .select(
+            "raw_table", F.col("_source_ts").cast("date").alias("day"), latency.alias("latency")
+        )
         .groupBy("raw_table", "day")
-        .agg(F.count("*").alias("row_count"), F.max("latency").alias("max_ms"), estimates.alias("p"))
+        .agg(
+            F.count("*").alias("row_count"), F.max("latency").alias("max_ms"), estimates.alias("p")
+        )
         .withColumns({name: F.col("p")[index] for index, name in enumerate(levels)})
         .drop("p")
     )

@@ -1,6 +1,6 @@
 -- with: feed_events
 SELECT filter_name, table_name,
-       coalesce(MAP {'c': 'INSERT', 'r': 'SNAPSHOT', 'u': 'UPDATE', 'd': 'DELETE'}[op], op) AS label,
+       ifnull(MAP {'c': 'INSERT', 'r': 'SNAPSHOT', 'u': 'UPDATE', 'd': 'DELETE'}[op], op) AS label,
        count(*) AS event_count, max(msg_ts) AS last_received
 FROM feed_events
 JOIN (VALUES ('ALL', NULL), ('INSERT', 'c'), ('UPDATE', 'u'), ('DELETE', 'd')) f(filter_name, code)

@@ -71,7 +71,7 @@ def source_freshness(
 
 
 def commit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commits per raw table and day, and what the appends wrote; small files show in the last column."""
+    """Commits per raw table and day, and what the appends wrote, to see small files pile up."""
     is_append = F.col("commit_kind") == "append"
 
     def appended(field: str) -> Column:
@@ -99,7 +99,7 @@ def commit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every subscribed message per topic and day: it lands, is skipped or is rejected."""
+    """Account for every subscribed message, per topic and day: accepted, skipped or rejected."""
     messages = decode.subscribed(read_payloads(spark, data_dir), TOPIC_PREFIX)
     reason, is_tombstone = F.col("reason"), F.col("msg_value").isNull()
     reasons = (decode.UNMAPPED_TOPIC, decode.BAD_JSON, decode.BAD_FIELD)
@@ -121,7 +121,9 @@ def unlanded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     A change is recognised by its id and log position; one that lacks either is always waiting.
     """
     change = ["topic", "id", "_source_lsn"]
-    classified = decode.classify(decode.captured(read_payloads(spark, data_dir), CAPTURED), CAPTURED)
+    classified = decode.classify(
+        decode.captured(read_payloads(spark, data_dir), CAPTURED), CAPTURED
+    )
     on_broker = materialize(
         decode.mixed_rows(classified, CAPTURED, "topic", "msg_partition", "msg_offset", "msg_ts")
         .groupBy(*change, "msg_partition")

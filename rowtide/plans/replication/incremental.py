@@ -70,7 +70,9 @@ def upsert_order_state(
     again = [batch for number, batch in enumerate(batches, start=1) if number in merge_again]
     for batch in batches + again:
         replica.merge(batch)
-    values = (F.when(~F.col("is_deleted"), F.col(name)).alias(name) for name in ORDERS.value_columns)
+    values = (
+        F.when(~F.col("is_deleted"), F.col(name)).alias(name) for name in ORDERS.value_columns
+    )
     return replica.last_changes().select("id", *values, "_source_lsn", "is_deleted")
 
 

@@ -20,7 +20,8 @@ _TOTALS = {"orders": SUM, "revenue_cents": SUM}
 
 
 def _totals(spark: SparkSession, path: str, groups: Sequence[str]) -> RunningAggregate:
-    return RunningAggregate(spark, path, groups, _TOTALS, is_spent=F.col("orders") == 0)
+    is_empty = F.col("orders") == 0
+    return RunningAggregate(spark, path, groups, _TOTALS, is_spent=is_empty, always_patch=True)
 
 
 def _differences(order_transitions: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ class CityRevenue:
         return self._cities.table.exists()
 
     def apply(self, order_changes: DataFrame, customer_changes: DataFrame, commit: str) -> None:
-        """Apply raw rows of both tables. After a failure, repeat the call with the same `commit`."""
+        """Apply raw rows of both tables. Repeat a failed call with the same `commit`."""
         customers = usable_changes(customer_changes, CUSTOMERS).select(
             F.col("id").alias("customer_id"), change_struct(CUSTOMERS, ["city"]).alias("customer")
         )

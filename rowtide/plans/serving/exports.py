@@ -40,7 +40,7 @@ def export_revenue_csv(
     ranges: Sequence[str] = RANGE_KEYS,
     as_of: datetime = LANDED_AS_OF,
 ) -> DataFrame:
-    """Export each range's revenue chart as `revenue-RANGE.csv`, oldest day first; read them back."""
+    """Export each range's revenue by day as `revenue-RANGE.csv`, oldest first; read them back."""
     folder = output_folder(spark, target)
     chart = materialize(live_revenue_by_day(spark, data_dir, ranges, as_of), "revenue-chart")
 
@@ -67,14 +67,20 @@ def order_documents(spark: SparkSession, data_dir: str, target: str | None = Non
         F.col("id").alias("customer_id"), F.col("name").alias("customer_name"), "city"
     )
 
+    orders = current_rows(order_log, ORDERS, ORDER_FACTS).select("id", *ORDER_FACTS)
     items = current_rows(item_log, ORDER_ITEMS).withColumnRenamed("id", "item_id")
+    if crowded_orders := find_hot_keys(item_log, ["order_id"]):
+        # A crowd of lines on a placeholder order id must not be gathered just to be dropped.
+        order_ids = orders.select(F.col("id").alias("order_id"))
+        items = lookup_join(items, order_ids, ["order_id"], "semi", crowded_orders)
+
     line = F.struct("item_id", "product_id", "product_name", "quantity", "price_cents")
+    hot_products = find_hot_keys(item_log, ["product_id"])
     lines = (
-        lookup_join(items, products, ["product_id"], "left", find_hot_keys(item_log, ["product_id"]))
+        lookup_join(items, products, ["product_id"], "left", hot_products)
         .groupBy(F.col("order_id").alias("id"))
         .agg(F.sort_array(F.collect_list(line)).alias("lines"))
     )
-    orders = current_rows(order_log, ORDERS, ORDER_FACTS).select("id", *ORDER_FACTS)
     documents = lookup_join(
         orders.join(lines, "id", "left"),
         customers,

@@ -141,7 +141,7 @@ def _layers_for(names: set[str]) -> Layers:
 def _cancelled_after(spark: SparkSession, seconds: float) -> Iterator[threading.Event]:
     """Cancel the Spark jobs that the block starts once it is overdue; yields whether it was.
 
-    Spark's tasks stop at their next check for that. `spark.task.reaper` ends those that never check.
+    Tasks stop at their next check for that; `spark.task.reaper` ends those that never check.
     """
     context, tag = spark.sparkContext, f"rowtide-sql-{uuid.uuid4().hex}"
     finished, expired = threading.Event(), threading.Event()

@@ -41,5 +41,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read an export back. A wrong header or an unreadable value is an error, not a null."""
-    reader = spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST")
+    reader = spark.read.options(
+        **_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST"
+    )
     return reader.schema(schema).csv(folder)

@@ -7,6 +7,8 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_SIGNS_OF_A_PARTIAL_FILE = ("ChecksumException", "EOFException")
+
 
 class Files:
     """The Hadoop file system that holds `root`. It has no way to delete anything."""
@@ -28,7 +30,9 @@ class Files:
         """The sorted names in a folder; none if it is missing."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        return sorted(
+            entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))
+        )
 
     def size(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getLength()
@@ -52,6 +56,10 @@ class Files:
             return json.loads(stream.readAllBytes())
         except ValueError:
             return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _SIGNS_OF_A_PARTIAL_FILE:
+                return None
+            raise
         finally:
             stream.close()
 

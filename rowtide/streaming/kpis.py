@@ -42,7 +42,10 @@ class LiveKpis:
             {**dict.fromkeys(self._measures, SUM), "customers": MAX, "as_of": MAX},
         )
         self._totals = RunningAggregate(
-            spark, f"{folder}/totals", ["range_key"], {**dict.fromkeys(self._sums, SUM), "as_of": MAX}
+            spark,
+            f"{folder}/totals",
+            ["range_key"],
+            {**dict.fromkeys(self._sums, SUM), "as_of": MAX},
         )
         self.published = SavedTable(spark, f"{folder}/kpis")
 
@@ -53,7 +56,7 @@ class LiveKpis:
         return table.read().agg(F.max("as_of")).first()[0] if table.exists() else None
 
     def apply(self, orders: DataFrame, customers: DataFrame, commit: str | None = None) -> None:
-        """Apply raw rows of both tables and publish. Repeat a failed call with the same `commit`."""
+        """Apply raw rows of both tables and publish. Repeat a failed call with its `commit`."""
         now = as_utc(self._as_of or utc_now())
         then = self.counted_at() or now
         if now < then:
@@ -69,9 +72,13 @@ class LiveKpis:
             {name: F.col("sign") * value for name, value in self._measures.items()}
         )
         sign_ups = row_images(customers).select(
-            F.col("id").alias("customer_id"), F.lit("all").alias("range_key"), F.lit(1).alias("customers")
+            F.col("id").alias("customer_id"),
+            F.lit("all").alias("range_key"),
+            F.lit(1).alias("customers"),
+        )
+        self._accounts.advance(
+            union_all([purchases, sign_ups]).withColumn("as_of", moment(now)), commit
         )
-        self._accounts.advance(union_all([purchases, sign_ups]).withColumn("as_of", moment(now)), commit)
         self._totals.follow(self._accounts, self._range_differences)
         self.published.replace(self._kpis())
 

@@ -50,7 +50,9 @@ def event_feed_stream(
         "data_members",
         "data",
     )
-    return append_to_files(feed, f"{folder}/event_feed", checkpoint_of(folder, "event_feed"), options)
+    return append_to_files(
+        feed, f"{folder}/event_feed", checkpoint_of(folder, "event_feed"), options
+    )
 
 
 def event_counters_stream(
@@ -79,7 +81,9 @@ def event_counters_stream(
             F.col("last.latency_ms").alias("last_latency_ms"),
         )
 
-    return _keep_published(per_day, counters, output_folder(spark, target), "event_counters", options)
+    return _keep_published(
+        per_day, counters, output_folder(spark, target), "event_counters", options
+    )
 
 
 def stream_capture_silences(
@@ -92,8 +96,9 @@ def stream_capture_silences(
 ) -> DataFrame:
     """Keep the list of stretches in which a topic delivered nothing for too long.
 
-    Time is cut into slots as long as `warn_after`. A longer silence cannot fit inside a slot, so the
-    first and last arrival of each are all the state needed, and a late message just moves those.
+    Time is cut into slots as long as `warn_after`. A longer silence cannot fit inside a slot, so
+    the first and last arrival of each are all the state needed, and a late message just moves
+    those.
     """
     slot = F.floor(epoch_millis(F.col("msg_ts")) / (warn_after // timedelta(milliseconds=1)))
     activity = (

@@ -69,12 +69,16 @@ class OrderItemMatches:
         self.matches = KeyedTable(spark, f"{folder}/matches", ["id", "placed_at", "total_cents"])
 
     def apply(self, orders: DataFrame, items: DataFrame, commit: str) -> None:
-        """Apply raw rows of both tables. After a failure, repeat the call with the same `commit`."""
+        """Apply raw rows of both tables. Repeat a failed call with the same `commit`."""
         is_insert = (F.col("_op") == INSERT) & F.col("id").isNotNull()
         sides = [
             orders.where(is_insert).selectExpr("id", "_source_ts AS at", "total_cents AS cents"),
             items.where(is_insert & F.col("order_id").isNotNull()).selectExpr(
-                "order_id AS id", "_source_ts AS at", "id AS item_id", "quantity", "price_cents AS cents"
+                "order_id AS id",
+                "_source_ts AS at",
+                "id AS item_id",
+                "quantity",
+                "price_cents AS cents",
             ),
         ]
         new = self._inserts.advance(union_all(sides).withColumn("seen", F.lit(True)), commit)
@@ -93,7 +97,7 @@ def stream_order_item_match(
     options: StreamOptions = StreamOptions(),
     within: timedelta = timedelta(seconds=60),
 ) -> DataFrame:
-    """Match new orders with their items across two topics; `complete` if they add up to the total."""
+    """Match new orders with their items across two topics; `complete` if they add up."""
     folder, specs = f"{output_folder(spark, target)}/order_item_match", [ORDERS, ORDER_ITEMS]
     matcher = OrderItemMatches(spark, folder, within)
     follow_changes(spark, data_dir, specs, matcher.apply, folder, options)
@@ -114,7 +118,9 @@ class StalledOrders:
         self._marks = RunningAggregate(
             spark, f"{folder}/marks", ["id", "_source_ts"], {"placed": MAX, "moved": MAX}
         )
-        self._clock = RunningAggregate(spark, f"{folder}/clock", ["table_name"], {"_source_ts": MAX})
+        self._clock = RunningAggregate(
+            spark, f"{folder}/clock", ["table_name"], {"_source_ts": MAX}
+        )
         self.watched = KeyedTable(spark, f"{folder}/watched", ["id"])
 
     def apply(self, changes: DataFrame, commit: str) -> None:
@@ -173,7 +179,7 @@ def stream_stalled_orders(
     options: StreamOptions = StreamOptions(),
     patience: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """Alert on new orders left pending too long; a late sign of a timely move withdraws the alert."""
+    """Alert on new orders left pending too long; late news of a timely move withdraws the alert."""
     folder = f"{output_folder(spark, target)}/stalled_orders"
     stalled = StalledOrders(spark, folder, patience)
     follow_changes(spark, data_dir, [ORDERS], stalled.apply, folder, options)

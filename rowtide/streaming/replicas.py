@@ -145,7 +145,7 @@ def drop_replays(changes: DataFrame, salts: int = 16) -> DataFrame:
     use the RocksDB state store.
     """
     identity = ["table_name", "id", "_source_lsn", "_op"]
-    recognisable = F.col("id").isNotNull() & F.col("_source_lsn").isNotNull() & F.col("_op").isNotNull()
+    recognisable = F.isnotnull("id") & F.isnotnull("_source_lsn") & F.isnotnull("_op")
     keyed = changes.withColumns(
         {
             "_only_itself": F.when(~recognisable, F.concat_ws("/", "msg_partition", "msg_offset")),
@@ -169,5 +169,7 @@ def stream_drop_replays(
     origin = [decode.table_of(CAPTURED).alias("table_name"), "msg_partition", "msg_offset"]
     changes = decode.mixed_rows(decode.classify(messages, CAPTURED), CAPTURED, *origin)
     checkpoint = checkpoint_of(folder, "unique_changes")
-    written = append_to_files(drop_replays(changes), f"{folder}/unique_changes", checkpoint, options)
+    written = append_to_files(
+        drop_replays(changes), f"{folder}/unique_changes", checkpoint, options
+    )
     return written.select("table_name", "id", "_source_lsn", "_op", "msg_partition", "msg_offset")

@@ -50,7 +50,8 @@ def for_each_batch(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(batch, f"{query_id}-{number:010d}")
 
-    run_stream(stream.writeStream.outputMode(output_mode).foreachBatch(run_batch), checkpoint, options)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
+    run_stream(writer, checkpoint, options)
 
 
 def follow_changes(

@@ -10,4 +10,5 @@ FROM (
 LEFT JOIN (FROM changes WHERE _op = 'd' OR status <> 'pending') m
     ON m.id = p.id AND m._source_ts >= placed_at
 GROUP BY p.id, placed_at
-HAVING deadline < (SELECT max(_source_ts) FROM changes) AND (moved_at IS NULL OR moved_at > deadline)
+HAVING deadline < (SELECT max(_source_ts) FROM changes)
+   AND (moved_at IS NULL OR moved_at > deadline)

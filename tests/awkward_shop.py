@@ -45,7 +45,9 @@ TEXTS = {
     "category": ["Tools", "tools ", "Tea"],
 }
 DAMAGED_VALUES = [None, b"", b'{"id":1', b"[{}]", b"null", b'"{}"', b'{"name":"\xe9"}', b"{}"]
-WRONG_MEMBERS = [{"id": 1.5}, {"id": "7"}, {"__op": 3}, {"__source_ts_ms": "x"}, {"__ts_ms": 10**17}]
+WRONG_MEMBERS = [
+    {"id": 1.5}, {"id": "7"}, {"__op": 3}, {"__source_ts_ms": "x"}, {"__ts_ms": 10**17}
+]
 NEW_MEMBERS = [{"parcel": {"kg": 13.0, "__tags": ["a,}", None]}}, {"vip": True}, {"vip": "yes"}]
 
 
@@ -94,7 +96,9 @@ class _Maker(random.Random):
                 "_deleted": self.random() < 0.2,
             }
             row = self.image(spec) | metadata
-            twins = [row, row | {"_event_ts": committed}, row | self.image(spec) | {"id": row["id"]}]
+            twins = [
+                row, row | {"_event_ts": committed}, row | self.image(spec) | {"id": row["id"]}
+            ]
             rows += [row, *(twin for twin in twins if self.random() < 0.1)]
         self.shuffle(rows)
         return rows
@@ -150,6 +154,7 @@ class _Maker(random.Random):
                 arrival = self.in_sale_week() + self.choice([0, 0, 1, 999, 10**7]) * MICROSECOND
                 record = message(spec.name, offset, value, msg_ts=arrival)
                 record["msg_partition"] = self.choice([0, 0, 0, 1])
+                record["msg_key"] = self.maybe(b'{"id":%d}' % self.key(spec))
                 if self.random() < 0.03:
                     record["topic"] = self.choice(["shop_public.orders", "shop.public.x.orders"])
                 records.append(record)

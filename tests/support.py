@@ -164,7 +164,8 @@ def _sorted(rows: Iterable[dict]) -> list[tuple[str, list[float]]]:
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same columns and rows in any order: floats to 12 digits, everything else exactly."""
     actual, expected = (
-        _sorted(rows_of(side) if isinstance(side, DataFrame) else side) for side in (actual, expected)
+        _sorted(rows_of(side) if isinstance(side, DataFrame) else side)
+        for side in (actual, expected)
     )
     for (row, floats), (wanted_row, wanted_floats) in zip(actual, expected):
         assert row == wanted_row, f"got {row}, expected {wanted_row}"

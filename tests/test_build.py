@@ -27,11 +27,17 @@ def names_with(result, status):
 def test_failed_test_holds_back_its_dependents_and_keeps_their_tables(spark, tmp_path, target):
     clean = build_and_test_models(spark, shop(tmp_path / "clean"), target)
     assert clean.count() == 21
-    assert set(tuples_of(clean, "status", "build_status")) == {("pass", "success"), ("success", "success")}
+    assert set(tuples_of(clean, "status", "build_status")) == {
+        ("pass", "success"), ("success", "success")
+    }
 
-    result = build_and_test_models(spark, shop(tmp_path / "orphan", {"id": 2, "customer_id": 8}), target)
+    result = build_and_test_models(
+        spark, shop(tmp_path / "orphan", {"id": 2, "customer_id": 8}), target
+    )
     assert names_with(result, "fail") == {"relationships_orders_customer_id"}
-    assert names_with(result.where("kind = 'model'"), "skipped") == {"customer_ltv", "revenue_by_city"}
+    assert names_with(result.where("kind = 'model'"), "skipped") == {
+        "customer_ltv", "revenue_by_city"
+    }
     assert tuples_of(SavedTable(spark, f"{target}/daily_revenue").read(), "order_count") == [(2,)]
     assert tuples_of(top_cities(spark, "unused", warehouse=target)) == [(1, "Oslo", 1, 2.5)]
 
@@ -42,12 +48,16 @@ def test_failed_test_holds_back_its_dependents_and_keeps_their_tables(spark, tmp
 
 def test_added_test_takes_part_in_the_build(spark, tmp_path):
     tests = [*definitions.MODEL_TESTS, NotNull("orders", "total_usd")]
-    result = build_and_test_models(spark, shop(tmp_path, {"id": 2, "total_cents": None}), tests=tests)
+    result = build_and_test_models(
+        spark, shop(tmp_path, {"id": 2, "total_cents": None}), tests=tests
+    )
     assert names_with(result, "fail") == {"not_null_orders_total_usd"}
     assert names_with(result, "success") == {"orders", "customers", "top_products"}
 
 
-def test_interrupted_build_is_recorded_and_does_not_block_the_next(spark, tmp_path, target, monkeypatch):
+def test_interrupted_build_is_recorded_and_does_not_block_the_next(
+    spark, tmp_path, target, monkeypatch
+):
     monkeypatch.setattr(definitions, "order_funnel", failing)
     with pytest.raises(Exception, match="stopped for the test"):
         build_and_test_models(spark, shop(tmp_path / "data"), target)
@@ -75,7 +85,11 @@ def test_checks_find_planted_faults(spark):
         "child": frame(spark, ({"code": value} for value in values), "code string"),
         "parent": frame(spark, [{"id": "a"}, {"id": "a"}, {"id": None}], "id string"),
     }
-    checks = [NotNull("child", "code"), Relationship("child", "code", "parent"), Unique("child", "code")]
+    checks = [
+        NotNull("child", "code"), Relationship("child", "code", "parent"), Unique("child", "code")
+    ]
     report = quality_report(spark, tables, checks)
-    assert tuples_of(report, "test", "failures") == [("not_null", 2), ("relationships", 4), ("unique", 2)]
+    assert tuples_of(report, "test", "failures") == [
+        ("not_null", 2), ("relationships", 4), ("unique", 2)
+    ]
     assert [check.offending_rows(tables).count() for check in checks] == [2, 4, 5]

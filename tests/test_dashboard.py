@@ -19,7 +19,9 @@ def four_orders(tmp_path_factory):
 
     def order(id, lsn, customer, status, cents, hours_ago):
         placed = AS_OF - timedelta(hours=hours_ago)
-        return change(id, lsn, customer_id=customer, status=status, total_cents=cents, created_at=placed)
+        return change(
+            id, lsn, customer_id=customer, status=status, total_cents=cents, created_at=placed
+        )
 
     orders = [
         order(1, 104, 10, "delivered", 1000, 4),

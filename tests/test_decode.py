@@ -59,7 +59,10 @@ BAD_JSON = [
 BAD_FIELD = [
     *(b'{"id":%s}' % v for v in (b'"1"', b'""', b"1.0", b"1e2", b"true", b"9223372036854775808")),
     *(b'{"id":{"a":1,"a":2}}', b'{"id":1,"id":[]}', b'{"status":12}', b'{"__op":false}'),
-    *(b'{"__source_lsn":%s}' % v for v in (b'"-1"', b'"+1"', b'" 1"', b'"1\\n"', b'""', b'"3A/7F"')),
+    *(
+        b'{"__source_lsn":%s}' % v
+        for v in (b'"-1"', b'"+1"', b'" 1"', b'"1\\n"', b'""', b'"3A/7F"')
+    ),
     *(b'{"__ts_ms":253402300800000}', b'{"created_at":9223372036854775807}', b'{"created_at":1.5}'),
     *(
         b'{"created_at":"%s"}' % text
@@ -83,7 +86,9 @@ def outcomes(spark, values):
     landed = decode.raw_rows(classified, ORDERS, "msg_offset").collect()
     rejected = decode.dead_letters(classified).collect()
     assert len(landed) + len(rejected) == len(values)
-    by_offset = {r.msg_offset: r.asDict() for r in landed} | {r.msg_offset: r.reason for r in rejected}
+    by_offset = {r.msg_offset: r.asDict() for r in landed} | {
+        r.msg_offset: r.reason for r in rejected
+    }
     return {value: by_offset[offset] for offset, value in enumerate(values)}
 
 
@@ -112,7 +117,9 @@ def test_tombstones_are_skipped_unless_their_topic_is_unmapped(spark):
     records = [message("orders", 1, None), message("refunds", 2, None), message("Orders", 3, {})]
     classified = decode.classify(frame(spark, records, MESSAGE_SCHEMA), CAPTURED)
     assert decode.mixed_rows(classified, CAPTURED).isEmpty()
-    assert [row.asDict() for row in decode.dead_letters(classified).orderBy("msg_offset").collect()] == [
+    assert [
+        row.asDict() for row in decode.dead_letters(classified).orderBy("msg_offset").collect()
+    ] == [
         record | {"reason": decode.UNMAPPED_TOPIC} for record in records[1:]
     ]
 
@@ -220,7 +227,9 @@ def test_unwrapping_keeps_the_image_verbatim(spark):
         None,
     ]
     unwrapped = with_flat_value(open_envelopes(order_messages(spark, values))).orderBy("msg_offset")
-    assert [tuple(r) for r in unwrapped.select("kind", "id", "source_lsn", "flat_value").collect()] == [
+    assert [
+        tuple(r) for r in unwrapped.select("kind", "id", "source_lsn", "flat_value").collect()
+    ] == [
         (
             "change",
             5,

@@ -30,7 +30,9 @@ def test_trailing_buyers(spark, shop):
     rows = approx_buying_customers(spark, shop).collect()
     assert {row.date: row.orders for row in rows} == {day: len(ids) for day, ids in by_day.items()}
     for row, span in itertools.product(rows, (1, 7, 30)):
-        buyers = (id for day, ids in by_day.items() if 0 <= (row.date - day).days < span for id in ids)
+        buyers = (
+            id for day, ids in by_day.items() if 0 <= (row.date - day).days < span for id in ids
+        )
         assert is_close(row[f"buyers_{span}d"], buyers)
 
 

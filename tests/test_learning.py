@@ -85,7 +85,8 @@ def test_every_known_city_gets_two_weeks(as_if_large, hard_shop):
     revenue = Counter()
     for order in expected_rows(hard_shop, "current_orders"):
         if order["created_at"] and cities.get(order["customer_id"]) is not None:
-            revenue[cities[order["customer_id"]], order["created_at"].date()] += order["total_cents"] or 0
+            city_day = cities[order["customer_id"]], order["created_at"].date()
+            revenue[city_day] += order["total_cents"] or 0
     days = [datetime(2025, 4, day).date() for day in range(16, 30)]
     known = {city for city, day in revenue if day < days[0]}
     expected = [{"city": c, "date": d, "actual_cents": revenue[c, d]} for c in known for d in days]
@@ -130,7 +131,8 @@ def bought_before_and_after(shop):
     before, after = defaultdict(set), defaultdict(set)
     for item in expected_rows(shop, "current_items"):
         order = orders.get(item["order_id"], {})
-        if item["product_id"] in products and order.get("created_at") and order["customer_id"] is not None:
+        is_attributed = order.get("created_at") and order["customer_id"] is not None
+        if item["product_id"] in products and is_attributed:
             side = before if order["created_at"] < HOLDOUT else after
             side[order["customer_id"]].add(item["product_id"])
     return before, after
@@ -141,7 +143,9 @@ def test_suggestions_beat_best_sellers(spark, large_shop, target):
     buyers = Counter(product for own in before.values() for product in own)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     baseline = sum(
-        len(after[customer].intersection([p for p in popular[: len(own) + 10] if p not in own][:10]))
+        len(
+            after[customer].intersection([p for p in popular[: len(own) + 10] if p not in own][:10])
+        )
         for customer, own in before.items()
     )
     suggestions = product_recommendations(spark, large_shop, target).collect()

@@ -30,7 +30,12 @@ def skewed_rows():
     chance = random.Random(3)
     keys = ["hot"] * 5 + [None, *"abcd"]
     return [
-        {"key": chance.choice(keys), "at": chance.randint(0, 30), "n": n, "value": chance.choice([None, n % 17])}
+        {
+            "key": chance.choice(keys),
+            "at": chance.randint(0, 30),
+            "n": n,
+            "value": chance.choice([None, n % 17]),
+        }
         for n in range(600)
     ]
 
@@ -95,7 +100,9 @@ def test_hot_key_is_spread_over_tasks(as_if_large):
 
     numbered = Timeline(rows, ["key"], ["at", "id"], min_share=100).numbered(rows, "n")
     hot = find_hot_keys(rows, ["key"], min_share=100)
-    joined = lookup_join(rows, rows.groupBy("key").agg(F.count("*").alias("n")), ["key"], "left", hot)
+    joined = lookup_join(
+        rows, rows.groupBy("key").agg(F.count("*").alias("n")), ["key"], "left", hot
+    )
     for result in (numbered, joined):
         tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n")).collect()
         assert max(task[1] for task in tasks) < 12_000
@@ -109,7 +116,9 @@ def test_salted_join_equals_a_plain_one(as_if_large, skewed_rows, how):
     dimension = frame(as_if_large, names, "key string, name string")
     hot = find_hot_keys(facts, ["key"])
     assert hot
-    assert_same_rows(lookup_join(facts, dimension, ["key"], how, hot), facts.join(dimension, "key", how))
+    assert_same_rows(
+        lookup_join(facts, dimension, ["key"], how, hot), facts.join(dimension, "key", how)
+    )
 
 
 def test_as_of_join_takes_the_greatest_version_so_far(session, skewed_rows):
@@ -124,8 +133,12 @@ def test_as_of_join_takes_the_greatest_version_so_far(session, skewed_rows):
     )
 
     def expected(probe):
-        known = [v for v in versions if v["key"] and v["key"] == probe["key"] and v["at"] <= probe["at"]]
-        return probe | {"value": max((v["value"] for v in known if v["value"] is not None), default=None)}
+        known = [
+            v for v in versions if v["key"] and v["key"] == probe["key"] and v["at"] <= probe["at"]
+        ]
+        return probe | {
+            "value": max((v["value"] for v in known if v["value"] is not None), default=None)
+        }
 
     assert_same_rows(joined, [expected(probe) for probe in probes])
 
@@ -136,14 +149,18 @@ def test_exact_percentiles(session, skewed_rows):
     for key in {row["key"] for row in skewed_rows}:
         values = sorted(row["at"] for row in skewed_rows if row["key"] == key)
         p90 = values[-(-len(values) * 9 // 10) - 1]
-        expected.append({"key": key, "count": len(values), "mean": sum(values) / len(values), "p90": p90})
+        expected.append(
+            {"key": key, "count": len(values), "mean": sum(values) / len(values), "p90": p90}
+        )
     assert_same_rows(described, expected)
 
 
 def test_components_of_a_long_chain_a_star_and_pairs(as_if_large):
     groups = [list(range(1000)), list(range(2000, 2500)), [-5, -6], [3000, 3001]]
     chain, star, *pairs = groups
-    links = [*itertools.pairwise(chain), *((star[-1], n) for n in star), *pairs, *pairs, (9000, 9000)]
+    links = [
+        *itertools.pairwise(chain), *((star[-1], n) for n in star), *pairs, *pairs, (9000, 9000)
+    ]
     edges = frame(as_if_large, ({"a": a, "b": b} for a, b in links), "a bigint, b bigint")
     found = connected_components(edges).groupBy("component").agg(F.collect_list("node"))
     assert sorted(sorted(row[1]) for row in found.collect()) == sorted(map(sorted, groups))
@@ -154,7 +171,11 @@ def test_itemsets_count_wide_baskets_whole(as_if_large, min_baskets, max_size):
     chance = random.Random(5)
     baskets = [chance.sample(range(9), chance.randint(1, 5)) for _ in range(80)]
     baskets += [chance.sample(range(24), chance.randint(17, 22)) for _ in range(6)]
-    lines = [{"basket": n, "item": item} for n, items in enumerate(baskets) for item in [*items, items[0], None]]
+    lines = [
+        {"basket": n, "item": item}
+        for n, items in enumerate(baskets)
+        for item in [*items, items[0], None]
+    ]
     counts = Counter(
         subset
         for items in baskets
@@ -163,7 +184,9 @@ def test_itemsets_count_wide_baskets_whole(as_if_large, min_baskets, max_size):
     )
 
     def lift(subset):
-        return counts[subset] / len(baskets) / math.prod(counts[(i,)] / len(baskets) for i in subset)
+        return counts[subset] / len(baskets) / math.prod(
+            counts[(i,)] / len(baskets) for i in subset
+        )
 
     expected = [
         {"items": list(subset), "baskets": count, "lift": lift(subset)}

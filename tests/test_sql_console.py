@@ -21,14 +21,20 @@ def test_all_layers_are_reachable_and_nothing_is_hidden(spark, console, small_sh
         " (SELECT count(*) > 0 FROM orders_raw), (SELECT n FROM default.orders)"
     )
     counts = [len(expected_rows(small_shop, name)) for name in ("cleaned_orders", "top_products")]
-    assert (result.error, result.row_count, tuple(result.rows.first())) == (None, 1, (*counts, True, 7))
+    assert (result.error, result.row_count, tuple(result.rows.first())) == (
+        None, 1, (*counts, True, 7)
+    )
     assert spark.table("orders").count() == 3
     assert spark.catalog.currentDatabase() == "default"
 
 
 @pytest.mark.parametrize(
     "sql, error",
-    [("SELEC 1", "PARSE_SYNTAX"), ("FROM nowhere", "NOT_FOUND"), ("SELECT 1 / 0", "DIVIDE_BY_ZERO")],
+    [
+        ("SELEC 1", "PARSE_SYNTAX"),
+        ("FROM nowhere", "NOT_FOUND"),
+        ("SELECT 1 / 0", "DIVIDE_BY_ZERO"),
+    ],
 )
 def test_errors_are_reported(console, sql, error):
     result = console.run(sql)
@@ -36,7 +42,9 @@ def test_errors_are_reported(console, sql, error):
 
 
 def test_slow_statement_is_cancelled(console):
-    result = console.run("SELECT sum(crc32(sha2(string(id), 512))) FROM range(10000000000)", time_limit=1)
+    result = console.run(
+        "SELECT sum(crc32(sha2(string(id), 512))) FROM range(10000000000)", time_limit=1
+    )
     assert "limit of 1 seconds" in result.error and result.duration_ms < 20_000
     assert console.run("SELECT 1").error is None
 
@@ -58,9 +66,13 @@ def test_every_job_has_a_command():
 
 
 def test_command_passes_its_options_and_reports_failure(spark, small_shop, target, capsys):
-    assert main(["live_kpis", small_shop, "--ranges", "7d", "--as-of", "2025-02-01T00:00+01:00"]) == 0
+    assert main(
+        ["live_kpis", small_shop, "--ranges", "7d", "--as-of", "2025-02-01T00:00+01:00"]
+    ) == 0
     shown = capsys.readouterr().out
     assert "7d" in shown and "30d" not in shown
-    assert main(["event_counters_stream", small_shop, "--files-per-batch", "1", "--csv", target]) == 0
+    assert main(
+        ["event_counters_stream", small_shop, "--files-per-batch", "1", "--csv", target]
+    ) == 0
     assert main(["adhoc_sql", small_shop, "--sql", "SELEC"]) == 1
     assert main(["build_and_test_models", small_shop, "--target", target]) == 1

@@ -90,7 +90,10 @@ def test_keyed_table_behaves_like_a_dictionary(as_if_large, tmp_path, monkeypatc
     table, model, chance = KeyedTable(as_if_large, str(tmp_path), ["key"]), {}, random.Random(1)
     keys = [None, -(2**63), 2**63 - 1, *range(6)]
     for step in range(10):
-        rows = [{"key": key, "value": step, "_removed": chance.random() < 0.3} for key in chance.sample(keys, 4)]
+        rows = [
+            {"key": key, "value": step, "_removed": chance.random() < 0.3}
+            for key in chance.sample(keys, 4)
+        ]
         table.upsert(frame(as_if_large, rows, "key bigint, value int, _removed boolean"))
         model |= {row["key"]: None if row["_removed"] else step for row in rows}
         stored = [{"key": key, "value": value} for key, value in model.items() if value is not None]
@@ -104,17 +107,21 @@ def test_keyed_table_behaves_like_a_dictionary(as_if_large, tmp_path, monkeypatc
 def test_large_aggregate_writes_only_what_changed(as_if_large, target):
     totals = RunningAggregate(as_if_large, target, ["id"], {"n": SUM}, is_spent=F.col("n") == 0)
     totals.advance(as_if_large.range(1000).withColumn("n", F.lit(1)), "first")
-    step = frame(as_if_large, [{"id": 1, "n": -1}, {"id": 2, "n": 0}, {"id": -1, "n": 5}], "id long, n long")
+    step = frame(
+        as_if_large, [{"id": 1, "n": -1}, {"id": 2, "n": 0}, {"id": -1, "n": 5}], "id long, n long"
+    )
     for _ in range(2):
         assert tuples_of(totals.advance(step, "second")) == [(-1, None, (5,)), (1, (1,), (0,))]
     assert totals.table.written_by("second").count() == 2
-    assert tuples_of(totals.table.read().agg(F.count("*"), F.sum("n")).toDF("a", "b")) == [(1000, 1004)]
+    assert totals.table.read().agg(F.count("*"), F.sum("n")).first() == (1000, 1004)
 
 
 def test_csv_reads_back_whatever_was_written(spark, target):
     # Made-up text that is hard on CSV writers and readers.
     chance = random.Random(11)
-    pieces = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "a", "#", "'", "\x00", "﻿", "\U0001f33f"]
+    pieces = [
+        '"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "a", "#", "'", "\x00", "﻿", "\U0001f33f"
+    ]
     texts = ["NULL", "null", '""', "\\N", "x" * 200_000, "", None]
     texts += ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(4000)]
     times = [datetime.min, datetime.max, datetime(2025, 3, 9, 2, 30, 0, 1), None]
@@ -126,7 +133,9 @@ def test_csv_reads_back_whatever_was_written(spark, target):
     written = frame(spark, rows, "first string, id bigint, at timestamp_ntz, last string")
     write_csv(written.limit(3), target)
     write_csv(written, target)
-    expected = [{name: None if value == "" else value for name, value in row.items()} for row in rows]
+    expected = [
+        {name: None if value == "" else value for name, value in row.items()} for row in rows
+    ]
     assert_same_rows(read_csv(spark, target, written.schema), expected)
 
 
@@ -144,5 +153,7 @@ def test_csv_does_not_overwrite_other_files(spark, tmp_path):
 
 def test_scratch_space_is_under_the_shared_folder(spark):
     folder = scratch_folder(spark, "step")
-    assert folder.startswith(spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()))
+    assert folder.startswith(
+        spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    )
     assert folder != scratch_folder(spark, "step")

@@ -119,7 +119,9 @@ def test_replays_are_dropped_across_restarts(spark, tables, tmp_path, target):
     add_file(data_dir, MESSAGES, tables[MESSAGES][500:])
     kept = rows_of(stream_drop_replays(spark, data_dir, target))
 
-    changes = [{name: row[name] for name in kept[0]} for row in expected_rows(data_dir, "streamed_changes")]
+    changes = [
+        {name: row[name] for name in kept[0]} for row in expected_rows(data_dir, "streamed_changes")
+    ]
     copies = Counter(tuple(row.values())[:4] for row in changes)
     assert max(copies.values()) > 1
     expected = {change: count if None in change else 1 for change, count in copies.items()}

@@ -123,9 +123,13 @@ def test_tables_widen_and_nothing_is_lost(spark, tmp_path, target):
         {"id": 3, "kg": 1.5, "note": {"x": [1.0]}, "STATUS": "x", "two words": 1},
     ]
     second = [{"id": 4, "points": "many", "gift": 1, "later": "now", "kg": 2}]
-    data_dir = write_shop(tmp_path / "data", change_messages=[message("orders", v["id"], v) for v in first])
+    data_dir = write_shop(
+        tmp_path / "data", change_messages=[message("orders", v["id"], v) for v in first]
+    )
     assert "later" not in ingest_with_schema_evolution(spark, data_dir, target).columns
-    add_file(data_dir, MESSAGES, [message("orders", 4, second[0]), message("products", 1, {"kg": "x"})])
+    add_file(
+        data_dir, MESSAGES, [message("orders", 4, second[0]), message("products", 1, {"kg": "x"})]
+    )
 
     landed = ingest_with_schema_evolution(spark, data_dir, target).where("raw_table = 'orders_raw'")
     assert tuples_of(landed, "id", "points", "orders__kg", "gift", "note", "later", "_rescued") == [
@@ -144,9 +148,13 @@ def test_evolving_ingest_lands_the_same_declared_columns(spark, awkward_shop):
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    )
     record = {"key": b'{"id":1}', "value": None, "topic": "shop.public.orders", "partition": 0}
-    records = frame(spark, [record | {"offset": 7, "timestamp": NOON.replace(tzinfo=timezone.utc)}], schema)
+    records = frame(
+        spark, [record | {"offset": 7, "timestamp": NOON.replace(tzinfo=timezone.utc)}], schema
+    )
     assert_same_rows(from_kafka_records(records), [message("orders", 7, None)])
     settings = kafka_settings(StreamOptions(kafka_servers="broker.test:9092"), from_newest=False)
     assert settings["subscribePattern"] == r"shop\.public\..*"

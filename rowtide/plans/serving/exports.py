@@ -20,9 +20,9 @@ from rowtide.sources.dataset import read_raw
 from rowtide.sources.saved_table import publish
 
 
-def export_csv(rows: DataFrame, folder: str) -> DataFrame:
+def export_csv(rows: DataFrame, folder: str, quote_all: bool = True) -> DataFrame:
     """Export any flat result to `folder`, and return it as a reader of the files will see it."""
-    write_csv(rows, folder)
+    write_csv(rows, folder, quote_all)
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 
@@ -50,7 +50,7 @@ def export_revenue_csv(
         )
         # One row per calendar day, so a single sorted file is small.
         one_file = days.coalesce(1).sortWithinPartitions("date")
-        read_back = export_csv(one_file, f"{folder}/revenue-{range_key}.csv")
+        read_back = export_csv(one_file, f"{folder}/revenue-{range_key}.csv", quote_all=False)
         return read_back.select(F.lit(range_key).alias("range_key"), "*")
 
     exports = (partial(export, period.range_key) for period in periods_at(as_of, ranges))

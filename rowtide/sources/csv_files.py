@@ -24,10 +24,11 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, quote_all: bool = True) -> None:
     """Export a flat result to `folder`, one file per partition, replacing an earlier export.
 
-    A folder that holds anything but an export is refused rather than overwritten.
+    A folder that holds anything but an export is refused rather than overwritten. `quote_all` may
+    be turned off for results without free text.
     """
     names = Files(rows.sparkSession, folder).names(folder)
     if not all(_EXPORT_FILE.fullmatch(name) for name in names):
@@ -35,7 +36,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
     if nested:
         raise ValueError(f"CSV cannot hold the nested columns {nested}; apply to_json to them")
-    writer = rows.write.options(**_DIALECT, quoteAll="true")
+    writer = rows.write.options(**_DIALECT, quoteAll=quote_all)
     writer.mode("overwrite").csv(folder)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.plans.dashboard.figures import percent_change, whole_percent
 from rowtide.plans.dashboard.live import conversion_funnel, kpi_deltas, live_dashboard, live_kpis
 from rowtide.plans.dashboard.periods import periods_at
+from rowtide.plans.serving.exports import export_revenue_csv
 from tests.support import change, tuples_of, write_shop
 
 AS_OF = datetime(2024, 3, 10, 12)
@@ -64,6 +65,12 @@ def test_unknown_range_means_thirty_days(spark, four_orders):
     assert tuples_of(dashboard, "range_key", "total_orders") == [("30d", 4)]
 
 
+def test_revenue_export_is_one_plain_file_oldest_day_first(spark, four_orders, tmp_path):
+    export_revenue_csv(spark, four_orders, str(tmp_path), ["7d"], AS_OF)
+    (file,) = (tmp_path / "revenue-7d.csv").glob("*.csv")
+    assert file.read_text() == "date,orders,revenue_usd\n2024-03-03,1,20.0\n2024-03-10,2,40.0\n"
+
+
 def test_today_is_the_utc_day():
     evening = datetime(2024, 3, 9, 20, tzinfo=timezone(timedelta(hours=-8)))
     assert periods_at(evening, "today")[0].start == datetime(2024, 3, 10)

@@ -49,17 +49,15 @@ def as_boolean(token: Column) -> Column:
 
 def as_timestamp(token: Column) -> Column:
     """ISO text or epoch microseconds as UTC, within the years 1 to 9999."""
-    # The offset is applied by hand because Spark's own parser stops at 18 hours.
+    # Zones are applied here because Spark's parser is slow to look them up and stops at 18 hours.
+    in_utc = F.substring_index(token, "Z", 1).try_cast("timestamp_ntz")
     local = F.left(token, F.octet_length(token) - 6).try_cast("timestamp_ntz")
     offset = F.right(token, F.lit(6)).cast("interval hour to minute")
-    micros = within_calendar(as_bigint(token), timedelta(microseconds=1))
-    converted = F.when(token.rlike(_WITH_OFFSET), local - offset).otherwise(
-        from_epoch_micros(micros)
-    )
+    counted = from_epoch_micros(within_calendar(as_bigint(token), timedelta(microseconds=1)))
+    converted = F.when(token.rlike(_WITH_OFFSET), local - offset).otherwise(counted)
     first, last = moment(datetime.min), moment(datetime.max)
-    return F.when(token.rlike(_IN_UTC), token.try_cast("timestamp_ntz")).when(
-        token.isNotNull(), let(converted, lambda time: F.when(time.between(first, last), time))
-    )
+    in_calendar = let(converted, lambda time: F.when(time.between(first, last), time))
+    return F.when(token.rlike(_IN_UTC), in_utc).when(token.isNotNull(), in_calendar)
 
 
 def within_calendar(count: Column, unit: timedelta) -> Column:

@@ -27,6 +27,7 @@ from rowtide.sources.saved_table import publish
 # The shop's taste weighs as much as this many of the buyer's own purchases.
 PRIOR_PURCHASES = 4.0
 _WHOLE_SHOP = ""
+_STRETCH = 256
 
 
 def purchases(order_log: DataFrame, item_log: DataFrame, product_log: DataFrame) -> DataFrame:
@@ -68,11 +69,19 @@ def _ranked_shelves(bought: DataFrame) -> DataFrame:
 def candidates(bought: DataFrame, count: int) -> DataFrame:
     """Products new to each buyer with their `score` and `buyers`, among them the best by either.
 
-    A shelf is read `count` places further than the buyer owns products on it.
+    A shelf is read `count` places further than the buyer owns products on it. A long read, such as
+    the guest account's, is cut into stretches that go to different tasks.
     """
-    visits = _on_shelves(bought).groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
-    reach = F.sequence(F.lit(1).cast("bigint"), F.col("owned") + count)
-    looks = materialize(visits, "shelf-visits").withColumn("place", F.explode(reach))
+    first, last = F.col("first"), F.col("owned") + count
+    stretches = (
+        _on_shelves(bought)
+        .groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("owned"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_STRETCH))))
+        .repartition("customer_id", "first")
+    )
+    places = F.explode(F.sequence(first, F.least(first + _STRETCH - 1, last)))
+    looks = materialize(stretches, "shelf-visits").withColumn("place", places)
     slot = ["shelf", "place"]
     seen = lookup_join(looks, _ranked_shelves(bought), slot, "inner", find_hot_keys(looks, slot))
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import moment
+from rowtide.functions.times import EPOCH, moment
 from rowtide.operators import feed
 from rowtide.operators.decode import subscribed
 from rowtide.operators.frames import with_matching_labels
@@ -14,7 +14,7 @@ from rowtide.operators.ranking import top_n
 from rowtide.operators.timeline import Timeline
 from rowtide.runtime import materialize
 from rowtide.shop import TOPIC_PREFIX
-from rowtide.sources.dataset import read_payloads
+from rowtide.sources.dataset import read_messages, read_payloads
 
 FILTERS = (feed.ALL_OPERATIONS, "INSERT", "UPDATE", "DELETE")
 SUBSCRIBED_AT = datetime(2025, 5, 5)
@@ -28,8 +28,17 @@ def read_events(spark: SparkSession, data_dir: str, topic_prefix: str) -> DataFr
 
 
 def recent_events(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
-    """The last events to arrive, newest first, with their payloads."""
-    events = read_events(spark, data_dir, TOPIC_PREFIX)
+    """The last events to arrive, newest first, with their payloads.
+
+    Nearly every message is an event, so only the end of the log is parsed. If that turns out to
+    hold too few events, all of it is.
+    """
+    messages = subscribed(read_messages(spark, data_dir), TOPIC_PREFIX)
+    last_arrivals = messages.select("msg_ts").orderBy(F.desc("msg_ts")).limit(10 * count)
+    since = last_arrivals.agg(F.min("msg_ts")).first()[0] or EPOCH
+    events = feed.feed_events(messages.where(F.col("msg_ts") >= moment(since)))
+    if events.count() < count:
+        events = read_events(spark, data_dir, TOPIC_PREFIX)
     newest = top_n(events, count, *map(F.desc, feed.ARRIVAL_ORDER))
     return feed.with_event_data(newest).select("position", *_SHOWN, "data")
 

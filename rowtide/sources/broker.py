@@ -43,11 +43,13 @@ def read_message_stream(
     data_dir: str,
     options: StreamOptions = StreamOptions(),
     newest_marker: str | None = None,
+    for_parsing: bool = True,
 ) -> DataFrame:
     """The messages on the subscribed topics, including topics that appear later.
 
     The stream starts at the earliest message. With `newest_marker`, a folder in which to remember
-    the starting offsets, it starts after the messages that exist when it is first run.
+    the starting offsets, it starts after the messages that exist when it is first run. A job
+    that does not look into the values turns `for_parsing` off; see `spread_for_parsing`.
     """
     if options.kafka_servers:
         reader = spark.readStream.format("kafka")
@@ -56,7 +58,10 @@ def read_message_stream(
         reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return from_kafka_records(reader.options(**settings).load())
 
-    messages = subscribed(_file_stream(spark, data_dir, options), options.topic_prefix)
+    path = table_path(data_dir, MESSAGES)
+    messages = subscribed(_file_stream(spark, path, options), options.topic_prefix)
+    if for_parsing:
+        messages = spread_for_parsing(messages, Files(spark, path).size(path))
     if newest_marker is None:
         return messages
     start = SavedTable(spark, newest_marker)
@@ -70,17 +75,15 @@ def read_message_stream(
     )
 
 
-def _file_stream(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
+def _file_stream(spark: SparkSession, path: str, options: StreamOptions) -> DataFrame:
     reader = spark.readStream.schema(schema_of(MESSAGE_COLUMNS))
     if options.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", options.bytes_per_batch)
-    path = table_path(data_dir, MESSAGES)
-    files = Files(spark, path)
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
-    pattern = f"{path[:-1]}[{path[-1]}]" if files.is_file(path) else path
-    return spread_for_parsing(reader.parquet(pattern).select(*MESSAGE_COLUMNS), files.size(path))
+    pattern = f"{path[:-1]}[{path[-1]}]" if Files(spark, path).is_file(path) else path
+    return reader.parquet(pattern).select(*MESSAGE_COLUMNS)
 
 
 def kafka_settings(options: StreamOptions, from_newest: bool) -> dict[str, str]:

@@ -1,7 +1,7 @@
 """Append-only Parquet tables partitioned by day, whose writes can be repeated safely.
 
-The table is an ordinary Hive-style folder that any engine can read; bookkeeping lives in
-subfolders starting with an underscore, which readers skip. A table has one writer at a time.
+The table is an ordinary partitioned folder for `spark.read.parquet`, which skips the subfolders
+that hold the bookkeeping. A table has one writer at a time.
 """
 
 from collections.abc import Collection, Iterator, Mapping

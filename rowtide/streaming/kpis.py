@@ -27,11 +27,13 @@ class LiveKpis:
 
     The middle step makes distinct buyers a sum: a customer counts while they have orders in the
     range. When the clock moves on, only the orders that a range's bounds pass over are recounted.
-    The totals carry the moment they hold for, so a retry cannot get out of step with it.
+    The totals carry the moment they hold for, so a retry cannot get out of step with it. That
+    moment is `as_of` or, if that is None, the time of each step.
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None):
         self._as_of = as_of
+        self._counted_at = None
         self._measures = period_measures()
         self._sums = [*self._measures, "buyers", "customers"]
         self._orders = Replica(spark, f"{folder}/orders", ORDERS, ORDER_FACTS, IGNORE_DELETES)
@@ -52,8 +54,9 @@ class LiveKpis:
     def counted_at(self) -> datetime | None:
         """The moment that the saved totals hold for."""
         self._totals.follow(self._accounts, self._range_differences)
-        table = self._totals.table
-        return table.read().agg(F.max("as_of")).first()[0] if table.exists() else None
+        if self._counted_at is None and self._totals.table.exists():
+            self._counted_at = self._totals.table.read().agg(F.max("as_of")).first()[0]
+        return self._counted_at
 
     def apply(self, orders: DataFrame, customers: DataFrame, commit: str | None = None) -> None:
         """Apply raw rows of both tables and publish. Repeat a failed call with its `commit`."""
@@ -62,6 +65,7 @@ class LiveKpis:
         if now < then:
             raise ValueError(f"the saved KPIs are for {then} and cannot go back to {now}")
         before, after = periods_at(then), periods_at(now)
+        self._counted_at = None
 
         tagged = [tag_periods(signed(self._orders.merge(orders, commit)), before)]
         if then < now:
@@ -80,6 +84,7 @@ class LiveKpis:
             union_all([purchases, sign_ups]).withColumn("as_of", moment(now)), commit
         )
         self._totals.follow(self._accounts, self._range_differences)
+        self._counted_at = now
         self.published.replace(self._kpis())
 
     def _range_differences(self, account_transitions: DataFrame) -> DataFrame:
@@ -105,14 +110,15 @@ def live_kpis_refresh(
     data_dir: str,
     target: str | None = None,
     options: StreamOptions = StreamOptions(),
-    as_of: datetime | None = BROKER_AS_OF,
+    as_of: datetime = BROKER_AS_OF,
+    follow_clock: bool = False,
 ) -> DataFrame:
     """Publish the four ranges' KPIs from the raw logs, and again after each batch of the stream.
 
-    With `as_of` None, the ranges follow the clock.
+    With `follow_clock`, the ranges are taken at the time of each batch instead of at `as_of`.
     """
     folder, specs = f"{output_folder(spark, target)}/live_kpis", [ORDERS, CUSTOMERS]
-    live = LiveKpis(spark, folder, as_of)
+    live = LiveKpis(spark, folder, None if follow_clock else as_of)
     is_first_run = not live.published.exists()
     if is_first_run:
         live.apply(*(read_raw(spark, data_dir, spec) for spec in specs), SEED)

@@ -102,7 +102,7 @@ def stream_capture_silences(
     """
     slot = F.floor(epoch_millis(F.col("msg_ts")) / (warn_after // timedelta(milliseconds=1)))
     activity = (
-        read_message_stream(spark, data_dir, options)
+        read_message_stream(spark, data_dir, options, for_parsing=False)
         .groupBy("topic", slot.alias("slot"))
         .agg(F.min("msg_ts").alias("first"), F.max("msg_ts").alias("last"))
     )

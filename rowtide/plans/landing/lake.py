@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import decode
+from rowtide.operators.frames import union_all
 from rowtide.runtime import cached, concurrently
-from rowtide.sources.day_log import dead_letter_log, raw_log
+from rowtide.sources.day_log import DEAD_LETTERS, dead_letter_log, raw_log
 from rowtide.specs import TableSpec
 
 
@@ -41,5 +42,27 @@ class Lake:
                 appends.append(partial(self.dead_letters.append, rejected, commit))
             concurrently(self.spark, appends)
 
+    def contents(self) -> DataFrame:
+        """Per `target` table and `day`: its rows and, for a log, its ids and highest position."""
+        row_count = F.count("*").alias("row_count")
+        landed = union_all(
+            log.read().select(
+                F.lit(spec.raw_name).alias("target"),
+                F.col(log.day_column).alias("day"),
+                "id",
+                "_source_lsn",
+            )
+            for spec, log in self.logs.items()
+        )
+        rejected = self.dead_letters.read().select(
+            F.lit(DEAD_LETTERS).alias("target"), F.col(self.dead_letters.day_column).alias("day")
+        )
+        per_log = landed.groupBy("target", "day").agg(
+            row_count,
+            F.count_distinct("id").alias("distinct_ids"),
+            F.max("_source_lsn").alias("max_lsn"),
+        )
+        return union_all([per_log, rejected.groupBy("target", "day").agg(row_count)])
+
     def _append(self, spec: TableSpec, classified: DataFrame, commit: str) -> None:
         self.logs[spec].append(decode.raw_rows(classified, spec), commit)

@@ -63,10 +63,12 @@ def rebuild_models(
 ) -> DataFrame:
     """Rebuild all seven models under `target/MODE` and report each one's rows and total amount."""
     target = output_folder(spark, target)
-    builds = (
-        partial(publish_models, spark, data_dir, f"{target}/{mode}", model_layers(mode))
-        for mode in delete_modes
-    )
+
+    def rebuild(mode: str) -> dict[str, DataFrame]:
+        with BuildHistory(spark, f"{target}/{mode}").run():
+            return publish_models(spark, data_dir, f"{target}/{mode}", model_layers(mode))
+
+    builds = (partial(rebuild, mode) for mode in delete_modes)
     labels, amounts = [], []
     for mode, tables in zip(delete_modes, concurrently(spark, builds)):
         for name, table in tables.items():

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.plans.models.build import publish_models
 from rowtide.plans.models.definitions import Layers, model_layers
-from rowtide.runtime import checkpointed, output_folder
+from rowtide.runtime import checkpointed, output_folder, scratch_folder
 from rowtide.shop import CAPTURED
 from rowtide.sources.dataset import table_path
 from rowtide.sources.files import Files
@@ -94,8 +94,9 @@ class SqlConsole:
     def run(self, sql: str, time_limit: float = TIME_LIMIT_SECONDS) -> QueryResult:
         """Run one statement to its end, cancelling it after `time_limit` seconds.
 
-        The tables it names are first pointed at their latest versions; a model that has never been
-        published is built. That does not count toward the limit.
+        The tables it names are first pointed at their latest versions. A model that the warehouse
+        lacks is built on the side, so a question never changes the warehouse. That does not count
+        toward the limit.
         """
         self.expose(set(re.findall(r"\w+", sql.lower())))
         started = time.monotonic()
@@ -120,7 +121,9 @@ class SqlConsole:
             if model.name in names
         }
         missing = {name for name, table in models.items() if not table.exists()}
-        publish_models(self.session, self._data_dir, self._warehouse, _layers_for(missing))
+        drafts = scratch_folder(self.session, "drafts")
+        publish_models(self.session, self._data_dir, drafts, _layers_for(missing))
+        models.update({name: SavedTable(self.session, f"{drafts}/{name}") for name in missing})
         locations.update({name: table.location() for name, table in models.items()})
         for name, location in locations.items():
             path = Files(self.session, location).qualified(location).replace("`", "``")

@@ -5,7 +5,6 @@ that hold the bookkeeping. A table has one writer at a time.
 """
 
 from collections.abc import Collection, Iterator, Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +65,7 @@ class DayLog:
         """Replace the days that occur in `rows`, which must come from elsewhere."""
         self._write(self._by_day(rows), self.path, overwrite_mode="dynamic")
 
-    def rewrite_days(self, days: Collection[date], rows: DataFrame) -> None:
+    def rewrite_days(self, days: Collection[str], rows: DataFrame) -> None:
         """Make `rows`, which may be derived from this table, the only rows of `days`.
 
         The new rows are saved in full before any day is touched. If the work stops after that,
@@ -75,7 +74,7 @@ class DayLog:
         if not days:
             return
         self._conform(rows).write.mode("overwrite").parquet(f"{self.path}/_rewrite/rows")
-        self._files.write_json(f"{self.path}/_rewrite/days.json", sorted(map(str, days)))
+        self._files.write_json(f"{self.path}/_rewrite/days.json", sorted(days))
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
@@ -86,14 +85,14 @@ class DayLog:
         staged = self._read(f"{self.path}/_rewrite/rows")
         self.overwrite_days(staged)
         emptying = no_rows(self.spark, self.schema).write.mode("overwrite")
-        for day in set(days) - set(map(str, self.days_of(staged))):
+        for day in set(days) - set(self.days_of(staged)):
             emptying.parquet(f"{self.path}/{self.day_column}={day}")
         self._files.write_json(f"{self.path}/_rewrite/days.json", [])
         emptying.parquet(f"{self.path}/_rewrite/rows")
 
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The distinct days of some of this table's rows; at most one per partition folder."""
-        return [row[0] for row in rows.select(self.day_column).distinct().collect()]
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The distinct days of some of this table's rows, as ISO text; one per folder at most."""
+        return [str(row[0]) for row in rows.select(self.day_column).distinct().collect()]
 
     def widen(self, columns: Mapping[str, DataType]) -> None:
         """Add those of `columns` that are new. Existing files stay; they read as null there."""

@@ -20,10 +20,12 @@ DEFAULT_SMALL_TABLE_BYTES = 16 * 2**20
 class KeyedTable(SavedTable):
     """A table with one row per key, in which null is a key value like any other.
 
-    An upsert writes only its own rows. After `MAX_DELTAS` of them the table is written whole again.
+    An upsert writes only its own rows, as a patch. Every `PATCHES_PER_TIER` patches are merged into
+    one of the next tier, and the table is written whole once they amount to half of it. So readers
+    see few patches, and a row is rewritten only a logarithmic number of times.
     """
 
-    MAX_DELTAS = 16
+    PATCHES_PER_TIER = 8
     MAX_BROADCAST_BYTES = 64 * 2**20
     KEY_RANGES = 64
 
@@ -50,10 +52,10 @@ class KeyedTable(SavedTable):
         return next((self._rows(write) for write in self._writes() if write.commit == commit), None)
 
     def read(self) -> DataFrame:
-        base, *deltas = self._live()
+        base, *later = self._live()
         rows = self._rows(base).drop(self.REPLACED)
-        if deltas:
-            patches = self._stacked(deltas)
+        if later:
+            patches = self._stacked(later)
             untouched = join_null_safe(rows, patches.select(*self.keys), self.keys, "anti")
             rows = union_all([untouched, self._newest(patches)])
         return self._without_removed(rows)
@@ -80,10 +82,8 @@ class KeyedTable(SavedTable):
         """Replace, add or remove the keys in `rows`, and read those rows back."""
         if not self.exists():
             return self.replace(rows, commit)
-        ordered = rows.sortWithinPartitions(*self.keys)
-        written = self._write(ordered, "delta", slots=2 * self.MAX_DELTAS, commit=commit)
-        if len(self._live()) > self.MAX_DELTAS:
-            self.replace(self.read().repartition(*self.keys))
+        written = self._patch(rows, 0, commit)
+        self._merge_patches(0)
         return self._rows(written)
 
     def exchange(self, old: DataFrame, new: DataFrame) -> None:
@@ -95,6 +95,21 @@ class KeyedTable(SavedTable):
             outcome = latest_rows(stacked, self.keys, ["_stays"])
             self.upsert(outcome.select(*new.columns, F.isnull("_stays").alias(self.REMOVED)))
 
+    def _patch(self, rows: DataFrame, tier: int, commit: str | None = None) -> Write:
+        ordered = rows.sortWithinPartitions(*self.keys)
+        return self._write(ordered, tier, slots=2 * self.PATCHES_PER_TIER, commit=commit)
+
+    def _merge_patches(self, tier: int) -> None:
+        base, *patches = self._live()
+        peers = [patch for patch in patches if patch.tier <= tier]
+        if len(peers) < self.PATCHES_PER_TIER:
+            return
+        if 2 * sum(patch.size for patch in patches) >= base.size:
+            self.replace(self.read().repartition(*self.keys))
+        else:
+            self._patch(self._newest(self._stacked(peers)), tier + 1)
+            self._merge_patches(tier + 1)
+
     def _matching(self, rows: DataFrame, probe: DataFrame, how: str, *conditions) -> DataFrame:
         shared_keys = [key for key in self.keys if key in probe.columns]
         return join_null_safe(rows, probe, shared_keys, how, *conditions)

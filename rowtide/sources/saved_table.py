@@ -7,6 +7,7 @@ time.
 """
 
 from dataclasses import asdict, dataclass
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,16 +15,15 @@ from pyspark.sql.types import StructType
 from rowtide.runtime import output_folder
 from rowtide.sources.files import Files
 
-_FULL = "full"
 _NOTE = "_published.json"
 
 
 @dataclass(frozen=True)
 class Write:
-    """The note that publishes a subfolder."""
+    """The note that publishes a subfolder: the whole table or, if it has a `tier`, a patch."""
 
     version: int
-    kind: str
+    tier: int | None
     slot: int
     commit: str | None
     size: int
@@ -31,7 +31,22 @@ class Write:
 
     @property
     def folder(self) -> str:
-        return f"{self.kind}-{self.slot}"
+        return _folder_name(self.tier, self.slot)
+
+    def covers(self, earlier: "Write") -> bool:
+        """A whole table covers all earlier writes; a patch covers the patches of lower tiers."""
+        return self.tier is None or (earlier.tier is not None and earlier.tier < self.tier)
+
+
+def _folder_name(tier: int | None, slot: int) -> str:
+    return f"full-{slot}" if tier is None else f"patch-{tier}-{slot}"
+
+
+def _uncovered(writes: list[Write]) -> list[Write]:
+    live = []
+    for write in writes:
+        live = [*(earlier for earlier in live if not write.covers(earlier)), write]
+    return live
 
 
 class SavedTable:
@@ -54,7 +69,7 @@ class SavedTable:
 
     def replace(self, rows: DataFrame, commit: str | None = None) -> DataFrame:
         """Make `rows`, which may be derived from this table, its content, and read them back."""
-        return self._rows(self._write(rows, _FULL, slots=2, commit=commit))
+        return self._rows(self._write(rows, tier=None, slots=2, commit=commit))
 
     def _writes(self) -> list[Write]:
         folders = self._files.names(self.path)
@@ -62,25 +77,26 @@ class SavedTable:
         return sorted((Write(**note) for note in notes if note), key=lambda write: write.version)
 
     def _live(self) -> list[Write]:
-        """The last full write and the writes after it."""
+        """The writes that make up the table: the last whole one, then its patches in order."""
         writes = self._writes()
         if not writes:
             raise FileNotFoundError(f"no table has been saved at {self.path}")
-        return writes[max(i for i, write in enumerate(writes) if write.kind == _FULL) :]
+        return _uncovered(writes)
 
     def _rows(self, write: Write) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(write.schema))
         return reader.parquet(f"{self.path}/{write.folder}")
 
-    def _write(self, rows: DataFrame, kind: str, slots: int, commit: str | None) -> Write:
+    def _write(self, rows: DataFrame, tier: int | None, slots: int, commit: str | None) -> Write:
         writes = self._writes()
         version = writes[-1].version + 1 if writes else 1
-        used = [write.slot for write in writes if write.kind == kind]
-        slot = (used[-1] + 1) % slots if used else 0
-        folder = f"{self.path}/{kind}-{slot}"
+        last_slot = next((write.slot for write in reversed(writes) if write.tier == tier), -1)
+        in_use = {write.slot for write in _uncovered(writes) if write.tier == tier}
+        slot = next(n for n in chain(range(last_slot + 1, slots), count()) if n not in in_use)
+        folder = f"{self.path}/{_folder_name(tier, slot)}"
         rows.write.mode("overwrite").parquet(folder)
         size = self._files.size(folder)
-        write = Write(version, kind, slot, commit, size, rows.schema.jsonValue())
+        write = Write(version, tier, slot, commit, size, rows.schema.jsonValue())
         self._files.write_json(f"{folder}/{_NOTE}", asdict(write))
         return write
 

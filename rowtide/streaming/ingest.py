@@ -24,10 +24,10 @@ from rowtide.specs import TableSpec
 from rowtide.streaming.runner import checkpoint_of, for_each_batch
 
 
-def ingest(messages: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> None:
-    """Land a stream of messages exactly once, resuming wherever the last run stopped."""
+def ingest(messages: DataFrame, lake: Lake, options: StreamOptions, name: str = "ingest") -> None:
+    """Land a stream of messages exactly once, resuming where the last run of `name` stopped."""
     classified = classify(messages, lake.specs)
-    for_each_batch(classified, lake.land, checkpoint_of(lake.folder, "ingest"), options)
+    for_each_batch(classified, lake.land, checkpoint_of(lake.folder, name), options)
 
 
 def landed_rows(lake: Lake) -> DataFrame:
@@ -88,6 +88,6 @@ def messages_to_daily_revenue(
     folder, options = output_folder(spark, target), replace(options, continuous=False)
     log = copy_of_raw_log(spark, data_dir, folder, ORDERS)
     messages = captured(read_message_stream(spark, data_dir, options), [ORDERS])
-    ingest(messages, Lake(spark, folder, [ORDERS]), options)
+    ingest(messages, Lake(spark, folder, [ORDERS]), options, name="order_ingest")
     orders = publish(definitions.orders(log.read()), folder, "orders")
     return publish(definitions.daily_revenue(orders), folder, "daily_revenue")

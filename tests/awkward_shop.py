@@ -21,6 +21,7 @@ KEYS = {ORDERS: 120, ORDER_ITEMS: 400, CUSTOMERS: 30, PRODUCTS: 9, REFUNDS: 9}
 BOUNDS = [
     datetime.fromisoformat(text)
     for text in (
+        "1582-10-10T01:00",
         "2024-12-30",
         "2025-02-01",
         "2025-03-01T12:00",
@@ -35,6 +36,7 @@ BOUNDS = [
     )
 ]
 EXTREME_TIMES = [datetime(1, 1, 1), EPOCH - MICROSECOND, EPOCH, datetime(9999, 12, 31, 23, 59, 59)]
+EXTREME_KEYS = {2: 2**63 - 1, 3: -(2**63), 4: 2**53 + 1}
 POSITIONS = [base + step for base in (0, 6 * 10**14, 9 * 10**14) for step in range(-4, 5)]
 TEXTS = {
     "status": [*STATUS_FLOW, *STATUS_FLOW, "pending", "Delivered", "shipped ", ""],
@@ -56,7 +58,8 @@ class _Maker(random.Random):
         return None if self.random() < 0.08 else value
 
     def key(self, spec: TableSpec) -> int:
-        return 1 if self.random() < 0.33 else self.randint(-1, KEYS[spec])
+        number = 1 if self.random() < 0.33 else self.randint(-1, KEYS[spec])
+        return EXTREME_KEYS.get(number, number)
 
     def near_bound(self) -> datetime:
         return self.choice(BOUNDS) + self.choice([-1, 0, 0, 1, 1500]) * MICROSECOND

@@ -5,6 +5,7 @@ import pytest
 from rowtide.catalog import jobs
 from rowtide.cli import command_line, main
 from rowtide.plans.serving.sql import SqlConsole, SqlError, adhoc_sql
+from rowtide.sources.saved_table import publish
 from tests.support import assert_same_rows, expected_rows, rows_of
 
 
@@ -49,6 +50,12 @@ def test_slow_statement_is_cancelled(console):
     assert console.run("SELECT 1").error is None
 
 
+def test_published_model_is_queried_as_it_stands(spark, small_shop, target):
+    publish(spark.range(2), target, "orders")
+    sql = "SELECT (SELECT count(*) FROM orders), (SELECT count(*) > 2 FROM daily_revenue)"
+    assert adhoc_sql(spark, small_shop, target, sql).first() == (2, True)
+
+
 def test_one_off_statement_keeps_its_order_and_leaves_no_schema(spark, small_shop):
     schemas = spark.catalog.listDatabases()
     rows = rows_of(adhoc_sql(spark, small_shop))

@@ -1,7 +1,7 @@
 """Logs, saved tables and CSV files: repeated and interrupted writes lose and duplicate nothing."""
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ def test_interrupted_rewrite_is_finished_before_the_next_write(spark, target, mo
     untouched = data_files(f"{log.path}/{log.day_column}=2025-04-28")
     stop_at_call(monkeypatch, DayLog, "days_of", 1)
     with pytest.raises(InterruptedError):
-        log.rewrite_days([date(2025, 4, 29), date(2025, 4, 30)], log.read().where("id = 3"))
+        log.rewrite_days(["2025-04-29", "2025-04-30"], log.read().where("id = 3"))
 
     log.append(frame(spark, [change(9, 9)], ORDERS.raw_schema), "second")
     assert tuples_of(log.read(), "id") == [(2,), (3,), (5,), (9,)]
@@ -85,11 +85,16 @@ def test_failed_replacement_leaves_the_earlier_table(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 2
 
 
-def test_keyed_table_behaves_like_a_dictionary(as_if_large, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_DELTAS", 2)
+@pytest.mark.parametrize("bystanders, last_folder", [(0, "patch-0-3"), (20_000, "patch-3-0")])
+def test_keyed_table_behaves_like_a_dictionary(
+    as_if_large, tmp_path, monkeypatch, bystanders, last_folder
+):
+    """A small table is soon rewritten. Beside many other rows, patches are merged instead."""
+    monkeypatch.setattr(KeyedTable, "PATCHES_PER_TIER", 2)
     table, model, chance = KeyedTable(as_if_large, str(tmp_path), ["key"]), {}, random.Random(1)
+    table.replace(as_if_large.range(bystanders).selectExpr("id + 100 AS key", "-1 AS value"))
     keys = [None, -(2**63), 2**63 - 1, *range(6)]
-    for step in range(10):
+    for step in range(8):
         rows = [
             {"key": key, "value": step, "_removed": chance.random() < 0.3}
             for key in chance.sample(keys, 4)
@@ -100,8 +105,9 @@ def test_keyed_table_behaves_like_a_dictionary(as_if_large, tmp_path, monkeypatc
         wanted = chance.sample(keys, 3)
         found = table.lookup(frame(as_if_large, ({"key": key} for key in wanted), "key bigint"))
         assert_same_rows(found, [row for row in stored if row["key"] in wanted])
-        assert_same_rows(table.read(), stored)
-    assert len(list(tmp_path.iterdir())) == 6
+        assert_same_rows(table.read().where("value >= 0"), stored)
+    assert table.read().count() == bystanders + len(stored)
+    assert max(path.name for path in tmp_path.iterdir()) == last_folder
 
 
 def test_large_aggregate_writes_only_what_changed(as_if_large, target):

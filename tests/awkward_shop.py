@@ -37,6 +37,7 @@ BOUNDS = [
 ]
 EXTREME_TIMES = [datetime(1, 1, 1), EPOCH - MICROSECOND, EPOCH, datetime(9999, 12, 31, 23, 59, 59)]
 EXTREME_KEYS = {2: 2**63 - 1, 3: -(2**63), 4: 2**53 + 1}
+UNKNOWN_KEY = 10_000
 POSITIONS = [base + step for base in (0, 6 * 10**14, 9 * 10**14) for step in range(-4, 5)]
 TEXTS = {
     "status": [*STATUS_FLOW, *STATUS_FLOW, "pending", "Delivered", "shipped ", ""],
@@ -71,7 +72,8 @@ class _Maker(random.Random):
     def value(self, spec: TableSpec, name: str):
         parents = {"id": spec, "customer_id": CUSTOMERS, "order_id": ORDERS, "product_id": PRODUCTS}
         if name in parents:
-            return self.key(parents[name])
+            is_dangling = name != "id" and self.random() < 0.05
+            return UNKNOWN_KEY if is_dangling else self.key(parents[name])
         if name.endswith("_at"):
             return self.choice(EXTREME_TIMES) if self.random() < 0.1 else self.near_bound()
         if name == "quantity":

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.defaults import CURRENT_MONTH
+from rowtide.functions.text import normalized
 from rowtide.functions.times import moment, seconds_between
 from rowtide.operators.skew import find_hot_keys, lookup_join
 from rowtide.plans.analytics.revenue import with_city_at
@@ -52,7 +53,7 @@ def shipments(order_log: DataFrame, customer_log: DataFrame) -> DataFrame:
     )
     outline = changes.where(status == SHIPPED).withColumn("shipped_at", at)
     located = with_city_at(shipped, "shipped_at", customer_log, outline)
-    destination = F.nullif(F.lower(F.trim("city")), F.lit("")).alias("destination")
+    destination = normalized(F.col("city")).alias("destination")
     return located.select("id", "shipped_at", "delivered_at", "actual_hours", destination)
 
 

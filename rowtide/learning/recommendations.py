@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.defaults import CURRENT_MONTH
+from rowtide.functions.text import normalized
 from rowtide.functions.times import moment
 from rowtide.operators.frames import union_all
 from rowtide.operators.skew import find_hot_keys, lookup_join
@@ -38,8 +39,7 @@ def purchases(order_log: DataFrame, item_log: DataFrame, product_log: DataFrame)
         .dropna()
     )
     products = current_rows(product_log, PRODUCTS, ["category"]).select(
-        F.col("id").alias("product_id"),
-        F.nullif(F.lower(F.trim("category")), F.lit(_WHOLE_SHOP)).alias("category"),
+        F.col("id").alias("product_id"), normalized(F.col("category")).alias("category")
     )
     lines = current_rows(item_log, ORDER_ITEMS, ["product_id"]).select(
         "id", "order_id", "product_id"

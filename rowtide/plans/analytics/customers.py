@@ -1,6 +1,5 @@
 """Who the buyers are: cohorts, rolling counts and accounts that belong together."""
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.money import sum_or_zero
 from rowtide.functions.sketches import distinct_sketch
+from rowtide.functions.text import normalized
 from rowtide.operators.components import connected_components
 from rowtide.operators.skew import find_hot_keys, lookup_join
 from rowtide.operators.versions import cleaned_rows, current_rows, row_images
@@ -80,9 +80,8 @@ def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     Addresses are compared without outer spaces and ASCII case. A group is named by its least id.
     """
     images = row_images(read_raw(spark, data_dir, CUSTOMERS)).where(F.col("id").isNotNull())
-    address = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
-    uses = images.select(address.alias("address"), F.col("id").alias("a"))
-    uses = uses.where(F.col("address") != "")
+    address = normalized(F.col("email")).alias("address")
+    uses = images.select(address, F.col("id").alias("a")).dropna()
 
     # Each account is linked to the first user of its address only, not to all the others.
     first_users = uses.groupBy("address").agg(F.min("a").alias("b"))

@@ -13,6 +13,7 @@ from rowtide.functions.json_members import (
     value_named,
     value_text,
 )
+from rowtide.functions.text import normalized
 from rowtide.operators import decode
 from rowtide.operators.frames import with_computed_once
 from rowtide.plans.landing.lake import Lake
@@ -56,8 +57,8 @@ def _new_columns(rows: DataFrame, existing: Collection[str]) -> dict[str, DataTy
     is_integer = F.when(kind == "number", value_text(member).try_cast("bigint")).isNotNull()
     candidates = (
         rows.select(F.explode("_extra").alias("member"))
-        .where(name.rlike(_COLUMN_NAME) & ~F.lower(name).isin([c.lower() for c in existing]))
-        .groupBy(F.lower(name))
+        .where(name.rlike(_COLUMN_NAME) & ~normalized(name).isin([c.lower() for c in existing]))
+        .groupBy(normalized(name))
         .agg(
             F.max(name).alias("name"),
             F.count("*").alias("uses"),

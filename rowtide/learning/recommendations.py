@@ -83,7 +83,9 @@ def candidates(bought: DataFrame, count: int) -> DataFrame:
     places = F.explode(F.sequence(first, F.least(first + _STRETCH - 1, last)))
     looks = materialize(stretches, "shelf-visits").withColumn("place", places)
     slot = ["shelf", "place"]
-    seen = lookup_join(looks, _ranked_shelves(bought), slot, "inner", find_hot_keys(looks, slot))
+    # The optimizer does not see that `looks` is exploded, and would take it for the small side.
+    shelves = _ranked_shelves(bought).hint("merge")
+    seen = lookup_join(looks, shelves, slot, "inner", find_hot_keys(looks, slot))
 
     own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("owned") * F.col("share")).otherwise(0)
     shop_taste = PRIOR_PURCHASES * F.col("buyers") / max(bought.count(), 1)

@@ -31,7 +31,7 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters refer to.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, once
-    per reference. It does not push through a generator, so the columns are added by a generator
+    per use. It does not push through a generator, so the columns are added by a generator
     of one row.
     """
     return rows.select("*", F.inline(F.array(record(**columns))))

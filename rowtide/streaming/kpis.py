@@ -65,7 +65,8 @@ class LiveKpis:
         if now < then:
             raise ValueError(f"the saved KPIs are for {then} and cannot go back to {now}")
         before, after = periods_at(then), periods_at(now)
-        self._counted_at = None
+        # A retried commit does not move the totals to `now`, so after a move they are asked again.
+        self._counted_at = now if then == now else None
 
         tagged = [tag_periods(signed(self._orders.merge(orders, commit)), before)]
         if then < now:
@@ -84,7 +85,6 @@ class LiveKpis:
             union_all([purchases, sign_ups]).withColumn("as_of", moment(now)), commit
         )
         self._totals.follow(self._accounts, self._range_differences)
-        self._counted_at = now
         self.published.replace(self._kpis())
 
     def _range_differences(self, account_transitions: DataFrame) -> DataFrame:

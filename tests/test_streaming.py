@@ -10,17 +10,19 @@ from rowtide.functions.times import EPOCH
 from rowtide.plans.dashboard.live import live_kpis
 from rowtide.plans.landing.capture import unwrap_change_envelopes
 from rowtide.plans.replication.replicas import current_orders
+from rowtide.shop import CUSTOMERS, ORDERS
 from rowtide.sources.broker import StreamOptions, from_kafka_records, kafka_settings
 from rowtide.sources.dataset import MESSAGES
 from rowtide.sources.day_log import dead_letter_log
 from rowtide.streaming.ingest import ingest_change_stream, ingest_with_schema_evolution
-from rowtide.streaming.kpis import live_kpis_refresh
+from rowtide.streaming.kpis import LiveKpis, live_kpis_refresh
 from rowtide.streaming.monitor import event_feed_stream
 from rowtide.streaming.orders import stream_stalled_orders
 from tests.support import (
     NOON,
     add_file,
     assert_same_rows,
+    change,
     expected_rows,
     frame,
     message,
@@ -116,6 +118,18 @@ def test_saved_kpis_follow_the_clock(spark, small_shop, tmp_path, target):
         live_kpis_refresh(spark, data_dir, target, as_of=datetime(2025, 1, 1))
 
 
+def test_kpi_batch_that_is_retried_later_does_not_skip_the_time_between(spark, target):
+    orders = frame(spark, [change(1, 1, created_at=NOON)], ORDERS.raw_schema)
+    customers = frame(spark, [], CUSTOMERS.raw_schema)
+    LiveKpis(spark, target, NOON).apply(orders, customers, "first")
+
+    restarted = LiveKpis(spark, target, NOON + timedelta(days=1))
+    restarted.apply(orders, customers, "first")
+    restarted.apply(orders.limit(0), customers, "second")
+    today = restarted.published.read().where("range_key = 'today'")
+    assert tuples_of(today, "total_orders", "prev_orders") == [(0, 1)]
+
+
 def test_tables_widen_and_nothing_is_lost(spark, tmp_path, target):
     first = [
         {"id": 1},

@@ -18,8 +18,8 @@ from rowtide.operators.skew import find_hot_keys, lookup_join
 from rowtide.operators.versions import last_changes, whole_last_changes
 from rowtide.runtime import concurrently, materialize, output_folder
 from rowtide.shop import CAPTURED, CUSTOMERS, ORDERS
-from rowtide.sources.dataset import read_change_metadata, read_raw
-from rowtide.sources.day_log import DayLog, copy_of_raw_log, raw_log, require_other_folder
+from rowtide.sources.dataset import read_change_metadata
+from rowtide.sources.day_log import DayLog, copy_of_raw_log, prepare_copy
 from rowtide.specs import TableSpec
 
 PERSONAL_COLUMNS = ("name", "email", "city")
@@ -71,11 +71,10 @@ def compact_raw_logs(spark: SparkSession, data_dir: str, target: str | None = No
     The input is only read, so a stop loses nothing and a rerun simply writes the days again.
     """
     folder = output_folder(spark, target)
-    require_other_folder(spark, data_dir, folder)
 
     def compact(spec: TableSpec) -> DataFrame:
-        copy = raw_log(spark, folder, spec)
-        copy.overwrite_days(without_replays(read_raw(spark, data_dir, spec)))
+        rows, copy = prepare_copy(spark, data_dir, folder, spec)
+        copy.overwrite_days(without_replays(rows))
         return copy.read().select(
             F.lit(spec.raw_name).alias("raw_table"),
             F.col(copy.day_column).alias("day"),

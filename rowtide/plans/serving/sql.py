@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.operators.frames import no_rows
 from rowtide.plans.models.build import publish_models
 from rowtide.plans.models.definitions import Layers, model_layers
 from rowtide.runtime import checkpointed, output_folder, scratch_folder
@@ -78,6 +79,7 @@ class SqlConsole:
         self, spark: SparkSession, data_dir: str, warehouse: str, schema: str = DEFAULT_SCHEMA
     ):
         self.session = spark.newSession()
+        self._caller = spark
         self._data_dir = data_dir
         self._warehouse = warehouse
         self._schema = schema
@@ -104,7 +106,9 @@ class SqlConsole:
         with _cancelled_after(self.session, time_limit) as expired:
             try:
                 result = checkpointed(self.session.sql(sql))
-                rows, row_count = result, result.count()
+                row_count = result.count()
+                # A union belongs to the session of its left side, so this hands the rows over.
+                rows = no_rows(self._caller, result.schema).union(result)
             except (PySparkException, Py4JJavaError) as failure:
                 overdue = f"the statement ran past its limit of {time_limit:g} seconds"
                 error = overdue if expired.is_set() else str(failure)

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, DateType, StructType
 
 from rowtide.operators.frames import no_rows
 from rowtide.runtime import estimated_bytes
-from rowtide.sources.dataset import MESSAGE_COLUMNS, read_raw, table_path
+from rowtide.sources.dataset import MESSAGE_COLUMNS, read_table, table_path
 from rowtide.sources.files import Files
 from rowtide.specs import STRING, TableSpec, schema_of
 
@@ -32,7 +32,7 @@ class DayLog:
         self.day_column = f"{time_column}_day"
         self._day = F.col(time_column).cast("date").alias(self.day_column)
         self._files = Files(spark, path)
-        self.schema = self._saved_schema() or self._save_schema(schema)
+        self.schema = _saved_schema(self._files, path) or self._save_schema(schema)
 
     def read(self) -> DataFrame:
         """All rows, with the day column last. Filters on that column skip whole folders."""
@@ -122,35 +122,43 @@ class DayLog:
         writer = rows.write.partitionBy(self.day_column).mode("overwrite")
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(path)
 
-    def _saved_schema(self) -> StructType | None:
-        for name in reversed(self._files.names(f"{self.path}/_schema")):
-            if saved := self._files.read_json(f"{self.path}/_schema/{name}"):
-                return StructType.fromJson(saved)
-        return None
-
     def _save_schema(self, schema: StructType) -> StructType:
         version = len(self._files.names(f"{self.path}/_schema")) + 1
         self._files.write_json(f"{self.path}/_schema/{version:06d}.json", schema.jsonValue())
         return schema
 
 
+def _saved_schema(files: Files, path: str) -> StructType | None:
+    for name in reversed(files.names(f"{path}/_schema")):
+        if saved := files.read_json(f"{path}/_schema/{name}"):
+            return StructType.fromJson(saved)
+    return None
+
+
 def raw_log(spark: SparkSession, lake: str, spec: TableSpec) -> DayLog:
     """A source table's change log in the folder `lake`, partitioned by commit day."""
     return DayLog(spark, table_path(lake, spec.raw_name), spec.raw_schema, "_source_ts")
 
 
-def copy_of_raw_log(spark: SparkSession, data_dir: str, lake: str, spec: TableSpec) -> DayLog:
-    """A table's log in `lake`, started from the one in `data_dir` the first time."""
-    require_other_folder(spark, data_dir, lake)
+def prepare_copy(
+    spark: SparkSession, data_dir: str, lake: str, spec: TableSpec
+) -> tuple[DataFrame, DayLog]:
+    """A table's rows in `data_dir`, with any columns it has gained, and a log for them in `lake`."""
+    files, path = Files(spark, data_dir), table_path(data_dir, spec.raw_name)
+    if files.qualified(data_dir) == Files(spark, lake).qualified(lake):
+        raise ValueError(f"the target must differ from the data folder {data_dir}")
+    widened = None if files.is_file(path) else _saved_schema(files, path)
+    rows = read_table(spark, data_dir, spec.raw_name, widened or spec.raw_schema)
     log = raw_log(spark, lake, spec)
-    log.append(read_raw(spark, data_dir, spec), commit="initial-copy")
-    return log
+    log.widen({field.name: field.dataType for field in rows.schema})
+    return rows, log
 
 
-def require_other_folder(spark: SparkSession, data_dir: str, lake: str) -> None:
-    """Refuse to copy logs onto themselves."""
-    if Files(spark, data_dir).qualified(data_dir) == Files(spark, lake).qualified(lake):
-        raise ValueError(f"the target must differ from the data folder {data_dir}")
+def copy_of_raw_log(spark: SparkSession, data_dir: str, lake: str, spec: TableSpec) -> DayLog:
+    """A table's log in `lake`, started from the one in `data_dir` the first time."""
+    rows, log = prepare_copy(spark, data_dir, lake, spec)
+    log.append(rows, commit="initial-copy")
+    return log
 
 
 def dead_letter_log(spark: SparkSession, lake: str) -> DayLog:

@@ -96,7 +96,7 @@ def side_by_side(request, case: Callable[..., Callable]) -> Iterator[Callable]:
         for item in request.session.items
         if item.module is request.module and request.fixturename in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     running = [(params, pool.submit(case(**params))) for params in selected]
     yield lambda **params: next(future for known, future in running if known == params).result()
     pool.shutdown(cancel_futures=True)

@@ -8,11 +8,13 @@ import pytest
 from rowtide.catalog import jobs
 from rowtide.operators.running import RunningAggregate
 from rowtide.plans.landing.dead_letters import dead_letter_messages, redrive
+from rowtide.plans.landing.lake import Lake
 from rowtide.plans.maintenance.upkeep import compact_raw_logs, erase, expire_raw_history
 from rowtide.plans.replication.replicas import current_orders
 from rowtide.plans.replication.totals import DailyRevenue
-from rowtide.shop import CUSTOMERS, ORDERS, REFUNDS
+from rowtide.shop import CAPTURED, CUSTOMERS, ORDERS, REFUNDS
 from rowtide.sources.day_log import DayLog, dead_letter_log, raw_log
+from rowtide.specs import STRING
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -74,6 +76,16 @@ def test_upkeep_leaves_the_current_state_alone(spark, awkward_shop, tmp_path):
     assert_same_rows(current_orders(spark, expired), expected_rows(awkward_shop, "current_orders"))
 
 
+def test_upkeep_keeps_columns_that_a_log_has_gained(spark, tmp_path):
+    lake, compacted, expired = (str(tmp_path / name) for name in ("lake", "compacted", "expired"))
+    log = Lake(spark, lake, CAPTURED).logs[ORDERS]
+    log.widen({"coupon": STRING})
+    log.append(frame(spark, [change(1, 1), change(1, 2, coupon="MAY")], log.schema), "first")
+    compact_raw_logs(spark, lake, compacted)
+    kept = expire_raw_history(spark, compacted, expired, horizon=datetime(2026, 1, 1))
+    assert tuples_of(kept, "_source_lsn", "coupon") == [(2, "MAY")]
+
+
 def test_upkeep_refuses_to_write_into_its_input(spark, empty_shop):
     for job in (compact_raw_logs, expire_raw_history):
         with pytest.raises(ValueError, match="must differ"):

@@ -25,6 +25,7 @@ def test_all_layers_are_reachable_and_nothing_is_hidden(spark, console, small_sh
     assert (result.error, result.row_count, tuple(result.rows.first())) == (
         None, 1, (*counts, True, 7)
     )
+    assert result.rows.sparkSession is spark
     assert spark.table("orders").count() == 3
     assert spark.catalog.currentDatabase() == "default"
 

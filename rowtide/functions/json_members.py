@@ -13,15 +13,17 @@ from rowtide.functions.structs import let, record
 
 _MEMBERS = "array<struct<name:string,pair:string>>"
 
+# Patterns over valid JSON. Repeated groups are possessive, so long values need no stack.
 _VERBATIM_DEPTH = 16
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_FILLER = r'[^"\[\]{}]*'
 _CONTAINER = reduce(
-    lambda inner, _: r'[\[{](?:[^"\[\]{}]++|' + _STRING + "|" + inner + r")*+[\]}]",
+    lambda inner, _: r"[\[{]" + f"{_FILLER}(?:(?:{_STRING}|{inner}){_FILLER})*+" + r"[\]}]",
     range(_VERBATIM_DEPTH),
     "(?!)",
 )
-_NAME = _STRING + r"\s*+:\s*+"
-_NEXT_PAIR = r"\G\s*+[{,]\s*+(" + _NAME + "(?:" + _STRING + r"|[\w.+-]++|" + _CONTAINER + "))"
+_NAME = _STRING + r"\s*:\s*"
+_NEXT_PAIR = r"\G\s*[{,]\s*" + rf"({_NAME}(?:{_STRING}|[\w.+-]+|{_CONTAINER}))"
 
 # The JSON type of a value by its last character; anything else is a number.
 _TYPE_BY_ENDING = {'"': "string", "}": "object", "]": "array", "e": "boolean", "l": "null"}

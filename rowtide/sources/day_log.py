@@ -143,7 +143,7 @@ def raw_log(spark: SparkSession, lake: str, spec: TableSpec) -> DayLog:
 def prepare_copy(
     spark: SparkSession, data_dir: str, lake: str, spec: TableSpec
 ) -> tuple[DataFrame, DayLog]:
-    """A table's rows in `data_dir`, with any columns it has gained, and a log for them in `lake`."""
+    """A table's rows in `data_dir`, with any columns it gained, and a log for them in `lake`."""
     files, path = Files(spark, data_dir), table_path(data_dir, spec.raw_name)
     if files.qualified(data_dir) == Files(spark, lake).qualified(lake):
         raise ValueError(f"the target must differ from the data folder {data_dir}")

@@ -88,7 +88,7 @@ def unwrap(text: str, allowance: int) -> Iterator[Layer]:
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
-    """Each line that holds escapes, without them. No detector looks across lines."""
+    """Each run of lines that hold escapes, without them. No detector looks across lines."""
     text = layer.text
     schemes = [("url", _URL_ESCAPE, lambda escape: chr(int(escape[1:], 16)))]
     if _MAY_HOLD_UNICODE_ESCAPE.search(text):
@@ -97,7 +97,9 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
         stop = 0
         while first := pattern.search(text, stop):
             position = text.rfind("\n", 0, first.start()) + 1
-            stop = text.find("\n", first.end()) % (len(text) + 1)
+            stop = _line_end(text, first.end())
+            while pattern.search(text, stop, further := _line_end(text, stop + 1)):
+                stop = further
             # Matching offsets in the new and the old text, at both ends of every escape.
             pieces, new, old = [], [0], [position]
             for escape in pattern.finditer(text, first.start(), stop):
@@ -106,8 +108,13 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
                     new.append(new[-1] + len(piece))
                 old += escape.span()
                 position = escape.end()
-            line = "".join(pieces) + text[position:stop]
-            yield Layer(line, encoding, layer, partial(_across_escapes, new, old))
+            lines = "".join(pieces) + text[position:stop]
+            yield Layer(lines, encoding, layer, partial(_across_escapes, new, old))
+
+
+def _line_end(text: str, start: int) -> int:
+    end = text.find("\n", start)
+    return len(text) if end < 0 else end
 
 
 def _character(escape: str) -> str:

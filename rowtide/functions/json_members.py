@@ -13,17 +13,19 @@ from rowtide.functions.structs import let, record
 
 _MEMBERS = "array<struct<name:string,pair:string>>"
 
-# Patterns over valid JSON. Repeated groups are possessive, so long values need no stack.
-_VERBATIM_DEPTH = 16
+# Patterns over valid JSON. Repeated groups are possessive, so long values need no stack. A pattern
+# cannot count, so it serves the usual shallow objects only.
+_PATTERN_DEPTH = 8
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _FILLER = r'[^"\[\]{}]*'
 _CONTAINER = reduce(
     lambda inner, _: r"[\[{]" + f"{_FILLER}(?:(?:{_STRING}|{inner}){_FILLER})*+" + r"[\]}]",
-    range(_VERBATIM_DEPTH),
+    range(_PATTERN_DEPTH),
     "(?!)",
 )
 _NAME = _STRING + r"\s*:\s*"
 _NEXT_PAIR = r"\G\s*[{,]\s*" + rf"({_NAME}(?:{_STRING}|[\w.+-]+|{_CONTAINER}))"
+_TOKEN = _STRING + r'|[\[\]{},]|[^"\[\]{},]+'
 
 # The JSON type of a value by its last character; anything else is a number.
 _TYPE_BY_ENDING = {'"': "string", "}": "object", "]": "array", "e": "boolean", "l": "null"}
@@ -32,29 +34,52 @@ _TYPE_BY_ENDING = {'"': "string", "}": "object", "]": "array", "e": "boolean", "
 def members_of(text: Column) -> Column:
     """An array of `name` (decoded) and `pair` (`"name":value` text); a repeated name's last counts.
 
-    From a value nested deeper than the pattern reaches, the members are parsed and printed instead.
+    An object that is deep, repeats a name or is beyond the limits of `json_object_keys` is walked
+    token by token, with the same result.
     """
 
     def zipped(parts: Column) -> Column:
         names, pairs = parts["name"], parts["pair"]
         is_plain = F.size(F.array_distinct(names)) == F.size(names)
         is_plain &= F.size(pairs) == F.size(names)
-        return F.when(is_plain, F.arrays_zip(names, pairs).cast(_MEMBERS)).otherwise(
-            _repaired(text, names, pairs)
-        )
+        return F.when(is_plain, F.arrays_zip(names, pairs).cast(_MEMBERS)).otherwise(_walked(text))
 
     pairs = F.regexp_extract_all(text, F.lit(_NEXT_PAIR), 1)
     return let(record(name=F.json_object_keys(text), pair=pairs), zipped)
 
 
-def _repaired(text: Column, names: Column, pairs: Column) -> Column:
-    def last_use(name: Column, index: Column) -> Column:
-        value = F.from_json(text, "map<string,variant>")[name]
-        reprinted = F.regexp_replace(F.to_json(F.create_map(name, value)), r"^\{|\}\z", "")
-        is_last = ~F.array_contains(F.slice(names, index + 2, F.size(names)), name)
-        return F.when(is_last, record(name=name, pair=F.coalesce(F.get(pairs, index), reprinted)))
+def _walked(text: Column) -> Column:
+    """The members, cut out between the commas and braces of the outermost level."""
 
-    return F.filter(F.transform(names, last_use), lambda member: member.isNotNull())
+    def step(state: Column, token: Column) -> Column:
+        depth, place = state["depth"], state["place"] + 1
+        is_cut = ((token == "{") & (depth == 0)) | (token.isin(",", "}") & (depth == 1))
+        change = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        cuts = F.when(is_cut, F.array_append(state["cuts"], place)).otherwise(state["cuts"])
+        return record(depth=depth + change, place=place, cuts=cuts)
+
+    def member(pair: Column) -> Column:
+        quoted = F.regexp_extract(pair, _STRING, 0)
+        return record(name=F.get_json_object(quoted, "$"), pair=F.btrim(pair, F.lit(" \t\r\n")))
+
+    def members(tokens: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(tokens, start + 1, end - start - 1), "")
+
+        nothing = record(depth=F.lit(0), place=F.lit(0), cuts=F.array().cast("array<int>"))
+        cuts = F.aggregate(tokens, nothing, step)["cuts"]
+        pairs = let(cuts, lambda c: F.zip_with(c, F.slice(c, 2, F.size(c)), between))
+        return F.transform(F.filter(pairs, lambda pair: pair.contains(":")), member)
+
+    def last_of_each_name(found: Column) -> Column:
+        def kept(backwards: Column) -> Column:
+            return F.filter(
+                found, lambda one, i: F.array_position(backwards, one["name"]) + i == F.size(found)
+            )
+
+        return let(F.reverse(found["name"]), kept)
+
+    return let(let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), members), last_of_each_name)
 
 
 def value_text(member: Column) -> Column:

@@ -8,6 +8,8 @@ the text is prepared with plain replacements:
   it marks the string, which makes the tokens of `functions.json_tokens`.
 - A last member "end" is added. The parser sees it only if the first object closes at the very end
   of the payload, and a payload cannot imitate it because all its own names are marked.
+- A very long name, for which the parser has a limit that cannot be lifted, is turned into the value
+  of a nameless member. It is still checked, and it was no declared column anyway.
 """
 
 from collections.abc import Collection, Mapping
@@ -24,7 +26,11 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
+_LONG_NAME_CHARS = 10_000
+_LONG_NAME = rf'"[^"]{{{_LONG_NAME_CHARS},}}+"(?=\s*+:)'
+_UP_TO_LONG_NAME = rf'\G((?:[^"]++|(?!{_LONG_NAME})"[^"]*+")*+)({_LONG_NAME})'
 
 
 class Payloads:
@@ -51,6 +57,7 @@ class Payloads:
         text, failed = F.col("_text"), self._first["damage"].isNotNull()
         self._rows = (
             messages.withColumn("_text", _without_inner_quotes(F.col("msg_value").cast("string")))
+            .withColumn("_text", _without_long_names(text))
             .withColumn("_text", _marked(text))
             .withColumn("_first", _parse(text, {**dict.fromkeys(tokens, STRING), **typed}))
             .withColumn("_second", F.when(failed, _parse(text, dict.fromkeys(typed, STRING))))
@@ -105,6 +112,11 @@ def _without_inner_quotes(text: Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.when(is_plain, text).otherwise(respelled))
 
 
+def _without_long_names(text: Column) -> Column:
+    respelled = F.regexp_replace(text, _UP_TO_LONG_NAME, '$1"":$2,""')
+    return F.when(F.octet_length(text) > _LONG_NAME_CHARS, respelled).otherwise(text)
+
+
 def _marked(text: Column) -> Column:
     unclosed = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
     ending = F.when(text.contains('"'), ',"end":"end"}').otherwise('"end":"end"}')

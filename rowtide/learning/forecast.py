@@ -2,12 +2,12 @@
 
 Most cities have too few orders to show a trend or a weekly rhythm of their own. Both are therefore
 estimated for the whole shop, as a line through the weekly totals and each weekday's share of a
-week, and a city gets its recent share of the result.
+week, and a city gets its share of the result. All history counts, with weights that fall with age.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.money import sum_or_zero
@@ -18,7 +18,7 @@ from rowtide.sources.dataset import read_raw
 from rowtide.sources.saved_table import publish
 
 FIRST_FORECAST_DAY = date(2025, 4, 16)
-HISTORY_WEEKS = 12
+HALF_WEIGHT_WEEKS = 8
 BASELINE_DAYS = 28
 
 
@@ -35,27 +35,38 @@ def city_daily_revenue(order_log: DataFrame, customer_log: DataFrame) -> DataFra
     )
 
 
-def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
-    """`forecast_cents` for `days` days from `first_day`, for each city with revenue before it."""
-    offset, cents = F.datediff("date", F.lit(first_day)), F.col("cents")
-    is_recent, weekday = offset >= -7 * HISTORY_WEEKS, F.pmod(offset, 7)
-    past = daily.where(F.col("date") < first_day)
+def forecast(
+    daily: DataFrame, first_day: date, days: int, half_weight_weeks: float = HALF_WEIGHT_WEEKS
+) -> DataFrame:
+    """`forecast_cents` for `days` days from `first_day`, for each city with revenue before it.
 
-    weekly = (
-        past.where(is_recent)
-        .groupBy(F.floor(offset / 7).alias("week"))
-        .agg(
-            F.sum(cents).alias("cents"),
-            F.array(*(sum_or_zero(F.when(weekday == d, cents)) for d in range(7))).alias("days"),
-        )
+    A week counts half at the age of `half_weight_weeks`. Weights fall with the fourth power of age:
+    never to zero, but fast enough that an order misdated by decades cannot tilt the line.
+    """
+    offset, cents = F.datediff("date", F.lit(first_day)), F.col("cents").cast("double")
+    week, weight = F.col("week").cast("double"), F.col("weight")
+    past = (
+        daily.where(F.col("date") < first_day)
+        .withColumn("week", F.floor(offset / 7))
+        .withColumn("weight", 1 / (1 + (week / half_weight_weeks) ** 4))
+    )
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    by_weekday = (sum_or_zero(F.when(F.pmod(offset, 7) == d, cents)) for d in range(7))
+    weekly = past.groupBy("week", "weight").agg(
+        F.sum(cents).alias("cents"), F.array(*by_weekday).alias("days")
     )
+    covariance = mean(week * cents) - mean(week) * mean(cents)
+    slope = F.try_divide(covariance, mean(week * week) - mean(week) ** 2)
     shop = weekly.agg(
         F.struct(
-            F.sum(cents).alias("cents"),
-            F.avg("week").alias("mean_week"),
-            F.avg(cents).alias("level"),
-            F.coalesce(F.regr_slope(cents, "week"), F.lit(0.0)).alias("slope"),
-            F.array(*(F.sum(F.col("days")[d]) for d in range(7))).alias("weekdays"),
+            F.sum(weight * cents).alias("cents"),
+            mean(week).alias("mean_week"),
+            mean(cents).alias("level"),
+            F.coalesce(F.when(F.count("*") > 1, slope), F.lit(0.0)).alias("slope"),
+            F.array(*(F.sum(weight * F.col("days")[d]) for d in range(7))).alias("weekdays"),
         )
     )
 
@@ -65,7 +76,7 @@ def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
     estimate = week_total * weekday_share * F.try_divide(cents, fit["cents"])
     return (
         past.groupBy("city")
-        .agg(sum_or_zero(F.when(is_recent, cents)).alias("cents"))
+        .agg(F.sum(weight * cents).alias("cents"))
         .withColumn("shop", shop.scalar())
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .select(
@@ -98,13 +109,14 @@ def revenue_forecast(
     target: str | None = None,
     first_day: date = FIRST_FORECAST_DAY,
     days: int = 14,
+    half_weight_weeks: float = HALF_WEIGHT_WEEKS,
 ) -> DataFrame:
     """Publish each city's daily forecast beside what happened, and the forecast's error."""
     folder = output_folder(spark, target)
     logs = (read_raw(spark, data_dir, spec) for spec in (ORDERS, CUSTOMERS))
     daily = materialize(city_daily_revenue(*logs), "city-days")
     compared = (
-        forecast(daily, first_day, days)
+        forecast(daily, first_day, days, half_weight_weeks)
         .join(daily, ["city", "date"], "left")
         .select(
             "city", "date", F.coalesce("cents", F.lit(0)).alias("actual_cents"), "forecast_cents"

@@ -2,11 +2,12 @@
 
 MLlib's FP-growth has no size limit, so a few baskets that share forty items would make it list
 2**40 sets. Here a basket only extends sets already known to be frequent, and only with items that
-are frequent after the same prefix.
+are frequent after the same prefix. Candidates go straight into their counts and are never stored.
 
-The widest baskets do not generate candidates at all. A set in at least `min_baskets` baskets is in
-one beyond any `min_baskets - 1` of them, so it is found without them. Each item carries a bit per
-wide basket, and the bits that a set's items share are added to its count.
+Each item carries a bit for each of the widest baskets, and the bits that a set's items share are
+its count in those. A wide basket therefore puts forward only sets that are frequent in wide baskets
+alone; any other frequent set is found through a narrower one. What a basket still has to combine is
+cut into blocks, whose pairs are spread over the tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,14 @@ from rowtide.operators.skew import find_hot_keys, lookup_join
 from rowtide.runtime import materialize
 
 WIDE_BASKET = 16
-_MAX_WIDE_BASKETS = 63
+BLOCK_SETS = 256
 
+_WIDE_BASKET_BITS = 63
 
-def frequent_itemsets(lines: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
+
+def frequent_itemsets(
+    lines: DataFrame, min_baskets: int, max_size: int, block_sets: int = BLOCK_SETS
+) -> DataFrame:
     """The sets of 2 to `max_size` items in at least `min_baskets` of the rows `basket`, `item`.
 
     Returns the sorted `items`, their `baskets`, and `lift`: the set's share of all baskets over the
@@ -32,58 +37,74 @@ def frequent_itemsets(lines: DataFrame, min_baskets: int, max_size: int) -> Data
     sizes = lines.groupBy("basket").count()
     basket_count = sizes.count()
     widest = sizes.where(F.col("count") > WIDE_BASKET).orderBy(F.desc("count"), "basket")
-    wide = [row.basket for row in widest.take(min(min_baskets - 1, _MAX_WIDE_BASKETS))]
+    bit = _bit_of([row.basket for row in widest.take(_WIDE_BASKET_BITS)])
+    # It is enough that the first of the wide baskets with a set puts it forward.
+    later_wide = F.bit_count(F.call_function("shiftright", F.col("in_wide"), bit))
+    is_needed = bit.isNull() | (later_wide >= min_baskets)
 
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     singles = (
         lines.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or(_bit_of(wide)).alias("in_wide"))
+        .agg(F.count("*").alias("baskets"), F.bit_or(F.nvl(own_bit, F.lit(0))).alias("in_wide"))
         .where(F.col("baskets") >= min_baskets)
         .select("item", "in_wide", (F.col("baskets") / basket_count).alias("share"))
     )
-    narrow = lines.where(~F.col("basket").isin(wide))
     hot_items = find_hot_keys(lines, ["item"])
-    occurrences = lookup_join(narrow, singles, ["item"], "inner", hot_items).withColumns(
+    occurrences = lookup_join(lines, singles, ["item"], "inner", hot_items).withColumns(
         {"items": F.array("item"), "by_chance": F.col("share")}
     )
 
     levels = []
     for size in range(2, max_size + 1):
-        candidates = _extended(occurrences, size)
-        if size < max_size:
-            candidates = materialize(candidates, "candidate-sets")
+        occurrences = materialize(occurrences.where(is_needed), "frequent-occurrences")
+        candidates = _extended(occurrences, size, block_sets).where(is_needed)
         frequent = (
             candidates.groupBy("items")
             .agg(
-                (F.count("*") + F.bit_count(F.max("in_wide"))).alias("baskets"),
+                (F.count_if(bit.isNull()) + F.bit_count(F.max("in_wide"))).alias("baskets"),
                 F.max("by_chance").alias("by_chance"),
             )
             .where(F.col("baskets") >= min_baskets)
         )
         if size < max_size:
+            # Both sides come straight from a shuffle, so adaptive execution splits a popular set.
             frequent = materialize(frequent, "frequent-sets")
-            hot_sets = find_hot_keys(candidates, ["items"])
-            occurrences = lookup_join(candidates, frequent, ["items"], "semi", hot_sets)
+            occurrences = candidates.join(frequent, "items", "semi")
         levels.append(frequent)
     lift = F.col("baskets") / basket_count / F.col("by_chance")
     return union_all(levels).select("items", "baskets", lift.alias("lift"))
 
 
 def _bit_of(wide: list) -> Column:
-    bits = (F.when(F.col("basket") == basket, 1 << i) for i, basket in enumerate(wide))
-    return F.coalesce(*bits, F.lit(0)).cast("bigint")
+    """The number of a basket's bit, or null if it has none."""
+    place = F.array_position(F.lit(wide), F.col("basket")) if wide else F.lit(0)
+    return F.when(place > 0, place - 1).cast("int")
 
 
-def _extended(occurrences: DataFrame, size: int) -> DataFrame:
+def _extended(occurrences: DataFrame, size: int, block_sets: int) -> DataFrame:
     """Within a basket, merge frequent sets that differ only in their last item."""
-    itemset = F.struct("items", "in_wide", "share", "by_chance")
-    siblings = occurrences.groupBy("basket", F.slice("items", 1, size - 2)).agg(
-        F.sort_array(F.collect_list(itemset)).alias("sets")
+    family, cell = ["basket", "prefix"], ["basket", "prefix", "low", "high"]
+    sets = occurrences.withColumn("prefix", F.slice("items", 1, size - 2))
+    crowded = sets.groupBy(*family).count().where(F.col("count") > block_sets)
+    blocks = F.coalesce(F.ceil(F.col("count") / block_sets), F.lit(1))
+    # A fixed number of tasks, since few bytes here can stand for very many pairs.
+    tasks = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    itemset = F.struct("items", "in_wide", "share", "by_chance", "block")
+    cells = (
+        lookup_join(sets, crowded, family, "left", find_hot_keys(sets, family))
+        .withColumn("block", F.pmod(F.hash("items"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .repartition(tasks, *cell)
+        .groupBy(*cell)
+        .agg(F.sort_array(F.collect_list(itemset)).alias("sets"))
     )
     later = F.slice("sets", F.col("index") + 2, F.size("sets"))
     left, right = F.col("left"), F.col("right")
     return (
-        siblings.select("basket", "sets", F.posexplode("sets").alias("index", "left"))
-        .select("basket", "left", F.explode(later).alias("right"))
+        cells.select("*", F.posexplode("sets").alias("index", "left"))
+        .select("basket", "low", "high", "left", F.explode(later).alias("right"))
+        .where((F.col("low") == F.col("high")) | (left["block"] != right["block"]))
         .select(
             "basket",
             F.array_append(left["items"], F.element_at(right["items"], -1)).alias("items"),

@@ -194,4 +194,18 @@ def test_itemsets_count_wide_baskets_whole(as_if_large, min_baskets, max_size):
         if len(subset) > 1 and count >= min_baskets
     ]
     lines = frame(as_if_large, lines, "basket bigint, item bigint")
-    assert_same_rows(frequent_itemsets(lines, min_baskets, max_size), expected)
+    assert_same_rows(frequent_itemsets(lines, min_baskets, max_size, block_sets=4), expected)
+
+
+@pytest.mark.parametrize("baskets, width, items", [(10, 1500, 10_000), (80, 20, 100)])
+def test_pairs_are_exact_among_huge_baskets_and_among_very_many_wide_ones(
+    spark, baskets, width, items
+):
+    chance = random.Random(6)
+    chosen = [set(chance.sample(range(items), width)) | {-1, -2} for _ in range(baskets)]
+    holders = {i: {n for n, basket in enumerate(chosen) if i in basket} for i in range(-2, items)}
+    common = [item for item, found in holders.items() if len(found) >= 5]
+    counts = (([a, b], len(holders[a] & holders[b])) for a, b in itertools.combinations(common, 2))
+    lines = ({"basket": n, "item": item} for n, basket in enumerate(chosen) for item in basket)
+    found = frequent_itemsets(frame(spark, lines, "basket bigint, item bigint"), 5, 2, block_sets=16)
+    assert tuples_of(found, "items", "baskets") == [pair for pair in counts if pair[1] >= 5]

@@ -17,8 +17,10 @@ from rowtide.functions.times import as_utc, utc_now
 from rowtide.plans.models.history import BuildInProgress
 from rowtide.plans.serving.sql import SqlError
 from rowtide.runtime import build_session
+from rowtide.shop import CAPTURED, REFUNDS
 from rowtide.sources.broker import StreamOptions
 from rowtide.sources.csv_files import write_csv
+from rowtide.specs import TableSpec
 
 
 def utc_time(text: str) -> datetime:
@@ -29,6 +31,13 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def table(name: str) -> TableSpec:
+    known = {spec.name: spec for spec in (*CAPTURED, REFUNDS)}
+    if name not in known:
+        raise argparse.ArgumentTypeError(f"choose among {', '.join(known)}")
+    return known[name]
+
+
 _READERS = {
     str: str,
     int: int,
@@ -36,6 +45,7 @@ _READERS = {
     date: date.fromisoformat,
     datetime: utc_time,
     timedelta: seconds,
+    TableSpec: table,
 }
 
 

@@ -15,6 +15,9 @@ CAPTURE_START = datetime(2025, 1, 1)
 MONTH_STARTS = (datetime(2025, 2, 1), datetime(2025, 3, 1), datetime(2025, 4, 1))
 CURRENT_MONTH = MONTH_STARTS[-1]
 
-# The full export of the source's orders table.
+# Where the broker log is cut when it is replayed as separate deliveries.
+DELIVERY_STARTS = (datetime(2025, 5, 2), datetime(2025, 5, 4), datetime(2025, 5, 6))
+
+# The full export of the source's tables.
 DUMP_TAKEN_AT = datetime(2025, 4, 15)
 DUMP_LSN = 900_000_000_000_000

@@ -21,6 +21,16 @@ def widened(number: Column) -> Column:
     return number.cast("decimal(19,0)")
 
 
+def narrowed(amount: Column) -> Column:
+    """A widened result as a bigint again. One that does not fit is null, and stops no job."""
+    return amount.try_cast("bigint")
+
+
+def line_cents(quantity: str = "quantity", unit_cents: str = "price_cents") -> Column:
+    """What an order line comes to, widened."""
+    return widened(F.col(quantity)) * widened(F.col(unit_cents))
+
+
 def mean_dollars(total_cents: Column, count: Column) -> Column:
     """The mean amount in dollars; null when nothing was counted."""
     return F.try_divide(total_cents.cast("double"), count) / 100

@@ -127,6 +127,11 @@ def is_accepted() -> Column:
     return F.col("reason").isNull() & F.col("msg_value").isNotNull()
 
 
+def above_position(classified: DataFrame, lsn: int) -> DataFrame:
+    """Classified messages without the accepted ones whose log position is null or up to `lsn`."""
+    return classified.where(~is_accepted() | (_decoded(_CHECKED_METADATA)["__source_lsn"] > lsn))
+
+
 def raw_rows(classified: DataFrame, spec: TableSpec, *extra: Column | str) -> DataFrame:
     """The rows that land in one raw table, followed by any `extra` columns of their messages."""
     return mixed_rows(captured(classified, [spec]), [spec], *extra)

@@ -80,5 +80,11 @@ def with_flat_value(opened: DataFrame) -> DataFrame:
     )
 
 
+def flat_messages(flattened: DataFrame) -> DataFrame:
+    """The changes and tombstones among flattened envelopes, with their flat `msg_value`."""
+    valid = flattened.where(F.col("kind") != INVALID)
+    return valid.withColumn("msg_value", F.col("flat_value").cast("binary"))
+
+
 def _integer_or(integer: Column, other: Column) -> Column:
     return F.coalesce(integer.cast("string"), other, F.lit("null"))

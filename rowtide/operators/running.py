@@ -1,7 +1,7 @@
 """Saved aggregates that are brought up to date from new rows alone.
 
-Each step reads and writes only the keys it touches, and reports how they changed. Feeding those
-changes to another aggregate keeps a whole chain current, retractions included.
+Each step reads its rows once, rewrites only the key ranges they touch, and reports how the keys
+changed. Feeding those changes to another aggregate keeps a chain current, retractions included.
 """
 
 import uuid
@@ -14,6 +14,7 @@ from rowtide.functions.folds import MAX, Fold
 from rowtide.functions.structs import record
 from rowtide.operators.frames import union_all
 from rowtide.operators.versions import APPLY_DELETES, change_struct, row_images, usable_changes
+from rowtide.runtime import cached
 from rowtide.sources.keyed_table import KeyedTable
 from rowtide.specs import TableSpec
 
@@ -21,8 +22,7 @@ from rowtide.specs import TableSpec
 class RunningAggregate:
     """`groupBy(keys).agg(folds)` over all the rows given so far, saved at `path`.
 
-    A group leaves the table when `is_spent`, a condition on its values, holds. While the table is
-    small it is simply rewritten at each step, unless `always_patch` is set.
+    A group leaves the table when `is_spent`, a condition on its values, holds.
     """
 
     def __init__(
@@ -32,12 +32,10 @@ class RunningAggregate:
         keys: Sequence[str],
         folds: Mapping[str, Fold],
         is_spent: Column | None = None,
-        always_patch: bool = False,
     ):
         self.table = KeyedTable(spark, path, keys)
         self.folds = folds
         self.is_spent = is_spent
-        self.always_patch = always_patch
 
     def advance(self, rows: DataFrame, commit: str | None = None) -> DataFrame:
         """Fold in `rows`. Returns the changed keys with structs of their `old` and `new` values.
@@ -58,15 +56,12 @@ class RunningAggregate:
             self.advance(rows_of(source._transitions(source.table.written_by(commit))), commit)
 
     def _save(self, rows: DataFrame, commit: str) -> DataFrame:
-        table = self.table
+        table, reduced = self.table, self._folded(rows)
         if not table.exists():
-            return table.replace(self._folded(rows), commit)
-        is_small = table.is_small()
-        stored = table.read() if is_small else table.lookup(rows.select(*table.keys))
-        folded = self._folded(rows, stored)
-        if is_small and not self.always_patch:
-            return table.replace(folded, commit)
-        return table.upsert(folded.where(self._is_changed()), commit)
+            return table.upsert(reduced, commit)
+        with cached(reduced.select(*table.keys, *self.folds)) as batch:
+            folded = self._folded(batch, table.around(batch))
+            return table.upsert(folded.where(self._is_changed()), commit)
 
     def _folded(self, rows: DataFrame, *stored: DataFrame) -> DataFrame:
         keys, values = self.table.keys, F.struct(*self.folds)

@@ -126,15 +126,17 @@ def states_when(
     )
 
 
-def snapshot_changes(table: DataFrame, spec: TableSpec, taken_at: datetime, lsn: int) -> DataFrame:
-    """Each row of a source table as a raw row that says: this is how it stood at `lsn`."""
+def snapshot_changes(
+    table: DataFrame, spec: TableSpec, taken_at: datetime, lsn: int, op: str = SNAPSHOT
+) -> DataFrame:
+    """Each row of a source table as a raw row that says how it stood, or was gone, at `lsn`."""
     return table.select(
         *(F.col(name).cast(kind) for name, kind in spec.columns.items()),
-        F.lit(SNAPSHOT).alias("_op"),
+        F.lit(op).alias("_op"),
         moment(taken_at).alias("_event_ts"),
         moment(taken_at).alias("_source_ts"),
         F.lit(lsn).cast("bigint").alias("_source_lsn"),
-        F.lit(False).alias("_deleted"),
+        F.lit(op == DELETE).alias("_deleted"),
     )
 
 
@@ -154,11 +156,12 @@ def changes_since(log: DataFrame, table: DataFrame) -> DataFrame:
 def arrived_between(log: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     """The changes that arrived from `start` up to but not including `end`; None is unbounded.
 
-    A change arrives when it is sent or, if that is unknown, when it is committed.
+    A change arrives when it is sent or, if that is unknown, when it is committed. That is spelt out
+    per column rather than with `coalesce`, so that Parquet can skip row groups by it.
     """
-    arrival = F.coalesce("_event_ts", "_source_ts")
+    sent, committed = F.col("_event_ts"), F.col("_source_ts")
     if start is not None:
-        log = log.where(arrival >= moment(start))
+        log = log.where((sent >= moment(start)) | (sent.isNull() & (committed >= moment(start))))
     if end is not None:
-        log = log.where(arrival < moment(end))
+        log = log.where((sent < moment(end)) | (sent.isNull() & (committed < moment(end))))
     return log

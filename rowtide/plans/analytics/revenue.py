@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.money import sum_or_zero
+from rowtide.functions.money import line_cents, narrowed, sum_or_zero, widened
 from rowtide.operators.skew import find_hot_keys, lookup_join
 from rowtide.operators.timeline import as_of_join
 from rowtide.operators.versions import change_struct, current_rows, usable_changes
@@ -105,8 +105,8 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
         .agg(
             F.grouping("category").alias("all_categories"),
-            F.sum("quantity").alias("units"),
-            F.sum(F.col("quantity") * F.col("price_cents")).alias("revenue_cents"),
+            F.sum(widened(F.col("quantity"))).alias("units"),
+            F.sum(line_cents()).alias("revenue_cents"),
         )
         .join(orders, "order_id")
         .withColumn("orders", F.lit(1))
@@ -123,4 +123,5 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupingSets([by_category + subset for subset in subsets], *by_category, "month", "city")
         .agg(level.cast("int").alias("rollup_level"), *totals)
         .select("rollup_level", "month", "category", "city", "orders", "units", "revenue_cents")
+        .withColumns({name: narrowed(F.col(name)) for name in ("units", "revenue_cents")})
     )

@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.defaults import DUMP_LSN
+from rowtide.functions.money import line_cents, narrowed
 from rowtide.operators.checks import Check, ForeignKey, NotNull, Relationship, Unique
 from rowtide.operators.frames import union_all
 from rowtide.operators.timeline import history_timeline
 from rowtide.operators.versions import cleaned_rows, current_rows, row_images
 from rowtide.runtime import concurrently
 from rowtide.shop import CAPTURED, CUSTOMERS, ORDER_ITEMS, ORDERS, stage_of
-from rowtide.sources.dataset import read_dump, read_raw
+from rowtide.sources.dataset import read_raw
 from rowtide.sources.saved_table import publish
 from rowtide.specs import DELETE, INSERT, UPDATE, TableSpec
 
@@ -68,12 +68,14 @@ def source_constraint_audit(
 
 
 def order_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current orders whose total is missing or is not the sum of their current items."""
-    line_cents = F.col("quantity") * F.col("price_cents")
+    """The current orders whose total is missing or is not the sum of their current items.
+
+    A sum or difference beyond 64 bits is reported as null.
+    """
     items = (
         current_rows(read_raw(spark, data_dir, ORDER_ITEMS), ORDER_ITEMS)
         .groupBy(F.col("order_id").alias("id"))
-        .agg(F.count("*").alias("item_count"), F.sum(line_cents).alias("items_cents"))
+        .agg(F.count("*").alias("item_count"), F.sum(line_cents()).alias("items_cents"))
     )
     orders = current_rows(read_raw(spark, data_dir, ORDERS), ORDERS, ["total_cents"])
     return (
@@ -81,7 +83,8 @@ def order_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(items, "id", "left")
         .fillna(0, subset=["item_count", "items_cents"])
         .where(~F.col("total_cents").eqNullSafe(F.col("items_cents")))
-        .withColumn("difference_cents", F.col("total_cents") - F.col("items_cents"))
+        .withColumn("difference_cents", narrowed(F.col("total_cents") - F.col("items_cents")))
+        .withColumn("items_cents", narrowed(F.col("items_cents")))
     )
 
 
@@ -130,39 +133,3 @@ def missing_change_audit(
         )
 
     return union_all(map(findings, specs)).where(F.col("missing").isNotNull())
-
-
-def snapshot_reconciliation(
-    spark: SparkSession, data_dir: str, target: str | None = None, dump_lsn: int = DUMP_LSN
-) -> DataFrame:
-    """Save where the log, replayed up to a dump's position, disagrees with the dump.
-
-    Each such order points to a change that was lost or damaged on its way.
-    """
-    values = ORDERS.value_columns
-    log = read_raw(spark, data_dir, ORDERS).where(F.col("_source_lsn") <= dump_lsn)
-    replayed = current_rows(log, ORDERS).select("id", F.struct(*values).alias("log"))
-    dumped = read_dump(spark, data_dir, ORDERS).select("id", F.struct(*values).alias("dump"))
-
-    in_log, in_dump = F.col("log"), F.col("dump")
-    finding = (
-        F.when(in_log.isNull(), "missing_in_log")
-        .when(in_dump.isNull(), "missing_in_dump")
-        .otherwise("different")
-    )
-    differing = (
-        F.when((finding == "different") & ~in_log[name].eqNullSafe(in_dump[name]), name)
-        for name in values
-    )
-    disagreements = (
-        dumped.join(replayed, "id", "full")
-        .where(~in_dump.eqNullSafe(in_log))
-        .select(
-            "id",
-            finding.alias("finding"),
-            F.array_compact(F.array(*differing)).alias("differing_columns"),
-            in_dump["total_cents"].alias("dump_cents"),
-            in_log["total_cents"].alias("log_cents"),
-        )
-    )
-    return publish(disagreements, target, "snapshot_reconciliation")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.defaults import DUMP_LSN, DUMP_TAKEN_AT
 from rowtide.functions.times import millis_between
 from rowtide.operators.decode import captured
-from rowtide.operators.envelopes import INVALID, open_envelopes, with_flat_value
+from rowtide.operators.envelopes import INVALID, flat_messages, open_envelopes, with_flat_value
 from rowtide.operators.versions import snapshot_changes
 from rowtide.runtime import concurrently, materialize, output_folder
 from rowtide.shop import CAPTURED, ORDERS
@@ -37,10 +37,11 @@ def snapshot_initial_load(
     target: str | None = None,
     taken_at: datetime = DUMP_TAKEN_AT,
     dump_lsn: int = DUMP_LSN,
+    spec: TableSpec = ORDERS,
 ) -> DataFrame:
-    """Start capturing orders: load their dump into the raw log. A repeated load adds nothing."""
-    dump = dataset.read_dump(spark, data_dir, ORDERS)
-    log = load_snapshot(dump, ORDERS, output_folder(spark, target), taken_at, dump_lsn)
+    """Start capturing a table, orders by default: load its dump. A repeated load adds nothing."""
+    dump = dataset.read_dump(spark, data_dir, spec)
+    log = load_snapshot(dump, spec, output_folder(spark, target), taken_at, dump_lsn)
     return log.read().drop(log.day_column)
 
 
@@ -63,7 +64,7 @@ def unwrap_change_envelopes(
     )
 
     folder = f"{output_folder(spark, target)}/unwrapped"
-    flat = unwrapped.where(~is_invalid).withColumn("msg_value", F.col("flat_value").cast("binary"))
+    flat = flat_messages(unwrapped)
 
     def write(name: str, records: DataFrame) -> None:
         writer = records.select(*dataset.MESSAGE_COLUMNS).write.mode("overwrite")

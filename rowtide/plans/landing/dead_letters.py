@@ -41,7 +41,9 @@ def redrive(spark: SparkSession, lake: str, spec: TableSpec) -> DataFrame:
     log.widen({name: MESSAGE_COLUMNS[name] for name in _ORIGIN})
 
     saved, day = letters.read(), F.col(letters.day_column)
-    on_topic = decode.captured(saved, [spec]).withColumnRenamed("reason", "old_reason")
+    # A validation run and the ingest may both have stored the same message.
+    on_topic = decode.captured(saved, [spec]).dropDuplicates(_ORIGIN)
+    on_topic = on_topic.withColumnRenamed("reason", "old_reason")
     with cached(decode.classify(on_topic, [spec])) as retried:
         days = letters.days_of(retried.where(~F.col("reason").eqNullSafe(F.col("old_reason"))))
         if days:

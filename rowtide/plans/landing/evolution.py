@@ -1,18 +1,12 @@
 """A raw layer that widens its tables when the source gains columns."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
-from rowtide.functions.json_members import (
-    json_type,
-    members_of,
-    object_text,
-    value_named,
-    value_text,
-)
+from rowtide.functions.json_members import json_type, members_of, object_text, value_text
 from rowtide.functions.text import normalized
 from rowtide.operators import decode
 from rowtide.operators.frames import with_computed_once
@@ -21,8 +15,8 @@ from rowtide.runtime import cached
 from rowtide.specs import BIGINT, BOOLEAN, STRING, TableSpec
 
 RESCUED = "_rescued"
-MAX_COLUMNS = 256
-_COLUMN_NAME = r"^[A-Za-z][A-Za-z0-9_]{0,62}\z"
+MAX_COLUMNS = 10_000
+_COLUMN_NAME = r"^[A-Za-z][A-Za-z0-9_]*\z"
 
 
 class EvolvingLake(Lake):
@@ -30,11 +24,24 @@ class EvolvingLake(Lake):
 
     A member becomes a column in the batch that first gives it a value: bigint, double or boolean if
     all its values there are, else text, with nested values as JSON. Columns never change type and
-    old files are never rewritten. Whatever has no place, because it does not fit its column, its
-    name is unusable or the table is `MAX_COLUMNS` wide, is kept as a JSON object in `_rescued`.
+    old files are never rewritten. Whatever has no place, because it does not fit its column or its
+    name is unusable, is kept as a JSON object in `_rescued`.
+
+    A batch that would widen a table beyond `max_columns` raises an error and can be landed with a
+    higher limit. So many names usually mean that a producer puts values into them.
     """
 
-    def _append(self, spec: TableSpec, classified: DataFrame, commit: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        specs: Sequence[TableSpec],
+        max_columns: int = MAX_COLUMNS,
+    ):
+        super().__init__(spark, folder, specs)
+        self.max_columns = max_columns
+
+    def _append(self, spec: TableSpec, classified: DataFrame, commit: str) -> dict[str, int]:
         log = self.logs[spec]
         declared = [*spec.columns, *decode.METADATA_MEMBERS]
         undeclared = F.filter(
@@ -44,14 +51,14 @@ class EvolvingLake(Lake):
         rows = with_computed_once(decode.raw_rows(classified, spec, "msg_value"), _extra=undeclared)
         with cached(rows.drop("msg_value")) as rows:
             log.widen({RESCUED: STRING})
-            log.widen(_new_columns(rows, log.schema.names))
+            log.widen(_new_columns(rows, log.schema.names, self.max_columns))
             fixed = {*spec.raw_schema.names, RESCUED}
             added = {field.name: field.dataType for field in log.schema if field.name not in fixed}
-            log.append(_with_added_columns(rows, added), commit)
+            return log.append(_with_added_columns(rows, added), commit)
 
 
-def _new_columns(rows: DataFrame, existing: Collection[str]) -> dict[str, DataType]:
-    """The most frequent members that can become columns. Of names equal but for case, one can."""
+def _new_columns(rows: DataFrame, existing: Collection[str], limit: int) -> dict[str, DataType]:
+    """The members that can become columns. Of names equal but for case, one can."""
     member = F.col("member")
     name, kind = member["name"], json_type(member)
     is_integer = F.when(kind == "number", value_text(member).try_cast("bigint")).isNotNull()
@@ -61,13 +68,14 @@ def _new_columns(rows: DataFrame, existing: Collection[str]) -> dict[str, DataTy
         .groupBy(normalized(name))
         .agg(
             F.max(name).alias("name"),
-            F.count("*").alias("uses"),
             F.collect_set(F.when(is_integer, "integer").otherwise(kind)).alias("kinds"),
         )
-        .orderBy(F.desc("uses"), "name")
-        .limit(max(MAX_COLUMNS - len(existing), 0))
+        .orderBy("name")
+        .take(limit)
     )
-    return {row["name"]: _narrowest_type(set(row["kinds"])) for row in candidates.collect()}
+    if candidates and len(existing) + len(candidates) > limit:
+        raise ValueError(f"the new members would make a table over {limit} columns wide")
+    return {row["name"]: _narrowest_type(set(row["kinds"])) for row in candidates}
 
 
 def _narrowest_type(kinds: set[str]) -> DataType:
@@ -80,13 +88,13 @@ def _narrowest_type(kinds: set[str]) -> DataType:
 
 def _with_added_columns(rows: DataFrame, added: Mapping[str, DataType]) -> DataFrame:
     extra = F.col("_extra")
-    texts = {name: value_named(extra, name) for name in added}
-    values = {name: _typed(F.col(name), kind) for name, kind in added.items()}
+    texts = F.map_from_arrays(extra["name"], F.transform(extra, value_text))
+    values = {name: _typed(F.col("_texts")[name], kind) for name, kind in added.items()}
     placed_names = (F.when(F.col(name).isNotNull(), name) for name in added)
     placed = F.array(*placed_names).cast("array<string>")
     left_over = F.filter(extra, lambda member: F.array_position(placed, member["name"]) == 0)
     rescued = F.nullif(object_text(left_over["pair"]), F.lit("{}"))
-    return rows.withColumns(texts).withColumns(values).withColumn(RESCUED, rescued)
+    return rows.withColumn("_texts", texts).withColumns(values).withColumn(RESCUED, rescued)
 
 
 def _typed(json: Column, kind: DataType) -> Column:

@@ -1,4 +1,4 @@
-"""The raw layer: one append-only log per captured table, and the dead letters."""
+"""The raw layer: one append-only log per captured table, the dead letters and a commit record."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,10 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.structs import record
+from rowtide.functions.times import moment, utc_now
 from rowtide.operators import decode
-from rowtide.operators.frames import union_all
+from rowtide.operators.frames import label_rows, union_all
 from rowtide.runtime import cached, concurrently
-from rowtide.sources.day_log import DEAD_LETTERS, dead_letter_log, raw_log
+from rowtide.sources.day_log import DEAD_LETTERS, commit_log, dead_letter_log, raw_log
 from rowtide.specs import TableSpec
 
 
@@ -22,25 +24,30 @@ class Lake:
         self.specs = list(specs)
         self.logs = {spec: raw_log(spark, folder, spec) for spec in specs}
         self.dead_letters = dead_letter_log(spark, folder)
+        self.commits = commit_log(spark, folder)
 
-    def land(self, classified: DataFrame, commit: str) -> None:
+    def land(self, classified: DataFrame, commit: str, batch: int | None = None) -> None:
         """Append each classified message to its table or to the dead letters; skip tombstones.
 
-        Repeating a `commit` completes it without copies. A table with no rows is not written to.
+        A table with no rows is not written to. Every other gets a row in `table_commits`, labelled
+        with `batch`. Repeating a `commit` completes it, without copies of rows or records.
         """
         with cached(classified):
-            topics, any_rejected = classified.agg(
-                F.collect_set(F.when(decode.is_accepted(), F.col("topic"))), F.count("reason") > 0
-            ).first()
-            appends = [
-                partial(self._append, spec, classified, commit)
-                for spec in self.specs
-                if spec.topic in topics
-            ]
-            if any_rejected:
-                rejected = decode.dead_letters(classified)
-                appends.append(partial(self.dead_letters.append, rejected, commit))
-            concurrently(self.spark, appends)
+            accepted_topic = F.when(decode.is_accepted(), F.col("topic"))
+            per_table = (F.count_if(accepted_topic == spec.topic) for spec in self.specs)
+            rejected, *counts = classified.agg(F.count("reason"), *per_table).first()
+            records = {spec: count for spec, count in zip(self.specs, counts) if count}
+            appends = [partial(self._append, spec, classified, commit) for spec in records]
+            if rejected:
+                letters = decode.dead_letters(classified)
+                appends.append(partial(self.dead_letters.append, letters, commit))
+            written = concurrently(self.spark, appends)
+        summaries = [
+            {"table_name": spec.raw_name, "added_records": records[spec], **added}
+            for spec, added in zip(records, written)
+        ]
+        if summaries:
+            self._record(summaries, commit, batch)
 
     def contents(self) -> DataFrame:
         """Per `target` table and `day`: its rows and, for a log, its ids and highest position."""
@@ -64,5 +71,17 @@ class Lake:
         )
         return union_all([per_log, rejected.groupBy("target", "day").agg(row_count)])
 
-    def _append(self, spec: TableSpec, classified: DataFrame, commit: str) -> None:
-        self.logs[spec].append(decode.raw_rows(classified, spec), commit)
+    def _append(self, spec: TableSpec, classified: DataFrame, commit: str) -> dict[str, int]:
+        return self.logs[spec].append(decode.raw_rows(classified, spec), commit)
+
+    def _record(self, summaries: Sequence[dict], commit: str, batch: int | None) -> None:
+        fields = self.commits.schema["summary"].dataType.names
+        rows = label_rows(self.spark, summaries).select(
+            F.xxhash64(F.lit(commit), "table_name").alias("commit_id"),
+            "table_name",
+            moment(utc_now()).alias("committed_at"),
+            F.lit("append").alias("commit_kind"),
+            record(**{name: F.col(name).cast("bigint") for name in fields}).alias("summary"),
+            F.lit(batch).cast("int").alias("batch"),
+        )
+        self.commits.append(rows, commit, single_day=True)

@@ -2,6 +2,7 @@
 
 `expire` and `erase` work in place on a `DayLog` and rewrite only the days they have to; stop its
 ingest meanwhile. The jobs apply them to a copy in their target and never write to their input.
+Each run first brings that copy up to date with whatever the input has gained.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,7 @@ from rowtide.operators.versions import last_changes, whole_last_changes
 from rowtide.runtime import concurrently, materialize, output_folder
 from rowtide.shop import CAPTURED, CUSTOMERS, ORDERS
 from rowtide.sources.dataset import read_change_metadata
-from rowtide.sources.day_log import DayLog, copy_of_raw_log, prepare_copy
+from rowtide.sources.day_log import DayLog, mirror_of_raw_log, prepare_copy
 from rowtide.specs import TableSpec
 
 PERSONAL_COLUMNS = ("name", "email", "city")
@@ -101,7 +102,7 @@ def expire_raw_history(
     spark: SparkSession, data_dir: str, target: str | None = None, horizon: datetime = CURRENT_MONTH
 ) -> DataFrame:
     """Apply a retention horizon to a copy of the order log, and return the rows that stay."""
-    log = copy_of_raw_log(spark, data_dir, output_folder(spark, target), ORDERS)
+    log = mirror_of_raw_log(spark, data_dir, output_folder(spark, target), ORDERS)
     expire(log, ORDERS, horizon)
     return log.read().drop(log.day_column)
 
@@ -110,6 +111,6 @@ def erase_closed_accounts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Remove deleted customers' personal details from a copy of their log, and return that log."""
-    log = copy_of_raw_log(spark, data_dir, output_folder(spark, target), CUSTOMERS)
+    log = mirror_of_raw_log(spark, data_dir, output_folder(spark, target), CUSTOMERS)
     erase(log, CUSTOMERS, PERSONAL_COLUMNS)
     return log.read().drop(log.day_column)

@@ -2,6 +2,9 @@
 
 Metrics aggregate their facts down to one row per customer or product before they join, so a guest
 account or a best seller reaches the join as a single row.
+
+Beside its dollars, a table may have the exact `cents`. Rankings and unsaved plans use them, and they
+are left out of what is published.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,11 +14,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.money import cents_of, dollars, mean_dollars, widened
+from rowtide.functions.money import cents_of, dollars, line_cents, mean_dollars, widened
 from rowtide.operators.checks import NotNull, Relationship, Unique
 from rowtide.operators.versions import IGNORE_DELETES, resolved_rows
 from rowtide.shop import CUSTOMERS, DELIVERED, ORDER_ITEMS, ORDERS, PRODUCTS, STATUS_FLOW, stage_of
 
+CENTS = "cents"
+
 
 def orders(orders_raw: DataFrame, deletes: str = IGNORE_DELETES) -> DataFrame:
     """One row per order, with its total in dollars."""
@@ -28,6 +33,7 @@ def orders(orders_raw: DataFrame, deletes: str = IGNORE_DELETES) -> DataFrame:
         "created_at",
         "_source_lsn",
         F.col("_event_ts").alias("last_updated"),
+        F.col("total_cents").alias(CENTS),
     )
 
 
@@ -38,20 +44,21 @@ def customers(customers_raw: DataFrame, deletes: str = IGNORE_DELETES) -> DataFr
     )
 
 
-def _total_cents() -> Column:
-    return F.sum(widened(cents_of(F.col("total_usd"))))
+def _total_cents(orders: DataFrame) -> Column:
+    cents = F.col(CENTS) if CENTS in orders.columns else cents_of(F.col("total_usd"))
+    return F.sum(widened(cents))
 
 
-def _average_order() -> Column:
-    return mean_dollars(_total_cents(), F.count("total_usd"))
+def _average_order(orders: DataFrame) -> Column:
+    return mean_dollars(_total_cents(orders), F.count("total_usd"))
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
     """Orders, revenue, average order, buyers and deliveries per day of placement."""
     return orders.groupBy(F.col("created_at").cast("date").alias("date")).agg(
         F.count("*").alias("order_count"),
-        dollars(_total_cents()).alias("revenue_usd"),
-        _average_order().alias("avg_order_value"),
+        dollars(_total_cents(orders)).alias("revenue_usd"),
+        _average_order(orders).alias("avg_order_value"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_if(F.col("status") == DELIVERED).alias("delivered_orders"),
     )
@@ -60,7 +67,7 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
 def order_funnel(orders: DataFrame) -> DataFrame:
     """Orders and revenue per present status. `stage` puts statuses outside the flow last."""
     by_status = orders.groupBy("status").agg(
-        F.count("*").alias("order_count"), dollars(_total_cents()).alias("revenue_usd")
+        F.count("*").alias("order_count"), dollars(_total_cents(orders)).alias("revenue_usd")
     )
     stage = F.coalesce(stage_of(F.col("status")), F.lit(len(STATUS_FLOW) + 1))
     return by_status.withColumn("stage", stage)
@@ -73,9 +80,10 @@ def customer_ltv(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy(F.col("customer_id").alias("buyer"))
         .agg(
             F.count("id").alias("total_orders"),
-            dollars(_total_cents()).alias("lifetime_value_usd"),
-            _average_order().alias("avg_order_value"),
+            dollars(_total_cents(orders)).alias("lifetime_value_usd"),
+            _average_order(orders).alias("avg_order_value"),
             F.max("created_at").alias("last_order_at"),
+            _total_cents(orders).alias(CENTS),
         )
         .withColumnRenamed("buyer", "id")
     )
@@ -85,13 +93,14 @@ def customer_ltv(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def revenue_by_city(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders of any status by their customer's latest city, so history follows a move."""
     per_customer = orders.groupBy("customer_id").agg(
-        F.count("id").alias("orders"), _total_cents().alias("cents")
+        F.count("id").alias("orders"), _total_cents(orders).alias(CENTS)
     )
     cities = customers.where(F.col("city").isNotNull()).withColumnRenamed("id", "customer_id")
     return (
         per_customer.join(cities, "customer_id")
         .groupBy("city")
-        .agg(F.sum("orders").alias("orders"), dollars(F.sum("cents")).alias("revenue_usd"))
+        .agg(F.sum("orders").alias("orders"), F.sum(CENTS).alias(CENTS))
+        .withColumn("revenue_usd", dollars(F.col(CENTS)))
     )
 
 
@@ -99,11 +108,11 @@ def top_products(
     order_items_raw: DataFrame, products_raw: DataFrame, deletes: str = IGNORE_DELETES
 ) -> DataFrame:
     """Units and revenue, at the prices paid, of every product that was sold."""
-    line_cents = widened(F.col("quantity")) * widened(F.col("price_cents"))
     sales = (
         resolved_rows(order_items_raw, ORDER_ITEMS, deletes)
         .groupBy("product_id")
-        .agg(F.sum("quantity").alias("units_sold"), dollars(F.sum(line_cents)).alias("revenue_usd"))
+        .agg(F.sum("quantity").alias("units_sold"), F.sum(line_cents()).alias(CENTS))
+        .withColumn("revenue_usd", dollars(F.col(CENTS)))
     )
     products = resolved_rows(products_raw, PRODUCTS, deletes, ["name", "category"]).select(
         F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category"
@@ -119,9 +128,13 @@ class Model:
     inputs: tuple[str, ...]
     define: Callable[..., DataFrame]
 
-    def over(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+    def exactly(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         return self.define(*(tables[name] for name in self.inputs))
 
+    def over(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The table as it is published."""
+        return self.exactly(tables).drop(CENTS)
+
 
 Layers = Sequence[Sequence[Model]]
 

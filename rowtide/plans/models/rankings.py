@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.ranking import top_n
-from rowtide.plans.models.tables import derive
+from rowtide.plans.models.definitions import CENTS
+from rowtide.plans.models.tables import derive_exactly
 from rowtide.sources.saved_table import SavedTable
 
 
@@ -12,7 +13,13 @@ def _metric(spark: SparkSession, data_dir: str, warehouse: str | None, name: str
     """The table as published in `warehouse` or, without one, computed from the raw logs."""
     if warehouse:
         return SavedTable(spark, f"{warehouse}/{name}").read()
-    return derive(spark, data_dir, name)
+    return derive_exactly(spark, data_dir, name)
+
+
+def _richest(rows: DataFrame, count: int, usd: str, key: str) -> DataFrame:
+    """The top rows by exact cents or, in a published table, by the dollars it has."""
+    amount = CENTS if CENTS in rows.columns else usd
+    return top_n(rows, count, F.desc(amount), F.asc(key)).drop(CENTS)
 
 
 def recent_daily_revenue(
@@ -27,7 +34,7 @@ def top_customers(
 ) -> DataFrame:
     """The customers with the highest lifetime value."""
     values = _metric(spark, data_dir, warehouse, "customer_ltv")
-    return top_n(values, count, F.desc("lifetime_value_usd"), F.asc("id"))
+    return _richest(values, count, "lifetime_value_usd", "id")
 
 
 def top_n_products(
@@ -35,7 +42,7 @@ def top_n_products(
 ) -> DataFrame:
     """The products with the highest revenue."""
     sales = _metric(spark, data_dir, warehouse, "top_products")
-    return top_n(sales, count, F.desc("revenue_usd"), F.asc("product_id"))
+    return _richest(sales, count, "revenue_usd", "product_id")
 
 
 def top_cities(
@@ -43,4 +50,4 @@ def top_cities(
 ) -> DataFrame:
     """The cities with the highest revenue."""
     cities = _metric(spark, data_dir, warehouse, "revenue_by_city")
-    return top_n(cities, count, F.desc("revenue_usd"), F.asc("city"))
+    return _richest(cities, count, "revenue_usd", "city")

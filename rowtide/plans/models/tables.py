@@ -7,7 +7,7 @@ order is still booked revenue. With `deletes="apply"` it is gone.
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.versions import IGNORE_DELETES
-from rowtide.plans.models.definitions import model_layers
+from rowtide.plans.models.definitions import CENTS, model_layers
 from rowtide.shop import CAPTURED
 from rowtide.sources.dataset import read_raw
 from rowtide.sources.saved_table import publish
@@ -17,11 +17,19 @@ def derive(
     spark: SparkSession, data_dir: str, name: str, deletes: str = IGNORE_DELETES
 ) -> DataFrame:
     """A raw table or model by name, as one unsaved plan over the raw logs."""
+    return derive_exactly(spark, data_dir, name, deletes).drop(CENTS)
+
+
+def derive_exactly(
+    spark: SparkSession, data_dir: str, name: str, deletes: str = IGNORE_DELETES
+) -> DataFrame:
+    """Like `derive`, with the exact cents of a model that has them."""
     for spec in CAPTURED:
         if spec.raw_name == name:
             return read_raw(spark, data_dir, spec)
     model = {model.name: model for layer in model_layers(deletes) for model in layer}[name]
-    return model.over({source: derive(spark, data_dir, source, deletes) for source in model.inputs})
+    inputs = {source: derive_exactly(spark, data_dir, source, deletes) for source in model.inputs}
+    return model.exactly(inputs)
 
 
 def cleaned_orders(

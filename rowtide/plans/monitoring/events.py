@@ -1,7 +1,6 @@
 """The monitor's event screens, answered from the broker log."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +10,10 @@ from rowtide.operators import feed
 from rowtide.operators.decode import subscribed
 from rowtide.operators.frames import with_matching_labels
 from rowtide.operators.ranking import top_n
-from rowtide.operators.timeline import Timeline
-from rowtide.runtime import materialize
 from rowtide.shop import TOPIC_PREFIX
 from rowtide.sources.dataset import read_messages, read_payloads
 
 FILTERS = (feed.ALL_OPERATIONS, "INSERT", "UPDATE", "DELETE")
-SUBSCRIBED_AT = datetime(2025, 5, 5)
 
 _SHOWN = ("topic", "msg_partition", "msg_offset", "table_name", "op", "received_ms", "latency_ms")
 
@@ -59,25 +55,3 @@ def events_by_operation(
         .groupBy("filter_name", "table_name", feed.operation_label(op).alias("label"))
         .agg(F.sum("events").alias("event_count"), F.max("received").alias("last_received"))
     )
-
-
-def events_since_cursor(
-    spark: SparkSession,
-    data_dir: str,
-    cursor: int | None = None,
-    subscribed_at: datetime = SUBSCRIBED_AT,
-) -> DataFrame:
-    """Every event after a subscriber's cursor, numbered without gaps in order of arrival.
-
-    The cursor is the last `seq` the subscriber has seen. One without a cursor gets the events that
-    arrived from `subscribed_at` on; the earlier ones are then only counted, not sorted.
-    """
-    events = read_events(spark, data_dir, TOPIC_PREFIX).select("msg_ts", *_SHOWN)
-    events, skipped = materialize(events, "events"), 0
-    if cursor is None:
-        is_earlier = F.col("msg_ts") < moment(subscribed_at)
-        cursor = skipped = events.where(is_earlier).count()
-        events = events.where(~is_earlier)
-    numbered = Timeline(events, [], feed.ARRIVAL_ORDER, min_share=1).numbered(events, "seq")
-    seq = (F.col("seq") + skipped).alias("seq")
-    return numbered.select(seq, *_SHOWN).where(F.col("seq") > cursor)

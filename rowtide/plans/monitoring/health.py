@@ -26,18 +26,22 @@ def _raw_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_health_stats(
-    spark: SparkSession, data_dir: str, as_of: datetime = BROKER_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = BROKER_AS_OF,
+    broker_dir: str | None = None,
 ) -> DataFrame:
     """One row: how far landed orders lag behind, events today and in all, and raw-table commits.
 
-    The lag is the age of the newest landed commit, so it also grows while the source is idle.
+    The lag is the age of the newest landed commit, so it also grows while the source is idle. For
+    a lake that the ingest wrote, `broker_dir` names the folder that holds the messages.
     """
     is_today = F.col("msg_ts").cast("date") == moment(as_of).cast("date")
     lag = millis_between(F.max("_source_ts"), moment(as_of))
     parts = union_all(
         [
             read_raw(spark, data_dir, ORDERS).agg(lag.alias("end_to_end_latency_ms")),
-            read_events(spark, data_dir, TOPIC_PREFIX).agg(
+            read_events(spark, broker_dir or data_dir, TOPIC_PREFIX).agg(
                 F.count_if(is_today).alias("events_today"), F.count("*").alias("events_total")
             ),
             _raw_commits(spark, data_dir).agg(F.count("*").alias("snapshot_count")),

@@ -35,7 +35,8 @@ def refresh_cleaned_orders(table: KeyedTable, log: DataFrame, run_no: int) -> No
     """
     identified = log.where(F.col("id").isNotNull())
     taken = changes_since(identified, table.read()) if table.exists() else identified
-    table.upsert(definitions.orders(taken).withColumn("run_no", F.lit(run_no)))
+    cleaned = definitions.orders(taken).drop(definitions.CENTS)
+    table.upsert(cleaned.withColumn("run_no", F.lit(run_no)))
 
 
 def incremental_cleaned_orders(

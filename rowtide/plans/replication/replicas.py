@@ -14,6 +14,7 @@ from rowtide.operators.versions import current_rows, latest_rows, snapshot_chang
 from rowtide.runtime import output_folder
 from rowtide.shop import ORDER_FACTS, ORDERS
 from rowtide.sources.dataset import read_dump, read_raw, read_table
+from rowtide.specs import TableSpec
 
 PREVIOUS_SYNC_LSN = 600_000_000_000_000
 
@@ -88,14 +89,15 @@ def resync_from_snapshot(
     target: str | None = None,
     taken_at: datetime = DUMP_TAKEN_AT,
     dump_lsn: int = DUMP_LSN,
+    spec: TableSpec = ORDERS,
 ) -> DataFrame:
-    """Rebuild the saved orders replica from a dump and the changes logged after it.
+    """Rebuild a table's saved replica, that of orders by default, from a dump and later changes.
 
     This heals whatever the log lost before the dump. `origin` tells which of the two gave a row.
     """
-    replica = Replica(spark, f"{output_folder(spark, target)}/orders_replica", ORDERS)
-    replica.reset(snapshot_changes(read_dump(spark, data_dir, ORDERS), ORDERS, taken_at, dump_lsn))
+    replica = Replica(spark, f"{output_folder(spark, target)}/{spec.name}_replica", spec)
+    replica.reset(snapshot_changes(read_dump(spark, data_dir, spec), spec, taken_at, dump_lsn))
     after_dump = F.col("_source_lsn") > dump_lsn
-    replica.merge(read_raw(spark, data_dir, ORDERS).where(after_dump))
+    replica.merge(read_raw(spark, data_dir, spec).where(after_dump))
     origin = F.when(after_dump, "log").otherwise("dump").alias("origin")
-    return replica.rows().select(*ORDERS.columns, "_source_lsn", origin)
+    return replica.rows().select(*spec.columns, "_source_lsn", origin)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.folds import MAX, SUM
+from rowtide.functions.money import narrowed, widened
 from rowtide.operators.frames import union_all
 from rowtide.operators.running import Replica, RunningAggregate, signed
 from rowtide.operators.versions import change_struct, usable_changes
@@ -21,7 +22,11 @@ _TOTALS = {"orders": SUM, "revenue_cents": SUM}
 
 def _totals(spark: SparkSession, path: str, groups: Sequence[str]) -> RunningAggregate:
     is_empty = F.col("orders") == 0
-    return RunningAggregate(spark, path, groups, _TOTALS, is_spent=is_empty, always_patch=True)
+    return RunningAggregate(spark, path, groups, _TOTALS, is_spent=is_empty)
+
+
+def _in_cents(totals: RunningAggregate) -> DataFrame:
+    return totals.table.read().withColumn("revenue_cents", narrowed(F.col("revenue_cents")))
 
 
 def _differences(order_transitions: DataFrame) -> DataFrame:
@@ -29,7 +34,7 @@ def _differences(order_transitions: DataFrame) -> DataFrame:
         {
             "date": F.col("created_at").cast("date"),
             "orders": F.col("sign"),
-            "revenue_cents": F.col("sign") * F.coalesce("total_cents", F.lit(0)),
+            "revenue_cents": F.col("sign") * widened(F.coalesce("total_cents", F.lit(0))),
         }
     )
 
@@ -51,7 +56,7 @@ class DailyRevenue:
         self._totals.follow(self._orders, _differences)
 
     def read(self) -> DataFrame:
-        return self._totals.table.read()
+        return _in_cents(self._totals)
 
 
 class CityRevenue:
@@ -85,4 +90,4 @@ class CityRevenue:
         self._cities.advance(shifts.where(F.col("city").isNotNull()), commit)
 
     def read(self) -> DataFrame:
-        return self._cities.table.read()
+        return _in_cents(self._cities)

@@ -1,23 +1,25 @@
 """Free Spark SQL over the raw, cleaned and metric tables, with a time limit."""
 
+import copy
 import re
 import threading
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.frames import no_rows
-from rowtide.plans.models.build import publish_models
-from rowtide.plans.models.definitions import Layers, model_layers
-from rowtide.runtime import checkpointed, output_folder, scratch_folder
+from rowtide.plans.models.definitions import CENTS, model_layers
+from rowtide.runtime import checkpointed
 from rowtide.shop import CAPTURED
 from rowtide.sources.dataset import table_path
+from rowtide.sources.day_log import read_widened_raw
 from rowtide.sources.files import Files
 from rowtide.sources.saved_table import SavedTable
 
@@ -69,79 +71,86 @@ class QueryResult:
 
 
 class SqlConsole:
-    """Runs statements with the three layers as views in `schema`, which the console owns.
+    """Runs statements over the three layers, which go by their names or as `schema.NAME`.
 
-    It has a session of its own in which that schema is the default. The caller's views and current
-    schema are left alone, and other schemas stay reachable by their names.
+    Each statement gets a copy of the caller's session with the layers as lazy temporary views. So
+    the caller's tables, views and functions stay visible, and nothing is left in its session or in
+    the catalog. A model is read from `warehouse` if it is published there, and is otherwise computed
+    from the logs as part of the statement.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, warehouse: str, schema: str = DEFAULT_SCHEMA
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        warehouse: str | None = None,
+        schema: str = DEFAULT_SCHEMA,
     ):
-        self.session = spark.newSession()
         self._caller = spark
         self._data_dir = data_dir
         self._warehouse = warehouse
         self._schema = schema
-        for key, value in spark.conf.getAll.items():
-            if spark.conf.isModifiable(key):
-                self.session.conf.set(key, value)
-        self.session.conf.set("spark.sql.session.timeZone", "UTC")
-        self.session.sql(
-            "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :location",
-            {"schema": schema, "location": Files(spark, warehouse).qualified(f"{warehouse}/_sql")},
-        )
-        self.session.catalog.setCurrentDatabase(schema)
 
     def run(self, sql: str, time_limit: float = TIME_LIMIT_SECONDS) -> QueryResult:
-        """Run one statement to its end, cancelling it after `time_limit` seconds.
-
-        The tables it names are first pointed at their latest versions. A model that the warehouse
-        lacks is built on the side, so a question never changes the warehouse. That does not count
-        toward the limit.
-        """
-        self.expose(set(re.findall(r"\w+", sql.lower())))
+        """Run one statement to its end. All the work counts toward `time_limit` seconds."""
         started = time.monotonic()
         rows, row_count, error = None, 0, None
-        with _cancelled_after(self.session, time_limit) as expired:
+        with _cancelled_after(self._caller, time_limit) as expired:
             try:
-                result = checkpointed(self.session.sql(sql))
+                session = _copy_of(self._caller)
+                tables = self._tables(session)
+                for name, table in tables.items():
+                    table.createOrReplaceTempView(name)
+                result = checkpointed(session.sql(_unqualified(sql, self._schema, tables)))
                 row_count = result.count()
                 # A union belongs to the session of its left side, so this hands the rows over.
                 rows = no_rows(self._caller, result.schema).union(result)
             except (PySparkException, Py4JJavaError) as failure:
-                overdue = f"the statement ran past its limit of {time_limit:g} seconds"
-                error = overdue if expired.is_set() else str(failure)
+                error = str(failure)
+        if expired.is_set():
+            rows, row_count = None, 0
+            error = f"the statement ran past its limit of {time_limit:g} seconds"
         return QueryResult(rows, row_count, int((time.monotonic() - started) * 1000), error)
 
-    def expose(self, names: set[str]) -> None:
-        """Create or refresh the views of those `names` that are raw tables or models."""
-        raw_names = names & {spec.raw_name for spec in CAPTURED}
-        locations = {name: table_path(self._data_dir, name) for name in raw_names}
-        models = {
-            model.name: SavedTable(self.session, f"{self._warehouse}/{model.name}")
-            for layer in model_layers()
-            for model in layer
-            if model.name in names
+    def _tables(self, session: SparkSession) -> dict[str, DataFrame]:
+        """The raw tables that exist, and the models that are published or follow from them."""
+        files = Files(session, self._data_dir)
+        tables = {
+            spec.raw_name: read_widened_raw(session, self._data_dir, spec)
+            for spec in CAPTURED
+            if files.exists(table_path(self._data_dir, spec.raw_name))
         }
-        missing = {name for name, table in models.items() if not table.exists()}
-        drafts = scratch_folder(self.session, "drafts")
-        publish_models(self.session, self._data_dir, drafts, _layers_for(missing))
-        models.update({name: SavedTable(self.session, f"{drafts}/{name}") for name in missing})
-        locations.update({name: table.location() for name, table in models.items()})
-        for name, location in locations.items():
-            path = Files(self.session, location).qualified(location).replace("`", "``")
-            view = f"`{self._schema}`.{name}"
-            self.session.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
-
-
-def _layers_for(names: set[str]) -> Layers:
-    """The named models and those they are built from."""
-    needed, layers = set(names), []
-    for layer in reversed(model_layers()):
-        layers.insert(0, [model for model in layer if model.name in needed])
-        needed.update(source for model in layers[0] for source in model.inputs)
-    return layers
+        exact = dict(tables)
+        for model in chain.from_iterable(model_layers()):
+            if exact.keys() >= set(model.inputs):
+                exact[model.name] = model.exactly(exact)
+                tables[model.name] = exact[model.name].drop(CENTS)
+            saved = self._warehouse and SavedTable(session, f"{self._warehouse}/{model.name}")
+            if saved and saved.exists():
+                tables[model.name] = saved.read()
+        return tables
+
+
+def _copy_of(spark: SparkSession) -> SparkSession:
+    """A session in UTC with the views, functions and settings of `spark`, which stays active.
+
+    PySpark has no method for this, and its constructor would make the copy the default session.
+    """
+    session = copy.copy(spark)
+    session._jsparkSession = spark._jsparkSession.cloneSession()
+    for bound_to_original in ("conf", "catalog", "streams"):
+        vars(session).pop(bound_to_original, None)
+    session.sql("SET TIME ZONE 'UTC'")
+    return session
+
+
+def _unqualified(sql: str, schema: str, names: Iterable[str]) -> str:
+    """Take `schema` off the layers' names, and off SHOW TABLES, since temporary views have none."""
+    literal = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
+    named = rf"(?<![\w.`])`?{re.escape(schema)}\b`?"
+    prefix = rf"{named}\s*\.\s*(?=`?(?:{'|'.join(names)})\b)"
+    pattern = rf"({literal})|{prefix}|(\bSHOW\s+(?:TABLES|VIEWS))\s+(?:IN|FROM)\s+{named}"
+    return re.sub(pattern, r"\1\2", sql, flags=re.IGNORECASE | re.DOTALL)
 
 
 @contextmanager
@@ -177,24 +186,17 @@ def adhoc_sql(
 ) -> DataFrame:
     """Answer any SQL statement over the raw, cleaned and metric tables, or raise `SqlError`.
 
-    `target` is the warehouse whose models are queried, as the schema `shop`. Without one, the
-    models are built for this statement alone, in a schema that lasts as long.
+    `target` is the warehouse whose published models are queried. Without one, the models that the
+    statement uses are computed from the logs.
     """
-    if target:
-        return SqlConsole(spark, data_dir, target).run(sql, time_limit).rows_or_raise()
-    schema = f"{DEFAULT_SCHEMA}_{uuid.uuid4().hex}"
-    console = SqlConsole(spark, data_dir, output_folder(spark, None), schema)
-    try:
-        return console.run(sql, time_limit).rows_or_raise()
-    finally:
-        spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+    return SqlConsole(spark, data_dir, target).run(sql, time_limit).rows_or_raise()
 
 
 def sql_across_layers(
-    spark: SparkSession, data_dir: str, target: str | None = None, time_limit: float = 3600.0
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    time_limit: float = TIME_LIMIT_SECONDS,
 ) -> DataFrame:
-    """How many raw changes and how many cities stand behind each day's revenue, asked in SQL.
-
-    It reads the whole order log, so as a scheduled report it gets more than the interactive limit.
-    """
+    """How many raw changes and how many cities stand behind each day's revenue, asked in SQL."""
     return adhoc_sql(spark, data_dir, target, CHANGES_AND_CITIES_PER_DAY, time_limit)

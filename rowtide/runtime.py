@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.sources.files import Files
+
 T = TypeVar("T")
 
 # Settings that make jobs faster or sturdier. No result depends on them.
@@ -18,6 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -58,9 +61,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once, into shared Parquet files that outlive any executor."""
+    """Compute `rows` once, into shared Parquet files that last as long as the application."""
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    Files(rows.sparkSession, path).remove_own_at_exit(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -75,11 +79,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share `rows` among the actions in the block. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    is_nested = rows.is_cached
     try:
-        yield rows
+        yield rows if is_nested else rows.persist()
     finally:
-        rows.unpersist()
+        if not is_nested:
+            rows.unpersist()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

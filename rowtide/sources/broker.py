@@ -1,12 +1,15 @@
 """The stream of change messages, from Kafka or from a folder of Parquet files."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import from_epoch_micros
+from rowtide.functions.times import from_epoch_micros, moment
 from rowtide.operators.decode import subscribed
 from rowtide.shop import TOPIC_PREFIX
 from rowtide.sources.dataset import (
@@ -38,12 +41,17 @@ class StreamOptions:
     files_per_batch: int | None = None
 
 
+# Drains whatever is waiting as a single batch, for work whose unit is a whole delivery.
+ONE_BATCH = StreamOptions(messages_per_batch=2**62, bytes_per_batch=2**62)
+
+
 def read_message_stream(
     spark: SparkSession,
     data_dir: str,
     options: StreamOptions = StreamOptions(),
     newest_marker: str | None = None,
     for_parsing: bool = True,
+    table: str = MESSAGES,
 ) -> DataFrame:
     """The messages on the subscribed topics, including topics that appear later.
 
@@ -58,7 +66,7 @@ def read_message_stream(
         reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return from_kafka_records(reader.options(**settings).load())
 
-    path = table_path(data_dir, MESSAGES)
+    path = table_path(data_dir, table)
     messages = subscribed(_file_stream(spark, path, options), options.topic_prefix)
     if for_parsing:
         messages = spread_for_parsing(messages, Files(spark, path).size(path))
@@ -66,7 +74,7 @@ def read_message_stream(
         return messages
     start = SavedTable(spark, newest_marker)
     if not start.exists():
-        partitions = read_messages(spark, data_dir).groupBy("topic", "msg_partition")
+        partitions = read_messages(spark, data_dir, table).groupBy("topic", "msg_partition")
         start.replace(partitions.agg(F.max("msg_offset").alias("_seen")))
     return (
         messages.join(start.read(), ["topic", "msg_partition"], "left")
@@ -75,6 +83,12 @@ def read_message_stream(
     )
 
 
+def cut_by_arrival(messages: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
+    """The messages before the first of `cuts`, and from each of them up to the next."""
+    has_come = [F.lit(True), *(F.col("msg_ts") >= moment(cut) for cut in sorted(cuts)), F.lit(False)]
+    return [messages.where(started & ~ended) for started, ended in pairwise(has_come)]
+
+
 def _file_stream(spark: SparkSession, path: str, options: StreamOptions) -> DataFrame:
     reader = spark.readStream.schema(schema_of(MESSAGE_COLUMNS))
     if options.files_per_batch:

@@ -15,6 +15,7 @@ from rowtide.specs import BIGINT, METADATA_COLUMNS, STRING, TIMESTAMP, TableSpec
 
 MESSAGES = "change_messages"
 ENVELOPES = "change_envelopes"
+COMMITS = "table_commits"
 _SPLIT_BYTES = 64 * 2**20
 
 MESSAGE_COLUMNS = {
@@ -95,4 +96,4 @@ def spread_for_parsing(messages: DataFrame, stored_bytes: int) -> DataFrame:
 
 def read_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storage layer's record of writes, one row per commit."""
-    return read_table(spark, data_dir, "table_commits", schema_of(COMMIT_COLUMNS))
+    return read_table(spark, data_dir, COMMITS, schema_of(COMMIT_COLUMNS))

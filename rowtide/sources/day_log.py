@@ -4,20 +4,23 @@ The table is an ordinary partitioned folder for `spark.read.parquet`, which skip
 that hold the bookkeeping. A table has one writer at a time.
 """
 
+import hashlib
 from collections.abc import Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StructType
+from pyspark.sql.types import DataType, DateType, IntegerType, StructType
 
 from rowtide.operators.frames import no_rows
 from rowtide.runtime import estimated_bytes
-from rowtide.sources.dataset import MESSAGE_COLUMNS, read_table, table_path
+from rowtide.sources.dataset import COMMIT_COLUMNS, COMMITS, MESSAGE_COLUMNS, read_table, table_path
 from rowtide.sources.files import Files
 from rowtide.specs import STRING, TableSpec, schema_of
 
 DEAD_LETTERS = "dead_letters"
 _SMALL_INPUT_BYTES = 8 * 2**20
+_MOVES_AT_ONCE = 8
 
 
 class DayLog:
@@ -38,23 +41,33 @@ class DayLog:
         """All rows, with the day column last. Filters on that column skip whole folders."""
         return self._read(self.path)
 
-    def append(self, rows: DataFrame, commit: str, single_day: bool = False) -> None:
+    def append(self, rows: DataFrame, commit: str, single_day: bool = False) -> dict[str, int]:
         """Add `rows` once, however often this is called with the same `commit` name.
 
         The rows are written aside and then moved in. A repeat after a failure redoes an unfinished
         write or completes an unfinished move. Columns that `rows` lacks are null. Rows known to be
-        of a `single_day` are written without a shuffle.
+        of a `single_day` are written without a shuffle. Returns `added_files` and `added_bytes`.
         """
         self.finish_rewrite()
         staged = f"{self.path}/_commits/{commit}"
-        if not self._files.exists(f"{staged}/_written"):
+
+        def days() -> list[str]:
+            return [n for n in self._files.names(staged) if n.startswith(f"{self.day_column}=")]
+
+        def move_in(day: str) -> None:
+            self._files.move_contents(f"{staged}/{day}", f"{self.path}/{day}")
+
+        added = self._files.read_json(f"{staged}/_written")
+        if added is None:
             arranged = self._conform(rows) if single_day else self._by_day(rows)
             self._write(arranged, staged, overwrite_mode="static")
-            self._files.claim(f"{staged}/_written")
-        for name in self._files.names(staged):
-            if name.startswith(f"{self.day_column}="):
-                self._files.move_contents(f"{staged}/{name}", f"{self.path}/{name}")
+            sizes = [size for day in days() for size in self._files.file_sizes(f"{staged}/{day}")]
+            added = {"added_files": len(sizes), "added_bytes": sum(sizes)}
+            self._files.write_json(f"{staged}/_written", added)
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(move_in, days()))
         self._files.claim(f"{staged}/_landed")
+        return added
 
     def commits(self) -> Iterator[str]:
         """The names of the completed appends."""
@@ -65,6 +78,23 @@ class DayLog:
         """Replace the days that occur in `rows`, which must come from elsewhere."""
         self._write(self._by_day(rows), self.path, overwrite_mode="dynamic")
 
+    def mirror(self, rows: DataFrame) -> None:
+        """Take over each day of `rows` that differs from what it was at the last call.
+
+        Days are compared by their count and a sum of hashes, and the others keep their files.
+        """
+        self.finish_rewrite()
+        note = f"{self.path}/_mirrored.json"
+        # A hash skips nulls, so their places are hashed too.
+        digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+        per_day = rows.groupBy(self._day).agg(F.concat_ws("/", F.count("*"), F.sum(digest)))
+        now = {str(day): summary for day, summary in per_day.collect()}
+        then = self._files.read_json(note) or {}
+        if changed := [day for day in now if now[day] != then.get(day)]:
+            self.overwrite_days(rows.where(self._day.isin(changed)) if then else rows)
+        self.rewrite_days(then.keys() - now.keys(), no_rows(self.spark, self.schema))
+        self._files.write_json(note, now)
+
     def rewrite_days(self, days: Collection[str], rows: DataFrame) -> None:
         """Make `rows`, which may be derived from this table, the only rows of `days`.
 
@@ -140,27 +170,52 @@ def raw_log(spark: SparkSession, lake: str, spec: TableSpec) -> DayLog:
     return DayLog(spark, table_path(lake, spec.raw_name), spec.raw_schema, "_source_ts")
 
 
+def read_widened_raw(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """A table's change log with any columns that it has gained beyond those declared."""
+    files, path = Files(spark, data_dir), table_path(data_dir, spec.raw_name)
+    widened = None if files.is_file(path) else _saved_schema(files, path)
+    return read_table(spark, data_dir, spec.raw_name, widened or spec.raw_schema)
+
+
 def prepare_copy(
     spark: SparkSession, data_dir: str, lake: str, spec: TableSpec
 ) -> tuple[DataFrame, DayLog]:
     """A table's rows in `data_dir`, with any columns it gained, and a log for them in `lake`."""
-    files, path = Files(spark, data_dir), table_path(data_dir, spec.raw_name)
-    if files.qualified(data_dir) == Files(spark, lake).qualified(lake):
+    if Files(spark, data_dir).qualified(data_dir) == Files(spark, lake).qualified(lake):
         raise ValueError(f"the target must differ from the data folder {data_dir}")
-    widened = None if files.is_file(path) else _saved_schema(files, path)
-    rows = read_table(spark, data_dir, spec.raw_name, widened or spec.raw_schema)
-    log = raw_log(spark, lake, spec)
+    rows, log = read_widened_raw(spark, data_dir, spec), raw_log(spark, lake, spec)
     log.widen({field.name: field.dataType for field in rows.schema})
     return rows, log
 
 
 def copy_of_raw_log(spark: SparkSession, data_dir: str, lake: str, spec: TableSpec) -> DayLog:
-    """A table's log in `lake`, started from the one in `data_dir` the first time."""
+    """A log in `lake` to append to, which holds at least the rows of the one in `data_dir`.
+
+    Whenever the files there have changed, the rows that the copy lacks are added.
+    """
+    rows, log = prepare_copy(spark, data_dir, lake, spec)
+    size = Files(spark, data_dir).size(table_path(data_dir, spec.raw_name))
+    listing = hashlib.sha256(f"{sorted(rows.inputFiles())}{size}".encode())
+    commit = f"copy-{listing.hexdigest()[:32]}"
+    if commit not in log.commits():
+        held = log.read().select(*rows.columns)
+        log.append(rows.exceptAll(held) if held.inputFiles() else rows, commit)
+    return log
+
+
+def mirror_of_raw_log(spark: SparkSession, data_dir: str, lake: str, spec: TableSpec) -> DayLog:
+    """A log in `lake` to rewrite, whose days are copied anew when they change in `data_dir`."""
     rows, log = prepare_copy(spark, data_dir, lake, spec)
-    log.append(rows, commit="initial-copy")
+    log.mirror(rows)
     return log
 
 
+def commit_log(spark: SparkSession, lake: str) -> DayLog:
+    """The ingest's record of its writes to the raw tables in the folder `lake`."""
+    schema = schema_of({**COMMIT_COLUMNS, "batch": IntegerType()})
+    return DayLog(spark, table_path(lake, COMMITS), schema, "committed_at")
+
+
 def dead_letter_log(spark: SparkSession, lake: str) -> DayLog:
     """The rejected messages in the folder `lake`, partitioned by arrival day."""
     schema = schema_of({**MESSAGE_COLUMNS, "reason": STRING})

@@ -11,7 +11,7 @@ _SIGNS_OF_A_PARTIAL_FILE = ("ChecksumException", "EOFException")
 
 
 class Files:
-    """The Hadoop file system that holds `root`. It has no way to delete anything."""
+    """The Hadoop file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -37,6 +37,9 @@ class Files:
     def size(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
+    def file_sizes(self, folder: str) -> list[int]:
+        return [entry.getLen() for entry in self._fs.listStatus(self._path(folder))]
+
     def seconds_since_written(self, path: str) -> float:
         return time.time() - self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
 
@@ -72,6 +75,24 @@ class Files:
                 return False
             raise
 
+    def make_folder(self, folder: str) -> None:
+        self._fs.mkdirs(self._path(folder))
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that the caller itself made earlier in this run, and no other."""
+        self._fs.delete(self._path(folder), True)
+
+    def remove_own_at_exit(self, folder: str) -> None:
+        """Like `remove_own`, once the application ends."""
+        self._fs.deleteOnExit(self._path(folder))
+
+    def move(self, path: str, destination: str) -> None:
+        """Rename `path` to a place that is still free."""
+        if self.exists(destination):
+            raise FileExistsError(destination)
+        self.make_folder(destination.rpartition("/")[0])
+        self._rename(path, destination)
+
     def move_contents(self, folder: str, destination: str) -> None:
         """Move the files of `folder` into `destination`, beside those that are there."""
         if not self.exists(destination):

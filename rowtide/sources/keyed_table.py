@@ -1,145 +1,149 @@
-"""Saved tables that take upserts, for which plain Parquet has no `MERGE`."""
+"""Plain Parquet tables that take upserts by rewriting only the key ranges they touch."""
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZType
 
-from rowtide.operators.frames import join_null_safe, union_all
-from rowtide.operators.versions import latest_rows
-from rowtide.sources.saved_table import SavedTable, Write
+from rowtide.operators.frames import join_null_safe, no_rows
+from rowtide.operators.skew import find_hot_keys, lookup_join
+from rowtide.sources.files import Files
+from rowtide.sources.staging import Staging, Write
 
-# The session setting for the size below which a table is cheaper to rewrite than to patch.
-SMALL_TABLE_SETTING = "spark.rowtide.table.smallBytes"
-DEFAULT_SMALL_TABLE_BYTES = 16 * 2**20
+# The session setting for how many consecutive ids share a partition of a new table.
+KEYS_PER_RANGE_SETTING = "spark.rowtide.table.keysPerRange"
+DEFAULT_KEYS_PER_RANGE = 2**18
 
+_RANGE = "key_range"
+_DAYS_PER_RANGE = 32
+_TEXT_RANGES = 4
+# Ranges this far apart share a partition, so that scattered ids cannot make a folder each.
+_PARTITIONS = 4099
 
-class KeyedTable(SavedTable):
+
+class KeyedTable:
     """A table with one row per key, in which null is a key value like any other.
 
-    An upsert writes only its own rows, as a patch. Every `PATCHES_PER_TIER` patches are merged into
-    one of the next tier, and the table is written whole once they amount to half of it. So readers
-    see few patches, and a row is rewritten only a logarithmic number of times.
+    It is partitioned by `key_range`: a stretch of the first key's ids or days, or a hash of its
+    text. Source ids are serial and changes concern recent rows, so a batch touches few of them.
+    Only the table's writer uses this class; everybody else reads the folder as Parquet.
     """
 
-    PATCHES_PER_TIER = 8
-    MAX_BROADCAST_BYTES = 64 * 2**20
-    KEY_RANGES = 64
-
-    # Optional columns of a write: a flag that removes the key, and a value that `written_by` hands
-    # back but that is not part of the table.
+    # Optional columns of an upsert: a flag that removes the key, and a value that `written_by`
+    # hands back but that is not part of the table.
     REMOVED = "_removed"
     REPLACED = "_replaced"
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
+        self.spark = spark
         self.keys = list(keys)
+        self._files = Files(spark, path)
+        self.path = self._files.qualified(path)
+        self._staging = Staging(spark, self.path, self.path)
+        last = self._staging.last()
+        chosen = int(spark.conf.get(KEYS_PER_RANGE_SETTING, str(DEFAULT_KEYS_PER_RANGE)))
+        self._keys_per_range = last.note["keys_per_range"] if last else chosen
 
-    def is_small(self) -> bool:
-        """Whether one pass over the whole table beats looking up and patching some of its keys."""
-        limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-        return not self.exists() or sum(write.size for write in self._live()) < limit
+    def exists(self) -> bool:
+        return self._staging.last() is not None
 
     def last_commit(self) -> str | None:
-        """The name of the last write that had one."""
-        return next((write.commit for write in reversed(self._writes()) if write.commit), None)
+        """The name of the last upsert, if it had one."""
+        last = self._staging.last()
+        return last and last.note["commit"]
 
     def written_by(self, commit: str) -> DataFrame | None:
-        """The rows of a recent write, or None if there was none of that name."""
-        return next((self._rows(write) for write in self._writes() if write.commit == commit), None)
+        """The rows of the last upsert if that is its name, or else None."""
+        last = self._staging.last()
+        return self._changes(last) if last and last.note["commit"] == commit else None
 
     def read(self) -> DataFrame:
-        base, *later = self._live()
-        rows = self._rows(base).drop(self.REPLACED)
-        if later:
-            patches = self._stacked(later)
-            untouched = join_null_safe(rows, patches.select(*self.keys), self.keys, "anti")
-            rows = union_all([untouched, self._newest(patches)])
-        return self._without_removed(rows)
-
-    def lookup(self, probe: DataFrame, *conditions: Column) -> DataFrame:
-        """The rows that match a row of `probe`, which has the first key and maybe further ones.
-
-        `conditions` may compare the table's keys with other columns of `probe`.
-        """
-        probe = probe.distinct()
-        if self.is_small():
-            return self._matching(self.read(), probe, "semi", *conditions)
-        probe_bytes, in_reach = self._measure(probe)
-        if probe_bytes <= self.MAX_BROADCAST_BYTES:
-            probe = F.broadcast(probe)
-        versions = self._stacked(self._live()).where(in_reach)
-        newest = self._newest(self._matching(versions, probe, "semi", *conditions))
-        return self._without_removed(newest)
-
-    def replace(self, rows: DataFrame, commit: str | None = None) -> DataFrame:
-        return super().replace(rows.sortWithinPartitions(*self.keys), commit)
+        return self._partitions(None)
+
+    def around(self, probe: DataFrame) -> DataFrame:
+        """All the rows of the partitions that the first key of a row of `probe` falls in."""
+        ranges = probe.select(self._range_of(probe)).distinct().collect()
+        return self._partitions(f"{_RANGE}={row[0]}" for row in ranges)
+
+    def lookup(self, probe: DataFrame) -> DataFrame:
+        """The table joined with `probe`, which has one row per value of the first key, none null."""
+        stored, key = self.around(probe), self.keys[:1]
+        return lookup_join(stored, probe, key, "inner", find_hot_keys(stored, key))
 
     def upsert(self, rows: DataFrame, commit: str | None = None) -> DataFrame:
-        """Replace, add or remove the keys in `rows`, and read those rows back."""
-        if not self.exists():
-            return self.replace(rows, commit)
-        written = self._patch(rows, 0, commit)
-        self._merge_patches(0)
-        return self._rows(written)
+        """Replace, add or remove the keys in `rows`, each there once, and read those rows back."""
+        return self._write(rows, commit, keep_others=True)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._write(rows, None, keep_others=False)
 
     def exchange(self, old: DataFrame, new: DataFrame) -> None:
         """Put the rows `new` in place of `old`, which were read from this table."""
-        if self.is_small():
-            self.replace(union_all([new, self._matching(self.read(), old, "anti")]))
-        else:
-            stacked = union_all([new.withColumn("_stays", F.lit(True)), old])
-            outcome = latest_rows(stacked, self.keys, ["_stays"])
-            self.upsert(outcome.select(*new.columns, F.isnull("_stays").alias(self.REMOVED)))
-
-    def _patch(self, rows: DataFrame, tier: int, commit: str | None = None) -> Write:
-        ordered = rows.sortWithinPartitions(*self.keys)
-        return self._write(ordered, tier, slots=2 * self.PATCHES_PER_TIER, commit=commit)
-
-    def _merge_patches(self, tier: int) -> None:
-        base, *patches = self._live()
-        peers = [patch for patch in patches if patch.tier <= tier]
-        if len(peers) < self.PATCHES_PER_TIER:
-            return
-        if 2 * sum(patch.size for patch in patches) >= base.size:
-            self.replace(self.read().repartition(*self.keys))
+        row = F.struct(*(name for name in new.columns if name not in self.keys)).alias("_row")
+        stacked = new.select(*self.keys, row).unionByName(old.select(*self.keys), True)
+        outcome = stacked.groupBy(*self.keys).agg(F.max("_row").alias("_row"))
+        self.upsert(outcome.select(*self.keys, "_row.*", F.isnull("_row").alias(self.REMOVED)))
+
+    def _write(self, rows: DataFrame, commit: str | None, keep_others: bool) -> DataFrame:
+        note = {"commit": commit, "keys_per_range": self._keys_per_range}
+        write = Write(self._staging.begin(), note | {"schema": rows.schema.jsonValue()})
+        ranged = rows.withColumn(_RANGE, self._range_of(rows))
+        ranged.write.partitionBy(_RANGE).parquet(f"{write.folder}/changes")
+        changes, touched = self._changes(write), self._ranges_in(f"{write.folder}/changes")
+
+        staying = changes
+        if self.REMOVED in changes.columns:
+            staying = changes.where(~F.col(self.REMOVED).eqNullSafe(True))
+        staying = staying.drop(self.REMOVED, self.REPLACED)
+        if self._settled() and keep_others:
+            stored, changed_keys = self._partitions(touched), changes.select(*self.keys)
+            staying = staying.unionByName(join_null_safe(stored, changed_keys, self.keys, "anti"))
+        if touched:
+            arranged = staying.withColumn(_RANGE, self._range_of(rows)).hint("rebalance", _RANGE)
+            writer = arranged.sortWithinPartitions(_RANGE, *self.keys).write.partitionBy(_RANGE)
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writer.parquet(f"{write.folder}/new")
+        # A partition that is left without rows is replaced by an empty folder.
+        for name in touched if keep_others else self._ranges_in(self.path):
+            self._files.make_folder(f"{write.folder}/new/{name}")
+        self._staging.commit(write.folder, write.note)
+        return changes
+
+    def _settled(self) -> Write | None:
+        """The last write, moved in completely."""
+        if last := self._staging.last():
+            self._staging.finish(last)
+        return last
+
+    def _partitions(self, names: Iterable[str] | None) -> DataFrame:
+        """The rows of the named partitions, without listing any other, or else of all."""
+        last = self._settled()
+        if last is None:
+            raise FileNotFoundError(f"no table has been saved at {self.path}")
+        written = StructType.fromJson(last.note["schema"])
+        schema = StructType([f for f in written if f.name not in (self.REMOVED, self.REPLACED)])
+        folders = [self.path] if names is None else [f"{self.path}/{name}" for name in names]
+        return self._rows(schema, [folder for folder in folders if self._files.exists(folder)])
+
+    def _changes(self, write: Write) -> DataFrame:
+        return self._rows(StructType.fromJson(write.note["schema"]), [f"{write.folder}/changes"])
+
+    def _rows(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders).drop(_RANGE)
+
+    def _ranges_in(self, folder: str) -> list[str]:
+        return [name for name in self._files.names(folder) if name.startswith(f"{_RANGE}=")]
+
+    def _range_of(self, rows: DataFrame) -> Column:
+        key, kind = F.col(self.keys[0]), rows.schema[self.keys[0]].dataType
+        if isinstance(kind, IntegralType):
+            stretch = F.floor(key / self._keys_per_range)
+        elif isinstance(kind, DateType | TimestampNTZType):
+            stretch = F.floor(F.unix_date(key.cast("date")) / _DAYS_PER_RANGE)
         else:
-            self._patch(self._newest(self._stacked(peers)), tier + 1)
-            self._merge_patches(tier + 1)
-
-    def _matching(self, rows: DataFrame, probe: DataFrame, how: str, *conditions) -> DataFrame:
-        shared_keys = [key for key in self.keys if key in probe.columns]
-        return join_null_safe(rows, probe, shared_keys, how, *conditions)
-
-    def _stacked(self, writes: Sequence[Write]) -> DataFrame:
-        return union_all(
-            self._rows(write).drop(self.REPLACED).withColumn("_version", F.lit(write.version))
-            for write in writes
-        )
-
-    def _newest(self, stacked: DataFrame) -> DataFrame:
-        return latest_rows(stacked, self.keys, ["_version"]).drop("_version")
-
-    def _without_removed(self, rows: DataFrame) -> DataFrame:
-        if self.REMOVED not in rows.columns:
-            return rows
-        return rows.where(~F.col(self.REMOVED).eqNullSafe(True)).drop(self.REMOVED)
-
-    def _measure(self, probe: DataFrame) -> tuple[int, Column]:
-        """The probe's size in bytes, and a filter that every matching row passes.
-
-        Files are sorted by key and source ids are serial, so a batch touches a few ranges of them.
-        Parquet skips the pages outside those ranges.
-        """
-        key = F.col(self.keys[0])
-        row_bytes = F.octet_length(F.concat_ws("", *probe.columns)) + 16 * len(probe.columns)
-        size, low, high = probe.agg(F.sum(row_bytes), F.min(key), F.max(key)).first()
-        if low is None or not isinstance(probe.schema[self.keys[0]].dataType, IntegralType):
-            return size or 0, F.lit(size is not None)
-        stretch = F.floor(key / ((high - low) // self.KEY_RANGES + 1))
-        ranges = probe.where(key.isNotNull()).groupBy(stretch).agg(F.min(key), F.max(key))
-        in_range = (key.between(first, last) for _, first, last in ranges.collect())
-        return size, reduce(or_, in_range, key.isNull())
+            stretch = F.pmod(F.hash(key), F.lit(_TEXT_RANGES))
+        return F.coalesce(F.pmod(stretch, F.lit(_PARTITIONS)), F.lit(0))

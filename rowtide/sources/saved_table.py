@@ -1,104 +1,50 @@
-"""Parquet tables that can be replaced without ever being half-written.
-
-Overwriting a Parquet folder destroys the old rows before the new ones exist. So each write goes to
-a subfolder that is not in use, and counts only once a small note has been put beside its files.
-Subfolders are reused in turn, which bounds the space a table takes. A table has one writer at a
-time.
-"""
-
-from dataclasses import asdict, dataclass
-from itertools import chain, count
+"""Published tables: plain Parquet folders that are replaced whole and keep their path."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowtide.runtime import output_folder
 from rowtide.sources.files import Files
-
-_NOTE = "_published.json"
-
-
-@dataclass(frozen=True)
-class Write:
-    """The note that publishes a subfolder: the whole table or, if it has a `tier`, a patch."""
-
-    version: int
-    tier: int | None
-    slot: int
-    commit: str | None
-    size: int
-    schema: dict
-
-    @property
-    def folder(self) -> str:
-        return _folder_name(self.tier, self.slot)
-
-    def covers(self, earlier: "Write") -> bool:
-        """A whole table covers all earlier writes; a patch covers the patches of lower tiers."""
-        return self.tier is None or (earlier.tier is not None and earlier.tier < self.tier)
-
-
-def _folder_name(tier: int | None, slot: int) -> str:
-    return f"full-{slot}" if tier is None else f"patch-{tier}-{slot}"
-
-
-def _uncovered(writes: list[Write]) -> list[Write]:
-    live = []
-    for write in writes:
-        live = [*(earlier for earlier in live if not write.covers(earlier)), write]
-    return live
+from rowtide.sources.staging import Staging
 
 
 class SavedTable:
-    """A table that is replaced whole. A reader's rows stay valid during the next replacement."""
+    """The table at `path`, where any Parquet reader finds exactly one version of it.
+
+    A reader that listed its files before a replacement has to open it again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
         self._files = Files(spark, path)
+        self.path = self._files.qualified(path)
+        parent, _, self._name = self.path.rpartition("/")
+        self._staging = Staging(spark, self.path, parent)
 
     def exists(self) -> bool:
-        return bool(self._writes())
-
-    def read(self) -> DataFrame:
-        return self._rows(self._live()[0])
-
-    def location(self) -> str:
-        """The plain Parquet folder that holds the table as last replaced."""
-        return f"{self.path}/{self._live()[0].folder}"
+        return self._staging.last() is not None
 
-    def replace(self, rows: DataFrame, commit: str | None = None) -> DataFrame:
-        """Make `rows`, which may be derived from this table, its content, and read them back."""
-        return self._rows(self._write(rows, tier=None, slots=2, commit=commit))
-
-    def _writes(self) -> list[Write]:
-        folders = self._files.names(self.path)
-        notes = (self._files.read_json(f"{self.path}/{name}/{_NOTE}") for name in folders)
-        return sorted((Write(**note) for note in notes if note), key=lambda write: write.version)
+    def built_from(self) -> str | None:
+        """What the last replacement was told about its input."""
+        last = self._staging.last()
+        return last and last.note["built_from"]
 
-    def _live(self) -> list[Write]:
-        """The writes that make up the table: the last whole one, then its patches in order."""
-        writes = self._writes()
-        if not writes:
+    def read(self) -> DataFrame:
+        last = self._staging.last()
+        if last is None:
             raise FileNotFoundError(f"no table has been saved at {self.path}")
-        return _uncovered(writes)
+        waiting = f"{last.folder}/new/{self._name}"
+        reader = self.spark.read.schema(StructType.fromJson(last.note["schema"]))
+        return reader.parquet(waiting if self._files.exists(waiting) else self.path)
 
-    def _rows(self, write: Write) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(write.schema))
-        return reader.parquet(f"{self.path}/{write.folder}")
-
-    def _write(self, rows: DataFrame, tier: int | None, slots: int, commit: str | None) -> Write:
-        writes = self._writes()
-        version = writes[-1].version + 1 if writes else 1
-        last_slot = next((write.slot for write in reversed(writes) if write.tier == tier), -1)
-        in_use = {write.slot for write in _uncovered(writes) if write.tier == tier}
-        slot = next(n for n in chain(range(last_slot + 1, slots), count()) if n not in in_use)
-        folder = f"{self.path}/{_folder_name(tier, slot)}"
-        rows.write.mode("overwrite").parquet(folder)
-        size = self._files.size(folder)
-        write = Write(version, tier, slot, commit, size, rows.schema.jsonValue())
-        self._files.write_json(f"{folder}/{_NOTE}", asdict(write))
-        return write
+    def replace(self, rows: DataFrame, built_from: str | None = None) -> DataFrame:
+        """Make `rows`, which may be derived from this table, its content, and read them back."""
+        if self._files.exists(self.path) and not self.exists():
+            raise FileExistsError(f"{self.path} is not a table that was saved here")
+        folder = self._staging.begin()
+        rows.write.parquet(f"{folder}/new/{self._name}")
+        self._staging.commit(folder, {"schema": rows.schema.jsonValue(), "built_from": built_from})
+        return self.spark.read.schema(rows.schema).parquet(self.path)
 
 
 def publish(rows: DataFrame, target: str | None, name: str) -> DataFrame:

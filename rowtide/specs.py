@@ -48,6 +48,9 @@ class TableSpec:
     columns: Mapping[str, DataType]
     keys: tuple[str, ...] = ("id",)
 
+    def __str__(self) -> str:
+        return self.name
+
     @property
     def raw_name(self) -> str:
         return f"{self.name}_raw"

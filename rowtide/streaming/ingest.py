@@ -6,21 +6,26 @@ log position decides later whether it matters. Repeats sent by the source are ke
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowtide.defaults import DELIVERY_STARTS
 from rowtide.operators.decode import captured, classify
+from rowtide.operators.envelopes import INVALID, flat_messages, open_envelopes, with_flat_value
 from rowtide.operators.frames import union_all
-from rowtide.plans.landing.evolution import EvolvingLake
+from rowtide.plans.landing.evolution import MAX_COLUMNS, EvolvingLake
 from rowtide.plans.landing.lake import Lake
 from rowtide.plans.models import definitions
-from rowtide.runtime import output_folder
+from rowtide.runtime import cached, output_folder
 from rowtide.shop import CAPTURED, ORDERS, source_columns_first
-from rowtide.sources.broker import StreamOptions, read_message_stream
-from rowtide.sources.day_log import copy_of_raw_log
-from rowtide.sources.saved_table import publish
-from rowtide.specs import TableSpec
+from rowtide.sources.broker import ONE_BATCH, StreamOptions, cut_by_arrival, read_message_stream
+from rowtide.sources.dataset import MESSAGE_COLUMNS, table_path
+from rowtide.sources.day_log import DayLog, copy_of_raw_log
+from rowtide.sources.saved_table import SavedTable, publish
+from rowtide.specs import TableSpec, schema_of
 from rowtide.streaming.runner import checkpoint_of, for_each_batch
 
 
@@ -30,6 +35,21 @@ def ingest(messages: DataFrame, lake: Lake, options: StreamOptions, name: str =
     for_each_batch(classified, lake.land, checkpoint_of(lake.folder, name), options)
 
 
+def ingest_envelopes(envelopes: DataFrame, lake: Lake, options: StreamOptions) -> None:
+    """Flatten a stream of envelopes and land it like messages; invalid ones are kept unchanged."""
+    path = table_path(lake.folder, "invalid_envelopes")
+    quarantine = DayLog(lake.spark, path, schema_of(MESSAGE_COLUMNS), "msg_ts")
+
+    def land(flattened: DataFrame, commit: str) -> None:
+        with cached(flattened):
+            quarantine.append(flattened.where(F.col("kind") == INVALID), commit)
+            messages = flat_messages(flattened).select(*MESSAGE_COLUMNS)
+            lake.land(classify(messages, lake.specs), commit)
+
+    flattened = with_flat_value(open_envelopes(captured(envelopes, lake.specs)))
+    for_each_batch(flattened, land, checkpoint_of(lake.folder, "envelopes"), options)
+
+
 def landed_rows(lake: Lake) -> DataFrame:
     """The rows of all the lake's raw tables, told apart by `raw_table`.
 
@@ -68,13 +88,42 @@ def ingest_with_schema_evolution(
     target: str | None = None,
     options: StreamOptions = StreamOptions(),
     specs: Sequence[TableSpec] = CAPTURED,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
-    """Stream messages into raw tables that gain a column whenever the source does."""
-    lake = EvolvingLake(spark, output_folder(spark, target), specs)
+    """Stream messages into raw tables that gain a column whenever the source does.
+
+    The stream stops with an error rather than widen a table beyond `max_columns`.
+    """
+    lake = EvolvingLake(spark, output_folder(spark, target), specs, max_columns)
     ingest(read_message_stream(spark, data_dir, options), lake, options)
     return landed_rows(lake)
 
 
+def ingest_commit_record(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cuts: Sequence[datetime] = DELIVERY_STARTS,
+    specs: Sequence[TableSpec] = CAPTURED,
+) -> DataFrame:
+    """Land the broker log in the batches that `cuts` makes by arrival, and report the commits.
+
+    `total_records` is a table's rows after a commit, and `snapshot_count` the commits to all tables
+    up to and including its batch.
+    """
+    lake = Lake(spark, output_folder(spark, target), specs)
+    classified = classify(read_message_stream(spark, data_dir, ONE_BATCH), specs)
+    for number, batch in enumerate(cut_by_arrival(classified, cuts), start=1):
+        checkpoint = checkpoint_of(lake.folder, f"batch-{number}")
+        for_each_batch(batch, partial(lake.land, batch=number), checkpoint, ONE_BATCH)
+    so_far = Window.orderBy("batch")
+    return lake.commits.read().select(
+        *("batch", "table_name", "commit_id", "committed_at", "commit_kind", "summary.*"),
+        F.sum("summary.added_records").over(so_far.partitionBy("table_name")).alias("total_records"),
+        F.count("*").over(so_far).alias("snapshot_count"),
+    )
+
+
 def messages_to_daily_revenue(
     spark: SparkSession,
     data_dir: str,
@@ -83,11 +132,15 @@ def messages_to_daily_revenue(
 ) -> DataFrame:
     """The whole path in one run: land waiting order messages, clean orders, publish daily revenue.
 
-    It works on a copy of the order log in its target, and always drains the stream and ends.
+    It works on a copy of the order log in its target, and always drains the stream and ends. The
+    tables are rebuilt only if the log has gained a commit since.
     """
     folder, options = output_folder(spark, target), replace(options, continuous=False)
     log = copy_of_raw_log(spark, data_dir, folder, ORDERS)
     messages = captured(read_message_stream(spark, data_dir, options), [ORDERS])
     ingest(messages, Lake(spark, folder, [ORDERS]), options, name="order_ingest")
-    orders = publish(definitions.orders(log.read()), folder, "orders")
-    return publish(definitions.daily_revenue(orders), folder, "daily_revenue")
+    revenue, state = SavedTable(spark, f"{folder}/daily_revenue"), f"{len([*log.commits()])} commits"
+    if revenue.built_from() == state:
+        return revenue.read()
+    orders = publish(definitions.orders(log.read()).drop(definitions.CENTS), folder, "orders")
+    return revenue.replace(definitions.daily_revenue(orders), built_from=state)

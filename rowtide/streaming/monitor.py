@@ -162,7 +162,7 @@ def stream_latency_windows(
         )
     )
     folder = output_folder(spark, target)
-    table = KeyedTable(spark, f"{folder}/latency_windows", ["table_name", "window_start"])
+    table = KeyedTable(spark, f"{folder}/latency_windows", ["window_start", "table_name"])
 
     # No commit name: a retried batch must run in full for Spark to save its state, and upserting
     # the same windows twice is harmless.

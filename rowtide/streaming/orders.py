@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.folds import MAX, SUM
-from rowtide.functions.money import sum_or_zero
+from rowtide.functions.money import line_cents, narrowed, sum_or_zero
 from rowtide.functions.structs import record
 from rowtide.operators.frames import no_rows, union_all
 from rowtide.operators.running import RunningAggregate
@@ -40,7 +40,7 @@ def match_items(inserts: DataFrame, within: timedelta) -> DataFrame:
         F.lit(0).alias("edge"),
         "item_id",
         F.lit(1).alias("lines"),
-        (F.col("quantity") * F.col("cents")).alias("line_cents"),
+        line_cents("quantity", "cents").alias("line_cents"),
     )
     edges = F.array(record(at=at - within, edge=F.lit(-1)), record(at=at + within, edge=F.lit(1)))
     spans = inserts.where(~is_item).select(
@@ -55,7 +55,7 @@ def match_items(inserts: DataFrame, within: timedelta) -> DataFrame:
         .where(F.col("edge") != 0)
         .groupBy("id", "placed_at", "total_cents")
         .agg(*(sum_or_zero(F.col("edge") * F.col(name)).alias(name) for name in totals))
-        .withColumn("complete", complete)
+        .withColumns({"complete": complete, "items_cents": narrowed(F.col("items_cents"))})
     )
 
 
@@ -86,7 +86,7 @@ class OrderItemMatches:
         stretches = new.groupBy("id").agg(F.min("at").alias("first"), F.max("at").alias("last"))
         reach = F.when(F.col("item_id").isNull(), self._within).otherwise(2 * self._within)
         is_near = F.col("at").between(F.col("first") - reach, F.col("last") + reach)
-        with cached(self._inserts.table.lookup(stretches, is_near)) as inserts:
+        with cached(self._inserts.table.lookup(stretches).where(is_near)) as inserts:
             self.matches.upsert(match_items(inserts, self._within))
 
 
@@ -148,10 +148,10 @@ class StalledOrders:
         # Only a new placement needs an order's older marks. For any other order, its row on the
         # watch list sums them up, and a further move cannot put it on the list.
         fallen_due = self.watched.read().where(~F.col("raised") & is_due)
-        outdated = self.watched.lookup(marks.select("id").union(fallen_due.select("id")))
+        outdated = self.watched.lookup(marks.select("id").union(fallen_due.select("id")).distinct())
         evidence = [
             marks,
-            self._marks.table.lookup(marks.where("placed").select("id")),
+            self._marks.table.lookup(marks.where("placed").select("id").distinct()),
             outdated.selectExpr("id", "placed_at AS _source_ts", "true AS placed"),
             outdated.selectExpr("id", "moved_at AS _source_ts", "true AS moved"),
         ]

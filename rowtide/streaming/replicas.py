@@ -1,8 +1,10 @@
 """Row-level state kept current from the stream: replicas, price history and replay removal."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +92,7 @@ class PriceHistory:
         since = F.col("since")
         touched = changed.groupBy("id").agg(F.min("_source_lsn").alias("since"))
         open_then = F.col("to_lsn").isNull() | (F.col("to_lsn") >= since)
-        outdated = self.intervals.lookup(touched).join(touched, "id").where(open_then)
+        outdated = self.intervals.lookup(touched).where(open_then)
         # The interval that was running at that point stands in for all the changes before it.
         running = outdated.where(F.col("from_lsn") < since).select(
             "id",
@@ -99,7 +101,7 @@ class PriceHistory:
             F.lit(False).alias("is_deleted"),
             "price_cents",
         )
-        later = _prices(self._changes.table.lookup(touched, F.col("_source_lsn") >= since))
+        later = _prices(self._changes.table.lookup(touched).where(F.col("_source_lsn") >= since))
         with cached(union_all([running, later])) as prices:
             self.intervals.exchange(outdated, _price_intervals(prices))
 
@@ -136,25 +138,26 @@ def stream_price_history(
     return history.intervals.read()
 
 
-def drop_replays(changes: DataFrame, salts: int = 16) -> DataFrame:
+def drop_replays(changes: DataFrame) -> DataFrame:
     """Keep one copy of each change, by table, id, position and operation, however far apart.
 
     A change that lacks one of those cannot be recognised and is always kept. Streaming
-    deduplication has no map-side step, so with `salts` above 1 a first pass thins each flood of
-    copies across that many tasks; it doubles the state. The state grows by one key per change, so
-    use the RocksDB state store.
+    deduplication has no map-side step, so each Arrow batch is first thinned on its own, without
+    state, and a flood of copies reaches its task as a trickle. The state grows by one key per
+    change, so use the RocksDB state store.
     """
-    identity = ["table_name", "id", "_source_lsn", "_op"]
+    identity = ["table_name", "id", "_source_lsn", "_op", "_only_itself"]
     recognisable = F.isnotnull("id") & F.isnotnull("_source_lsn") & F.isnotnull("_op")
-    keyed = changes.withColumns(
-        {
-            "_only_itself": F.when(~recognisable, F.concat_ws("/", "msg_partition", "msg_offset")),
-            "_salt": F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(salts)),
-        }
-    )
-    if salts > 1:
-        keyed = keyed.dropDuplicates([*identity, "_only_itself", "_salt"])
-    return keyed.dropDuplicates([*identity, "_only_itself"]).select(*changes.columns)
+    origin = F.concat_ws("/", "msg_partition", "msg_offset")
+    keyed = changes.withColumn("_only_itself", F.when(~recognisable, origin))
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch.select(identity)).append_column("row", [np.arange(len(batch))])
+            firsts = rows.group_by(identity, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return keyed.mapInArrow(thin, keyed.schema).dropDuplicates(identity).select(*changes.columns)
 
 
 def stream_drop_replays(

@@ -196,6 +196,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "orders_dump": [maker.image(ORDERS) | {"id": n, "total_cents": 100} for n in range(5, 130)],
         "table_commits": [maker.commit(number) for number in range(150)],
         "events": [maker.event() for _ in range(300)],
+        **{
+            f"{spec.name}_dump": [
+                maker.image(spec) | {"id": EXTREME_KEYS.get(n, n)} for n in range(-3, KEYS[spec], 2)
+            ]
+            for spec in (CUSTOMERS, PRODUCTS, ORDER_ITEMS)
+        },
     }
 
 

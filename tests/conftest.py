@@ -5,7 +5,7 @@ import pytest
 
 from rowtide.operators.skew import MIN_SHARE_SETTING
 from rowtide.runtime import build_session
-from rowtide.sources.keyed_table import SMALL_TABLE_SETTING
+from rowtide.sources.keyed_table import KEYS_PER_RANGE_SETTING
 from tests.awkward_shop import write_awkward_shop
 from tests.support import write_shop
 
@@ -31,10 +31,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def as_if_large(spark):
-    """A session that treats tiny tables as large: keys get split and salted, tables get patched."""
+    """A session that treats tiny tables as large: keys are split and salted, ranges are narrow."""
     session = spark.newSession()
     session.conf.set(MIN_SHARE_SETTING, "2")
-    session.conf.set(SMALL_TABLE_SETTING, "0")
+    session.conf.set(KEYS_PER_RANGE_SETTING, "64")
     return session
 
 

@@ -1,5 +1,6 @@
 """Build small data folders and compare results."""
 
+import itertools
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
 from rowtide.equivalent_sql import equivalent_sql
-from rowtide.shop import CAPTURED, ORDERS, TOPIC_PREFIX
+from rowtide.shop import CAPTURED, TOPIC_PREFIX
 from rowtide.sources.dataset import COMMIT_COLUMNS, ENVELOPES, MESSAGE_COLUMNS, MESSAGES
 from rowtide.specs import BIGINT, STRING, TIMESTAMP, schema_of
 
@@ -26,7 +27,7 @@ SCHEMAS = {
     **{spec.raw_name: spec.raw_schema for spec in CAPTURED},
     MESSAGES: MESSAGE_SCHEMA,
     ENVELOPES: MESSAGE_SCHEMA,
-    "orders_dump": ORDERS.schema,
+    **{f"{spec.name}_dump": spec.schema for spec in CAPTURED},
     "table_commits": schema_of(COMMIT_COLUMNS),
     "events": schema_of(
         {
@@ -121,6 +122,18 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.raise_error("stopped for the test").isNull() & (F.rand() >= 0))
 
 
+def stop_at_call(monkeypatch, owner: type, method: str, number: int) -> None:
+    """Make one call of a method fail, counting from 1."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*arguments, **keywords):
+        if next(calls) == number:
+            raise InterruptedError("stopped for the test")
+        return original(*arguments, **keywords)
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
 def ask_duckdb(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect(config={"threads": 2}) as connection:
         for name in SCHEMAS:

@@ -13,9 +13,11 @@ from rowtide.functions.times import EPOCH, as_utc
 from rowtide.operators import decode
 from rowtide.operators.envelopes import open_envelopes, with_flat_value
 from rowtide.operators.feed import feed_events, with_event_data
+from rowtide.plans.audits.broker import schema_drift_report
 from rowtide.shop import CAPTURED, ORDERS
 from rowtide.specs import BOOLEAN, STRING, TableSpec
-from tests.support import MESSAGE_SCHEMA, NOON, frame, message
+from rowtide.streaming.ingest import ingest_with_schema_evolution
+from tests.support import MESSAGE_SCHEMA, NOON, frame, message, tuples_of, write_shop
 
 EIGHT = datetime(2024, 3, 10, 8)
 
@@ -247,3 +249,47 @@ def test_unwrapping_keeps_the_image_verbatim(spark):
         ("invalid", None, None, None),
         ("tombstone", None, None, None),
     ]
+
+
+FRAGILE = '{"a":13.0,"a":1e400,"b":0.1234567890123456789012345678901234567890123,"c":"],\\"}"}'
+EXTREME_MEMBERS = [
+    *(f'"x":{"[" * depth}{FRAGILE}{"]" * depth}' for depth in (7, 8, 17, 40, 1100)),
+    '"x":' + '{"y":' * 1100 + FRAGILE + "}" * 1100,
+    '"x":' + "9" * 1200,
+    '"x":0.' + "9" * 1200,
+    '"' + "n" * 60_000 + '" : 1',
+    '"x":{"v":"' + ":" * 60_000 + '","' + '\\"' * 60_000 + '":1,"' + "m" * 60_000 + '":[]}',
+]
+
+
+def test_no_unknown_member_is_too_deep_or_too_long(spark):
+    images = [f'{{{extreme},"id":7,"kg":13.0,"status":"x"}}' for extreme in EXTREME_MEMBERS]
+    values = [image.encode() for image in images]
+    assert [(row["id"], row["status"]) for row in outcomes(spark, values).values()] == [
+        (7, "x")
+    ] * len(values)
+
+    events = with_event_data(feed_events(order_messages(spark, values)))
+    assert tuples_of(events, "msg_offset", "data") == list(enumerate(images))
+
+    envelopes = [b' {"after" : %s, "op":"c", "source":{"lsn":5}}' % value for value in values]
+    flat = with_flat_value(open_envelopes(order_messages(spark, envelopes)))
+    added = ',"__op":"c","__ts_ms":null,"__source_ts_ms":null,"__source_lsn":5,"__deleted":"false"}'
+    expected = [(n, 7, image[:-1] + added) for n, image in enumerate(images)]
+    assert tuples_of(flat, "msg_offset", "id", "flat_value") == expected
+
+
+def test_damage_in_an_extreme_member_is_still_noticed(spark):
+    name = b"n" * 60_000
+    values = [b'{"%s\\q":1}' % name, b'{"x":["%s":1]}' % name, b'{"x":%s}' % (b"[" * 1100)]
+    assert set(outcomes(spark, values).values()) == {decode.BAD_JSON}
+    assert set(outcomes(spark, [b'{"id":%s}' % (b"9" * 1200)]).values()) == {decode.BAD_FIELD}
+
+
+def test_a_deep_member_is_reported_and_becomes_a_column(spark, tmp_path):
+    deep = "[" * 40 + FRAGILE + "]" * 40
+    value = f'{{"x":1,"x":{deep},"id":7,"note":"kept"}}'.encode()
+    data_dir = write_shop(tmp_path, change_messages=[message("orders", 1, value)])
+    drift = tuples_of(schema_drift_report(spark, data_dir), "member", "json_type")
+    assert drift == [("id", "number"), ("note", "string"), ("x", "array")]
+    assert tuples_of(ingest_with_schema_evolution(spark, data_dir), "x", "note") == [(deep, "kept")]

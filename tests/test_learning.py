@@ -2,21 +2,27 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from functools import partial
+from itertools import compress
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
 from rowtide.learning.cancellation import cancellation_risk
 from rowtide.learning.delivery import delivery_time_estimate
-from rowtide.learning.forecast import revenue_forecast
+from rowtide.learning.forecast import forecast, revenue_forecast
 from rowtide.learning.recommendations import product_recommendations
 from rowtide.learning.segments import MEASURES, assign, customer_segments
+from rowtide.runtime import concurrently
+from rowtide.shop import CAPTURED
 from rowtide.sources.saved_table import SavedTable
-from tests.support import ask_duckdb, assert_same_rows, expected_rows
+from tests.support import ask_duckdb, assert_same_rows, change, expected_rows, rows_of, write_shop
 
 HOLDOUT = datetime(2025, 4, 1)
+LAST_CUTOFF = datetime(2025, 4, 16)
 
 
 @pytest.fixture(params=["awkward_shop", "empty_shop"])
@@ -95,6 +101,58 @@ def test_every_known_city_gets_two_weeks(as_if_large, hard_shop):
     assert all(0 <= row.forecast_cents < math.inf for row in forecasts.collect())
 
 
+@pytest.fixture(scope="module")
+def altered_future(tmp_path_factory, small_shop) -> str:
+    """The small shop with made-up outcomes for the orders that were placed after the cutoffs."""
+    tables = {
+        spec.raw_name: pq.read_table(f"{small_shop}/{spec.raw_name}.parquet").to_pylist()
+        for spec in CAPTURED
+    }
+    orders, items = tables["orders_raw"], tables["order_items_raw"]
+    is_early = (min(r["_source_ts"], r["created_at"] or datetime.max) < LAST_CUTOFF for r in orders)
+    late = {row["id"] for row in orders} - {row["id"] for row in compress(orders, is_early)}
+    for row in orders[:]:
+        if row["id"] in late and row["status"] == "delivered" and row["_op"] == "u":
+            row.update(total_cents=999_999, _source_ts=row["_source_ts"] + timedelta(days=9))
+        if row["id"] in late and row["_op"] == "c" and row["id"] % 2:
+            cancelled_at = row["_source_ts"] + timedelta(days=6)
+            orders.append(change(row["id"], 2**62, "d", _source_ts=cancelled_at))
+    of_late_orders = [row for row in items if row["order_id"] in late]
+    items += [row | {"id": -n, "product_id": 5} for n, row in enumerate(of_late_orders, start=9)]
+    assert len(late) > 100
+    return write_shop(tmp_path_factory.mktemp("altered"), **tables)
+
+
+@pytest.mark.parametrize(
+    "job, prediction",
+    [
+        (cancellation_risk, ["id", "round(risk, 6)"]),
+        (delivery_time_estimate, ["id", "round(predicted_hours, 4)"]),
+        (revenue_forecast, ["city", "date", "round(forecast_cents, 2)"]),
+        (product_recommendations, ["customer_id", "position", "product_id"]),
+    ],
+)
+def test_what_happens_after_the_cutoff_changes_no_prediction(
+    spark, small_shop, altered_future, job, prediction
+):
+    def predict(shop: str) -> list[dict]:
+        return rows_of(job(spark, shop).selectExpr(*prediction))
+
+    runs = (partial(predict, shop) for shop in (small_shop, altered_future))
+    as_given, as_altered = concurrently(spark, runs)
+    assert as_given
+    assert_same_rows(as_altered, as_given)
+
+
+def test_forecast_uses_old_orders_without_being_tilted_by_them(spark):
+    first_day = date(2025, 4, 16)
+    rows = [("Oslo", first_day - timedelta(days=age), 700) for age in range(1, 71)]
+    rows += [("Lima", first_day - timedelta(weeks=20), 700), ("Lima", date(1969, 1, 1), 10**6)]
+    daily = spark.createDataFrame(rows, "city string, date date, cents bigint")
+    forecasts = dict(forecast(daily, first_day, days=1).select("city", "forecast_cents").collect())
+    assert 0 < forecasts["Lima"] < 1 and forecasts["Oslo"] == pytest.approx(700, rel=0.05)
+
+
 def test_segments_are_tight_and_can_be_assigned_again(spark, large_shop, target):
     segmented = customer_segments(spark, large_shop, target)
     buyers = segmented.toPandas()

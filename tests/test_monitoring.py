@@ -2,9 +2,24 @@
 
 from datetime import timedelta
 
-from rowtide.plans.monitoring.events import events_since_cursor, recent_events
+import pytest
+
+from rowtide.plans.monitoring.events import recent_events
 from rowtide.plans.monitoring.health import source_freshness
-from tests.support import NOON, assert_same_rows, change, message, tuples_of, write_shop
+from rowtide.sources.dataset import MESSAGES
+from rowtide.sources.event_store import EventStore
+from rowtide.streaming.subscribers import events_since_cursor
+from tests.support import (
+    MESSAGE_SCHEMA,
+    NOON,
+    add_file,
+    assert_same_rows,
+    change,
+    frame,
+    message,
+    tuples_of,
+    write_shop,
+)
 
 
 def test_recent_events_reach_back_past_a_flood_of_tombstones(spark, tmp_path):
@@ -23,6 +38,42 @@ def test_cursor_continues_without_gap_or_overlap(spark, awkward_shop):
     assert events_since_cursor(spark, awkward_shop, cursor=numbers[-1]).isEmpty()
 
 
+def test_asking_again_reads_only_new_messages(spark, tmp_path, target):
+    data_dir = write_shop(tmp_path / "data", change_messages=[message("orders", 5, {})])
+    assert tuples_of(events_since_cursor(spark, data_dir, target, cursor=0), "seq") == [(1,)]
+    add_file(data_dir, MESSAGES, [message("orders", 3, {}), message("orders", 4, None)])
+    # Damaged on purpose: it must not be opened again.
+    (tmp_path / "data/change_messages.parquet/part-000.parquet").write_bytes(b"damaged")
+    unseen = events_since_cursor(spark, data_dir, target, cursor=1)
+    assert tuples_of(unseen, "seq", "msg_offset") == [(2, 3)]
+
+
+def test_subscribers_get_each_event_once_and_open_only_new_deliveries(spark, target):
+    def restarted() -> EventStore:
+        return EventStore(spark, target, MESSAGE_SCHEMA)
+
+    def deliver(commit: str, *offsets: int) -> None:
+        events = frame(spark, (message("orders", n, {}) for n in offsets), MESSAGE_SCHEMA)
+        restarted().append(events, commit)
+
+    restarted().join("a/b")
+    for commit, offsets in [("first", (8, 7)), ("first", (8, 7)), ("empty", ())]:
+        deliver(commit, *offsets)
+    for name in ("a/b", "c"):
+        restarted().join(name)
+    deliver("second", 1)
+
+    newest = restarted().poll("c", request="monday")
+    assert tuples_of(newest, "seq", "msg_offset") == [(3, 1)] and len(newest.inputFiles()) == 1
+    assert tuples_of(restarted().poll("a/b"), "seq", "msg_offset") == [(1, 7), (2, 8), (3, 1)]
+    assert restarted().poll("a/b").isEmpty() and restarted().poll("c").isEmpty()
+    deliver("third", 2)
+    assert_same_rows(restarted().poll("c", request="monday"), newest)
+    assert tuples_of(restarted().poll("c"), "seq") == [(4,)]
+    with pytest.raises(KeyError):
+        restarted().poll("stranger")
+
+
 def test_freshness_limits_must_be_exceeded_by_a_millisecond(spark, tmp_path):
     ages = {
         "orders_raw": timedelta(hours=1, microseconds=999),

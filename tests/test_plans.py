@@ -4,13 +4,15 @@ import re
 
 import pytest
 
+from rowtide.defaults import MONTH_STARTS
 from rowtide.operators import decode, feed
+from rowtide.operators.versions import arrived_between
 from rowtide.plans.dashboard.live import live_dashboard
 from rowtide.plans.models.rankings import top_customers
 from rowtide.plans.replication.history import order_field_changes
 from rowtide.plans.replication.replicas import current_orders, net_order_changes, orders_as_of
 from rowtide.shop import ORDERS
-from rowtide.sources.dataset import read_messages
+from rowtide.sources.dataset import read_messages, read_raw
 
 
 def plan_of(result) -> str:
@@ -49,6 +51,12 @@ def test_filters_and_column_choice_reach_the_scan(session, small_shop):
     assert not re.search("updated_at|_source_ts|_deleted", scan.split("ReadSchema")[1])
 
 
+def test_arrival_bounds_reach_the_scan(session, small_shop):
+    batch = arrived_between(read_raw(session, small_shop, ORDERS), *MONTH_STARTS[:2])
+    pushed = plan_of(batch).split("PushedFilters")[1]
+    assert "GreaterThanOrEqual(_event_ts" in pushed and "LessThan(_source_ts" in pushed
+
+
 def test_dashboard_reads_the_order_log_once(session, small_shop):
     assert plan_of(live_dashboard(session, small_shop)).count("orders_raw.parquet") == 1
 

@@ -9,14 +9,21 @@ from rowtide.catalog import jobs
 from rowtide.operators.running import RunningAggregate
 from rowtide.plans.landing.dead_letters import dead_letter_messages, redrive
 from rowtide.plans.landing.lake import Lake
-from rowtide.plans.maintenance.upkeep import compact_raw_logs, erase, expire_raw_history
+from rowtide.plans.maintenance.upkeep import (
+    compact_raw_logs,
+    erase,
+    erase_closed_accounts,
+    expire_raw_history,
+)
 from rowtide.plans.replication.replicas import current_orders
 from rowtide.plans.replication.totals import DailyRevenue
 from rowtide.shop import CAPTURED, CUSTOMERS, ORDERS, REFUNDS
 from rowtide.sources.day_log import DayLog, dead_letter_log, raw_log
 from rowtide.specs import STRING
+from rowtide.streaming.ingest import ingest_change_stream, messages_to_daily_revenue
 from tests.support import (
     NOON,
+    add_file,
     assert_same_rows,
     change,
     data_files,
@@ -42,6 +49,8 @@ REPEATABLE = [
     "expire_raw_history",
     "erase_closed_accounts",
     "export_revenue_csv",
+    "repair_logs_from_dumps",
+    "stored_feed_subscribers",
 ]
 
 
@@ -115,6 +124,47 @@ def test_erasure_leaves_no_trace_and_spares_other_days(spark, target):
     assert data_files(target) == files
 
 
+def test_erasure_picks_up_what_was_added_since_its_last_run(spark, tmp_path, target):
+    # Made-up people.
+    opened = change(1, 1, "c", name="Ann", _source_ts=datetime(2025, 1, 1))
+    bystander = change(3, 1, "c", name="Cy", _source_ts=datetime(2025, 2, 1))
+    data_dir = write_shop(tmp_path / "data", customers_raw=[opened, bystander])
+    erase_closed_accounts(spark, data_dir, target)
+    spared = {path for path in data_files(target) if "2025-02-01" in str(path)}
+    add_file(data_dir, "customers_raw", [change(1, 2, "d"), change(2, 3, "c", name="Bo")])
+    erased = erase_closed_accounts(spark, data_dir, target)
+    assert tuples_of(erased, "id", "name") == [(1, None), (1, None), (2, "Bo"), (3, "Cy")]
+    assert spared and spared <= data_files(target)
+
+
+def test_retention_picks_up_what_was_added_since_its_last_run(spark, tmp_path, target):
+    old = [change(1, lsn, _source_ts=datetime(2025, 1, lsn)) for lsn in (1, 2, 3)]
+    data_dir = write_shop(tmp_path / "data", orders_raw=old[:2])
+    assert tuples_of(expire_raw_history(spark, data_dir, target), "_source_lsn") == [(2,)]
+    add_file(data_dir, "orders_raw", [old[2], change(1, 4)])
+    assert tuples_of(expire_raw_history(spark, data_dir, target), "_source_lsn") == [(3,), (4,)]
+
+
+def test_revenue_is_rebuilt_exactly_when_the_log_has_grown(spark, tmp_path, target):
+    data_dir = write_shop(tmp_path / "data", orders_raw=[change(1, 1, total_cents=100)])
+    messages_to_daily_revenue(spark, data_dir, target)
+    files = data_files(target)
+    messages_to_daily_revenue(spark, data_dir, target)
+    assert data_files(target) == files
+    add_file(data_dir, "orders_raw", [change(2, 2, total_cents=50)])
+    assert tuples_of(messages_to_daily_revenue(spark, data_dir, target), "revenue_usd") == [(1.5,)]
+    assert raw_log(spark, target, ORDERS).read().count() == 2
+
+
+def test_refund_lands_once_after_both_validation_and_ingest(spark, tmp_path, target):
+    refunds = [message("refunds", offset, {"id": 1}) for offset in (1, 2)]
+    data_dir = write_shop(tmp_path / "data", change_messages=refunds)
+    dead_letter_messages(spark, data_dir, target)
+    ingest_change_stream(spark, data_dir, target)
+    assert tuples_of(redrive(spark, target, REFUNDS), "msg_offset") == [(1,), (2,)]
+    assert dead_letter_log(spark, target).read().isEmpty()
+
+
 def test_redrive_keeps_what_still_fails_and_survives_a_stop(spark, tmp_path, target, monkeypatch):
     values = [{"id": 1, "reason": "late"}, None, {"id": "x"}, b"{"]
     records = [message("refunds", offset, value) for offset, value in enumerate(values)]

@@ -4,9 +4,14 @@ import pytest
 
 from rowtide.catalog import jobs
 from rowtide.cli import command_line, main
+from rowtide.plans.landing.lake import Lake
+from rowtide.plans.models import definitions
+from rowtide.plans.models.definitions import model_layers
 from rowtide.plans.serving.sql import SqlConsole, SqlError, adhoc_sql
+from rowtide.shop import CAPTURED, CUSTOMERS, ORDERS
 from rowtide.sources.saved_table import publish
-from tests.support import assert_same_rows, expected_rows, rows_of
+from rowtide.specs import STRING
+from tests.support import assert_same_rows, change, expected_rows, failing, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +35,41 @@ def test_all_layers_are_reachable_and_nothing_is_hidden(spark, console, small_sh
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_callers_views_and_functions_are_visible_and_left_alone(spark, console):
+    spark.range(3).createOrReplaceTempView("mine")
+    spark.udf.register("twice", lambda n: 2 * n, "bigint")
+    zone, sql = spark.conf.get("spark.sql.session.timeZone"), "SELECT sum(twice(id)), 'shop.orders'"
+    assert console.run(f"{sql}, current_timezone() FROM mine").rows.first() == (
+        6, "shop.orders", "UTC"
+    )
+    assert not spark.catalog.tableExists("orders_raw")
+    assert spark.conf.get("spark.sql.session.timeZone") == zone != "UTC"
+
+
+@pytest.mark.parametrize("sql", ["SHOW TABLES", "show tables in `shop`"])
+def test_all_eleven_tables_are_listed(console, sql):
+    layers = {spec.raw_name for spec in CAPTURED} | {m.name for ms in model_layers() for m in ms}
+    assert len(layers) == 11 and layers <= {r.tableName for r in console.run(sql).rows.collect()}
+
+
+def test_only_what_a_statement_reads_is_computed(console, monkeypatch):
+    monkeypatch.setattr(definitions, "order_funnel", failing)
+    assert console.run("SELECT 1 AS order_funnel").error is None
+    assert "stopped for the test" in console.run("SELECT * FROM Shop . `order_funnel`").error
+    assert "past its limit" in console.run("SELECT 1", time_limit=0.001).error
+
+
+def test_empty_and_widened_raw_tables(spark, target):
+    log = Lake(spark, target, [ORDERS, CUSTOMERS]).logs[ORDERS]
+    log.append(frame(spark, [change(1, 1)], log.schema), "narrow")
+    log.widen({"coupon": STRING})
+    log.append(frame(spark, [change(2, 2, coupon="MAY")], log.schema), "wide")
+    sql = "SELECT max(coupon), count(*), (SELECT count(*) FROM shop.customers) FROM shop.orders_raw"
+    assert adhoc_sql(spark, target, sql=sql).first() == ("MAY", 2, 0)
+    with pytest.raises(SqlError, match="NOT_FOUND"):
+        adhoc_sql(spark, target, sql="SELECT * FROM top_products")
+
+
 @pytest.mark.parametrize(
     "sql, error",
     [

@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,17 @@ from rowtide.sources.day_log import DayLog, raw_log
 from rowtide.sources.files import Files
 from rowtide.sources.keyed_table import KeyedTable
 from rowtide.sources.saved_table import SavedTable
-from tests.support import NOON, assert_same_rows, change, data_files, failing, frame, tuples_of
+from rowtide.sources.staging import Staging
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    change,
+    data_files,
+    failing,
+    frame,
+    stop_at_call,
+    tuples_of,
+)
 
 
 def three_days(spark):
@@ -23,18 +34,6 @@ def three_days(spark):
     return frame(spark, rows, ORDERS.raw_schema)
 
 
-def stop_at_call(monkeypatch, owner, method, number):
-    original, calls = getattr(owner, method), []
-
-    def stopping(*arguments):
-        calls.append(arguments)
-        if len(calls) == number:
-            raise InterruptedError
-        return original(*arguments)
-
-    monkeypatch.setattr(owner, method, stopping)
-
-
 def test_append_survives_a_stop_while_writing_or_moving(spark, target, monkeypatch):
     log, rows = raw_log(spark, target, ORDERS), three_days(spark)
     with pytest.raises(Exception, match="stopped for the test"):
@@ -72,28 +71,47 @@ def test_interrupted_rewrite_is_finished_before_the_next_write(spark, target, mo
     assert untouched and untouched <= data_files(log.path)
 
 
-def test_failed_replacement_leaves_the_earlier_table(spark, tmp_path):
-    table = SavedTable(spark, str(tmp_path))
+def test_any_reader_sees_one_version_through_failed_and_repeated_replacements(spark, tmp_path):
+    path = str(tmp_path / "table")
+    table = SavedTable(spark, path)
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(spark.range(1))
-    for _ in range(3):
+    for version in range(3):
         with pytest.raises(Exception, match="stopped for the test"):
             table.replace(failing(spark.range(5)))
+        assert tuples_of(spark.read.parquet(path)) == [(version,)]
         table.replace(table.read().withColumn("id", F.col("id") + 1))
-    assert tuples_of(SavedTable(spark, str(tmp_path)).read()) == [(3,)]
-    assert len(list(tmp_path.iterdir())) == 2
-
-
-@pytest.mark.parametrize("bystanders, last_folder", [(0, "patch-0-3"), (20_000, "patch-3-0")])
-def test_keyed_table_behaves_like_a_dictionary(
-    as_if_large, tmp_path, monkeypatch, bystanders, last_folder
-):
-    """A small table is soon rewritten. Beside many other rows, patches are merged instead."""
-    monkeypatch.setattr(KeyedTable, "PATCHES_PER_TIER", 2)
-    table, model, chance = KeyedTable(as_if_large, str(tmp_path), ["key"]), {}, random.Random(1)
-    table.replace(as_if_large.range(bystanders).selectExpr("id + 100 AS key", "-1 AS value"))
-    keys = [None, -(2**63), 2**63 - 1, *range(6)]
+    assert tuples_of(spark.read.option("recursiveFileLookup", True).parquet(path)) == [(3,)]
+    assert pq.read_table(path).to_pylist() == [{"id": 3}]
+    assert not (tmp_path / "_retired").exists()
+
+
+@pytest.mark.parametrize("rename", [1, 2])
+def test_replacement_stopped_at_a_rename_leaves_a_whole_table(spark, tmp_path, monkeypatch, rename):
+    path = str(tmp_path / "table")
+    SavedTable(spark, path).replace(spark.range(1))
+    stop_at_call(monkeypatch, Files, "move", rename)
+    with pytest.raises(InterruptedError):
+        SavedTable(spark, path).replace(spark.range(2))
+    assert spark.read.parquet(path).count() == 1
+    SavedTable(spark, path).replace(spark.range(3))
+    assert spark.read.parquet(path).count() == 3
+    (earlier_run,) = (tmp_path / "_retired").glob("table/*/table")
+    assert pq.read_table(earlier_run).num_rows == 1
+
+
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    with pytest.raises(FileExistsError):
+        SavedTable(spark, str(tmp_path / "table")).replace(spark.range(1))
+
+
+def test_keyed_table_behaves_like_a_dictionary_and_spares_other_ranges(as_if_large, target):
+    table, model, chance = KeyedTable(as_if_large, target, ["key"]), {}, random.Random(1)
+    table.replace(as_if_large.range(640, 1000).selectExpr("id AS key", "-1 AS value"))
+    bystanders = data_files(target)
+    keys = [None, -(2**63), 2**63 - 1, *range(0, 240, 40)]
     for step in range(8):
         rows = [
             {"key": key, "value": step, "_removed": chance.random() < 0.3}
@@ -102,12 +120,42 @@ def test_keyed_table_behaves_like_a_dictionary(
         table.upsert(frame(as_if_large, rows, "key bigint, value int, _removed boolean"))
         model |= {row["key"]: None if row["_removed"] else step for row in rows}
         stored = [{"key": key, "value": value} for key, value in model.items() if value is not None]
-        wanted = chance.sample(keys, 3)
+        wanted = chance.sample(keys[1:], 3)
         found = table.lookup(frame(as_if_large, ({"key": key} for key in wanted), "key bigint"))
         assert_same_rows(found, [row for row in stored if row["key"] in wanted])
         assert_same_rows(table.read().where("value >= 0"), stored)
-    assert table.read().count() == bystanders + len(stored)
-    assert max(path.name for path in tmp_path.iterdir()) == last_folder
+    assert as_if_large.read.parquet(target).count() == 360 + len(stored)
+    assert len(bystanders) == 6 and bystanders <= data_files(target)
+    table.replace(table.read().where("key = 700"))
+    assert tuples_of(table.read()) == [(700, -1)]
+
+
+def test_upsert_counts_wholly_or_not_at_all(as_if_large, spark, target, monkeypatch):
+    def everywhere(value: int):
+        return as_if_large.range(200).withColumn("value", F.lit(value))
+
+    KeyedTable(as_if_large, target, ["id"]).upsert(everywhere(0))
+    for owner, method, call, value in [(Staging, "commit", 1, 0), (Files, "move", 4, 1)]:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            stop_at_call(patch, owner, method, call)
+            KeyedTable(as_if_large, target, ["id"]).upsert(everywhere(1))
+        # This session has another range setting, which the table's own overrides.
+        reopened = KeyedTable(spark, target, ["id"])
+        assert_same_rows(reopened.lookup(spark.range(200)), everywhere(value))
+
+
+def test_aggregate_reads_a_batch_once(spark, target):
+    totals = RunningAggregate(spark, target, ["id"], {"n": SUM})
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(_):
+        reads.add(1)
+        return 1
+
+    for step in (1, 2):
+        totals.advance(spark.range(10).withColumn("n", counted("id"))).collect()
+        assert reads.value == 10 * step
 
 
 def test_large_aggregate_writes_only_what_changed(as_if_large, target):

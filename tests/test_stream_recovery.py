@@ -30,6 +30,7 @@ FILE_BY_FILE = StreamOptions(files_per_batch=1)
 STOPS = {
     "ingest_change_stream": {7, 9, 30},
     "messages_to_daily_revenue": {4, 27},
+    "bootstrap_all_tables": {9, 24, 62, 85},
     "live_kpis_refresh": {2, 7, 9, 11},
     "event_counters_stream": {2},
     "stream_capture_silences": {2},
@@ -70,7 +71,7 @@ def interrupted(request, as_if_large, shop_in_batches, tmp_path_factory):
     def stopping(write):
         def checked(files, path, *rest):
             for name, counter in counters.items():
-                if path.startswith(f"{root / name}/") and next(counter) in STOPS[name]:
+                if f"{root / name}/" in path and next(counter) in STOPS[name]:
                     raise Stopped(Stopped.__name__)
             return write(files, path, *rest)
 

@@ -9,15 +9,24 @@ import pytest
 from rowtide.functions.times import EPOCH
 from rowtide.plans.dashboard.live import live_kpis
 from rowtide.plans.landing.capture import unwrap_change_envelopes
+from rowtide.plans.landing.lake import Lake
+from rowtide.plans.models import definitions
+from rowtide.plans.monitoring.health import commit_activity, ingest_health_stats
 from rowtide.plans.replication.replicas import current_orders
 from rowtide.shop import CUSTOMERS, ORDERS
 from rowtide.sources.broker import StreamOptions, from_kafka_records, kafka_settings
 from rowtide.sources.dataset import MESSAGES
 from rowtide.sources.day_log import dead_letter_log
-from rowtide.streaming.ingest import ingest_change_stream, ingest_with_schema_evolution
+from rowtide.streaming.ingest import (
+    ingest_change_stream,
+    ingest_commit_record,
+    ingest_with_schema_evolution,
+)
 from rowtide.streaming.kpis import LiveKpis, live_kpis_refresh
 from rowtide.streaming.monitor import event_feed_stream
 from rowtide.streaming.orders import stream_stalled_orders
+from rowtide.streaming.publishing import changes_to_published_models, published_figures
+from rowtide.streaming.replicas import stream_drop_replays
 from tests.support import (
     NOON,
     add_file,
@@ -27,6 +36,7 @@ from tests.support import (
     frame,
     message,
     rows_of,
+    stop_at_call,
     tuples_of,
     write_shop,
 )
@@ -38,6 +48,10 @@ def order(offset, id, op, status, hours):
     return message("orders", offset, value | {"__source_lsn": offset})
 
 
+def envelope(image):
+    return {"op": "u", "after": image, "source": {"lsn": 9}}
+
+
 def test_every_message_lands_or_is_rejected_or_skipped(spark, awkward_shop, target):
     landed = ingest_change_stream(spark, awkward_shop, target).count()
     letters = dead_letter_log(spark, target).read()
@@ -154,6 +168,80 @@ def test_tables_widen_and_nothing_is_lost(spark, tmp_path, target):
     ]
 
 
+def test_hundreds_of_columns_are_added_or_else_the_stream_stops(spark, tmp_path, target):
+    members = {f"column_{n}_{'x' * (n % 100)}": n for n in range(300)}
+    data_dir = write_shop(tmp_path / "data", change_messages=[message("orders", 1, members)])
+    with pytest.raises(Exception, match="over 200 columns"):
+        ingest_with_schema_evolution(spark, data_dir, target, max_columns=200)
+    (row,) = rows_of(ingest_with_schema_evolution(spark, data_dir, target))
+    assert members.items() <= row.items() and row["_rescued"] is None
+
+
+def test_commit_record_agrees_with_the_lake_after_a_stop(spark, awkward_shop, target, monkeypatch):
+    stop_at_call(monkeypatch, Lake, "_record", 2)
+    with pytest.raises(Exception, match="stopped for the test"):
+        ingest_commit_record(spark, awkward_shop, target)
+    commits = rows_of(ingest_commit_record(spark, awkward_shop, target))
+    assert_same_rows(ingest_commit_record(spark, awkward_shop, target), commits)
+
+    expected = expected_rows(awkward_shop, "commits_per_batch")
+    assert_same_rows([{name: row[name] for name in expected[0]} for row in commits], expected)
+    assert len({row["commit_id"] for row in commits}) == len(commits)
+    files = [path for path in data_files(target) if "_raw.parquet/" in str(path)]
+    assert sum(row["added_files"] for row in commits) == len(files)
+    assert sum(row["added_bytes"] for row in commits) == sum(path.stat().st_size for path in files)
+
+    assert sum(row.commits for row in commit_activity(spark, target).collect()) == len(commits)
+    health = ingest_health_stats(spark, target, broker_dir=awkward_shop).first()
+    assert health.snapshot_count == len(commits) and health.events_total > 0
+
+
+def test_each_build_publishes_what_has_landed_also_after_a_stop(spark, tmp_path, target, monkeypatch):
+    placed = {"customer_id": 7, "status": "delivered", "created_at": NOON}
+    sent = placed | {"created_at": NOON.isoformat(), "__op": "c"}
+    tables = {
+        "orders_raw": [change(1, 1, total_cents=100, **placed)],
+        "customers_raw": [change(7, 1, city="Oslo")],
+        "products_raw": [change(3, 1)],
+        "change_messages": [
+            message("orders", 1, {"id": 1, "total_cents": 100, "__source_lsn": 1, **sent}),
+            message("orders", 2, {"id": 2, "total_cents": 250, "__source_lsn": 2, **sent}),
+            message("orders", 3, {"id": "x"}),
+        ],
+        "change_envelopes": [
+            message("customers", 1, envelope({"id": 7, "city": "Lima"})),
+            message("order_items", 2, envelope({"product_id": 3, "quantity": 2, "price_cents": 5})),
+            message("orders", 3, b"[]"),
+        ],
+    }
+    data_dir = write_shop(tmp_path / "data", **tables)
+    stop_at_call(monkeypatch, definitions, "order_funnel", 2)
+    with pytest.raises(InterruptedError):
+        changes_to_published_models(spark, data_dir, target)
+    assert published_figures(spark, target).count() == 4
+
+    def build(number: int, city: str, orders: int, usd: float) -> list[tuple]:
+        keys = ("7", "2025-04-30", "delivered", city)
+        models = ("customer_ltv", "daily_revenue", "order_funnel", "revenue_by_city")
+        return [(number, model, key, orders, usd) for model, key in zip(models, keys)]
+
+    assert tuples_of(changes_to_published_models(spark, data_dir, target)) == [
+        *build(1, "Oslo", 1, 1.0),
+        *build(2, "Oslo", 2, 3.5),
+        *build(3, "Lima", 2, 3.5),
+        (3, "top_products", "3", 2, 0.1),
+    ]
+    for name, rows in {"orders_raw": 3, "dead_letters": 1, "invalid_envelopes": 1}.items():
+        assert spark.read.parquet(f"{target}/{name}.parquet").count() == rows
+
+
+def test_replay_state_holds_each_change_once(spark, tmp_path, target):
+    flood = [message("orders", n, {"id": n % 3, "__op": "u", "__source_lsn": 1}) for n in range(900)]
+    data_dir = write_shop(tmp_path / "data", change_messages=flood)
+    assert tuples_of(stream_drop_replays(spark, data_dir, target), "id") == [(0,), (1,), (2,)]
+    assert len(list((tmp_path / "target/_checkpoints/unique_changes/state").iterdir())) == 1
+
+
 def test_evolving_ingest_lands_the_same_declared_columns(spark, awkward_shop):
     expected = expected_rows(awkward_shop, "ingest_change_stream")
     landed = ingest_with_schema_evolution(spark, awkward_shop)

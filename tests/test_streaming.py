@@ -32,6 +32,7 @@ from tests.support import (
     add_file,
     assert_same_rows,
     change,
+    data_files,
     expected_rows,
     frame,
     message,

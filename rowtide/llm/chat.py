@@ -147,8 +147,8 @@ def digest_conversations(parsed: DataFrame, turns_per_row: int = TURNS_PER_ROW)
     """Sizes and SHA-256 digests per `conv_id` of `parse_conversations`, to audit a formatted set.
 
     `turns_sha256` covers each role and text followed by a line break, and `loss_sha256` the text
-    under the mask. A conversation that fits one row is hashed where it is. The parts of a longer one
-    must pass through one hash in order, and are streamed through it.
+    under the mask. A conversation that fits one row is hashed where it is. The parts of a longer
+    one must pass through one hash in order, and are streamed through it.
     """
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     texts = {"turns_sha256": F.array_join(lines, ""), "loss_sha256": F.col("loss_text")}

@@ -85,7 +85,7 @@ def packed_documents(
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL. A page is labelled bad if its text fails the quality rules."""
+    """Allow or block each page's URL. A page counts as bad if its text fails a quality rule."""
     pages = read_table(spark, data_dir, "pages")
     texts = pages.select("page_id", "url", visible_text(F.col("html")).alias("text"))
     is_bad = F.when(F.isnotnull("text"), ~F.col("kept")).alias("is_bad")

@@ -118,8 +118,8 @@ def best_fit(
         for batch in batches:
             places = [bins.place(length) for length in batch["row"].field("length").to_pylist()]
             numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
-            sequences = batch["sequence_id"].to_numpy() + numbers
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequences, "offset": offsets})
+            placed = {"sequence_id": batch["sequence_id"].to_numpy() + numbers, "offset": offsets}
+            yield pa.record_batch({"row": batch["row"], **placed})
 
     schema = queues.withColumn("offset", F.col("sequence_id")).schema
     return queues.mapInArrow(pack, schema).select("row.*", "sequence_id", "offset")

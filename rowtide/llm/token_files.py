@@ -108,7 +108,8 @@ def write_token_files(
         chunks = encoder.documents(batches, end_id)
         for part, opening in enumerate(chunks):
             name = f"shard-{TaskContext.get().partitionId():07d}-{part:05d}"
-            sizes = _write_shard(f"{folder}/{name}", chain([opening], chunks), id_type, shard_tokens)
+            remaining = chain([opening], chunks)
+            sizes = _write_shard(f"{folder}/{name}", remaining, id_type, shard_tokens)
             yield pa.RecordBatch.from_pylist([{"name": name, **sizes}])
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
@@ -119,7 +120,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: `doc_id`, `start` in the whole corpus, `n_tokens`, and `ids` as 32-bit bytes."""
+    """Per document: `doc_id`, `start` in the corpus, `n_tokens`, and `ids` of four bytes each."""
     folder = Files(spark, folder).qualified(folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,7 +58,10 @@ class TreeSettings:
 
 
 def filter_urls(
-    pages: DataFrame, is_bad: Column, rules: Sequence[Rule] = (), tree: TreeSettings = TreeSettings()
+    pages: DataFrame,
+    is_bad: Column,
+    rules: Sequence[Rule] = (),
+    tree: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `template`, `purity` and `verdict` to rows with a `url`.
 

@@ -60,7 +60,8 @@ def plain_digests(rows: list[dict]) -> list[dict]:
 
 @pytest.mark.parametrize("kind", ["typical", "odd", "empty"])
 def test_everything_reads_back_from_ids_and_mask(spark, byte_encoder, small_corpus, kind):
-    rows = {"typical": read_rows(small_corpus, "conversations"), "odd": ODD_TURNS, "empty": []}[kind]
+    typical = read_rows(small_corpus, "conversations")
+    rows = {"typical": typical, "odd": ODD_TURNS, "empty": []}[kind]
     turns = table(spark, "conversations", rows)
     formatted = format_conversations(turns, byte_encoder, turns_per_row=8)
     digests = digest_conversations(parse_conversations(formatted, byte_encoder), turns_per_row=8)

@@ -18,8 +18,8 @@ def reshared(sizes: list[int], weights: list[int]) -> list[float]:
     capped = set()
     while True:
         left = sum(sizes) - sum(3 * sizes[n] for n in capped)
-        weight = sum(w for n, w in enumerate(weights) if n not in capped)
-        targets = [3 * sizes[n] if n in capped else left * w / weight for n, w in enumerate(weights)]
+        rest = sum(w for n, w in enumerate(weights) if n not in capped)
+        targets = [3 * sizes[n] if n in capped else left * w / rest for n, w in enumerate(weights)]
         if not (over := {n for n, target in enumerate(targets) if target > 3 * sizes[n]}):
             return targets
         capped |= over

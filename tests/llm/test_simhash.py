@@ -34,7 +34,8 @@ def brute_force(rows: list[dict], radius: int = 4) -> list[dict]:
 
 
 def test_groups_equal_brute_force(spark, corpus):
-    assert_same_rows(document_duplicates(spark, corpus).drop("kept"), brute_force(read_rows(corpus)))
+    found = document_duplicates(spark, corpus).drop("kept")
+    assert_same_rows(found, brute_force(read_rows(corpus)))
 
 
 def test_a_crowd_of_near_copies_is_sliced_without_losing_a_link(spark):

@@ -54,7 +54,9 @@ def test_documents_read_back_in_order_of_id(spark, corpus):
 
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(1, "<u2"), (70_000, "<u4")])
-def test_shards_form_one_flat_array_with_random_access(spark, word_encoder, tmp_path, end_id, id_type):
+def test_shards_form_one_flat_array_with_random_access(
+    spark, word_encoder, tmp_path, end_id, id_type
+):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -3,8 +3,8 @@
 Metrics aggregate their facts down to one row per customer or product before they join, so a guest
 account or a best seller reaches the join as a single row.
 
-Beside its dollars, a table may have the exact `cents`. Rankings and unsaved plans use them, and they
-are left out of what is published.
+Beside its dollars, a table may have the exact `cents`. Rankings and unsaved plans use them, and
+they are left out of what is published.
 """
 
 from collections.abc import Callable, Mapping, Sequence

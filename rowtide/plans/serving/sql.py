@@ -75,8 +75,8 @@ class SqlConsole:
 
     Each statement gets a copy of the caller's session with the layers as lazy temporary views. So
     the caller's tables, views and functions stay visible, and nothing is left in its session or in
-    the catalog. A model is read from `warehouse` if it is published there, and is otherwise computed
-    from the logs as part of the statement.
+    the catalog. A model is read from `warehouse` if it is published there, and is otherwise
+    computed from the logs as part of the statement.
     """
 
     def __init__(

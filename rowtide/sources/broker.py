@@ -85,8 +85,9 @@ def read_message_stream(
 
 def cut_by_arrival(messages: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
     """The messages before the first of `cuts`, and from each of them up to the next."""
-    has_come = [F.lit(True), *(F.col("msg_ts") >= moment(cut) for cut in sorted(cuts)), F.lit(False)]
-    return [messages.where(started & ~ended) for started, ended in pairwise(has_come)]
+    past_cuts = (F.col("msg_ts") >= moment(cut) for cut in sorted(cuts))
+    bounds = [F.lit(True), *past_cuts, F.lit(False)]
+    return [messages.where(started & ~ended) for started, ended in pairwise(bounds)]
 
 
 def _file_stream(spark: SparkSession, path: str, options: StreamOptions) -> DataFrame:

@@ -98,8 +98,11 @@ class EventStore:
 
     def _last_poll(self, subscriber: str, name: str | None = None) -> dict | None:
         folder = self._polls(subscriber)
-        saved = (n for n in reversed(self._files.names(folder)) if name in (None, n.split("-", 1)[1]))
-        return next(filter(None, (self._files.read_json(f"{folder}/{n}") for n in saved)), None)
+        for saved in reversed(self._files.names(folder)):
+            is_wanted = name is None or saved.partition("-")[2] == name
+            if is_wanted and (bounds := self._files.read_json(f"{folder}/{saved}")):
+                return bounds
+        return None
 
     def _save_poll(self, subscriber: str, name: str, bounds: dict) -> None:
         folder = self._polls(subscriber)

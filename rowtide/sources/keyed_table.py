@@ -67,7 +67,7 @@ class KeyedTable:
         return self._partitions(f"{_RANGE}={row[0]}" for row in ranges)
 
     def lookup(self, probe: DataFrame) -> DataFrame:
-        """The table joined with `probe`, which has one row per value of the first key, none null."""
+        """The table joined with `probe`, whose rows have distinct first keys, none null."""
         stored, key = self.around(probe), self.keys[:1]
         return lookup_join(stored, probe, key, "inner", find_hot_keys(stored, key))
 

@@ -117,9 +117,10 @@ def ingest_commit_record(
         checkpoint = checkpoint_of(lake.folder, f"batch-{number}")
         for_each_batch(batch, partial(lake.land, batch=number), checkpoint, ONE_BATCH)
     so_far = Window.orderBy("batch")
+    total_records = F.sum("summary.added_records").over(so_far.partitionBy("table_name"))
     return lake.commits.read().select(
         *("batch", "table_name", "commit_id", "committed_at", "commit_kind", "summary.*"),
-        F.sum("summary.added_records").over(so_far.partitionBy("table_name")).alias("total_records"),
+        total_records.alias("total_records"),
         F.count("*").over(so_far).alias("snapshot_count"),
     )
 
@@ -139,7 +140,8 @@ def messages_to_daily_revenue(
     log = copy_of_raw_log(spark, data_dir, folder, ORDERS)
     messages = captured(read_message_stream(spark, data_dir, options), [ORDERS])
     ingest(messages, Lake(spark, folder, [ORDERS]), options, name="order_ingest")
-    revenue, state = SavedTable(spark, f"{folder}/daily_revenue"), f"{len([*log.commits()])} commits"
+    revenue = SavedTable(spark, f"{folder}/daily_revenue")
+    state = f"{len(list(log.commits()))} commits"
     if revenue.built_from() == state:
         return revenue.read()
     orders = publish(definitions.orders(log.read()).drop(definitions.CENTS), folder, "orders")

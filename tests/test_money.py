@@ -14,7 +14,8 @@ HUGE_LINE = {"quantity": 2**32, "price_cents": 2**32}
 
 
 def test_huge_line_of_no_order_is_ignored(spark, tmp_path):
-    items = [change(1, 1, order_id=1, quantity=2, price_cents=3), change(2, 1, order_id=9, **HUGE_LINE)]
+    orphan = change(2, 1, order_id=9, **HUGE_LINE)
+    items = [change(1, 1, order_id=1, quantity=2, price_cents=3), orphan]
     data_dir = write_shop(tmp_path, orders_raw=[change(1, 1, total_cents=7)], order_items_raw=items)
     assert tuples_of(order_total_audit(spark, data_dir)) == [(1, 7, 1, 6, 1)]
     assert set(tuples_of(revenue_rollup(spark, data_dir), "units", "revenue_cents")) == {(2, 6)}

@@ -207,5 +207,6 @@ def test_pairs_are_exact_among_huge_baskets_and_among_very_many_wide_ones(
     common = [item for item, found in holders.items() if len(found) >= 5]
     counts = (([a, b], len(holders[a] & holders[b])) for a, b in itertools.combinations(common, 2))
     lines = ({"basket": n, "item": item} for n, basket in enumerate(chosen) for item in basket)
-    found = frequent_itemsets(frame(spark, lines, "basket bigint, item bigint"), 5, 2, block_sets=16)
+    lines = frame(spark, lines, "basket bigint, item bigint")
+    found = frequent_itemsets(lines, min_baskets=5, max_size=2, block_sets=16)
     assert tuples_of(found, "items", "baskets") == [pair for pair in counts if pair[1] >= 5]

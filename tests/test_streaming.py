@@ -197,7 +197,7 @@ def test_commit_record_agrees_with_the_lake_after_a_stop(spark, awkward_shop, ta
     assert health.snapshot_count == len(commits) and health.events_total > 0
 
 
-def test_each_build_publishes_what_has_landed_also_after_a_stop(spark, tmp_path, target, monkeypatch):
+def test_builds_publish_what_has_landed_also_after_a_stop(spark, tmp_path, target, monkeypatch):
     placed = {"customer_id": 7, "status": "delivered", "created_at": NOON}
     sent = placed | {"created_at": NOON.isoformat(), "__op": "c"}
     tables = {
@@ -237,7 +237,8 @@ def test_each_build_publishes_what_has_landed_also_after_a_stop(spark, tmp_path,
 
 
 def test_replay_state_holds_each_change_once(spark, tmp_path, target):
-    flood = [message("orders", n, {"id": n % 3, "__op": "u", "__source_lsn": 1}) for n in range(900)]
+    update = {"__op": "u", "__source_lsn": 1}
+    flood = [message("orders", n, {"id": n % 3, **update}) for n in range(900)]
     data_dir = write_shop(tmp_path / "data", change_messages=flood)
     assert tuples_of(stream_drop_replays(spark, data_dir, target), "id") == [(0,), (1,), (2,)]
     assert len(list((tmp_path / "target/_checkpoints/unique_changes/state").iterdir())) == 1

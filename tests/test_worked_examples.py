@@ -118,7 +118,12 @@ EXPECTED = {
     ),
     "orders_as_of": (
         "as_of id status",
-        [(JAN7, 1, "pending"), (JAN7, 2, "pending"), (FEB4, 1, "delivered"), (FEB4, 3, "processing")],
+        [
+            (JAN7, 1, "pending"),
+            (JAN7, 2, "pending"),
+            (FEB4, 1, "delivered"),
+            (FEB4, 3, "processing"),
+        ],
     ),
     "net_order_changes": (
         "id change_type old_status new_status",
@@ -208,7 +213,11 @@ EXPECTED = {
     "offset_gap_audit": ("", [(ORDER_TOPIC, 0, 2, 3, 2, MAY1, MAY1 + 2 * HOUR)]),
     "key_partition_audit": (
         "",
-        [(ORDER_TOPIC, 0, 3, 2, 2, 1), (ORDER_TOPIC, 1, 1, 1, 1, 1), (PRODUCT_TOPIC, 0, 1, 1, 1, 0)],
+        [
+            (ORDER_TOPIC, 0, 3, 2, 2, 1),
+            (ORDER_TOPIC, 1, 1, 1, 1, 1),
+            (PRODUCT_TOPIC, 0, 1, 1, 1, 0),
+        ],
     ),
     "message_outcomes": (
         "topic day messages tombstones bad_json",

@@ -109,6 +109,15 @@ class ForeignKey(Relationship):
     kind = "foreign_key"
 
 
+def count_failures(tables: Tables, checks: Sequence[Check]) -> list[int]:
+    """Each check's number of failures, from one Spark action for all of them."""
+    if not checks:
+        return []
+    found = (check.failures(tables).withColumn("check", F.lit(n)) for n, check in enumerate(checks))
+    counts = dict(union_all(found).groupBy("check").agg(F.sum("failures")).collect())
+    return [counts.get(n, 0) for n in range(len(checks))]
+
+
 def quality_report(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check: `model`, `column_name`, `test`, `failures` and `status`."""
     labels = [

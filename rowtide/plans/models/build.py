@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.money import cents_of, dollars, widened
-from rowtide.operators.checks import Check, quality_report
+from rowtide.operators.checks import Check, count_failures, quality_report
 from rowtide.operators.frames import label_rows, union_all
 from rowtide.operators.versions import APPLY_DELETES, IGNORE_DELETES
 from rowtide.plans.models.definitions import MODEL_TESTS, Layers, Model, model_layers
@@ -24,7 +24,10 @@ _AMOUNT_COLUMNS = ("total_usd", "revenue_usd", "lifetime_value_usd")
 
 
 class Step(NamedTuple):
-    """What became of one model or test. `row_count` is the rows written or the failures found."""
+    """What became of one model or test. `row_count` is the rows written or the failures found.
+
+    The tests of a layer run together, and each reports the time of all.
+    """
 
     name: str
     kind: str
@@ -143,12 +146,6 @@ def _build(
         row_count = tables[model.name].count()
         return Step(model.name, "model", "success", row_count, time.monotonic() - started)
 
-    def run_test(test: Check) -> Step:
-        started = time.monotonic()
-        failures = test.failures(tables).agg(F.sum("failures")).first()[0] or 0
-        status = "fail" if failures else "pass"
-        return Step(test.name, "test", status, failures, time.monotonic() - started)
-
     def may_build(model: Model) -> bool:
         # A test of two tables holds back only the models that read both.
         inputs = set(model.inputs)
@@ -159,9 +156,11 @@ def _build(
         yield from (Step(model.name, "model", "skipped") for model in layer if not may_build(model))
         yield from concurrently(spark, [partial(build_model, m) for m in layer if may_build(m)])
         due = [test for test in waiting if test.reads <= tables.keys()]
-        for test, step in zip(due, concurrently(spark, [partial(run_test, test) for test in due])):
+        started = time.monotonic()
+        for test, failures in zip(due, count_failures(tables, due)):
             waiting.remove(test)
-            if step.status == "fail":
+            if failures:
                 failed.append(test)
-            yield step
+            status = "fail" if failures else "pass"
+            yield Step(test.name, "test", status, failures, time.monotonic() - started)
     yield from (Step(test.name, "test", "skipped") for test in waiting)

@@ -36,7 +36,8 @@ def bootstrap(
     arrive, as are changes without a position. Every write has a name under which it happens only
     once, so a run that stopped in any phase is simply started again.
     """
-    replicas = {spec: Replica(lake.spark, f"{lake.folder}/{spec.name}", spec) for spec in dumps}
+    folder = f"{lake.folder}/replicas"
+    replicas = {spec: Replica(lake.spark, f"{folder}/{spec.name}", spec) for spec in dumps}
 
     def catch_up(spec: TableSpec) -> None:
         log = load_snapshot(dumps[spec], spec, lake.folder, taken_at, lsn)

@@ -35,6 +35,7 @@ class DayLog:
         self.day_column = f"{time_column}_day"
         self._day = F.col(time_column).cast("date").alias(self.day_column)
         self._files = Files(spark, path)
+        self._own_commits = {}
         self.schema = _saved_schema(self._files, path) or self._save_schema(schema)
 
     def read(self) -> DataFrame:
@@ -47,6 +48,9 @@ class DayLog:
         The rows are written aside and then moved in. A repeat after a failure redoes an unfinished
         write or completes an unfinished move. Columns that `rows` lacks are null. Rows known to be
         of a `single_day` are written without a shuffle. Returns `added_files` and `added_bytes`.
+
+        A name of the form STREAM@BATCH says that the stream's earlier batches will not come again,
+        so the marker that this writer left for the one before is removed.
         """
         self.finish_rewrite()
         staged = f"{self.path}/_commits/{commit}"
@@ -64,13 +68,14 @@ class DayLog:
             sizes = [size for day in days() for size in self._files.file_sizes(f"{staged}/{day}")]
             added = {"added_files": len(sizes), "added_bytes": sum(sizes)}
             self._files.write_json(f"{staged}/_written", added)
+            self._supersede(commit)
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
             list(pool.map(move_in, days()))
         self._files.claim(f"{staged}/_landed")
         return added
 
     def commits(self) -> Iterator[str]:
-        """The names of the completed appends."""
+        """The names of the completed appends, apart from a stream's superseded batches."""
         folder = f"{self.path}/_commits"
         return (n for n in self._files.names(folder) if self._files.exists(f"{folder}/{n}/_landed"))
 
@@ -130,6 +135,13 @@ class DayLog:
         if new:
             self.schema = self._save_schema(StructType([*self.schema, *schema_of(new)]))
 
+    def _supersede(self, commit: str) -> None:
+        stream = commit.partition("@")[0]
+        earlier = self._own_commits.get(stream, commit)
+        if earlier != commit:
+            self._files.remove_own(f"{self.path}/_commits/{earlier}")
+        self._own_commits[stream] = commit
+
     def _read(self, path: str) -> DataFrame:
         with_day = StructType(list(self.schema)).add(self.day_column, DateType())
         return self.spark.read.schema(with_day).parquet(path)

@@ -141,7 +141,7 @@ def messages_to_daily_revenue(
     messages = captured(read_message_stream(spark, data_dir, options), [ORDERS])
     ingest(messages, Lake(spark, folder, [ORDERS]), options, name="order_ingest")
     revenue = SavedTable(spark, f"{folder}/daily_revenue")
-    state = f"{len(list(log.commits()))} commits"
+    state = " ".join(log.commits())
     if revenue.built_from() == state:
         return revenue.read()
     orders = publish(definitions.orders(log.read()).drop(definitions.CENTS), folder, "orders")

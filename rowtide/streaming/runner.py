@@ -48,7 +48,7 @@ def for_each_batch(
 
     def run_batch(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, f"{query_id}-{number:010d}")
+        apply(batch, f"{query_id}@{number:010d}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
     run_stream(writer, checkpoint, options)

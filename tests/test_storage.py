@@ -50,6 +50,13 @@ def test_append_survives_a_stop_while_writing_or_moving(spark, target, monkeypat
     assert_same_rows(spark.read.parquet(log.path).drop(log.day_column), rows.union(rows))
 
 
+def test_a_stream_leaves_only_the_marker_that_a_retry_can_need(spark, target):
+    log = raw_log(spark, target, ORDERS)
+    for commit in ("snapshot", "stream@1", "stream@2", "stream@3", "stream@3"):
+        log.append(three_days(spark), commit)
+    assert list(log.commits()) == ["snapshot", "stream@3"] and log.read().count() == 24
+
+
 def test_existing_log_keeps_its_schema_and_rows(spark, target):
     log = raw_log(spark, target, ORDERS)
     log.append(three_days(spark), "first")

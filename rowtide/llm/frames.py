@@ -73,13 +73,17 @@ def repeat_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     Rows that agree in both count as one document, for which a hash of the other columns picks the
     row. They are thinned before the texts are shuffled, and the join reuses that shuffle.
     """
-    identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_key())
+    # The keys are never null, since a null-safe join would shuffle again.
+    doc_id = F.col("doc_id").cast("bigint")
+    identity = [doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("id")]
+    keys = ["unnamed", "id", "text_key"]
     rows = docs.select(
-        identity.alias("key"),
+        *identity,
+        text_key(),
         F.xxhash64(F.to_json(F.struct(*other_columns(docs, "text")))).alias("draw"),
         F.struct(*other_columns(docs)).alias("row"),
     )
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("draw")))
-    copies = wanted.select(F.struct("doc_id", "text_key").alias("key"), "copies")
-    chosen = ranked.where(F.col("rank") == 1).join(copies, "key")
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("draw")))
+    copies = wanted.select(*identity, "text_key", "copies")
+    chosen = ranked.where(F.col("rank") == 1).join(copies, keys)
     return chosen.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))

@@ -89,6 +89,8 @@ def near_duplicates(
     bucket = ["choice", "bits"]
     members = shared_buckets(nodes.select("node", F.posexplode(keys).alias(*bucket)), bucket)
     links = compare_in_cells(members, bucket, slice_rows, partial(_link_tiles, radius), ["a", "b"])
+    # Otherwise comparing and collapsing share a stage, and every core keeps two Python workers.
+    links = materialize(links, "links")
 
     return lookup(printed, spread_smallest(nodes, links, "first"), ["node"], "inner").select(
         "doc_id",

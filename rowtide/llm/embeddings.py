@@ -6,7 +6,7 @@ they share with another, where they are compared as matrices of bounded size. A
 vector's number of links and one link that keeps it connected, never the pairs.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,7 @@ from rowtide.llm.batches import Arrays, binary_slices
 from rowtide.llm.cells import compare_in_cells, shared_buckets
 from rowtide.llm.clusters import component_roots, spread_smallest
 from rowtide.llm.frames import lookup
-from rowtide.llm.product_code import ProductCode, design_code
+from rowtide.llm.product_code import ProductCode, design_codes, passed_filters
 from rowtide.runtime import materialize
 
 MIN_COSINE = 0.93
@@ -62,8 +62,8 @@ def near_duplicate_vectors(
 
     groups = nodes.groupBy("label", "length").count()
     longest, most = groups.agg(F.max("length"), F.max("count")).first()
-    code = design_code(longest or 0, most or 0, min_cosine, recall, seed)
-    decoded = materialize(_decode(nodes, code), "filters")
+    codes = design_codes(longest or 1, most or 0, min_cosine, recall, seed)
+    decoded = materialize(_decode(nodes, codes), "filters")
 
     bucket = ["label", "length", "filter"]
     members = decoded.select("node", "label", "length", F.explode("filters").alias("filter"))
@@ -85,7 +85,7 @@ def near_duplicate_vectors(
     )
 
 
-def _decode(nodes: DataFrame, code: ProductCode) -> DataFrame:
+def _decode(nodes: DataFrame, codes: Sequence[ProductCode]) -> DataFrame:
     """Add each node's `filters`, and its `vector` and those filters, as `passed`, in bytes."""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +97,7 @@ def _decode(nodes: DataFrame, code: ProductCode) -> DataFrame:
 
     def decode_alike(some: pa.RecordBatch, length: int) -> pa.RecordBatch:
         numbers = some["embedding"].flatten().to_numpy()
-        filters, starts = code.decode(code.embed(_scaled(numbers.reshape(-1, length))))
+        filters, starts = passed_filters(codes, _scaled(numbers.reshape(-1, length)))
         return (
             some.drop_columns("embedding")
             .append_column("filters", pa.ListArray.from_arrays(starts.astype(np.int32), filters))

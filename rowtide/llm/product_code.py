@@ -6,10 +6,15 @@ and each is narrow. They are never listed. The coordinates are cut into blocks w
 codebook each, and a filter is one word from every codebook. Its inner product is a sum over the
 blocks, so the filters that a vector passes are enumerated in time that follows their number. See
 Becker, Ducas, Gama and Laarhoven, "New directions in nearest neighbor searching", SODA 2016.
+
+The filters that a vector passes in one code share most of their words, so they tend to miss a
+neighbour together. Several independent codes with a few filters each reach the same recall with a
+fraction of the filters.
 """
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -17,11 +22,12 @@ from rowtide.llm.batches import offsets_of
 
 _DIMENSIONS = (64, 256)
 _MAX_CODEBOOK = 1024
-_ROTATION_ROUNDS = 3
+_ROTATION_PASSES = 3
 # How many unrelated vectors a vector should expect to meet in one filter.
 _CHANCE_MEETINGS = 0.05
-_FILTER_COUNTS = (16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512, 768, 1024)
-_TRIAL_PAIRS = 1000
+_FILTERS_PER_CODE = 4
+_MAX_CODES = 1000
+_TRIAL_PAIRS = 2000
 
 
 @dataclass(frozen=True)
@@ -36,8 +42,8 @@ class ProductCode:
     blocks: int
     words: int
     min_filters: int
+    threshold: float
     seed: int
-    threshold: float = math.inf
 
     def embed(self, vectors: np.ndarray) -> np.ndarray:
         """Vectors of any one length on the code's sphere, by random signs and Hadamard transforms.
@@ -46,7 +52,7 @@ class ProductCode:
         """
         width = max(self.dimensions, 1 << (vectors.shape[1] - 1).bit_length())
         mixed = np.pad(vectors, [(0, 0), (0, width - vectors.shape[1])]).T
-        signs = np.random.default_rng([self.seed, 0]).choice([-1, 1], (_ROTATION_ROUNDS, width, 1))
+        signs = np.random.default_rng([self.seed, 0]).choice([-1, 1], (_ROTATION_PASSES, width, 1))
         for flips in signs:
             mixed = mixed * flips
             for _ in range(width.bit_length() - 1):
@@ -83,11 +89,6 @@ class ProductCode:
         starts = offsets_of(np.bincount(point, minlength=len(points)))
         return filters[np.lexsort((filters, point))], starts
 
-    def centred_on(self, points: np.ndarray) -> "ProductCode":
-        """This code with the threshold at which the median point passes `min_filters`."""
-        ranked = [-np.sort(-block, axis=1) for block in self.block_scores(points)]
-        return replace(self, threshold=float(np.median(self._last_needed(ranked))))
-
     def _last_needed(self, ranked: list[np.ndarray]) -> np.ndarray:
         """Each point's inner product with its `min_filters`th best filter."""
         best = ranked[0][:, : self.min_filters]
@@ -99,31 +100,54 @@ class ProductCode:
         return best[:, -1]
 
 
-def design_code(length: int, vectors: int, cosine: float, recall: float, seed: int) -> ProductCode:
-    """The code with the fewest filters per vector that finds `recall` of the pairs at `cosine`.
+def passed_filters(
+    codes: Sequence[ProductCode], vectors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like `ProductCode.decode`, for vectors of any length and several codes of one size."""
+    decoded = [code.decode(code.embed(vectors)) for code in codes]
+    size = codes[0].words ** codes[0].blocks
+    filters = np.concatenate([number * size + own for number, (own, _) in enumerate(decoded)])
+    owners = np.concatenate([np.repeat(np.arange(len(vectors)), np.diff(s)) for _, s in decoded])
+    return filters[np.argsort(owners, kind="stable")], sum(starts for _, starts in decoded)
+
 
-    It is sized so that few of that many `vectors` meet by chance. The code has no favoured
-    direction, so its recall is measured on random pairs at exactly that angle, and holds for any
-    data. Closer pairs are found more often.
+def design_codes(
+    length: int, vectors: int, cosine: float, recall: float, seed: int
+) -> list[ProductCode]:
+    """As many codes as it takes to find `recall` of the pairs at `cosine`.
+
+    Their caps are so small that few of that many `vectors` meet by chance. A code has no favoured
+    direction, so recall is measured on random pairs at exactly that angle, and holds for any data.
+    Closer pairs are found more often.
     """
-    random = np.random.default_rng([seed, 2])
-    length = max(length, 2)
+    random = np.random.default_rng(seed)
     dimensions = int(np.clip(1 << (length - 1).bit_length(), *_DIMENSIONS))
-    first, aside = random.normal(size=(2, _TRIAL_PAIRS, min(length, 8 * dimensions)))
+    cap_share = _CHANCE_MEETINGS / max(vectors, 1)
+    size = _FILTERS_PER_CODE / cap_share
+    blocks = max(2, math.ceil(math.log(size, _MAX_CODEBOOK)))
+    shape = (dimensions, blocks, math.ceil(size ** (1 / blocks)), _FILTERS_PER_CODE)
+    threshold = _cap_height(dimensions, cap_share)
+
+    first, aside = random.normal(size=(2, _TRIAL_PAIRS, int(np.clip(length, 2, 8 * dimensions))))
     first = _unit(first)
     aside = _unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
-    second = cosine * first + math.sqrt(1 - cosine**2) * aside
-
-    for count in _FILTER_COUNTS:
-        size = count * max(vectors, _TRIAL_PAIRS) / _CHANCE_MEETINGS
-        blocks = math.ceil(math.log(size, _MAX_CODEBOOK))
-        code = ProductCode(dimensions, blocks, math.ceil(size ** (1 / blocks)), count, seed)
-        ones, others = code.embed(first), code.embed(second)
-        code = code.centred_on(ones)
-        passed = [np.split(found, starts[1:-1]) for found, starts in map(code.decode, (ones, others))]
-        if np.mean([not set(a.tolist()).isdisjoint(b.tolist()) for a, b in zip(*passed)]) >= recall:
-            return code
-    raise ValueError(f"a recall of {recall} is out of reach at a cosine of {cosine}")
+    missed = np.stack([first, cosine * first + math.sqrt(1 - cosine**2) * aside])
+    codes = []
+    while not codes or missed.shape[1] > (1 - recall) * _TRIAL_PAIRS:
+        if len(codes) == _MAX_CODES:
+            raise ValueError(f"a recall of {recall} is out of reach at a cosine of {cosine}")
+        codes.append(ProductCode(*shape, threshold, seed=int(random.integers(2**63))))
+        decoded = (passed_filters(codes[-1:], side) for side in missed)
+        ones, others = (np.split(filters, starts[1:-1]) for filters, starts in decoded)
+        missed = missed[:, [set(a.tolist()).isdisjoint(b.tolist()) for a, b in zip(ones, others)]]
+    return codes
+
+
+def _cap_height(dimensions: int, share: float) -> float:
+    """The inner product with a direction that this `share` of the sphere exceeds."""
+    heights = np.linspace(1, 0, 10_001)
+    area = np.cumsum((1 - heights**2) ** ((dimensions - 3) / 2))
+    return float(np.interp(2 * share * area[-1], area, heights))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

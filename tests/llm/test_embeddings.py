@@ -5,7 +5,7 @@ import pytest
 
 from rowtide.llm.embeddings import near_duplicate_vectors
 from rowtide.llm.jobs import embedding_duplicates
-from rowtide.llm.product_code import ProductCode, design_code
+from rowtide.llm.product_code import ProductCode, design_codes, passed_filters
 from tests.llm.corpus import groups_of, read_rows, table
 from tests.support import frame, tuples_of
 
@@ -97,16 +97,14 @@ def test_list_decoding_equals_trying_every_filter():
 
 def test_embedding_keeps_angles():
     vectors = unit(np.random.default_rng(4).normal(size=(20, 50)))
-    points = ProductCode(64, 2, 10, 1, seed=0).embed(vectors)
+    points = ProductCode(64, 2, 10, 1, 0.5, seed=0).embed(vectors)
     assert np.allclose(points @ points.T, vectors @ vectors.T)
 
 
-def test_a_code_for_a_billion_vectors_keeps_its_recall_on_sparse_data():
+def test_codes_for_a_billion_vectors_keep_their_recall_on_sparse_data():
     rng = np.random.default_rng(5)
-    code = design_code(64, 10**9, cosine=0.93, recall=0.95, seed=0)
+    codes = design_codes(64, 10**9, cosine=0.93, recall=0.95, seed=0)
     bases = unit(rng.normal(size=(400, 64)) ** 7)
-    passed = [
-        np.split(filters, starts[1:-1])
-        for filters, starts in map(code.decode, map(code.embed, (bases, at_cosine(rng, bases, 0.93))))
-    ]
+    decoded = (passed_filters(codes, side) for side in (bases, at_cosine(rng, bases, 0.93)))
+    passed = [np.split(filters, starts[1:-1]) for filters, starts in decoded]
     assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(*passed)]) >= 0.9

@@ -1,9 +1,11 @@
 """Encode texts inside tasks with a vocabulary file of the `tokenizers` library."""
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import islice, pairwise
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +17,20 @@ from rowtide.llm.batches import binary_slices, offsets_of, stretches
 
 # How token ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 4 * 2**20
+TEXT_BYTES_AT_ONCE = 2**20
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 1024
-_SPACE = 0x20
-# Whether a byte can start a character that is certainly no white space. C2, E1, E2 and E3 lead the
-# UTF-8 forms of Unicode's other spaces.
-_STARTS_A_WORD = np.array([b > _SPACE and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
-_PROBE = ["It's", " one", " of", " the", " 1,024 ", " Größen.\n\n", " 's", " \u0301x\t", " 中文 "]
+# Classes of bytes. C2, E1, E2 and E3 lead the UTF-8 forms of Unicode's further spaces, so a
+# character that starts with one of them is of no class.
+_BLANK, _LETTER, _PUNCTUATION, _VISIBLE = 1, 2, 4, 8
+_CLASSES = np.zeros(256, np.uint8)
+_CLASSES[[b for b in range(0x21, 256) if b not in (0xC2, 0xE1, 0xE2, 0xE3)]] |= _VISIBLE
+_CLASSES[list(b" \n")] |= _BLANK
+_CLASSES[list(ascii_letters.encode())] |= _LETTER
+_CLASSES[list(punctuation.encode())] |= _PUNCTUATION
+_PROBE = "It's one of the U.S.A.'s 1,024  Größen.\n\n 's \u0301x\t 中文 and so on.\nDon't (say) so. "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -37,16 +43,19 @@ class Encoder:
 
     Special tokens are neither added nor recognised: their strings in a text are ordinary text.
 
-    Most tokenizers never merge across the space before a word. Texts are then cut at those spaces
-    and each distinct word is encoded once per worker, which gives the same ids several times
-    faster. A tokenizer that encodes a probe differently in parts is given whole texts.
+    Most tokenizers never merge across the blank before a word or into the punctuation after it.
+    Texts are then cut there and each distinct word is encoded once per worker, which gives the same
+    ids several times faster. A tokenizer that encodes a probe differently in parts gets whole
+    texts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = _load(definition)
         self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
-        *parts, whole = _id_bytes(tokenizer, [*_PROBE, "".join(_PROBE)])
+        probe = _PROBE.encode()
+        cuts = [0, *np.flatnonzero(_word_starts(np.frombuffer(probe, np.uint8))), len(probe)]
+        whole, *parts = _id_bytes(tokenizer, [probe, *(probe[a:b] for a, b in pairwise(cuts))])
         self._by_word = b"".join(parts) == whole
         # A worker keeps a broadcast value between tasks, and with it whatever is added to it.
         self._shared = spark.sparkContext.broadcast({"definition": definition, "words": {}})
@@ -64,10 +73,7 @@ class Encoder:
         bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == _SPACE)
-            is_cut[spaces[_STARTS_A_WORD[data[spaces + 1]]]] = True
+        is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -97,7 +103,7 @@ class Encoder:
         known = state["words"]
         encoded = list(map(known.get, words))
         new = [n for n, ids in enumerate(encoded) if ids is None]
-        for n, ids in zip(new, _id_bytes(self.tokenizer, [words[n].decode() for n in new])):
+        for n, ids in zip(new, _id_bytes(self.tokenizer, [words[n] for n in new])):
             encoded[n] = ids
             if len(words[n]) <= _LONGEST_REMEMBERED:
                 known[words[n]] = ids
@@ -114,8 +120,17 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _id_bytes(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each offset in UTF-8 bytes, their end included, whether a word is cut off there."""
+    classes, starts = _CLASSES[data], np.zeros(len(data) + 1, bool)
+    first, second = classes[:-1], classes[1:]
+    starts[:-2] = np.logical_and(first & _BLANK, second & _VISIBLE)
+    starts[1:-1] |= np.logical_and(first & _LETTER, second & _PUNCTUATION)
+    return starts
+
+
+def _id_bytes(tokenizer: Tokenizer, texts: list[bytes]) -> Iterator[bytes]:
     for start in range(0, len(texts), _WORDS_PER_CALL):
-        some = texts[start : start + _WORDS_PER_CALL]
+        some = [text.decode() for text in texts[start : start + _WORDS_PER_CALL]]
         for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            yield np.array(encoding.ids, ID_TYPE).tobytes()
+            yield array(ID_TYPE.char, encoding.ids).tobytes()

@@ -1,3 +1,4 @@
+import random
 from itertools import pairwise
 
 import pyarrow as pa
@@ -12,7 +13,8 @@ from rowtide.llm.tokens import Encoder, vocabulary_path
 from tests.llm.corpus import plain_ids, prose
 
 SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-FRAGMENTS = [*SPACES, *" " * 20, *"aZ9'.Σİé\u0301\x00\u200b中😀", "'s", "'re", "<|endoftext|>"]
+COMMON = [*" " * 20, *"\n" * 6, *"aZse.,'=" * 3]
+FRAGMENTS = [*SPACES, *COMMON, *"9Σİé\u0301\u0338\x00\u200b中😀", "'re", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 
@@ -34,6 +36,12 @@ def test_word_by_word_gives_the_ids_of_whole_texts(vocabulary, texts):
     assert encoded(encoder, texts) == [plain_ids(path, text) for text in texts]
 
 
+def test_every_mixture_of_blanks_letters_and_punctuation_is_cut_harmlessly(vocabulary):
+    path, encoder = vocabulary
+    text = "".join(random.Random(1).choices(FRAGMENTS, k=200_000))
+    assert encoded(encoder, [text]) == [plain_ids(path, text)]
+
+
 def test_forgetting_words_changes_no_id(vocabulary, monkeypatch):
     path, encoder = vocabulary
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)

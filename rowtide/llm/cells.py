@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.batches import Arrays, sorted_groups
-from rowtide.llm.frames import lookup
+from rowtide.llm.frames import with_count
 
 # Takes a cell's columns and the row numbers of its two slices, which are the same array if a slice
 # meets itself. Returns one array per output column, or nothing.
@@ -24,8 +24,7 @@ _CELLS_PER_BATCH = 256
 
 def shared_buckets(members: DataFrame, bucket: Sequence[str]) -> DataFrame:
     """The members that are not alone in their bucket, with its `population`."""
-    sizes = members.groupBy(*bucket).agg(F.count("*").alias("population"))
-    return lookup(members, sizes.where(F.col("population") > 1), bucket, "inner")
+    return with_count(members, "population", bucket).where(F.col("population") > 1)
 
 
 def compare_in_cells(

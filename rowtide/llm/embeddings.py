@@ -12,11 +12,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from rowtide.llm.batches import Arrays, binary_slices
+from rowtide.llm.batches import Arrays
 from rowtide.llm.cells import compare_in_cells, shared_buckets
 from rowtide.llm.clusters import component_roots, spread_smallest
 from rowtide.llm.frames import lookup
@@ -49,12 +49,11 @@ def near_duplicate_vectors(
     row without an id links, but names no component and is not kept. Other columns are ignored.
     """
     single = embeddings.schema["embedding"].dataType.elementType == FloatType()
-    number_type = np.dtype(np.float32 if single else np.float64)
     vector = F.col("embedding").cast("array<float>" if single else "array<double>")
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", vector.alias("embedding"))
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    usable = rows.where(F.isnotnull("label") & finite & F.exists("embedding", lambda x: x != 0))
-    nodes = usable.groupBy("label", "embedding").agg(
+    is_usable = F.isnotnull("label") & finite & F.exists("embedding", lambda x: x != 0)
+    nodes = rows.where(is_usable).groupBy("label", "embedding").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("component_id")
     )
     added = {"node": F.monotonically_increasing_id(), "length": F.size("embedding")}
@@ -67,17 +66,18 @@ def near_duplicate_vectors(
 
     bucket = ["label", "length", "filter"]
     members = decoded.select("node", "label", "length", F.explode("filters").alias("filter"))
-    payloads = decoded.select("node", "copies", "vector", "passed")
-    members = shared_buckets(members, bucket).join(payloads, "node")
-    verify = partial(_verify, min_cosine, number_type)
+    members = _with_vectors(shared_buckets(members, bucket), nodes)
+    verify = partial(_verify, min_cosine)
     links = compare_in_cells(members, bucket, slice_rows, verify, ["a", "b", "links"])
     links = materialize(links, "links")
 
     degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    results = spread_smallest(nodes, links, "component_id").join(degrees, "node", "left")
+    named = nodes.select("node", "copies", "component_id", _digest().alias("digest"))
+    results = spread_smallest(named, links, "component_id").join(degrees, "node", "left")
+    asking = rows.select("vec_id", F.when(is_usable, _digest()).alias("digest"))
     n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     component = F.coalesce("component_id", "vec_id")
-    return lookup(rows, results, ["label", "embedding"], "left").select(
+    return lookup(asking, results, ["digest"], "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component.alias("component_id"),
@@ -85,8 +85,14 @@ def near_duplicate_vectors(
     )
 
 
+def _digest() -> Column:
+    """128 bits that stand for a label and its vector, so that a join need not move the vector."""
+    halves = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low"))
+    return F.struct(*halves)
+
+
 def _decode(nodes: DataFrame, codes: Sequence[ProductCode]) -> DataFrame:
-    """Add each node's `filters`, and its `vector` and those filters, as `passed`, in bytes."""
+    """Each node's `label`, `length` and the `filters` that it passes."""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,16 +104,30 @@ def _decode(nodes: DataFrame, codes: Sequence[ProductCode]) -> DataFrame:
     def decode_alike(some: pa.RecordBatch, length: int) -> pa.RecordBatch:
         numbers = some["embedding"].flatten().to_numpy()
         filters, starts = passed_filters(codes, _scaled(numbers.reshape(-1, length)))
-        return (
-            some.drop_columns("embedding")
-            .append_column("filters", pa.ListArray.from_arrays(starts.astype(np.int32), filters))
-            .append_column("passed", binary_slices(filters, starts))
-            .append_column("vector", binary_slices(numbers, np.arange(len(some) + 1) * length))
-        )
+        passed = pa.ListArray.from_arrays(starts.astype(np.int32), filters)
+        return some.drop_columns("embedding").append_column("filters", passed)
+
+    rows = nodes.select("node", "label", "length", "embedding")
+    schema = f"{rows.drop('embedding').schema.toDDL()}, filters array<bigint>"
+    return rows.mapInArrow(decode, schema)
+
 
-    rows = nodes.select("node", "label", "length", "copies", "embedding")
-    added = "filters array<bigint>, passed binary, vector binary"
-    return rows.mapInArrow(decode, f"{rows.drop('embedding').schema.toDDL()}, {added}")
+def _with_vectors(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give each member of a shared filter its vector, and the `earlier` filters that it shares.
+
+    Two vectors cannot have met in a filter that one of them has to itself, so those stay behind.
+    """
+    shared = F.sort_array(F.collect_list(F.struct("filter", "population"))).alias("shared")
+    return (
+        members.groupBy("node")
+        .agg(shared)
+        .join(nodes, "node")
+        .select("*", F.posexplode("shared").alias("rank", "here"))
+        .select(
+            *("node", "label", "length", "copies", "embedding", "here.*"),
+            F.slice("shared.filter", 1, F.col("rank")).alias("earlier"),
+        )
+    )
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -117,11 +137,11 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
 
 
 def _verify(
-    min_cosine: float, number_type: np.dtype, cell: Arrays, left: np.ndarray, right: np.ndarray
+    min_cosine: float, cell: Arrays, left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, ...] | None:
     """Each linked node, a node of its component, and how many rows it is linked with here."""
     nodes, copies = cell["node"], cell["copies"]
-    vectors = _scaled(np.frombuffer(b"".join(cell["vector"]), number_type).reshape(len(nodes), -1))
+    vectors = _scaled(np.stack(cell["embedding"]))
     norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
     close = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= min_cosine
     if right is left:
@@ -138,11 +158,9 @@ def _verify(
 
 def _met_earlier(cell: Arrays, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Which pairs share a filter with a lower number too. A pair counts only in its first."""
-    passed = np.frombuffer(b"".join(cell["passed"]), np.int64)
-    counts = [len(filters) // passed.itemsize for filters in cell["passed"]]
-    earlier = passed < cell["filter"][0]
-    owners = np.repeat(np.arange(len(counts)), counts)[earlier]
-    distinct, columns = np.unique(passed[earlier], return_inverse=True)
+    counts = [len(filters) for filters in cell["earlier"]]
+    owners = np.repeat(np.arange(len(counts)), counts)
+    distinct, columns = np.unique(np.concatenate(cell["earlier"]), return_inverse=True)
     met = np.zeros((len(left), len(right)), bool)
     for start in range(0, len(distinct), _FILTERS_AT_ONCE):
         width = min(_FILTERS_AT_ONCE, len(distinct) - start)

@@ -58,6 +58,21 @@ def lookup(
     return lookup_join(facts, dimension, keys, how, hot)
 
 
+def with_count(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """Add the number of rows with the same `keys`, which are never null, in one shuffle.
+
+    The rows of a hot key stay where they are. Hot keys are bounded in number, so their counts are
+    broadcast.
+    """
+    counted = F.count("*").over(Window.partitionBy(*keys))
+    hot = find_hot_keys(rows, keys, min_share=_MIN_SHARE)
+    if not hot:
+        return rows.withColumn(name, counted)
+    crowded, others = rows.where(hot.holds(keys)), rows.where(~hot.holds(keys))
+    counts = F.broadcast(crowded.groupBy(*keys).agg(F.count("*").alias(name)))
+    return others.withColumn(name, counted).unionByName(crowded.join(counts, list(keys)))
+
+
 def with_offset(
     rows: DataFrame, name: str, size: Column, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from rowtide.llm.frames import repeat_documents, text_key
+from rowtide.llm.frames import repeat_documents, text_key, with_count
 
 
 def test_repeating_documents_shuffles_each_side_once(spark, odd_corpus):
@@ -10,3 +10,11 @@ def test_repeating_documents_shuffles_each_side_once(spark, odd_corpus):
     wanted = docs.select("doc_id", text_key(), F.lit(2).alias("copies"))
     plan = repeat_documents(docs, wanted)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 2
+
+
+def test_counts_are_exact_for_a_hot_key_and_for_the_others(spark):
+    key = F.when(F.col("id") < 3000, -1).otherwise(F.floor(F.col("id") / 2))
+    counted = with_count(spark.range(9000).withColumn("key", key), "rows", ["key"])
+    assert "BroadcastHashJoin" in counted._jdf.queryExecution().executedPlan().toString()
+    found = sorted((row["id"], row["rows"]) for row in counted.collect())
+    assert found == [(n, 3000 if n < 3000 else 2) for n in range(9000)]

@@ -16,6 +16,7 @@ from rowtide.runtime import concurrently, materialize, output_folder
 from rowtide.shop import CAPTURED, ORDERS
 from rowtide.sources import dataset
 from rowtide.sources.day_log import DayLog, raw_log
+from rowtide.sources.saved_table import SavedTable
 from rowtide.specs import DELETE, INSERT, UPDATE, TableSpec
 
 
@@ -54,7 +55,8 @@ def unwrap_change_envelopes(
     """Flatten the captured tables' envelopes, and report what became of each.
 
     Changes and tombstones are written as the messages of the data folder `target/unwrapped`, from
-    which the ingest can read them. Invalid envelopes are kept beside them, unchanged.
+    which the ingest can read them. Invalid envelopes are kept beside them, unchanged. A rerun
+    replaces each table only once its new version is whole, and refuses one that others wrote.
     """
     envelopes = captured(dataset.read_payloads(spark, data_dir, dataset.ENVELOPES), specs)
     is_invalid = F.col("kind") == INVALID
@@ -67,8 +69,8 @@ def unwrap_change_envelopes(
     flat = flat_messages(unwrapped)
 
     def write(name: str, records: DataFrame) -> None:
-        writer = records.select(*dataset.MESSAGE_COLUMNS).write.mode("overwrite")
-        writer.parquet(dataset.table_path(folder, name))
+        table = SavedTable(spark, dataset.table_path(folder, name))
+        table.replace(records.select(*dataset.MESSAGE_COLUMNS))
 
     outputs = {dataset.MESSAGES: flat, "invalid_envelopes": unwrapped.where(is_invalid)}
     concurrently(spark, (partial(write, *output) for output in outputs.items()))

@@ -76,6 +76,20 @@ def test_each_stage_reads_what_the_one_before_wrote(spark, tmp_path):
     assert tuples_of(current_orders(spark, f"{tmp_path}/lake"), "id", "status") == [(2, "pending")]
 
 
+def test_unwrapping_replaces_its_own_messages_but_nobody_elses(spark, tmp_path, target):
+    envelope = message("orders", 0, {"op": "c", "after": {"id": 1}})
+    data_dir = write_shop(tmp_path / "data", change_envelopes=[envelope])
+    for _ in range(2):
+        unwrap_change_envelopes(spark, data_dir, target)
+    assert spark.read.parquet(f"{target}/unwrapped/{MESSAGES}.parquet").count() == 1
+
+    add_file(tmp_path / "other/unwrapped", MESSAGES, [message("orders", 7, None)])
+    with pytest.raises(FileExistsError):
+        unwrap_change_envelopes(spark, data_dir, str(tmp_path / "other"))
+    untouched = spark.read.parquet(f"{tmp_path}/other/unwrapped/{MESSAGES}.parquet")
+    assert tuples_of(untouched, "msg_offset") == [(7,)]
+
+
 def test_continuous_ingest_picks_up_new_messages(spark, tmp_path, target):
     data_dir = write_shop(tmp_path / "data", change_messages=[order(1, 1, "c", "pending", 0)])
     session = spark.newSession()

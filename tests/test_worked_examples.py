@@ -86,6 +86,12 @@ TABLES = {
         message("orders", 1, envelope(1, 40, "c"), msg_ts=MAY2),
         message("order_items", 0, envelope(1, 41, "d"), msg_ts=MAY1 + 3 * MILLISECOND),
     ],
+    "events": [
+        {"user_id": 1, "event_type": "view", "event_id": 9, "ts": JAN6, "value": 1.0},
+        {"user_id": 1, "event_type": "view", "event_id": 2, "ts": JAN7, "value": 2.0},
+        {"user_id": 1, "event_type": "view", "event_id": 3, "ts": JAN7, "value": 0.5},
+        {"user_id": None, "event_type": "view", "event_id": 4, "ts": None, "value": 4.0},
+    ],
     "table_commits": [
         commit(1, "orders_raw", JAN6, "append", 1),
         commit(2, "orders_raw", JAN6, "append", 3),
@@ -94,7 +100,16 @@ TABLES = {
     ],
 }
 
+WEEK_AND_ALL = {"ranges": ["7d", "all"], "as_of": FEB4}
 ARGUMENTS = {
+    "live_by_status": WEEK_AND_ALL,
+    "live_status_mix": WEEK_AND_ALL,
+    "live_revenue_by_day": WEEK_AND_ALL,
+    "recent_orders_drill_down": {"as_of": FEB4, "day": JAN6.date()},
+    "change_volume_anomalies": dict(start=JAN8, end=JAN8 + HOUR, baseline_days=2, tolerance=1.0),
+    "incremental_daily_revenue": {"refreshed_at": JAN7},
+    "daily_order_backlog": {"first_day": JAN6.date(), "last_day": date(2025, 1, 9)},
+    "sql_across_layers": {"time_limit": 600},
     "net_order_changes": {"from_lsn": 6, "to_lsn": 20},
     "orders_as_of": {"moments": [JAN7, FEB4]},
 }
@@ -259,6 +274,97 @@ EXPECTED = {
         [(3, 10, 50), (10, 17, 55), (17, None, 60)],
     ),
     "stream_daily_revenue": ("", [(FEB3.date(), "shipped", 1, 40)]),
+    "cleaned_customers": (
+        "id name city _source_lsn",
+        [(1, "Ann", "Lima", 14), (2, "Bo", "Oslo", 2), (3, None, None, 16)],
+    ),
+    "export_query_csv": (
+        "id name email",
+        [(1, "Ann", "a@example.test"), (2, "Bo", "b@example.test"), (3, None, " A@example.test")],
+    ),
+    "model_test_report": (
+        "failures test status",
+        [
+            *[(0, "not_null", "pass")] * 7,
+            *[(0, "unique", "pass")] * 6,
+            (1, "relationships", "fail"),
+        ],
+    ),
+    "sql_across_layers": ("", [(JAN6.date(), 2, 4.0, 6, 2), (FEB3.date(), 2, 0.45, 3, 1)]),
+    "recent_daily_revenue": (
+        "position date revenue_usd",
+        [(1, FEB3.date(), 0.45), (2, JAN6.date(), 4.0)],
+    ),
+    "live_by_status": (
+        "range_key status orders",
+        [("7d", "pending", 2), ("all", "delivered", 1), ("all", "pending", 3)],
+    ),
+    "live_status_mix": (
+        "range_key stage orders revenue",
+        [("7d", 1, 2, 0.45), ("all", 1, 3, 3.45), ("all", 4, 1, 1.0)],
+    ),
+    "live_revenue_by_day": (
+        "range_key orders revenue",
+        [("7d", 2, 0.45), ("all", 2, 0.45), ("all", 2, 4.0)],
+    ),
+    "recent_orders_drill_down": (
+        "filter_name position id",
+        [
+            ("both", 4, 2),
+            *[("day", 3, 1), ("day", 4, 2)],
+            *[("none", 1, 3), ("none", 2, 4), ("none", 3, 1), ("none", 4, 2)],
+            *[("status", 1, 3), ("status", 2, 4), ("status", 4, 2)],
+        ],
+    ),
+    "replay_and_lateness_report": (
+        "",
+        [
+            ("customers_raw", JAN6.date(), 2, 0, 0, 0),
+            ("customers_raw", JAN7.date(), 1, 0, 0, 0),
+            ("customers_raw", JAN8.date(), 3, 0, 0, 0),
+            ("order_items_raw", JAN6.date(), 1, 0, 0, 0),
+            ("order_items_raw", FEB3.date(), 1, 0, 0, 0),
+            ("orders_raw", JAN6.date(), 3, 1, 0, 0),
+            ("orders_raw", JAN7.date(), 2, 0, 1, 1),
+            ("orders_raw", JAN8.date(), 1, 0, 0, 0),
+            ("orders_raw", FEB3.date(), 1, 0, 0, 0),
+            ("orders_raw", FEB4.date(), 2, 0, 0, 0),
+            ("products_raw", JAN6.date(), 1, 0, 0, 0),
+            ("products_raw", JAN8.date(), 1, 0, 0, 0),
+        ],
+    ),
+    "change_volume_anomalies": (
+        "",
+        [
+            ("customers_raw", JAN8, 3, 1.5, 0.5, "burst"),
+            ("order_items_raw", JAN8, 0, 0.5, 0.5, "normal"),
+            ("orders_raw", JAN8, 1, 2.0, 1.0, "normal"),
+            ("products_raw", JAN8, 1, 0.5, 0.5, "normal"),
+        ],
+    ),
+    "incremental_daily_revenue": (
+        "",
+        [(JAN6.date(), 2, 400, 1, 100, True), (FEB3.date(), 0, 0, 2, 45, True)],
+    ),
+    "latest_state_any_log": ("user_id event_id value", [(None, 4, 4.0), (1, 3, 0.5)]),
+    "daily_order_backlog": (
+        "",
+        [
+            (JAN6.date(), "pending", 2, 400),
+            (JAN7.date(), "shipped", 1, 100),
+            (JAN8.date(), "delivered", 1, 100),
+            (date(2025, 1, 9), "delivered", 1, 100),
+        ],
+    ),
+    "approx_hot_keys": (
+        "",
+        [
+            *[("customers_raw", id, 6, rows) for id, rows in {1: 3, 2: 2, 3: 1}.items()],
+            *[("order_items_raw", id, 2, 1) for id in (1, 2)],
+            *[("orders_raw", id, 9, rows) for id, rows in {1: 4, 2: 2, 3: 2, 4: 1}.items()],
+            ("products_raw", 1, 2, 2),
+        ],
+    ),
 }
 
 
@@ -276,3 +382,13 @@ def results(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_job_gives_the_rows_worked_out_by_hand(results, name):
     assert results(name=name) == EXPECTED[name][1]
+
+
+def test_product_sets_count_each_current_basket_once(spark, tmp_path):
+    baskets = {1: [1, 2, 3], 2: [1, 1, 2], 3: [1], 4: [1, 2], 5: [3]}
+    lines = [(order_id, product) for order_id, products in baskets.items() for product in products]
+    items = [change(n, n, "c", order_id=o, product_id=p) for n, (o, p) in enumerate(lines)]
+    orders = [*(change(id, id, "c") for id in baskets), change(4, 9, "d")]
+    data_dir = write_shop(tmp_path, orders_raw=orders, order_items_raw=items)
+    found = jobs()["frequent_product_sets"](spark, data_dir, min_baskets=2)
+    assert tuples_of(found) == [([1, 2], 2, pytest.approx((2 / 4) / (3 / 4 * 2 / 4)))]

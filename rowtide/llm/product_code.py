@@ -70,22 +70,21 @@ class ProductCode:
     def decode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the filters that each point passes, ascending, and where each's start."""
         scores = self.block_scores(points)
-        orders = [np.argsort(-block, axis=1) for block in scores]
-        ranked = [np.take_along_axis(block, order, 1) for block, order in zip(scores, orders)]
+        ranked = [_largest(block, min(self.min_filters, self.words)) for block in scores]
         cutoff = np.minimum(self.threshold, self._last_needed(ranked))
         # How far a filter may fall short of the best one. Each block spends some of that, and every
         # choice within it leads to a filter, so nothing is enumerated in vain.
-        slack = sum(block[:, 0] for block in ranked) - cutoff + 1e-9
+        slack = allowed = sum(block[:, 0] for block in ranked) - cutoff + 1e-9
         point, filters = np.arange(len(points)), np.zeros(len(points), np.int64)
-        for block, order in zip(ranked, orders):
-            losses = block[:, :1] - block
+        for block, leading in zip(scores, ranked):
+            owners, words, losses = _within_reach(block, leading[:, 0], allowed)
+            first = np.searchsorted(owners, point)
             # No loss or slack reaches 4, so spacing the points out allows one search for all.
-            spaced = (losses + 4.0 * np.arange(len(points))[:, None]).ravel()
-            choices = np.searchsorted(spaced, 4.0 * point + slack, "right") - point * self.words
+            choices = np.searchsorted(4.0 * owners + losses, 4.0 * point + slack, "right") - first
             parent = np.repeat(np.arange(len(point)), choices)
-            point, rank = point[parent], np.arange(len(parent)) - offsets_of(choices)[parent]
-            slack = slack[parent] - losses[point, rank]
-            filters = filters[parent] * self.words + order[point, rank]
+            chosen = first[parent] + np.arange(len(parent)) - offsets_of(choices)[parent]
+            point, slack = point[parent], slack[parent] - losses[chosen]
+            filters = filters[parent] * self.words + words[chosen]
         starts = offsets_of(np.bincount(point, minlength=len(points)))
         return filters[np.lexsort((filters, point))], starts
 
@@ -94,7 +93,7 @@ class ProductCode:
         best = ranked[0][:, : self.min_filters]
         for block in ranked[1:]:
             # The sum of an ith and a jth best has at least i * j sums that are no worse.
-            beaten_by = np.outer(np.arange(best.shape[1]) + 1, np.arange(self.words) + 1)
+            beaten_by = np.outer(np.arange(best.shape[1]) + 1, np.arange(block.shape[1]) + 1)
             i, j = np.nonzero(beaten_by <= self.min_filters)
             best = -np.sort(-best[:, i] - block[:, j], axis=1)[:, : self.min_filters]
         return best[:, -1]
@@ -143,6 +142,22 @@ def design_codes(
     return codes
 
 
+def _largest(scores: np.ndarray, count: int) -> np.ndarray:
+    """Each row's `count` largest scores, descending."""
+    return np.sort(np.partition(scores, -count, axis=1)[:, -count:], axis=1)[:, ::-1]
+
+
+def _within_reach(
+    scores: np.ndarray, best: np.ndarray, slack: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and loss of the scores within `slack` of their row's best, by row and loss."""
+    near = np.flatnonzero(scores >= (best - slack)[:, None])
+    rows, columns = np.divmod(near, scores.shape[1])
+    losses = best[rows] - scores[rows, columns]
+    order = np.lexsort((losses, rows))
+    return rows[order], columns[order], losses[order]
+
+
 def _cap_height(dimensions: int, share: float) -> float:
     """The inner product with a direction that this `share` of the sphere exceeds."""
     heights = np.linspace(1, 0, 10_001)

@@ -82,8 +82,8 @@ def with_offset(
     return summed.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
-def repeat_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each document as often as `wanted` says in `copies`, once per `doc_id` and `text_key`.
+def pick_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of `docs` for each `doc_id` and `text_key` that `wanted` lists, once each.
 
     Rows that agree in both count as one document, for which a hash of the other columns picks the
     row. They are thinned before the texts are shuffled, and the join reuses that shuffle.
@@ -99,6 +99,5 @@ def repeat_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         F.struct(*other_columns(docs)).alias("row"),
     )
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("draw")))
-    copies = wanted.select(*identity, "text_key", "copies")
-    chosen = ranked.where(F.col("rank") == 1).join(copies, keys)
-    return chosen.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+    listed = wanted.select(*identity, "text_key")
+    return ranked.where(F.col("rank") == 1).join(listed, keys).select("row.*")

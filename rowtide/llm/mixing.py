@@ -13,11 +13,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.batches import offsets_of
-from rowtide.llm.frames import document_text, repeat_documents, text_key, with_offset, words_of
+from rowtide.llm.frames import BLANKS, document_text, other_columns, text_key, with_offset, words_of
 from rowtide.operators.frames import join_null_safe
 from rowtide.runtime import materialize
 
@@ -37,7 +37,8 @@ class Mix:
     """What a mix takes, and in which order.
 
     `documents` has a row per input row: `doc_id`, `text_key`, `source`, its `size` in words,
-    `source_size`, the source's `target`, the words `taken`, repeats included, and `first_slot`.
+    `source_size`, the source's `target` and `whole_epochs`, the words `taken`, repeats included,
+    and `first_slot`.
 
     `schedule` has a row per part of a document in a block: `slot`, `offset` in the block, `doc_id`,
     `source`, `epoch`, `first_word` and `words`. Train in order of slot and offset.
@@ -45,6 +46,7 @@ class Mix:
 
     documents: DataFrame
     schedule: DataFrame
+    seed: int
 
 
 def list_sources(docs: DataFrame) -> list[Source]:
@@ -107,6 +109,7 @@ def mix_sources(
         "source_size": pa.array(sizes, pa.int64()),
         "target": pa.array(targets, pa.float64()),
         "quota": pa.array(quotas, pa.int64()),
+        "whole_epochs": pa.array([q // max(size, 1) for q, size in zip(quotas, sizes)], pa.int64()),
         "spare_slot": pa.array(first_blocks[-1] + first_blocks[:-1], pa.int64()),
     }
     lanes = F.broadcast(spark.createDataFrame(pa.table(plan)))
@@ -120,22 +123,65 @@ def mix_sources(
 
     taken = parts.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("slot"))
     documents = planned.join(taken, "row", "left").select(
-        *("doc_id", "text_key", "source", "size", "source_size", "target"),
+        *("doc_id", "text_key", "source", "size", "source_size", "target", "whole_epochs"),
         F.coalesce("taken", F.lit(0)).alias("taken"),
         F.col("slot").alias("first_slot"),
     )
     schedule = parts.select("slot", "offset", "doc_id", "source", "epoch", "first_word", "words")
-    return Mix(documents, schedule)
+    return Mix(documents, schedule, seed)
 
 
 def take_whole_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of `docs`, unchanged, each as often as the mix takes it.
+    """The rows of `docs`, which `mix` was made of, unchanged and each as often as it takes them.
 
     A source's last document is taken only in part; it counts if that is at least half of it.
+
+    A source gives some whole epochs, and then its documents up to a certain draw of the next
+    shuffle. Those two numbers per source are broadcast, so each row is repeated where it lies. Only
+    if a source ends among rows with the same id and text are those rows moved, to be counted off.
+    """
+    endings = materialize(_endings(mix), "endings")
+    rows = docs.where(document_text().rlike(f"[^{BLANKS}]")).select(
+        F.col("doc_id").cast("bigint"),
+        text_key(),
+        F.col("source").cast("string"),
+        F.struct(*other_columns(docs)).alias("row"),
+    )
+    rows = join_null_safe(rows, F.broadcast(endings), ["source"], "inner")
+    draw = _draw(mix.seed, "whole_epochs")
+    copies = F.col("whole_epochs") + F.when(draw <= F.col("last_draw"), 1).otherwise(0)
+    taken = rows.select(F.inline(F.array_repeat("row", copies.cast("int"))))
+    if endings.where(F.isnotnull("tie")).isEmpty():
+        return taken
+
+    order = {"content": F.xxhash64(F.to_json("row")), "place": F.monotonically_increasing_id()}
+    tied = materialize(rows.where(draw == F.col("tie.draw")).withColumns(order), "ties")
+    ranked = with_offset(tied, "rank", F.lit(1), ["source"], list(order))
+    return taken.union(ranked.where(F.col("rank") < F.col("tie.chosen")).select("row.*"))
+
+
+def _draw(seed: int, epoch: str) -> Column:
+    """What a document is sorted by when an epoch is shuffled."""
+    return F.xxhash64(F.lit(seed), epoch, "doc_id", "text_key")
+
+
+def _endings(mix: Mix) -> DataFrame:
+    """Where each `source` stops, after its `whole_epochs`.
+
+    All rows up to `last_draw` are taken once more. So are `tie.chosen` of those with `tie.draw`, if
+    the source stops among rows that share a draw.
     """
-    copies = F.sum(F.floor(F.try_divide("taken", "size") + 0.5)).alias("copies")
-    wanted = mix.documents.groupBy("doc_id", "text_key").agg(copies)
-    return repeat_documents(docs, wanted.where(F.col("copies") > 0))
+    beyond = F.col("taken") - F.col("whole_epochs") * F.col("size")
+    draws = (
+        mix.documents.where(F.col("size") > 0)
+        .groupBy("source", "whole_epochs", _draw(mix.seed, "whole_epochs").alias("draw"))
+        .agg(F.count("*").alias("rows"), F.count_if(2 * beyond >= F.col("size")).alias("chosen"))
+    )
+    chosen, rows = F.col("chosen"), F.col("rows")
+    return draws.groupBy("source", "whole_epochs").agg(
+        F.max(F.when(chosen == rows, F.col("draw"))).alias("last_draw"),
+        F.max(F.when(chosen.between(1, rows - 1), F.struct("draw", "chosen"))).alias("tie"),
+    )
 
 
 def _per_source(rows: DataFrame) -> list:
@@ -164,7 +210,7 @@ def _block_parts(planned: DataFrame, block_words: int, seed: int) -> DataFrame:
     shuffled = (
         planned.where((F.col("size") > 0) & (F.col("quota") > 0))
         .withColumn("epoch", F.explode(epochs))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "text_key"))
+        .withColumn("draw", _draw(seed, "epoch"))
     )
     laid = with_offset(shuffled, "start", F.col("size"), ["lane"], ["epoch", "draw", "row"])
     laid = laid.where(F.col("start") < F.col("quota"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rowtide.llm.batches import Arrays
 from rowtide.llm.cells import compare_in_cells, shared_buckets
 from rowtide.llm.clusters import component_roots, spread_smallest
-from rowtide.llm.frames import document_text, lookup, repeat_documents, text_key
+from rowtide.llm.frames import document_text, lookup, pick_documents, text_key
 from rowtide.runtime import materialize
 
 SHINGLE_WORDS = 4
@@ -106,8 +106,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component of `near_duplicates`, with all its columns."""
     kept = near_duplicates(docs, shingle_words, radius).where("kept")
-    wanted = kept.select("doc_id", "text_key").distinct().withColumn("copies", F.lit(1))
-    return repeat_documents(docs, wanted)
+    return pick_documents(docs, kept.select("doc_id", "text_key").distinct())
 
 
 def _block_masks(radius: int, fingerprints: int, bucket_rows: int) -> list[int]:

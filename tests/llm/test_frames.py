@@ -1,14 +1,14 @@
 from pyspark.sql import functions as F
 
-from rowtide.llm.frames import repeat_documents, text_key, with_count
+from rowtide.llm.frames import pick_documents, text_key, with_count
 
 
-def test_repeating_documents_shuffles_each_side_once(spark, odd_corpus):
+def test_picking_documents_shuffles_each_side_once(spark, odd_corpus):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     docs = session.read.parquet(f"{odd_corpus}/documents.parquet")
-    wanted = docs.select("doc_id", text_key(), F.lit(2).alias("copies"))
-    plan = repeat_documents(docs, wanted)._jdf.queryExecution().executedPlan().toString()
+    wanted = docs.select("doc_id", text_key())
+    plan = pick_documents(docs, wanted)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 2
 
 

@@ -4,6 +4,7 @@ from itertools import accumulate, cycle
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowtide.llm.jobs import source_mix
 from rowtide.llm.mixing import capped_targets, mix_sources, take_whole_documents
@@ -104,3 +105,20 @@ def test_whole_documents_are_repeated_as_often_as_they_are_taken(docs, mix):
     copies = {r["doc_id"]: int(r["taken"] / r["size"] + 0.5) for r in mix.documents.collect()}
     expected = [row for row in rows_of(docs) for _ in range(copies[row["doc_id"]])]
     assert_same_rows(take_whole_documents(docs, mix), expected)
+
+
+def test_whole_documents_are_repeated_without_a_shuffle(docs, mix):
+    plan = take_whole_documents(docs, mix)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("BroadcastExchange ") == 1
+
+
+@pytest.mark.parametrize("share", [0.25, 1.0])
+def test_a_source_may_end_among_a_crowd_of_rows_with_one_id_and_text(spark, share):
+    sources = ["web"] * 1500 + ["books"] * 400 + [None] * 500
+    crowd = table(spark, "documents", (document(7, "one two three", source) for source in sources))
+    crowd = crowd.withColumns(dict.fromkeys(["row", "rank", "tie", "whole_epochs"], F.lit("x")))
+    mix = mix_sources(crowd, {"web": 1, "books": 3, None: 4}, share)
+    taken = take_whole_documents(crowd, mix)
+    assert taken.dtypes == crowd.dtypes
+    expected = {"web": 300 * share, "books": 900 * share, None: 1200 * share}
+    assert Counter(row["source"] for row in taken.collect()) == expected

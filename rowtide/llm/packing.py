@@ -1,8 +1,11 @@
 """Pack documents into training sequences of a fixed length by bounded-space online best-fit.
 
-Only a document that is longer than a sequence is cut. Pieces arrive in a shuffled order, and each
-goes to the open sequence that it leaves the least room in. When none has room and the fixed number
-of open sequences is reached, the fullest is closed.
+Only a document that is longer than a sequence is cut. Each piece goes, as it arrives, to the open
+sequence that it leaves the least room in. When none has room and the fixed number of open sequences
+is reached, the fullest is closed.
+
+Pieces arrive in random waves, about as many in each as there may be open sequences, and the longest
+of a wave first. Its short pieces then fill the gaps that its long ones left while those are open.
 """
 
 import math
@@ -108,8 +111,11 @@ def best_fit(
     row = F.struct(*other_columns(pieces, "sequence_id", "offset")).alias("row")
     arrival = F.xxhash64(F.monotonically_increasing_id()).alias("arrival")
     waiting = materialize(pieces.select(row, arrival), "pieces")
-    tasks = max(1, math.ceil(waiting.count() / pieces_per_task))
-    queues = waiting.repartition(tasks, "arrival").sortWithinPartitions("arrival")
+    total = max(waiting.count(), 1)
+    tasks = math.ceil(total / pieces_per_task)
+    wave = F.pmod("arrival", F.lit(math.ceil(total / tasks / open_sequences)))
+    queues = waiting.repartition(tasks, "arrival")
+    queues = queues.sortWithinPartitions(wave, F.desc("row.length"), "arrival")
     first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 32)
     queues = queues.select("row", first_id.alias("sequence_id"))
 

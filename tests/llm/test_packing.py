@@ -40,7 +40,7 @@ def count_sequences(packed: list[dict], capacity: int) -> int:
 def test_every_token_is_placed_once_with_little_waste(spark, corpus):
     packed, expected = rows_of(packed_documents(spark, corpus)), plain_pieces(read_rows(corpus))
     fewest = sum(piece["length"] for piece in expected) / 2048
-    assert count_sequences(packed, 2048) <= math.ceil(1.03 * fewest)
+    assert count_sequences(packed, 2048) <= math.ceil(1.003 * fewest)
     assert_same_rows(packed, expected)
 
 
@@ -86,3 +86,10 @@ def test_sequences_hold_the_documents_tokens(spark, byte_encoder):
         found.update(zip(row["doc_ids"], (part.tolist() for part in parts)))
     path = vocabulary_path(BYTE_VOCABULARY)
     assert found == {n: plain_ids(path, text) + [0] for n, text in enumerate(texts)}
+
+
+def test_waste_stays_small_with_far_more_sequences_than_may_be_open(spark):
+    rng = random.Random(2)
+    rows = [{"length": min(256, 1 + int(rng.expovariate(1 / 110)))} for _ in range(20_000)]
+    packed = rows_of(best_fit(frame(spark, rows, "length int"), 256, open_sequences=512))
+    assert count_sequences(packed, 256) < 1.003 * sum(row["length"] for row in rows) / 256

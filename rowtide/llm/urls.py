@@ -10,10 +10,14 @@ Each host has a tree of path segments, which is generalised from the root down:
 A leaf is a template. It is rejected if its labels are nearly all bad, after smoothing, so that a
 few labels prove nothing. Each level is an aggregation over all hosts at once: no task holds a
 host's tree, and a large host is spread like any other rows.
+
+Depth is not limited. A pass reads only the paths that have segments left, and takes all levels at
+which a template cannot split in one step, so a long path alone adds no passes.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -45,14 +49,13 @@ class TreeSettings:
     """How templates are learned and judged.
 
     A segment needs `min_support` URLs to keep its name, and as many labels to be tested against its
-    siblings; it is merged below a z-score of `min_z`. What lies deeper than `max_depth` counts as
-    one last segment. Purity is the share of bad labels after adding `prior_labels` imaginary ones,
-    half of them bad, and a template is rejected from `min_purity` on.
+    siblings; it is merged below a z-score of `min_z`. Purity is the share of bad labels after
+    adding `prior_labels` imaginary ones, half of them bad, and a template is rejected from
+    `min_purity` on.
     """
 
     min_support: int = 5
     min_z: float = 2.58
-    max_depth: int = 6
     prior_labels: float = 4.0
     min_purity: float = 0.8
 
@@ -116,24 +119,40 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 def _templates(shapes: DataFrame, tree: TreeSettings) -> DataFrame:
     """The `template` and `purity` of every `host` and `shape`."""
     # A path starts with a slash, so its first part is empty.
-    parts = F.split("shape", "/", tree.max_depth + 1)
-    shapes = materialize(shapes.withColumns({"parts": parts, "template": F.lit("")}), "shapes")
-    for level in range(1, shapes.agg(F.max(F.size("parts"))).first()[0] or 0):
-        shapes = materialize(_grow(shapes, level, tree), "templates")
+    rest = _after(F.split("shape", "/"), F.lit(1))
+    shapes = materialize(shapes.withColumns({"rest": rest, "template": F.lit("")}), "shapes")
+    ended = F.size("rest") == 0
+    passes = [shapes]
+    while not (growing := passes[-1].where(~ended)).isEmpty():
+        passes.append(materialize(_grow(growing, tree), "templates"))
+    shapes = reduce(DataFrame.union, passes).where(ended)
     leaf = ["host", "template"]
     purity = (F.sum("bad") + tree.prior_labels / 2) / (F.sum("labelled") + tree.prior_labels)
     leaves = shapes.groupBy(*leaf).agg(F.when(F.sum("labelled") > 0, purity).alias("purity"))
     return lookup(shapes.select(*leaf, "shape"), leaves, leaf, "inner")
 
 
-def _grow(shapes: DataFrame, level: int, tree: TreeSettings) -> DataFrame:
-    """Extend each template by the segment at `level`, or by a wildcard for it."""
+def _after(segments: Column, count: Column) -> Column:
+    return F.slice(segments, count + 1, F.size(segments))
+
+
+def _grow(shapes: DataFrame, tree: TreeSettings) -> DataFrame:
+    """Move the next segment of `rest` to each template, as it is or as a wildcard.
+
+    Where there is nothing to test, several move at once: all that are left, as wildcards, if too
+    few URLs go on from the template, and otherwise those that all of them share.
+    """
     parent, branch = ["host", "template"], ["host", "template", "segment"]
-    placed = shapes.withColumn("segment", F.get("parts", level))
+    placed = shapes.withColumn("segment", F.get("rest", 0))
 
-    def totals(keys: Sequence[str], name: str) -> DataFrame:
+    def totals(keys: Sequence[str], name: str, *more: Column) -> DataFrame:
         sums = record(**{count: F.sum(count).cast("double") for count in _COUNTS})
-        return placed.where(F.col("segment").isNotNull()).groupBy(*keys).agg(sums.alias(name))
+        return placed.groupBy(*keys).agg(sums.alias(name), *more)
+
+    # What the first and the last path in sorted order start with, all of them do.
+    agreed = F.zip_with(F.min("rest"), F.max("rest"), lambda a, b: a.eqNullSafe(b))
+    shared = F.array_position(F.array_append(agreed, False), False).cast("int") - 1
+    families = totals(parent, "family", shared.alias("shared"))
 
     own, family = F.col("own"), F.col("family")
     others = family["labelled"] - own["labelled"]
@@ -145,6 +164,16 @@ def _grow(shapes: DataFrame, level: int, tree: TreeSettings) -> DataFrame:
     similar = tested & (surplus * surplus <= tree.min_z**2 * variance)
     name = F.when((own["urls"] < tree.min_support) | similar, "*").otherwise(F.col("segment"))
 
-    branches = lookup(totals(branch, "own"), totals(parent, "family"), parent, "inner", placed)
-    named = lookup(placed, branches.select(*branch, name.alias("name")), branch, "left")
-    return named.withColumn("template", F.concat_ws("/", "template", "name")).select(shapes.columns)
+    branches = lookup(totals(branch, "own"), families, parent, "inner", placed).select(
+        *branch, name.alias("name"), "shared", (family["urls"] < tree.min_support).alias("rare")
+    )
+    names = (
+        F.when(F.col("rare"), F.array_repeat(F.lit("*"), F.size("rest")))
+        .when(F.col("shared") > 0, F.slice("rest", 1, F.col("shared")))
+        .otherwise(F.array("name"))
+    )
+    moved = {
+        "template": F.concat_ws("/", "template", names),
+        "rest": _after(F.col("rest"), F.size(names)),
+    }
+    return lookup(placed, branches, branch, "inner").withColumns(moved).select(shapes.columns)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.llm import urls
 from rowtide.llm.jobs import url_verdicts
 from rowtide.llm.urls import ALLOW, BLOCK, Rule, filter_urls, visible_text
 from tests.llm.corpus import prose, sql_rows, table, write_corpus
@@ -68,6 +69,41 @@ def test_templates_are_learned_from_labels_and_judge_unlabelled_urls(spark):
         assert row["row"] == row["odd.name"] == "extra"
 
 
+def learned(spark, cases: list[tuple[str, bool]]) -> set[tuple]:
+    pages = table(spark, "pages", [{"url": f"https://{u}", "html": str(bad)} for u, bad in cases])
+    judged = filter_urls(pages, F.col("html") == "True")
+    return set(judged.select("host", "template", "verdict").collect())
+
+
+def test_branches_are_told_apart_at_any_depth(spark):
+    stems = {"a.org": "/a/b/c/d/e", "b.org": "/deep" * 40}
+    verdicts = {"tag": BLOCK, "news": ALLOW}
+    cases = [
+        (f"{host}{stem}/{kind}/{'-'.join(prose(n, 6).split())}", kind == "tag")
+        for host, stem in stems.items()
+        for kind in verdicts
+        for n in range(30)
+    ]
+    assert learned(spark, cases) == {
+        (host, f"{stem}/{kind}/*", verdict)
+        for host, stem in stems.items()
+        for kind, verdict in verdicts.items()
+    }
+
+
+def test_long_paths_that_cannot_split_add_no_passes(spark, monkeypatch):
+    passes, grow, deep = [], urls._grow, "/deep" * 2000
+    monkeypatch.setattr(urls, "_grow", lambda *given: passes.append(given) or grow(*given))
+    cases = [(f"lone.org{deep}", False)]
+    cases += [(f"fork.org{deep}/{kind}{deep}", kind == "tag") for kind in ("tag", "news")] * 10
+    assert learned(spark, cases) == {
+        ("lone.org", "/*" * 2000, ALLOW),
+        ("fork.org", f"{deep}/tag{deep}", BLOCK),
+        ("fork.org", f"{deep}/news{deep}", ALLOW),
+    }
+    assert len(passes) == 3
+
+
 def test_pages_of_junk_get_their_template_blocked(spark, tmp_path):
     pages = [
         {"page_id": n, "url": f"https://a.org/{kind}/{n}", "html": f"<p>{text}</p>"}

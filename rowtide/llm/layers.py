@@ -32,7 +32,15 @@ _MAY_HOLD_UNICODE_ESCAPE = re.compile("[\\\\%&\xbc\xbd\x80\u200b-\u200d\u2060\uf
 _FULL_WIDTH_SHIFT = 0xFF01 - ord("!")
 # Sixteen bytes or more in either alphabet, on one line or wrapped as in mail.
 _BASE64 = re.compile(r"[\w+/-]{22,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
-_STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n=")
+# Digits that go on across line ends, at any width and indentation.
+_WRAPPED = re.compile(r"(?<![\w+/-])[\w+/-]+(?:[ \t\r]*\n[ \t]*[\w+/-]+)+={0,2}", re.ASCII)
+_DIGITS = re.compile(r"[\w+/-]+", re.ASCII)
+_MIN_DIGITS = 22
+_STANDARD_ALPHABET = str.maketrans("-_", "+/", " \t\r\n=")
+# A line that may be the inside of a wrapped block, with or without escapes.
+_UNBROKEN_LINE = re.compile(r"[ \t]*[^ \t\r]+[ \t\r]*")
+# Where every second byte is zero, the others are ASCII text in UTF-16.
+_UTF16 = re.compile(rb"\0(?:[^\0]\0){7,}")
 # The magic numbers of gzip, zlib, bzip2, xz and Zstandard.
 _COMPRESSED = re.compile(
     "\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\x00|\\(\xb5/\xfd"
@@ -88,7 +96,11 @@ def unwrap(text: str, allowance: int) -> Iterator[Layer]:
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
-    """Each run of lines that hold escapes, without them. No detector looks across lines."""
+    """Each run of lines that hold escapes, without them.
+
+    No detector looks across lines, but base64 goes on across them. So a run takes in the adjoining
+    lines that may be inside a wrapped block, and those on which that block may start and end.
+    """
     text = layer.text
     schemes = [("url", _URL_ESCAPE, lambda escape: chr(int(escape[1:], 16)))]
     if _MAY_HOLD_UNICODE_ESCAPE.search(text):
@@ -96,10 +108,7 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
     for encoding, pattern, meaning in schemes:
         stop = 0
         while first := pattern.search(text, stop):
-            position = text.rfind("\n", 0, first.start()) + 1
-            stop = _line_end(text, first.end())
-            while pattern.search(text, stop, further := _line_end(text, stop + 1)):
-                stop = further
+            position, stop = _lines_around(first)
             # Matching offsets in the new and the old text, at both ends of every escape.
             pieces, new, old = [], [0], [position]
             for escape in pattern.finditer(text, first.start(), stop):
@@ -112,6 +121,24 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
             yield Layer(lines, encoding, layer, partial(_across_escapes, new, old))
 
 
+def _lines_around(escape: re.Match) -> Span:
+    text = escape.string
+    start, stop = _line_start(text, escape.start()), _line_end(text, escape.end())
+    while start > 0:
+        start, end = _line_start(text, start - 1), start - 1
+        if not _UNBROKEN_LINE.fullmatch(text, start, end):
+            break
+    while stop < len(text):
+        begin, stop = stop + 1, _line_end(text, stop + 1)
+        if not (_UNBROKEN_LINE.fullmatch(text, begin, stop) or escape.re.search(text, begin, stop)):
+            break
+    return start, stop
+
+
+def _line_start(text: str, end: int) -> int:
+    return text.rfind("\n", 0, end) + 1
+
+
 def _line_end(text: str, start: int) -> int:
     end = text.find("\n", start)
     return len(text) if end < 0 else end
@@ -136,23 +163,45 @@ def _across_escapes(new: list[int], old: list[int], start: int, end: int) -> Spa
     return old[opening] + start - new[opening], old[closing] + end - new[closing]
 
 
+def _base64_runs(text: str) -> list[Span]:
+    """Neighbouring lines may be one block or values of their own, so both readings are given."""
+    runs = chain(_BASE64.finditer(text), _WRAPPED.finditer(text) if "\n" in text else ())
+    return sorted({run.span() for run in runs if len(run[0]) >= _MIN_DIGITS})
+
+
 def _from_base64(layer: Layer) -> Iterator[Layer]:
     """Each run at all four alignments, since a name or a path may run into the encoded part."""
-    for run in _BASE64.finditer(layer.text):
-        digits = run[0].translate(_STANDARD_ALPHABET)
+    for start, end in _base64_runs(layer.text):
+        digits = layer.text[start:end].translate(_STANDARD_ALPHABET)
+        if len(digits) < _MIN_DIGITS:
+            continue
+        # Matching offsets in the digits and the text, at both ends of every line.
+        new, old, count = [], [], 0
+        for line in _DIGITS.finditer(layer.text, start, end):
+            new += count, (count := count + len(line[0]))
+            old += line.span()
+        across_lines = partial(_across_escapes, new, old)
         for skip in range(4):
             usable = digits[skip : len(digits) - ((len(digits) - skip) % 4 == 1)]
             data = binascii.a2b_base64(usable + "==")
-            stride = 1 if any(data[1::2]) else 2
-            within = partial(_across_base64, run.start() + skip, stride)
-            to_parent = partial(_whole, run.span()) if "\n" in run[0] else within
-            # Where every second byte is zero, the others are ASCII text in UTF-16.
-            text = data[: len(data) // stride * stride : stride].decode("latin-1")
-            yield Layer(text, "base64", layer, to_parent)
+            for part in _text_parts(data):
+                to_parent = partial(_across_base64, across_lines, skip, part)
+                yield Layer(data[part].decode("latin-1"), "base64", layer, to_parent)
+
+
+def _text_parts(data: bytes) -> list[slice]:
+    """The bytes that are characters. Words beside a block may put noise around its UTF-16."""
+    if not any(data[1::2]):
+        return [slice(0, len(data) // 2 * 2, 2)]
+    wide = (slice(abs(run.start() - 1), run.end(), 2) for run in _UTF16.finditer(data))
+    return [slice(0, len(data), 1), *wide]
 
 
-def _across_base64(origin: int, stride: int, start: int, end: int) -> Span:
-    return origin + start * stride * 4 // 3, origin - (-end * stride * 4 // 3)
+def _across_base64(
+    across_lines: Callable[[int, int], Span], skip: int, part: slice, start: int, end: int
+) -> Span:
+    first, stop = part.start + start * part.step, part.start + end * part.step
+    return across_lines(skip + first * 4 // 3, skip - (-stop * 4 // 3))
 
 
 def _whole(span: Span, *_: int) -> Span:

@@ -8,8 +8,9 @@ Cheap filters come first, so that costly stages see less.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.jobs import packing_plan, weighted_mix
+from rowtide.llm.jobs import document_pieces, weighted_mix
 from rowtide.llm.mixing import take_whole_documents
+from rowtide.llm.packing import best_fit
 from rowtide.llm.quality import drop_low_quality
 from rowtide.llm.secret_scan import redact_secrets
 from rowtide.llm.simhash import drop_near_duplicates
@@ -38,8 +39,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeated ones included, in sequences of 2,048 tokens."""
-    return packing_plan(docs)
+    """Place the pieces of every row, repeated ones included, in sequences of 2,048 tokens.
+
+    Each piece keeps its token `ids`, so the result can be trained on without the texts.
+    `join_pieces` turns it into one row per sequence.
+    """
+    return best_fit(document_pieces(docs))
 
 
 STAGES = [

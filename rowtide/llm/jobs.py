@@ -70,11 +70,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of each document, with their `ids` and a checksum of those."""
+    encoder = Encoder(docs.sparkSession, vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
+    return cut_pieces(docs, encoder, end_id=0).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its ids."""
-    encoder = Encoder(docs.sparkSession, vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
-    pieces = cut_pieces(docs, encoder, end_id=0)
-    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return best_fit(document_pieces(docs, tokenizer_dir).drop("ids"))
 
 
 def packed_documents(

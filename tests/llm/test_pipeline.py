@@ -1,6 +1,8 @@
+import zlib
 from collections import Counter
 
 import corpus_pipeline
+from rowtide.llm.packing import join_pieces
 from rowtide.runtime import materialize
 from tests.llm.corpus import ODD_DOCUMENTS, document, prose, words, write_corpus
 from tests.llm.test_packing import count_sequences, plain_pieces
@@ -41,11 +43,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert size(mixed, "web") == 3 * size(redacted, "web")
     assert size(mixed, "books") < size(redacted, "books")
     assert count_sequences(packed, 2048)
+    assert all(zlib.crc32(row.pop("ids")) == row["ids_crc32"] for row in packed)
     assert_same_rows(packed, plain_pieces(mixed))
 
 
 def test_whole_run(spark, data_root):
-    packed = rows_of(corpus_pipeline.run(spark, str(data_root / "sf0.001")))
+    result = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
+    sequences = {row["sequence_id"]: row["ids"] for row in join_pieces(result).collect()}
+    packed = rows_of(result)
+    for row in packed:
+        ids = sequences[row["sequence_id"]][4 * row["offset"] :][: 4 * row["length"]]
+        assert zlib.crc32(ids) == row["ids_crc32"]
     assert 0 < count_sequences(packed, 2048) < 1.1 * sum(row["length"] for row in packed) / 2048
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.jobs import document_pieces, weighted_mix
-from rowtide.llm.mixing import take_whole_documents
+from rowtide.llm.mixing import schedule_whole_documents
 from rowtide.llm.packing import best_fit
 from rowtide.llm.quality import drop_low_quality
 from rowtide.llm.secret_scan import redact_secrets
@@ -34,8 +34,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat whole documents, under their own ids, to give each source its weight."""
-    return take_whole_documents(docs, weighted_mix(docs))
+    """Thin out or repeat whole documents, under their own ids, to give each source its weight.
+
+    The copies come in the order of the mix's schedule, which interleaves the sources.
+    """
+    return schedule_whole_documents(docs, weighted_mix(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

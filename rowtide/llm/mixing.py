@@ -28,6 +28,7 @@ MAX_SOURCES = 1_000_000
 
 # The golden ratio's fractional part, in units of 2^-64.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_IDENTITY = ("doc_id", "text_key", "source")
 
 Source = str | None
 
@@ -42,10 +43,14 @@ class Mix:
 
     `schedule` has a row per part of a document in a block: `slot`, `offset` in the block, `doc_id`,
     `source`, `epoch`, `first_word` and `words`. Train in order of slot and offset.
+
+    `copies` has a row per epoch in which at least half of a document is taken: `doc_id`,
+    `text_key`, `source`, `epoch`, and the `slot` and `offset` at which it starts.
     """
 
     documents: DataFrame
     schedule: DataFrame
+    copies: DataFrame
     seed: int
 
 
@@ -128,38 +133,67 @@ def mix_sources(
         F.col("slot").alias("first_slot"),
     )
     schedule = parts.select("slot", "offset", "doc_id", "source", "epoch", "first_word", "words")
-    return Mix(documents, schedule, seed)
+    mostly_taken = 2 * (F.col("end") - F.col("start")) >= F.col("size")
+    copies = parts.where((F.col("first_word") == 0) & mostly_taken)
+    return Mix(documents, schedule, copies.select(*_IDENTITY, "epoch", "slot", "offset"), seed)
+
+
+def schedule_whole_documents(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The rows that `take_whole_documents` gives, sorted by the slot and offset where each starts.
+
+    This interleaves the sources and spreads a document's repeats over its source's epochs, at the
+    price of shuffling the texts. Written out, the files are in that order by name.
+    """
+    rows, copies, keys = _identified(docs), materialize(mix.copies, "copies"), list(_IDENTITY)
+    alike = mix.documents.where(F.col("size") > 0).groupBy(*keys).count()
+    if not alike.where(F.col("count") > 1).isEmpty():
+        # Rows with the same id, text and source share out their places of each epoch, one each.
+        order = _tie_breakers()
+        rows = materialize(rows.withColumns(order), "twins")
+        rows = with_offset(rows, "rank", F.lit(1), keys, list(order))
+        copies = with_offset(copies, "rank", F.lit(1), [*keys, "epoch"], ["slot", "offset"])
+        keys = [*keys, "rank"]
+    return join_null_safe(rows, copies, keys, "inner").orderBy("slot", "offset").select("row.*")
 
 
 def take_whole_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of `docs`, which `mix` was made of, unchanged and each as often as it takes them.
 
     A source's last document is taken only in part; it counts if that is at least half of it.
+    Only the amounts follow the mix; for its order too, use `schedule_whole_documents`.
 
     A source gives some whole epochs, and then its documents up to a certain draw of the next
     shuffle. Those two numbers per source are broadcast, so each row is repeated where it lies. Only
     if a source ends among rows with the same id and text are those rows moved, to be counted off.
     """
     endings = materialize(_endings(mix), "endings")
-    rows = docs.where(document_text().rlike(f"[^{BLANKS}]")).select(
-        F.col("doc_id").cast("bigint"),
-        text_key(),
-        F.col("source").cast("string"),
-        F.struct(*other_columns(docs)).alias("row"),
-    )
-    rows = join_null_safe(rows, F.broadcast(endings), ["source"], "inner")
+    rows = join_null_safe(_identified(docs), F.broadcast(endings), ["source"], "inner")
     draw = _draw(mix.seed, "whole_epochs")
     copies = F.col("whole_epochs") + F.when(draw <= F.col("last_draw"), 1).otherwise(0)
     taken = rows.select(F.inline(F.array_repeat("row", copies.cast("int"))))
     if endings.where(F.isnotnull("tie")).isEmpty():
         return taken
 
-    order = {"content": F.xxhash64(F.to_json("row")), "place": F.monotonically_increasing_id()}
+    order = _tie_breakers()
     tied = materialize(rows.where(draw == F.col("tie.draw")).withColumns(order), "ties")
     ranked = with_offset(tied, "rank", F.lit(1), ["source"], list(order))
     return taken.union(ranked.where(F.col("rank") < F.col("tie.chosen")).select("row.*"))
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """Each `row` that has words, with the columns by which a mix knows it."""
+    return docs.where(document_text().rlike(f"[^{BLANKS}]")).select(
+        F.col("doc_id").cast("bigint"),
+        text_key(),
+        F.col("source").cast("string"),
+        F.struct(*other_columns(docs)).alias("row"),
+    )
+
+
+def _tie_breakers() -> dict[str, Column]:
+    return {"content": F.xxhash64(F.to_json("row")), "place": F.monotonically_increasing_id()}
+
+
 def _draw(seed: int, epoch: str) -> Column:
     """What a document is sorted by when an epoch is shuffled."""
     return F.xxhash64(F.lit(seed), epoch, "doc_id", "text_key")

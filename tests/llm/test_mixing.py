@@ -7,7 +7,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rowtide.llm.jobs import source_mix
-from rowtide.llm.mixing import capped_targets, mix_sources, take_whole_documents
+from rowtide.llm.mixing import (
+    capped_targets,
+    mix_sources,
+    schedule_whole_documents,
+    take_whole_documents,
+)
 from tests.llm.corpus import document, prose, read_rows, table, words
 from tests.support import assert_same_rows, rows_of
 
@@ -105,6 +110,7 @@ def test_whole_documents_are_repeated_as_often_as_they_are_taken(docs, mix):
     copies = {r["doc_id"]: int(r["taken"] / r["size"] + 0.5) for r in mix.documents.collect()}
     expected = [row for row in rows_of(docs) for _ in range(copies[row["doc_id"]])]
     assert_same_rows(take_whole_documents(docs, mix), expected)
+    assert_same_rows(schedule_whole_documents(docs, mix), expected)
 
 
 def test_whole_documents_are_repeated_without_a_shuffle(docs, mix):
@@ -122,3 +128,4 @@ def test_a_source_may_end_among_a_crowd_of_rows_with_one_id_and_text(spark, shar
     assert taken.dtypes == crowd.dtypes
     expected = {"web": 300 * share, "books": 900 * share, None: 1200 * share}
     assert Counter(row["source"] for row in taken.collect()) == expected
+    assert_same_rows(schedule_whole_documents(crowd, mix), taken)

@@ -2,9 +2,10 @@ import zlib
 from collections import Counter
 
 import corpus_pipeline
+from rowtide.llm.jobs import weighted_mix
 from rowtide.llm.packing import join_pieces
 from rowtide.runtime import materialize
-from tests.llm.corpus import ODD_DOCUMENTS, document, prose, words, write_corpus
+from tests.llm.corpus import ODD_DOCUMENTS, document, prose, table, words, write_corpus
 from tests.llm.test_packing import count_sequences, plain_pieces
 from tests.support import assert_same_rows, rows_of
 
@@ -47,6 +48,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_same_rows(packed, plain_pieces(mixed))
 
 
+def test_mixed_documents_come_in_the_order_of_the_schedule(spark):
+    sources = ["books"] * 90 + ["web"] * 30
+    rows = (document(n, prose(n, 300), source) for n, source in enumerate(sources))
+    docs = table(spark, "documents", rows)
+    starts = weighted_mix(docs).schedule.where("first_word = 0").orderBy("slot", "offset")
+    expected = [row["doc_id"] for row in starts.collect()]
+    assert len(set(expected)) < len(expected) == 120
+    assert [row["doc_id"] for row in corpus_pipeline.mix(spark, docs, "").collect()] == expected
+
+
 def test_whole_run(spark, data_root):
     result = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
     sequences = {row["sequence_id"]: row["ids"] for row in join_pieces(result).collect()}

@@ -6,13 +6,14 @@ every layer, and an offset in a layer is an offset in its bytes.
 
 import binascii
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
 
@@ -72,29 +73,50 @@ class Layer:
 
 
 def unwrap(text: str, allowance: int) -> Iterator[Layer]:
-    """The text and all that can be decoded from it, shallow layers first, until nothing is new.
+    """The text and all that can be decoded from it, until nothing is new.
 
     A layer with the text and origin of an earlier one is dropped, which ends cycles. There is no
-    limit on depth, but only `allowance` characters are decoded in all.
+    limit on depth. Each outermost compressed stream may decode to `allowance` characters, with all
+    that it holds, and so may the rest of the text. A large stream thus costs the others nothing.
     """
-    pending, seen = deque([Layer(text)]), {(0, len(text), text)}
+    return _explore(Layer(text), allowance)
+
+
+def _explore(top: Layer, allowance: int) -> Iterator[Layer]:
+    """The original text or an outermost stream, and the layers under it."""
+    in_stream = top.parent is not None
+    pending, seen, left = deque([top]), {_identity(top)}, allowance
+
+    def stream_room() -> int:
+        return left if in_stream else allowance
+
     while pending:
         layer = pending.popleft()
         yield layer
-        decoded = chain(_unescaped(layer), _from_base64(layer), _inflated(layer, lambda: allowance))
-        for child in decoded:
-            identity = (*child.trace(0, len(child.text))[:2], child.text)
-            if not child.text or identity in seen:
+        for child in chain(_unescaped(layer), _from_base64(layer), _inflated(layer, stream_room)):
+            if not child.text:
                 continue
-            if len(child.text) > allowance:
-                allowance = 0
-                yield Layer(child.text, child.encoding, layer, child.to_parent, oversized=True)
+            is_stream = child.encoding == "compressed"
+            if (identity := _identity(child)) in seen:
+                continue
+            seen.add(identity)
+            if len(child.text) > (stream_room() if is_stream else left):
+                yield replace(child, oversized=True)
+                # Halving bounds the work on a bomb of bombs, and leaves room for small layers.
+                if is_stream and in_stream:
+                    left //= 2
+            elif is_stream and not in_stream:
+                yield from _explore(child, allowance - len(child.text))
             else:
-                allowance -= len(child.text)
-                seen.add(identity)
+                left -= len(child.text)
                 pending.append(child)
 
 
+def _identity(layer: Layer) -> tuple[int, int, bytes]:
+    digest = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+    return *layer.trace(0, len(layer.text))[:2], digest
+
+
 def _unescaped(layer: Layer) -> Iterator[Layer]:
     """Each run of lines that hold escapes, without them.
 

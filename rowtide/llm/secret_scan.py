@@ -65,14 +65,15 @@ def find_secrets(text: str, detectors: Sequence[Detector], allowance: int) -> li
         spans = [
             (number, match.span())
             for number, detector in enumerate(detectors)
-            for match in re.finditer(detector.pattern, "" if layer.oversized else layer.text)
+            for match in re.finditer(detector.pattern, layer.text)
             if len(match[detector.group]) >= detector.min_chars
         ]
         if layer.oversized:
-            spans = [(len(detectors), (0, len(layer.text)))]
+            spans.append((len(detectors), (0, len(layer.text))))
         for number, span in spans:
             start, end, encodings = layer.trace(*span)
-            found.setdefault((start, number, end), encodings)
+            place = (start, number, end)
+            found[place] = min(found.get(place, encodings), encodings, key=len)
     return [
         {"kind": kinds[number], "start": start, "end": end, "encodings": encodings}
         for (start, number, end), encodings in sorted(found.items())

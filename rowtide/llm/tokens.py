@@ -74,6 +74,8 @@ class Encoder:
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
         is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        # A blank that ends a text starts no word, whatever the next text starts with.
+        is_cut[bounds[bounds > 0] - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 

@@ -36,6 +36,12 @@ def test_word_by_word_gives_the_ids_of_whole_texts(vocabulary, texts):
     assert encoded(encoder, texts) == [plain_ids(path, text) for text in texts]
 
 
+def test_blanks_that_end_a_text_are_not_cut_for_the_next_text(vocabulary):
+    path, encoder = vocabulary
+    texts = ["", "\n\n", "a", "end.\n\n", "", "next\n\n", ".", " ", "b"]
+    assert encoded(encoder, texts) == [plain_ids(path, text) for text in texts]
+
+
 def test_every_mixture_of_blanks_letters_and_punctuation_is_cut_harmlessly(vocabulary):
     path, encoder = vocabulary
     text = "".join(random.Random(1).choices(FRAGMENTS, k=200_000))

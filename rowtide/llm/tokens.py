@@ -3,7 +3,8 @@
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 from string import ascii_letters, punctuation
 
@@ -19,9 +20,12 @@ from rowtide.llm.batches import binary_slices, offsets_of, stretches
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_AT_ONCE = 2**20
 
-_REMEMBERED_WORDS = 300_000
+_SLOTS = 2**21
+_REMEMBERED_WORDS = _SLOTS // 2
+_REMEMBERED_BYTES = 2**25
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 1024
+_TEXTS_PER_CALL = 32
+_WORDS_PER_LINE = 32
 # Classes of bytes. C2, E1, E2 and E3 lead the UTF-8 forms of Unicode's further spaces, so a
 # character that starts with one of them is of no class.
 _BLANK, _LETTER, _PUNCTUATION, _VISIBLE = 1, 2, 4, 8
@@ -44,21 +48,22 @@ class Encoder:
     Special tokens are neither added nor recognised: their strings in a text are ordinary text.
 
     Most tokenizers never merge across the blank before a word or into the punctuation after it.
-    Texts are then cut there and each distinct word is encoded once per worker, which gives the same
-    ids several times faster. A tokenizer that encodes a probe differently in parts gets whole
-    texts.
+    Texts are then cut there and a worker encodes only the words that it does not remember, which
+    gives the same ids several times faster. A tokenizer that encodes a probe differently in parts
+    gets whole texts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = _load(definition)
         self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
-        probe = _PROBE.encode()
-        cuts = [0, *np.flatnonzero(_word_starts(np.frombuffer(probe, np.uint8))), len(probe)]
-        whole, *parts = _id_bytes(tokenizer, [probe, *(probe[a:b] for a, b in pairwise(cuts))])
-        self._by_word = b"".join(parts) == whole
+        probe = np.frombuffer(_PROBE.encode(), np.uint8)
+        words = binary_slices(probe, np.r_[0, np.flatnonzero(_word_starts(probe)), len(probe)])
+        whole, parts = (_encode_each(tokenizer, texts) for texts in (pa.array([_PROBE]), words))
+        self._by_word = b"".join(parts.to_pylist()) == whole[0].as_py()
+        self._in_lines = self._by_word and _encode_in_lines(tokenizer, words).equals(parts)
         # A worker keeps a broadcast value between tasks, and with it whatever is added to it.
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     @property
     def tokenizer(self) -> Tokenizer:
@@ -80,8 +85,7 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         words = binary_slices(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._encode_words(distinct), pa.large_binary()).take(words.indices)
+        encoded = self._encode_words(words.dictionary).take(words.indices)
         ends = offsets_of(pc.binary_length(encoded).to_numpy()) // ID_TYPE.itemsize
         ids = np.frombuffer(encoded.buffers()[2] or b"", ID_TYPE, ends[-1])
         return ids, ends[np.searchsorted(cuts, bounds)]
@@ -97,20 +101,86 @@ class Encoder:
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield batch["doc_id"][start:stop], ended, offsets + np.arange(len(offsets))
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         state = self._shared.value
-        if len(state["words"]) > _REMEMBERED_WORDS:
-            # Frequent words are met first, so it is the later ones that make room.
-            state["words"] = dict(islice(state["words"].items(), _REMEMBERED_WORDS // 2))
+        if "words" not in state:
+            state["words"] = _KnownWords()
         known = state["words"]
-        encoded = list(map(known.get, words))
-        new = [n for n, ids in enumerate(encoded) if ids is None]
-        for n, ids in zip(new, _id_bytes(self.tokenizer, [words[n] for n in new])):
-            encoded[n] = ids
-            if len(words[n]) <= _LONGEST_REMEMBERED:
-                known[words[n]] = ids
+        slots, is_known = known.find(words)
+        is_short = pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED
+        old, short, long = map(
+            np.flatnonzero, (is_known, ~is_known & is_short, ~is_known & ~is_short)
+        )
+        new_words = words.take(short)
+        new_ids = self._encode_short(new_words)
+        encoded = _merged(
+            (old, known.ids(slots[old])),
+            (short, new_ids),
+            (long, _encode_each(self.tokenizer, words.take(long))),
+        )
+        known.add(slots[short], new_words, new_ids)
         return encoded
 
+    def _encode_short(self, words: pa.Array) -> pa.Array:
+        if not self._in_lines:
+            return _encode_each(self.tokenizer, words)
+        is_free = _follows_anything(words)
+        free, others = np.flatnonzero(is_free), np.flatnonzero(~is_free)
+        return _merged(
+            (free, _encode_in_lines(self.tokenizer, words.take(free))),
+            (others, _encode_each(self.tokenizer, words.take(others))),
+        )
+
+
+class _KnownWords:
+    """Words and their ids in 48 MiB at most, a third of what a dict would need for them.
+
+    Each word is followed by its ids in one buffer. A slot holds a word's entry there, or 0.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._data = np.empty(_REMEMBERED_BYTES, np.uint8)
+        self._offsets = np.zeros(_SLOTS + 2, np.int32)
+        self._count = 0
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's slot, and whether it is there. If not, the slot is free."""
+        hashes = map(hash, words.to_numpy(zero_copy_only=False))
+        slots = np.fromiter(hashes, np.int64, len(words)) % len(self._slots)
+        pending = np.flatnonzero(self._slots[slots])
+        while len(pending):
+            differs = pc.not_equal(self._entries(self._slots[slots[pending]]), words.take(pending))
+            pending = pending[differs.to_numpy(zero_copy_only=False)]
+            slots[pending] = (slots[pending] + 1) % len(self._slots)
+            pending = pending[self._slots[slots[pending]] > 0]
+        return slots, self._slots[slots] > 0
+
+    def ids(self, slots: np.ndarray) -> pa.Array:
+        return self._entries(self._slots[slots] + 1).cast(pa.large_binary())
+
+    def add(self, slots: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        """Fill slots that were just found free. Of words that share one, only one is remembered."""
+        in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        entries = pa.concat_arrays([words.cast(ids.type), ids]).take(in_turn)
+        first = 2 * self._count + 1
+        offsets = self._offsets[first] + offsets_of(pc.binary_length(entries).to_numpy())
+        fitting = np.count_nonzero(offsets[2::2] <= len(self._data))
+        taken = min(fitting, max(_REMEMBERED_WORDS - self._count, 0))
+        start, end = offsets[0], offsets[2 * taken]
+        self._data[start:end] = np.frombuffer(entries.buffers()[2] or b"", np.uint8, end - start)
+        self._offsets[first : first + 2 * taken + 1] = offsets[: 2 * taken + 1]
+        self._slots[slots[:taken]] = first + 2 * np.arange(taken)
+        self._count += taken
+        if taken < len(words):
+            # Frequent words are met first, so it is the later ones that make room.
+            self._count = min(self._count, _REMEMBERED_WORDS) // 2
+            self._slots[self._slots > 2 * self._count] = 0
+
+    def _entries(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), 2 * self._count + 1, buffers).take(numbers)
+
 
 def _load(definition: str) -> Tokenizer:
     # Spark already runs one task per core.
@@ -118,6 +188,8 @@ def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # Without special tokens to add, a post-processor could only trim the tokens' offsets.
+    tokenizer.post_processor = None
     tokenizer.encode_special_tokens = True
     return tokenizer
 
@@ -131,8 +203,53 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _id_bytes(tokenizer: Tokenizer, texts: list[bytes]) -> Iterator[bytes]:
-    for start in range(0, len(texts), _WORDS_PER_CALL):
-        some = [text.decode() for text in texts[start : start + _WORDS_PER_CALL]]
+def _follows_anything(words: pa.Array) -> np.ndarray:
+    """Whether each word starts with a blank at which it is cut off from any text before it."""
+    heads = pc.binary_slice(words, 0, 2).to_numpy(zero_copy_only=False).astype("S2")
+    classes = _CLASSES[heads.view(np.uint8)]
+    return np.logical_and(classes[::2] & _BLANK, classes[1::2] & _VISIBLE)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    ids, offsets = array(ID_TYPE.char), [0]
+    for some in _calls(texts):
         for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            yield array(ID_TYPE.char, encoding.ids).tobytes()
+            ids.fromlist(encoding.ids)
+            offsets.append(len(ids))
+    return _id_slices(ids, np.array(offsets))
+
+
+def _encode_in_lines(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Each word's ids, for words that do not merge with each other.
+
+    Setting up a text costs the tokenizer more than encoding a word. So it gets lines of words, and
+    each token goes to the word in which it starts.
+    """
+    firsts = np.r_[0 : len(words) : _WORDS_PER_LINE, len(words)]
+    words = words.cast(pa.string())
+    lines = pc.binary_join(pa.ListArray.from_arrays(firsts, words), "")
+    ids, starts, counts = array(ID_TYPE.char), array("q"), array("q")
+    for some in _calls(lines):
+        for encoding in tokenizer.encode_batch(some, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            starts.fromlist(list(map(itemgetter(0), encoding.offsets)))
+            counts.append(len(encoding))
+    bounds = offsets_of(pc.utf8_length(words).to_numpy())
+    return _id_slices(ids, np.searchsorted(np.repeat(bounds[firsts[:-1]], counts) + starts, bounds))
+
+
+def _calls(texts: pa.Array) -> Iterator[list[str]]:
+    strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False)
+    for start in range(0, len(strings), _TEXTS_PER_CALL):
+        yield strings[start : start + _TEXTS_PER_CALL].tolist()
+
+
+def _id_slices(ids: array, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets * ID_TYPE.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _merged(*parts: tuple[np.ndarray, pa.Array]) -> pa.Array:
+    """One array from parts, each given with the places that its values take."""
+    places, values = zip(*parts)
+    return pa.concat_arrays(values).take(np.argsort(np.concatenate(places), kind="stable"))

@@ -1,11 +1,13 @@
 import random
-from itertools import pairwise
+from itertools import pairwise, product
+from string import ascii_lowercase
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer, normalizers, processors
 
 from rowtide.llm import tokens
 from rowtide.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY
@@ -23,6 +25,16 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
     return [ids[start:stop].tolist() for start, stop in pairwise(offsets)]
 
 
+def handed_to_tokenizer(encoder: Encoder, texts: list[str]) -> list[str]:
+    """What the tokenizer has to encode when the texts come one after the other."""
+    spy = Mock(wraps=encoder.tokenizer)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Encoder, "tokenizer", spy)
+        for text in texts:
+            encoder.encode(pa.array([text]))
+    return [text for call in spy.method_calls for text in call.args[0]]
+
+
 @pytest.fixture(scope="module", params=[BYTE_VOCABULARY, WORD_VOCABULARY])
 def vocabulary(request, spark) -> tuple[str, Encoder]:
     path = vocabulary_path(request.param)
@@ -55,6 +67,40 @@ def test_forgetting_words_changes_no_id(vocabulary, monkeypatch):
         assert encoded(encoder, [prose(seed, 99)]) == [plain_ids(path, prose(seed, 99))]
 
 
+def test_running_out_of_bytes_for_words_changes_no_id(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_SLOTS", 128)
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 64)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 500)
+    path = vocabulary_path(WORD_VOCABULARY)
+    encoder, rng = Encoder(spark, path), random.Random(1)
+    for _ in range(100):
+        text = " ".join(str(rng.randrange(200)) for _ in range(rng.randrange(80)))
+        assert encoded(encoder, [text]) == [plain_ids(path, text)]
+
+
+def test_new_words_reach_the_tokenizer_many_at_a_time(spark):
+    path, text = vocabulary_path(WORD_VOCABULARY), " ".join(f"wört{n}" for n in range(2000))
+    encoder = Encoder(spark, path)
+    assert 0 < len(handed_to_tokenizer(encoder, [text])) < 100
+    assert encoded(encoder, [text]) == [plain_ids(path, text)]
+
+
+def test_a_large_vocabulary_is_not_encoded_twice(spark):
+    encoder = Encoder(spark, vocabulary_path(WORD_VOCABULARY))
+    endings = list(map("".join, product(ascii_lowercase, repeat=3)))
+    texts = [" ".join(first + ending for ending in endings) for first in ascii_lowercase[:20]]
+    first, again = (len("".join(handed_to_tokenizer(encoder, texts))) for _ in range(2))
+    assert again < first / 50
+
+
+def test_trimmed_offsets_move_no_token_to_another_word(spark, tmp_path):
+    tokenizer, path = Tokenizer.from_file(vocabulary_path(BYTE_VOCABULARY)), f"{tmp_path}/t.json"
+    tokenizer.post_processor = processors.ByteLevel(trim_offsets=True)
+    tokenizer.save(path)
+    texts = [" a ", " b", " c  ", " d b a "]
+    assert encoded(Encoder(spark, path), texts) == [plain_ids(path, text) for text in texts]
+
+
 def test_a_tokenizer_that_treats_the_start_specially_gets_whole_texts(spark, tmp_path):
     tokenizer, path = Tokenizer.from_file(vocabulary_path(BYTE_VOCABULARY)), f"{tmp_path}/t.json"
     tokenizer.normalizer = normalizers.Prepend("_")
